@@ -1,0 +1,5 @@
+"""Learned counterparts of the fixed scores.
+
+Training runs on Spark. A trained model is a plain table, so it is stored and versioned like any
+other, and applying it is a column expression or a join.
+"""

@@ -1,0 +1,48 @@
+"""Exact rank statistics for judging predictions, without sorting all rows in one task."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.ordered import with_total_before
+
+
+def area_under_roc(rows: DataFrame, outcome: str, scores: dict[str, Column]) -> DataFrame:
+    """Per named ``method``, the chance that it scores a true ``outcome`` above a false one.
+
+    Ties count half. ``auc`` is null unless both outcomes occur.
+    """
+    values = (
+        _by_method(rows, outcome, scores)
+        .groupBy("method", "value")
+        .agg(F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses"))
+    )
+    values = with_total_before(values, ["method"], ["value"], "misses", "misses_below")
+    wins = F.sum(F.col("hits") * (F.col("misses_below") + F.col("misses") / 2))
+    pairs = F.sum("hits").cast("double") * F.sum("misses")
+    return values.groupBy("method").agg(F.try_divide(wins, pairs).alias("auc"))
+
+
+def rank_correlation(rows: DataFrame, actual: str, scores: dict[str, Column]) -> DataFrame:
+    """Per named ``method``, Spearman's correlation with ``actual``, and the totals of both.
+
+    Ties share their mean rank. ``rank_correlation`` is null if either side is constant.
+    """
+    pairs = _by_method(rows, actual, scores)
+    ranked = pairs
+    for column, rank in (("value", "x"), (actual, "y")):
+        counts = pairs.groupBy("method", column).count()
+        counts = with_total_before(counts, ["method"], [column], "count", "below")
+        mean_rank = (F.col("below") + (F.col("count") + 1) / 2).alias(rank)
+        ranked = salted_join(ranked, counts.select("method", column, mean_rank), ["method", column])
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    return ranked.groupBy("method").agg(
+        correlation.alias("rank_correlation"),
+        F.sum("value").alias("predicted_total"),
+        F.sum(actual).cast("double").alias("actual_total"),
+    )
+
+
+def _by_method(rows: DataFrame, kept: str, scores: dict[str, Column]) -> DataFrame:
+    named = [score.cast("double").alias(method) for method, score in scores.items()]
+    return rows.select(kept, *named).unpivot(kept, list(scores), "method", "value")

@@ -1,0 +1,89 @@
+"""Customer segments learned by k-means from frequency, spend and recency."""
+
+from dataclasses import dataclass
+from datetime import date
+from typing import Self
+
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions import money
+from tallyhouse.functions.times import days_between
+from tallyhouse.sources.literals import literal_table
+
+MEASURES = ("order_rows", "total_spent", "recency_days")
+CLUSTERS = 4
+_SEED = 7
+
+
+def customer_measures(orders: DataFrame, as_of: date) -> DataFrame:
+    """The three measures of each customer, from their orders before ``as_of``."""
+    return (
+        orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") < as_of))
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("order_rows"),
+            money.or_zero(F.sum("order_amount")).alias("total_spent"),
+            days_between(F.max("order_date"), F.lit(as_of)).alias("recency_days"),
+        )
+    )
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The mean and deviation of each measure's logarithm, and centres on the standardised scale.
+
+    Clusters are numbered by rising spend, so that the numbers keep their sense between runs.
+    """
+
+    means: list[float]
+    deviations: list[float]
+    centres: list[list[float]]
+
+    @classmethod
+    def fit(cls, measures: DataFrame) -> Self:
+        """Learn from :func:`customer_measures`. Fewer distinct points give fewer clusters."""
+        logs = [_logarithm(name) for name in MEASURES]
+        spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs]
+        means, deviations = measures.agg(
+            F.array(*(F.zeroifnull(F.avg(log)) for log in logs)),
+            F.array(*map(F.zeroifnull, spreads)),
+        ).first()
+        if not any(deviations):
+            return cls(means, deviations, [[0.0] * len(MEASURES)])
+        points = measures.select(F.array(*_point(means, deviations)).alias("features"))
+        fitted = KMeans(k=CLUSTERS, seed=_SEED, maxIter=50, tol=0.02).fit(points)
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        spend = MEASURES.index("total_spent")
+        return cls(means, deviations, sorted(centres, key=lambda centre: centre[spend]))
+
+    @classmethod
+    def from_table(cls, stored: DataFrame) -> Self:
+        """The clustering that :meth:`to_table` describes."""
+        return cls(*stored.first())
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The scaling and the centres as one row."""
+        columns = "means array<double>, deviations array<double>, centres array<array<double>>"
+        return literal_table(spark, [(self.means, self.deviations, self.centres)], columns)
+
+    def assign(self, measures: DataFrame) -> DataFrame:
+        """Add the ``cluster_id`` of the nearest centre to any customers' measures."""
+        point = _point(self.means, self.deviations)
+        distances = F.array(
+            *(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres)
+        )
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        return measures.withColumn("cluster_id", nearest.cast("int"))
+
+
+def _logarithm(measure: str) -> Column:
+    return F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0.0)))
+
+
+def _point(means: list[float], deviations: list[float]) -> list[Column]:
+    return [
+        (_logarithm(measure) - mean) / deviation if deviation else F.lit(0.0)
+        for measure, mean, deviation in zip(MEASURES, means, deviations)
+    ]

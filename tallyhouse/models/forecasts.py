@@ -1,0 +1,113 @@
+"""Whether customers will order in the next quarter, and how much they will spend.
+
+A *snapshot* describes each customer by what was known before a cutoff day, beside what they did in
+the quarter from it. A model learns from the snapshot of one quarter earlier, whose outcomes all lie
+before the cutoff, so nothing from the cutoff on can reach a prediction.
+"""
+
+from calendar import monthrange
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions import money
+from tallyhouse.models.linear import LinearModel
+
+HALF_LIFE_DAYS = 90
+TYPICAL_INCOME = 50_000
+# In learning, an order counts with at most this amount, so that a typing error cannot tilt a model.
+PLAUSIBLE_AMOUNT = 10_000
+
+_ORDER_FEATURES = ["log_orders", "log_recent_orders", "log_recency", "log_tenure"]
+REPEAT_FEATURES = [*_ORDER_FEATURES, "log_recent_events", "log_event_recency"]
+SPEND_FEATURES = [*_ORDER_FEATURES, "log_order_value", "log_relative_income"]
+
+
+def shift_quarters(day: date, quarters: int) -> date:
+    """The same day so many quarters later, or the month's last if it has no such day."""
+    year, month = divmod(day.year * 12 + day.month - 1 + 3 * quarters, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
+def order_snapshot(orders: DataFrame, cutoff: date) -> DataFrame:
+    """One row per customer with an order before ``cutoff``: order features and outcomes."""
+    day, amount = F.col("order_date"), F.col("order_amount")
+    past, coming = day < cutoff, day >= cutoff
+    last_quarter = past & (day >= shift_quarters(cutoff, -1))
+    age = F.when(past, F.datediff(F.lit(cutoff), day))
+    plausible = F.when(amount > PLAUSIBLE_AMOUNT, PLAUSIBLE_AMOUNT).otherwise(amount)
+
+    def net_spend(period: Column, amounts: Column) -> Column:
+        return F.greatest(money.total(F.when(period, amounts)), F.lit(0))
+
+    order_value = money.mean(net_spend(past, plausible), F.count(age))
+    return (
+        orders.where(F.col("customer_id").isNotNull() & (day < shift_quarters(cutoff, 1)))
+        .groupBy("customer_id")
+        .agg(
+            F.min(age).cast("long").alias("recency_days"),
+            net_spend(last_quarter, amount).alias("previous_spend"),
+            F.log1p(F.count(age)).alias("log_orders"),
+            _log_recent_count(age).alias("log_recent_orders"),
+            F.log1p(F.min(age)).alias("log_recency"),
+            F.log1p(F.max(age)).alias("log_tenure"),
+            F.log1p(order_value).alias("log_order_value"),
+            F.bool_or(coming).alias("ordered_again"),
+            net_spend(coming, amount).alias("actual_spend"),
+            net_spend(coming, plausible).alias("plausible_spend"),
+        )
+        .where(F.col("recency_days").isNotNull())
+    )
+
+
+def repeat_snapshot(orders: DataFrame, active_days: DataFrame, cutoff: date) -> DataFrame:
+    """:func:`order_snapshot` with features from :func:`event_days`."""
+    age = F.datediff(F.lit(cutoff), "day")
+    browsing = (
+        active_days.where(F.col("day") < cutoff)
+        .groupBy("customer_id")
+        .agg(
+            _log_recent_count(age, F.col("count")).alias("log_recent_events"),
+            F.log1p(F.min(age)).alias("log_event_recency"),
+        )
+    )
+    return (
+        order_snapshot(orders, cutoff)
+        .join(browsing, "customer_id", "left")
+        .fillna({"log_recent_events": 0.0})
+        .withColumn("log_event_recency", F.coalesce("log_event_recency", "log_tenure"))
+    )
+
+
+def event_days(timed_events: DataFrame) -> DataFrame:
+    """The ``count`` of events per customer and ``day``."""
+    day = F.col("event_timestamp").cast("date").alias("day")
+    return timed_events.groupBy("customer_id", day).count()
+
+
+def spend_snapshot(orders: DataFrame, demographics: DataFrame, cutoff: date) -> DataFrame:
+    """:func:`order_snapshot` with the household income, taken as typical where it is unknown."""
+    income = F.col("household_income")
+    incomes = demographics.where(income > 0).groupBy("customer_id")
+    incomes = incomes.agg(F.log(F.avg(income) / TYPICAL_INCOME).alias("log_relative_income"))
+    snapshot = order_snapshot(orders, cutoff).join(incomes, "customer_id", "left")
+    return snapshot.fillna({"log_relative_income": 0.0})
+
+
+def fit_repeat_purchase(orders: DataFrame, active_days: DataFrame, cutoff: date) -> LinearModel:
+    """A logistic model of ordering again within a quarter, for rows of :func:`repeat_snapshot`."""
+    examples = repeat_snapshot(orders, active_days, shift_quarters(cutoff, -1))
+    return LinearModel.fit(examples, REPEAT_FEATURES, F.col("ordered_again"), "binomial")
+
+
+def fit_future_spend(orders: DataFrame, demographics: DataFrame, cutoff: date) -> LinearModel:
+    """A log-linear model of the next quarter's spend, for rows of :func:`spend_snapshot`."""
+    examples = spend_snapshot(orders, demographics, shift_quarters(cutoff, -1))
+    return LinearModel.fit(examples, SPEND_FEATURES, F.col("plausible_spend"), "poisson")
+
+
+def _log_recent_count(age: Column, count: Column | int = 1) -> Column:
+    """Aggregate: a count in which older rows weigh less. Summed as integers, to be repeatable."""
+    millionths = (F.pow(0.5, age / HALF_LIFE_DAYS) * 1e6).cast("long")
+    return F.log1p(F.sum(millionths * count) / 1e6)

@@ -1,0 +1,108 @@
+"""Which unseen products to show each customer next.
+
+The model says that a customer first picks a category, by their own taste, and then a product in
+it, by its popularity. Taste is the customer's count of products per category, to which everyone's
+shares are added as a prior. So a product's score is its popularity times a factor that depends
+only on the customer and the category.
+
+The best ``n`` can therefore be found exactly without scoring the catalog for each customer. For
+one who has touched ``k`` products, they lie among the ``n + k`` most popular overall or, with ``k``
+counted per category, among the ``n + k`` most popular of a category that they have touched.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.ordered import with_total_before
+from tallyhouse.operators.shopping import product_events
+from tallyhouse.operators.staging import timed_customer_events
+
+LIST_LENGTH = 10
+# Everyone's taste weighs as much as this many products touched by the customer.
+PRIOR_TOUCHES = 2
+
+_PAIR = ["customer_id", "product_id"]
+
+
+def catalog_categories(products: DataFrame) -> DataFrame:
+    """Each product id once, with one category; spelling is evened out and a missing one is ''."""
+    category = F.coalesce(F.min(F.lower(F.trim("category"))), F.lit("")).alias("category")
+    return products.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(category)
+
+
+def touches(raw_events: DataFrame, categories: DataFrame, cutoff: date) -> DataFrame:
+    """Each customer and catalog product they viewed or carted: ``earlier`` than cutoff, ``later``."""
+    earlier = F.col("event_timestamp").cast("date") < cutoff
+    pairs = timed_customer_events(product_events(raw_events)).groupBy(*_PAIR)
+    pairs = pairs.agg(F.bool_or(earlier).alias("earlier"), F.bool_or(~earlier).alias("later"))
+    return salted_join(pairs, categories, ["product_id"])
+
+
+def learn_popularity(touched: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each product's number of earlier ``customers``, and its place from 0 by that number."""
+    customers = touched.where("earlier").groupBy("product_id").agg(F.count("*").alias("customers"))
+    products = categories.join(customers, "product_id", "left").fillna({"customers": 0})
+    products = products.withColumns({"one": F.lit(1), "fewest_last": -F.col("customers")})
+    order = ["fewest_last", "product_id"]
+    products = with_total_before(products, ["category"], order, "one", "category_place")
+    return with_total_before(products, [], order, "one", "place").drop("one", "fewest_last")
+
+
+def learn_tastes(touched: DataFrame) -> DataFrame:
+    """For each customer and category, the number of ``products`` touched earlier."""
+    tastes = touched.where("earlier").groupBy("customer_id", "category")
+    return tastes.agg(F.count("*").alias("products"))
+
+
+def recommend(touched: DataFrame, tastes: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each customer's best unseen products in order, and whether they were touched later."""
+    all_touches = popularity.agg(F.sum("customers")).first()[0] or 1
+    categories = popularity.groupBy("category").agg(F.sum("customers").alias("category_touches"))
+    shares = salted_join(popularity, categories, ["category"])
+    wanted = tastes.withColumn("category_place", _leading_places(F.col("products")))
+    liked = salted_join(wanted, shares, ["category", "category_place"])
+
+    by_prior = F.col("customers") * (PRIOR_TOUCHES / all_touches)
+    by_taste = F.col("products") * (F.col("customers") / F.col("category_touches"))
+    candidates = liked.select(*_PAIR, (by_taste + by_prior).alias("score"))
+    popular = _most_popular(tastes, popularity).select(*_PAIR, by_prior.alias("score"))
+    return _best_unseen(candidates.unionByName(popular), touched)
+
+
+def recommend_most_popular(
+    touched: DataFrame, tastes: DataFrame, popularity: DataFrame
+) -> DataFrame:
+    """The baseline to beat: like :func:`recommend`, but by popularity alone."""
+    popular = _most_popular(tastes, popularity)
+    return _best_unseen(popular.select(*_PAIR, F.col("customers").alias("score")), touched)
+
+
+def _leading_places(seen: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), seen + LIST_LENGTH - 1))
+
+
+def _most_popular(tastes: DataFrame, popularity: DataFrame) -> DataFrame:
+    customers = tastes.groupBy("customer_id").agg(F.sum("products").alias("products"))
+    wanted = customers.withColumn("place", _leading_places(F.col("products")))
+    return salted_join(wanted, popularity, ["place"])
+
+
+def _best_unseen(candidates: DataFrame, touched: DataFrame) -> DataFrame:
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        candidates.unionByName(touched.drop("category"), allowMissingColumns=True)
+        .repartition("customer_id")
+        .groupBy(*_PAIR)
+        .agg(
+            F.max("score").alias("score"),
+            (F.count_if("earlier") > 0).alias("seen"),
+            (F.count_if("later") > 0).alias("hit"),
+        )
+        .where(F.col("score").isNotNull() & ~F.col("seen"))
+        .withColumn("list_rank", F.row_number().over(best_first))
+        .where(F.col("list_rank") <= LIST_LENGTH)
+        .select("customer_id", "list_rank", "product_id", "hit")
+    )

@@ -1,0 +1,36 @@
+"""Finding the small part of a stored table that a batch can affect."""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.times import minutes, moment
+
+# More years than this in one batch, and its times are treated as a single stretch.
+_MAX_STRETCHES = 16
+
+
+class BatchTimes:
+    """The stretches of time in which a batch has rows, as filters that reach the Parquet scan.
+
+    Tables of events are written roughly in order of time, so such a filter skips most of their
+    files. There is one stretch per calendar year, lest one stray date cover the whole history.
+    """
+
+    def __init__(self, batch: DataFrame, time: str):
+        years = batch.groupBy(F.year(time)).agg(F.min(time), F.max(time)).dropna()
+        self._stretches = [(first, last) for _, first, last in years.collect()]
+        if len(self._stretches) > _MAX_STRETCHES:
+            firsts, lasts = zip(*self._stretches)
+            self._stretches = [(min(firsts), max(lasts))]
+
+    def near(self, start: str, end: str | None = None, within_minutes: int = 0) -> Column:
+        """Whether a row's time, or its span from ``start`` to ``end``, comes that near a stretch."""
+        margin = minutes(within_minutes)
+        tests = [
+            (F.col(end or start) >= moment(first) - margin) & (F.col(start) <= moment(last) + margin)
+            for first, last in self._stretches
+        ]
+        return reduce(or_, tests, F.lit(False))
