@@ -57,6 +57,11 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(end, start).cast("long")
 
 
+def days_since_sql(column: str) -> str:
+    """SQL for the days from a date column to the UTC day on which the query runs."""
+    return f"unix_seconds(current_timestamp()) div {MINUTES_PER_DAY * 60} - unix_date({column})"
+
+
 def month_number(day: Column | str) -> Column:
     """A running count of calendar months, for taking differences."""
     return F.year(day) * 12 + F.month(day)

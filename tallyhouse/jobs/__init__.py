@@ -1,6 +1,7 @@
 """The entry points. Every job takes a session and an input folder and returns a DataFrame.
 
-Jobs that store something also take ``output_dir``, the warehouse folder; without it they write to
-a new trial folder under ``spark.checkpoint.dir``. ``as_of`` defaults to the current UTC day and
-``now`` to the current UTC time.
+``output_dir`` is the warehouse folder. Jobs store their tables there, and prefer a source that has
+been loaded into it to the one in the input folder. Without it they use a trial folder under
+``spark.checkpoint.dir``, which lasts as long as the application. ``as_of`` defaults to the current
+UTC day and ``now`` to the current UTC time.
 """

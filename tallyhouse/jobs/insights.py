@@ -18,71 +18,94 @@ from tallyhouse.plans.products import ORDER_VIEWS
 from tallyhouse.plans.project import Project
 
 
-def customer_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_profile(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Orders, demographics, web activity and lifetime value in one row per customer id."""
-    views = Project(spark, input_dir).read_all(*ORDER_VIEWS, "stg_web_events")
+    views = Project(spark, input_dir, output_dir).read_all(*ORDER_VIEWS, "stg_web_events")
     return profiles.customer_profiles(*views)
 
 
-def clv_by_demographics(spark: SparkSession, input_dir: str) -> DataFrame:
+def clv_by_demographics(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Lifetime value by country and age group, with subtotals and a grand total."""
-    project = Project(spark, input_dir)
+    project = Project(spark, input_dir, output_dir)
     scored, demographics = project.read_all("int_customer_scoring", "stg_customer_demographics")
     return profiles.value_by_demographics(lifetime_value(scored), demographics)
 
 
-def customer_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_identity_groups(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Customer ids grouped by shared mailboxes, so one person's value is not split up."""
-    views = Project(spark, input_dir).read_all("stg_customers", "stg_orders")
+    views = Project(spark, input_dir, output_dir).read_all("stg_customers", "stg_orders")
     return profiles.identity_groups(*views)
 
 
 def clv_tier_migration(
-    spark: SparkSession, input_dir: str, first_month: date, last_month: date
+    spark: SparkSession,
+    input_dir: str,
+    first_month: date,
+    last_month: date,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """How many customers moved between tiers at the end of each month from first to last."""
-    views = Project(spark, input_dir).read_all(*ORDER_VIEWS)
+    views = Project(spark, input_dir, output_dir).read_all(*ORDER_VIEWS)
     return cohorts.tier_migration(*views, first_month, last_month)
 
 
-def signup_cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+def signup_cohort_retention(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many customers of each signup month order in each later month, and what they spend."""
-    views = Project(spark, input_dir).read_all("stg_customers", "stg_orders")
+    views = Project(spark, input_dir, output_dir).read_all("stg_customers", "stg_orders")
     return cohorts.cohort_retention(*views)
 
 
-def rolling_order_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def rolling_order_summary(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Trailing 7 and 28-day revenue and exact distinct customers for each order date."""
-    return daily_orders.rolling_order_summary(Project(spark, input_dir).read("stg_orders"))
+    orders = Project(spark, input_dir, output_dir).read("stg_orders")
+    return daily_orders.rolling_order_summary(orders)
 
 
-def web_visits(spark: SparkSession, input_dir: str) -> DataFrame:
+def web_visits(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each customer's web events split into visits by 30 minutes of silence."""
-    events = Project(spark, input_dir).read("web_events")
+    events = Project(spark, input_dir, output_dir).read("web_events")
     return web_activity.visits(timed_customer_events(events))
 
 
-def conversion_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+def conversion_funnel(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many of each day's visits go from page view to cart to purchase, in that order."""
-    events = Project(spark, input_dir).read("web_events")
+    events = Project(spark, input_dir, output_dir).read("web_events")
     return web_activity.conversion_funnel(timed_customer_events(events))
 
 
-def product_interest(spark: SparkSession, input_dir: str) -> DataFrame:
+def product_interest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Views, cart additions and visitors per product, ranked within the category by additions."""
-    tables = Project(spark, input_dir).read_all("web_events", "stg_products")
+    tables = Project(spark, input_dir, output_dir).read_all("web_events", "stg_products")
     return shopping.product_interest(*tables)
 
 
-def order_last_touch(spark: SparkSession, input_dir: str) -> DataFrame:
+def order_last_touch(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every order with the last page that its customer viewed in the week leading up to it."""
-    orders, events = Project(spark, input_dir).read_all("stg_orders", "web_events")
+    orders, events = Project(spark, input_dir, output_dir).read_all("stg_orders", "web_events")
     return shopping.last_touch(orders, timed_customer_events(events, web_activity.PAGE_VIEW))
 
 
-def approx_period_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_period_customers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct ordering customers per day, week, month and overall."""
-    return sketches.period_customers(Project(spark, input_dir).read("stg_orders"))
+    return sketches.period_customers(Project(spark, input_dir, output_dir).read("stg_orders"))
 
 
 def approx_rolling_visitors(
@@ -94,12 +117,16 @@ def approx_rolling_visitors(
     return sketches.rolling_visitors(project.warehouse.store("analytics.visitor_sketches", daily))
 
 
-def approx_spend_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_spend_percentiles(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimated percentiles of spend per tier and overall, to hold the score bands against."""
-    scored = Project(spark, input_dir).read("int_customer_scoring")
+    scored = Project(spark, input_dir, output_dir).read("int_customer_scoring")
     return sketches.spend_percentiles(lifetime_value(scored))
 
 
-def approx_top_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_top_pages(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The pages that draw a large share of all page views, with estimated counts."""
-    return sketches.top_pages(Project(spark, input_dir).read("web_events"))
+    return sketches.top_pages(Project(spark, input_dir, output_dir).read("web_events"))

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.models import backtests, forecasts, recommendations
-from tallyhouse.models.clusters import Clustering, customer_measures
+from tallyhouse.learning import backtests, forecasts, recommendations
+from tallyhouse.learning.clusters import Clustering, customer_measures
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.staging import timed_customer_events
 from tallyhouse.plans.project import Project

@@ -7,9 +7,11 @@ from tallyhouse.plans.products import ORDER_VIEWS
 from tallyhouse.plans.project import Project
 
 
-def source_quality_checks(spark: SparkSession, input_dir: str) -> DataFrame:
+def source_quality_checks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Failing and total rows for 16 checks of the keys, references and values of the sources."""
-    project = Project(spark, input_dir)
+    project = Project(spark, input_dir, output_dir)
     return quality.source_checks({table: project.read(table) for table in quality.CHECKS})
 
 
@@ -20,6 +22,8 @@ def failed_casts(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return project.warehouse.store("quarantine.failed_casts", quality.failed_casts(*sources))
 
 
-def mart_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+def mart_reconciliation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Why each month's revenue differs between the daily summary and the customer marts."""
-    return quality.reconcile_revenue(*Project(spark, input_dir).read_all(*ORDER_VIEWS))
+    return quality.reconcile_revenue(*Project(spark, input_dir, output_dir).read_all(*ORDER_VIEWS))

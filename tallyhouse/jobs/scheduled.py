@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
-from tallyhouse.functions.times import utc_now
+from tallyhouse.functions.times import as_utc, utc_now
 from tallyhouse.jobs.marts import TIER_REPORT, announce_tier_report
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import products
@@ -153,25 +153,21 @@ def refresh_changed_job(
 def policy_driven_refresh_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Take in newly arrived source files and rebuild each product whose refresh policy fires.
+    """Notice newly arrived source files and rebuild each product whose refresh policy fires.
 
-    Returns for each stored product why this tick updated it (``arrival``, ``policy``, ``stale`` or
-    null), its rows, and whether it is still waiting behind its inputs.
+    Returns each product with why this tick updated it (``arrival``, ``policy``, ``stale`` or null),
+    the rows that the warehouse stores for it, and whether it is still waiting behind its inputs.
     """
-    now = now or utc_now()
+    now = as_utc(now or utc_now())
     project = Project(spark, input_dir, output_dir, now.date())
     reasons = run_tick(project, now)
-    waiting = set(filter(project.is_stale, products.DERIVED_TABLES))
+    behind = set(filter(project.is_stale, products.DERIVED_TABLES))
+    waiting = {name for name in PRODUCTS if behind & products.with_upstreams([name])}
     return literal_table(
         spark,
         [
-            (
-                name,
-                reasons.get(name),
-                project.row_count(name),
-                bool(waiting & products.with_upstreams([name])),
-            )
-            for name in products.select(kind="table")
+            (name, product.kind, reasons.get(name), project.row_count(name), name in waiting)
+            for name, product in PRODUCTS.items()
         ],
-        "product string, updated_because string, row_count bigint, waiting boolean",
+        "product string, kind string, updated_because string, row_count bigint, waiting boolean",
     )

@@ -15,7 +15,7 @@ from tallyhouse.operators.staging import age_customers, age_orders
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import datasets, orders, web
-from tallyhouse.streaming.feed import Feed, wait_for
+from tallyhouse.streaming.feed import Feed
 
 
 def stream_orders_enriched(
@@ -27,7 +27,7 @@ def stream_orders_enriched(
 ) -> DataFrame:
     """Enriched orders, with their age on the day of reading."""
     feed = _feed(spark, input_dir, output_dir, follow)
-    stored = _run(feed, orders.keep_described_orders, "orders_enriched")
+    stored = _run(feed, orders.keep_enriched_orders, "orders_enriched")
     return age_orders(stored, as_of or utc_today())
 
 
@@ -40,7 +40,7 @@ def stream_customers_enriched(
 ) -> DataFrame:
     """Enriched customers, with their days since signup on the day of reading."""
     feed = _feed(spark, input_dir, output_dir, follow)
-    stored = _run(feed, orders.keep_described_customers, "customers_enriched")
+    stored = _run(feed, orders.keep_enriched_customers, "customers_enriched")
     return age_customers(stored, as_of or utc_today())
 
 
@@ -129,5 +129,5 @@ def _run(
     feed: Feed, keep: Callable[[Feed, Table], StreamingQuery], name: str, *clustered_by: str
 ) -> DataFrame:
     table = feed.warehouse.table(f"live.{name}", clustered_by)
-    wait_for(keep(feed, table))
+    keep(feed, table).awaitTermination()
     return table.read()

@@ -5,41 +5,49 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.project import Project
 
 
-def stg_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+def stg_customers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every customer row as it is, with its signup date."""
-    return Project(spark, input_dir).expose("stg_customers")
+    return Project(spark, input_dir, output_dir).expose("stg_customers")
 
 
-def stg_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+def stg_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every order row, with the amount in exact cents or null if it does not fit."""
-    return Project(spark, input_dir).expose("stg_orders")
+    return Project(spark, input_dir, output_dir).expose("stg_orders")
 
 
-def stg_products(spark: SparkSession, input_dir: str) -> DataFrame:
+def stg_products(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every catalog row, with the price in exact cents."""
-    return Project(spark, input_dir).expose("stg_products")
+    return Project(spark, input_dir, output_dir).expose("stg_products")
 
 
-def stg_web_events(spark: SparkSession, input_dir: str) -> DataFrame:
+def stg_web_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every web event, with its text timestamp read as a time or null if it is not one."""
-    return Project(spark, input_dir).expose("stg_web_events")
+    return Project(spark, input_dir, output_dir).expose("stg_web_events")
 
 
-def stg_customer_demographics(spark: SparkSession, input_dir: str) -> DataFrame:
+def stg_customer_demographics(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every demographics row, with the income as exact money or null if it does not fit."""
-    return Project(spark, input_dir).expose("stg_customer_demographics")
+    return Project(spark, input_dir, output_dir).expose("stg_customer_demographics")
 
 
-def int_customer_order_details(spark: SparkSession, input_dir: str) -> DataFrame:
+def int_customer_order_details(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every order with its customer, their demographics and the days from signup to order."""
-    return Project(spark, input_dir).expose("int_customer_order_details")
+    return Project(spark, input_dir, output_dir).expose("int_customer_order_details")
 
 
-def int_order_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
+def int_order_patterns(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each ordering customer's counts, spend, order span and completed orders."""
-    return Project(spark, input_dir).expose("int_order_patterns")
+    return Project(spark, input_dir, output_dir).expose("int_order_patterns")
 
 
-def int_customer_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
+def int_customer_scoring(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each ordering customer's frequency, monetary and reliability scores from 1 to 5."""
-    return Project(spark, input_dir).expose("int_customer_scoring")
+    return Project(spark, input_dir, output_dir).expose("int_customer_scoring")

@@ -5,6 +5,7 @@ from datetime import date
 from typing import Self
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,8 @@ class Clustering:
         ).first()
         if not any(deviations):
             return cls(means, deviations, [[0.0] * len(MEASURES)])
-        points = measures.select(F.array(*_point(means, deviations)).alias("features"))
+        point = array_to_vector(F.array(*_point(means, deviations)))
+        points = measures.select(point.alias("features"))
         fitted = KMeans(k=CLUSTERS, seed=_SEED, maxIter=50, tol=0.02).fit(points)
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
         spend = MEASURES.index("total_spent")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
-from tallyhouse.models.linear import LinearModel
+from tallyhouse.learning.linear import LinearModel
 
 HALF_LIFE_DAYS = 90
 TYPICAL_INCOME = 50_000

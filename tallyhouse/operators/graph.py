@@ -8,7 +8,7 @@ Only the two path functions return pairs of nodes; the others keep one row per n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import salted_join, union_all
+from tallyhouse.operators.joins import find_hot_keys, join_around, salted_join, union_all
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 HOPS_PER_SEARCH_PASS = 4
@@ -65,26 +65,31 @@ def shortest_paths_from(first_edges: DataFrame, edges: DataFrame) -> DataFrame:
 def longest_path_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, level)``: the edges on the longest path to each node; null on or behind a cycle.
 
-    After ``reach`` hops, every level below ``reach`` is final and its node leaves the loop. Levels
-    have no gaps, so once none ends just below ``reach``, the nodes still rising will never stop.
+    After ``reach`` hops, every level below ``reach`` is final, and its node leaves the loop with
+    its edges. Levels have no gaps, so once none ends just below ``reach``, the nodes still rising
+    will never stop. All edges must end at ``nodes``; those that start elsewhere are ignored.
     """
-    stay = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    moves = edges.withColumn("rise", F.lit(1)).unionByName(stay.withColumn("rise", F.lit(0)))
-    moves = materialize(moves.withColumnRenamed("src", "node"))
-    rising, reach, settled = nodes.withColumn("level", F.lit(0)), 0, []
-    level = F.col("level")
+    level, rise = F.col("level"), F.col("rise")
+    steps = salted_join(edges.withColumnRenamed("src", "node"), nodes, ["node"], "semi")
+    stays = nodes.select("node", F.col("node").alias("dst"), F.lit(0).alias("rise"))
+    moves = stays.unionByName(steps.withColumn("rise", F.lit(1)))
+    moves, reach, settled = materialize(moves.withColumn("level", F.lit(0))), 0, []
+    hubs = find_hot_keys(moves, ["node"])
     while True:
+        links = moves.drop("level")
         for _ in range(HOPS_PER_LABEL_PASS):
-            arrivals = salted_join(moves, rising, ["node"]).groupBy(F.col("dst").alias("node"))
-            rising = arrivals.agg(F.max(level + F.col("rise")).alias("level"))
+            arrivals = moves.groupBy(F.col("dst").alias("node"))
+            levels = arrivals.agg(F.max(level + rise).alias("level"))
+            moves = join_around(hubs, links, levels, ["node"])
         reach += HOPS_PER_LABEL_PASS
-        levels, found = materialize_measured(
-            rising, rising=F.count_if(level == reach), just_settled=F.count_if(level == reach - 1)
+        moves, found = materialize_measured(
+            moves, rising=F.count_if(level == reach), just_settled=F.count_if(level == reach - 1)
         )
-        settled.append(levels.where(level < reach))
-        rising = levels.where(level == reach)
+        settled.append(moves.where(level < reach))
+        moves = moves.where(level == reach)
         if not (found["rising"] and found["just_settled"]):
-            return union_all([*settled, rising.drop("level")])
+            everything = union_all([*settled, moves.drop("level")])
+            return everything.where(rise == 0).select("node", "level")
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -125,12 +130,15 @@ def _smallest_origins(edges: DataFrame, symmetric: bool) -> DataFrame:
     labels = edges.where(F.col("src") <= dst).groupBy(dst.alias("node"))
     labels = labels.agg(F.min("src").alias("label"))
     while True:
+        hubs = find_hot_keys(links, ["node"])
         for _ in range(HOPS_PER_SEARCH_PASS if symmetric else HOPS_PER_LABEL_PASS):
-            offers = salted_join(links, labels.select(node, label), ["node"]).where(label <= dst)
-            labels = offers.groupBy(dst).agg(
-                F.min(label).alias("label"), F.min(F.when(node == dst, label)).alias("own")
+            labels = (
+                join_around(hubs, links, labels.select(node, label), ["node"])
+                .where(label <= dst)
+                .groupBy(dst)
+                .agg(F.min(label).alias("label"), F.min(F.when(node == dst, label)).alias("own"))
+                .withColumnRenamed("dst", "node")
             )
-            labels = labels.withColumnRenamed("dst", "node")
         changed = F.count_if(~label.eqNullSafe(F.col("own")))
         labels, found = materialize_measured(labels, changed=changed)
         if not found["changed"]:

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize_measured
+
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
@@ -30,7 +32,7 @@ def hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> DataFrame |
     """
     allowed = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     allowed = max(allowed // fan_out, 1)
-    if estimated_bytes(rows) < allowed * _BYTES_PER_ROW:
+    if _estimated_bytes(rows) < allowed * _BYTES_PER_ROW:
         return None
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > allowed)
     pieces = F.least(F.ceil(F.col("_size") / allowed), F.lit(MAX_PIECES))
@@ -38,15 +40,34 @@ def hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> DataFrame |
     return largest.select(*keys, pieces.alias("_pieces"))
 
 
+def find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """:func:`hot_keys` counted right away, to be used many times; None if there is none."""
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return None
+    hot, found = materialize_measured(hot)
+    return hot if found["row_count"] else None
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner", fan_out: int = 1
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` for an inner, left, semi or anti join with hot ``rows``.
 
+    No key needs splitting if ``other`` is so small that Spark broadcasts it of its own accord.
+    """
+    small = _estimated_bytes(other) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return join_around(None if small else hot_keys(rows, keys, fan_out), rows, other, keys, how)
+
+
+def join_around(
+    hot: DataFrame | None, rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`salted_join` with a given list of hot keys. Any list gives the same rows.
+
     The rows of a hot key are dealt out over pieces, and its rows in ``other`` are copied to each
     piece. The salt does not depend on the order of the rows, so a retried task deals alike.
     """
-    hot = hot_keys(rows, keys, fan_out)
     if hot is None:
         return rows.join(other, keys, how)
     hot = F.broadcast(hot)
@@ -75,6 +96,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, as ``explain("cost")`` shows it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

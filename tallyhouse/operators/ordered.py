@@ -8,8 +8,8 @@ on. In both functions, ``order`` must tell the rows of a key apart.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import hot_keys, union_all
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.operators.joins import find_hot_keys, union_all
+from tallyhouse.sources.scratch import materialize
 
 
 def with_previous(
@@ -66,12 +66,9 @@ def _split_hot_keys(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys with a ``_block`` that rises with order."""
     keyed = rows.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
-    hot = hot_keys(keyed, ["_key"])
+    hot = find_hot_keys(keyed, ["_key"])
     if hot is None:
         return keyed, None
-    hot, found = materialize_measured(hot)
-    if not found["row_count"]:
-        return keyed, None
     ranged = keyed.join(F.broadcast(hot), "_key", "semi").repartitionByRange("_key", *order)
     # The ranges come from a sample, so the blocks are written down before they are used twice.
     blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))

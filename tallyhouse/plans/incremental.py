@@ -8,6 +8,7 @@ the mart, or a mart that missed several merges, is caught up by the next run.
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,12 @@ from tallyhouse.plans.products import ORDER_VIEWS, SOURCES
 from tallyhouse.plans.project import Project
 from tallyhouse.sources import csv_export
 from tallyhouse.sources.scratch import cached, materialize_measured
+from tallyhouse.sources.warehouse import Narrowing, whole
 
 log = logging.getLogger(__name__)
 
 ORDERS = "raw_orders"
 
-Narrowing = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class OrderMart:
@@ -97,23 +97,21 @@ def ensure_baseline(project: Project, mart: OrderMart) -> None:
         or not version.inputs.get(ORDERS, "").isdigit()
         or any(version.inputs.get(name) != notes["inputs"][name] for name in other_sources)
     ):
-        project.table(mart.name).replace(mart.compute(project, lambda rows: rows), **notes)
+        project.table(mart.name).replace(mart.compute(project, whole), **notes)
 
 
 def catch_up(project: Project, mart: OrderMart) -> DataFrame:
     """Redo the keys whose orders differ from those that the mart reflects; return those keys."""
     orders, table = project.table(ORDERS), project.table(mart.name)
     then, now = orders.log.get(int(table.log.latest().inputs[ORDERS])), orders.log.latest()
-    before, after = orders.read(then), orders.read(now)
     if then == now:
-        return after.select(mart.key).limit(0)
-    if (merged_ids := orders.keys_written_since(then, now)) is not None:
-        before, after = with_keys(before, merged_ids), with_keys(after, merged_ids)
-    touched, found = materialize_measured(
-        changes.changed_rows(before, after).select(mart.key).distinct()
-    )
+        return orders.read(now).select(mart.key).limit(0)
+    merged_ids = orders.keys_written_since(then, now)
+    merged = whole if merged_ids is None else partial(with_keys, keys=merged_ids)
+    changed = changes.changed_rows(orders.read(then, merged), orders.read(now, merged))
+    touched, found = materialize_measured(changed.select(mart.key).distinct())
     table.upsert(
-        mart.compute(project, lambda rows: with_keys(rows, touched)),
+        mart.compute(project, partial(with_keys, keys=touched)),
         [mart.key],
         cleared=touched,
         figures={"keys_redone": found["row_count"]},

@@ -1,7 +1,6 @@
 """One tick of the policy-driven refresh. Any scheduler can call it once a minute.
 
-All that a tick knows it reads from the warehouse: stream checkpoints for the files already taken
-in, and the build log for what was built when. The next tick so carries on after any stop.
+All that a tick knows it reads from the build log, so the next tick carries on after any stop.
 """
 
 from datetime import datetime, timedelta
@@ -9,9 +8,9 @@ from datetime import datetime, timedelta
 from tallyhouse.operators.freshness import refresh_requests
 from tallyhouse.plans import products
 from tallyhouse.plans.products import PRODUCTS
-from tallyhouse.plans.project import Project
+from tallyhouse.plans.project import LOADED_FILES, Project
 from tallyhouse.sources.literals import literal_table
-from tallyhouse.streaming.feed import Feed, wait_for
+from tallyhouse.sources.versions import Version, VersionLog
 
 # A policy waits for all of a model's upstreams, so one quiet source would hold it back for good. A
 # stale table that was last built this long ago is rebuilt without waiting.
@@ -19,70 +18,97 @@ MAX_WAIT = timedelta(hours=1)
 
 
 def run_tick(project: Project, now: datetime) -> dict[str, str]:
-    """Take in new source files and rebuild what is due; return why each product was updated."""
+    """Notice new source files and rebuild what is due; return why each product was updated.
+
+    A rebuilt table may let the policies downstream of it fire, so they are asked again until no
+    more does. No product is rebuilt twice in a tick, or when it would come out the same.
+    """
     reasons = dict.fromkeys(_take_in_sources(project, now), "arrival")
+    while stale := _stale_products(project) - reasons.keys():
+        updates = _last_updates(project)
+        buildable = {name for name in stale if products.stored_upstreams(name) <= updates.keys()}
+        due = {name: "stale" for name in buildable if _need_not_wait(name, updates.get(name), now)}
+        due |= dict.fromkeys(_requested(project, buildable, updates, now), "policy")
+        if not due:
+            break
+        project.build(due, at=now)
+        reasons |= due
+    return reasons
+
+
+def _take_in_sources(project: Project, now: datetime) -> list[str]:
+    """The sources whose files have changed since the last tick.
+
+    One that is read in place only has its arrival logged, and one that the warehouse holds is
+    loaded again. Orders that are kept up by merging are left to the merge.
+    """
+    arrived, to_load = [], []
+    for name in products.SOURCES:
+        stored = project.version(name)
+        if stored is None and project.inputs.exists(f"{name}.parquet"):
+            arrivals = _arrivals(project, name)
+            last, files = arrivals.latest(), {LOADED_FILES: project.fingerprint(f"{name}.parquet")}
+            if last is None or last.inputs != files:
+                arrivals.add(last, inputs=files, updated_at=now.isoformat())
+                arrived.append(name)
+        elif stored is None or LOADED_FILES in stored.inputs:
+            to_load.append(name)
+    delivered = [name for name in to_load if project.inputs.exists(project.loaded_from(name))]
+    return [*arrived, *project.build(delivered, only_stale=True, at=now)]
+
 
-    unasked = set(products.select(resource_type="model"))
-    while any(map(project.is_stale, unasked)) and (due := requested_models(project, now) & unasked):
-        unasked -= due
-        reasons |= dict.fromkeys(project.build(due, only_stale=True, at=now), "policy")
+def _arrivals(project: Project, source: str) -> VersionLog:
+    return VersionLog(project.warehouse.folder, f"arrivals.{source}")
 
-    late = [name for name in products.DERIVED_TABLES if _need_not_wait(project, name, now)]
-    return reasons | dict.fromkeys(project.build(late, only_stale=True, at=now), "stale")
 
+def _stale_products(project: Project) -> set[str]:
+    return {name for name in PRODUCTS if name not in products.SOURCES and project.is_stale(name)}
 
-def requested_models(project: Project, now: datetime) -> set[str]:
-    """The models whose policy fires at ``now`` and whose stored upstreams all exist."""
-    spark = project.spark
-    versions = {name: version for name in PRODUCTS if (version := project.version(name))}
+
+def _last_updates(project: Project) -> dict[str, Version]:
+    """The latest log entry of each product that has one."""
+    return {
+        name: entry
+        for name in PRODUCTS
+        if (entry := project.version(name) or _arrivals(project, name).latest())
+    }
+
+
+def _need_not_wait(name: str, last: Version | None, now: datetime) -> bool:
+    """Whether a product was never built, has no policy or has waited long enough."""
+    return (
+        last is None
+        or PRODUCTS[name].resource_type == "script"
+        or now - datetime.fromisoformat(last.updated_at) >= MAX_WAIT
+    )
+
+
+def _requested(
+    project: Project, names: set[str], updates: dict[str, Version], now: datetime
+) -> list[str]:
+    """Those of the named products whose policy fires, by the rules that serve any catalog."""
     catalog = literal_table(
-        spark,
+        project.spark,
         [
             (name, p.resource_type, p.kind, [p.folder, name], p.tags, products.code_version(name))
             for name, p in PRODUCTS.items()
-            if products.stored_upstreams(name) <= versions.keys()
+            if name in names
         ],
         "dataset_id string, resource_type string, materialized string, "
         "fqn array<string>, tags array<string>, code_version string",
     )
     upstreams = literal_table(
-        spark,
-        [(name, upstream) for name in PRODUCTS for upstream in products.stored_upstreams(name)],
+        project.spark,
+        [(name, upstream) for name in names for upstream in products.stored_upstreams(name)],
         "dataset_id string, upstream_id string",
     )
-    updates = literal_table(
-        spark,
+    log = literal_table(
+        project.spark,
         [
-            (name, version.number, datetime.fromisoformat(version.updated_at), version.code_version)
-            for name, version in versions.items()
+            (name, entry.number, datetime.fromisoformat(entry.updated_at), entry.code_version)
+            for name, entry in updates.items()
         ],
         "dataset_id string, update_id bigint, updated_at timestamp_ntz, code_version string",
     )
-    requests = refresh_requests(catalog, upstreams, updates, now).where("requested")
-    return {request.dataset_id for request in requests.collect()}
-
-
-def _take_in_sources(project: Project, now: datetime) -> list[str]:
-    """Append the files not seen before to the source tables; return those that got any."""
-    feed = Feed(project.inputs, project.warehouse, follow=False)
-    before = {name: project.version(name) for name in products.SOURCES}
-    wait_for(
-        *(
-            feed.append_to(project.table(name), feed.read(name), updated_at=now.isoformat())
-            for name in products.SOURCES
-        )
-    )
-    arrived = [name for name, version in before.items() if project.version(name) != version]
-    project.repoint_views(arrived)
-    return arrived
-
-
-def _need_not_wait(project: Project, name: str, now: datetime) -> bool:
-    """Whether a table has all its sources, and has no policy, no rows or has waited long enough."""
-    sources = products.with_upstreams([name]).intersection(products.SOURCES)
-    version = project.version(name)
-    return all(map(project.version, sources)) and (
-        version is None
-        or PRODUCTS[name].resource_type == "script"
-        or now - datetime.fromisoformat(version.updated_at) >= MAX_WAIT
-    )
+    requests = refresh_requests(catalog, upstreams, log, now).where("requested")
+    return [request.dataset_id for request in requests.collect()]

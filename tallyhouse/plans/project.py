@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from datetime import date, datetime
+from functools import cache, partial
 from graphlib import TopologicalSorter
 
 from pyspark import inheritable_thread_target
@@ -15,13 +16,16 @@ from tallyhouse.plans.products import PRODUCTS
 from tallyhouse.sources import csv_export
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import fingerprint, read_input
-from tallyhouse.sources.versions import Version, next_number
+from tallyhouse.sources.versions import Version
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 CONCURRENT_BUILDS = 6
 
+# The input under which the log notes the fingerprint of a source's files.
+LOADED_FILES = "files"
+
 
 class BuildFailed(RuntimeError):
     """Some products failed. Those downstream were skipped, and all others were finished."""
@@ -33,7 +37,7 @@ class BuildFailed(RuntimeError):
 
 
 class Project:
-    """The products of one warehouse, as of one day (by default, today).
+    """The products of one warehouse, for the length of one job, as of one day (by default, today).
 
     A source that has not been loaded into the warehouse is read in place from the input folder.
     """
@@ -49,6 +53,8 @@ class Project:
         self.inputs = Folder(spark, input_dir)
         self.warehouse = Warehouse(spark, output_dir)
         self.as_of = as_of or utc_today()
+        # Taken once and before any rows are read, so files that come later count as a change.
+        self.fingerprint = cache(partial(fingerprint, self.inputs))
 
     def table(self, name: str) -> Table:
         """The warehouse table of a product."""
@@ -58,6 +64,12 @@ class Project:
         """The log's latest entry for a product."""
         return self.table(name).log.latest()
 
+    def loaded_from(self, source: str) -> str:
+        """The file or folder among the inputs that a load of this source reads."""
+        if PRODUCTS[source].resource_type == "csv_file":
+            return csv_export.export_name(self.inputs, source)
+        return f"{source}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a product."""
         if PRODUCTS[name].is_view:
@@ -72,9 +84,9 @@ class Project:
         return [self.read(name) for name in names]
 
     def row_count(self, name: str) -> int | None:
-        """The rows of a stored product, from the log where it has them; None if it is not built."""
+        """The rows stored for a product, from the log where it has them; None without a table."""
         version = self.version(name)
-        if version is None:
+        if version is None or not version.parts:
             return None
         return self.read(name).count() if version.row_count is None else version.row_count
 
@@ -156,7 +168,7 @@ class Project:
             notes["updated_at"] = at.isoformat()
         if product.is_view:
             self.expose(name)
-            return table.log.add(Version(table.name, next_number(previous), **notes))
+            return table.log.add(previous, **notes)
         if product.resource_type == "csv_file":
             export = csv_export.read_export(self.inputs, name)
             quarantine = self.warehouse.table(f"quarantine.{name}_lines")
@@ -175,10 +187,8 @@ class Project:
         product = PRODUCTS[name]
         if product.is_view:
             return {}
-        if product.resource_type == "csv_file":
-            return {"files": fingerprint(self.inputs, csv_export.export_name(self.inputs, name))}
-        if product.resource_type == "source":
-            return {"files": fingerprint(self.inputs, f"{name}.parquet")}
+        if name in products.SOURCES:
+            return {LOADED_FILES: self.fingerprint(self.loaded_from(name))}
         indirect, direct = {}, {"as_of": self.as_of.isoformat()} if product.dated else {}
         for upstream in sorted(products.stored_upstreams(name)):
             version = self.version(upstream)
@@ -186,7 +196,7 @@ class Project:
                 direct[upstream] = str(version.number)
                 indirect |= {} if upstream in products.SOURCES else version.inputs
             elif upstream in products.SOURCES:
-                direct[upstream] = fingerprint(self.inputs, f"{upstream}.parquet")
+                direct[upstream] = self.fingerprint(f"{upstream}.parquet")
         return indirect | direct
 
 

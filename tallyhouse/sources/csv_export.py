@@ -76,21 +76,22 @@ def parse_lines(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
     ``problem`` is null for an accepted line, and otherwise says why it is rejected. An empty
     field, quoted or not, is null. Text is kept as written.
     """
-    line = F.col("line")
-    records = lines.where((F.col("line_no") != 1) & (line != ""))
-    records = records.withColumn("fields", evaluated_once(_fields(line)))
-
-    texts = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(columns)}
-    values = [_read_field(texts[name], kind).alias(name) for name, kind in columns.items()]
-    records = records.withColumn("record", evaluated_once(F.struct(*values)))
-
-    problem = F.when(F.col("fields").isNull(), "broken quoting")
-    problem = problem.when(F.size("fields") != len(columns), "wrong number of fields")
-    for name, text in texts.items():
-        unreadable = text.isNotNull() & F.col("record")[name].isNull()
-        problem = problem.when(unreadable, f"unreadable {name}")
-    return records.select(
-        "line_id", "file_name", "line_no", "line", "record.*", problem.alias("problem")
+    line, fields = F.col("line"), F.col("fields")
+    texts = {f"{name}_text": _unquoted(F.get(fields, at)) for at, name in enumerate(columns)}
+    values = {name: _read_field(F.col(f"{name}_text"), kind) for name, kind in columns.items()}
+
+    problem = F.when(fields.isNull(), "broken quoting")
+    problem = problem.when(F.size(fields) != len(columns), "wrong number of fields")
+    for name in columns:
+        problem = problem.when(F.isnotnull(f"{name}_text") & F.isnull(name), f"unreadable {name}")
+    record = evaluated_once(F.struct(*columns, problem.alias("problem")))
+    return (
+        lines.where((F.col("line_no") != 1) & (line != ""))
+        .withColumn("fields", _fields(line))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("record", record)
+        .select("line_id", "file_name", "line_no", "line", "record.*")
     )
 
 
@@ -116,17 +117,15 @@ def load_export(
 
 
 def _fields(line: Column) -> Column:
-    """The line's fields without their quotes; null if the quoting is broken."""
+    """The line's fields as they are written; null if the quoting is broken."""
+    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), matched)
 
-    def unquoted(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
 
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(as_written, unquoted)
-    )
+def _unquoted(field: Column) -> Column:
+    """The text of a field; null if it is empty."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def _read_field(text: Column, kind: str) -> Column:

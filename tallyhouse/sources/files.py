@@ -29,11 +29,15 @@ class Folder:
         found = self._system.globStatus(self._resolve(pattern)) or []
         return [status.getPath().toString().removeprefix(self.path("")) for status in found]
 
-    def file_stamp(self, name: str) -> str | None:
-        """The size and modification time of a file; None for a folder."""
-        status = self._system.getFileStatus(self._resolve(name))
-        if status.isDirectory():
+    def is_folder(self, name: str) -> bool:
+        """Whether there is a folder of this name."""
+        return self._system.isDirectory(self._resolve(name))
+
+    def stamp(self, name: str) -> str | None:
+        """The size and modification time of a file, or of a folder itself; None if it is absent."""
+        if not self.exists(name):
             return None
+        status = self._system.getFileStatus(self._resolve(name))
         return f"{status.getLen()} bytes at {status.getModificationTime()}"
 
     def read_text(self, name: str) -> str:

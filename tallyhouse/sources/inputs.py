@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import check_schema, declared_schema
+from tallyhouse.sources.schemas import COLUMNS, check_schema, declared_schema
+
+# Learning a table's schema takes a Spark job, and a build reads each input many times. This holds
+# the stamp that each path had when it last passed the check.
+_checked: dict[str, str | None] = {}
 
 
 def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read an input table after checking it against its declared schema."""
-    path = f"{input_dir}/{table}.parquet"
-    check_schema(table, spark.read.parquet(path).schema)
-    return spark.read.schema(declared_schema(table)).parquet(path)
+    """Read the declared columns of an input table, after checking that it has them."""
+    folder, name = Folder(spark, input_dir), f"{table}.parquet"
+    path, stamp = folder.path(name), folder.stamp(name)
+    if stamp is None or _checked.get(path) != stamp:
+        check_schema(table, spark.read.parquet(path).schema)
+        _checked[path] = stamp
+    return spark.read.schema(declared_schema(table)).parquet(path).selectExpr(*COLUMNS[table])
 
 
 def read_inputs(spark: SparkSession, input_dir: str, *tables: str) -> list[DataFrame]:
@@ -21,9 +28,10 @@ def read_inputs(spark: SparkSession, input_dir: str, *tables: str) -> list[DataF
 
 def fingerprint(folder: Folder, name: str) -> str:
     """Text that changes when a file of the input is added, removed or rewritten. Reads no rows."""
-    stamp = folder.file_stamp(name) if folder.exists(name) else "absent"
-    if stamp is None:
-        files = folder.spark.read.load(folder.path(name), "binaryFile", recursiveFileLookup=True)
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        stamp = "{} files with digest {}".format(*files.agg(F.count("*"), digest).first())
-    return f"{folder.path(name)}: {stamp}"
+    path = folder.path(name)
+    if not folder.is_folder(name):
+        return f"{path}: {folder.stamp(name) or 'absent'}"
+    files = folder.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    stamps = F.xxhash64("path", "length", "modificationTime")
+    count, digest = files.agg(F.count("*"), F.bit_xor(stamps)).first()
+    return f"{path}: {count} files with digest {digest}"

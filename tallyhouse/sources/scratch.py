@@ -25,6 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder within the shared one, which goes when the application ends."""
+    return Folder(spark, shared_folder(spark)).create_temporary(f"tallyhouse-{purpose}")
+
+
 def write_measured(rows: DataFrame, path: str, **figures: Column) -> dict[str, Any]:
     """Write to a new folder; return ``row_count`` and the given aggregates from the same pass."""
     observation = Observation()
@@ -63,4 +68,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _new_path(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).create_temporary("tallyhouse-step") + "/rows"
+    return scratch_folder(spark, "step") + "/rows"

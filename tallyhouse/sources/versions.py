@@ -12,9 +12,9 @@ from tallyhouse.sources.files import Folder
 class Version:
     """Where the rows of one version are, and what they were built from.
 
-    ``base`` is a Parquet folder with a whole table, and ``deltas`` are the folders written on top
-    of it since: appended rows or, if there is a ``key``, replacements for the rows of their keys.
-    A view has neither. ``row_count`` is None where it is not known without reading the rows.
+    ``parts`` are Parquet folders with their row counts, oldest first; a view has none.
+    ``row_count`` is None where it is not known without reading the rows. ``computed`` holds the SQL
+    of columns that are not stored, but added whenever the table is read by its catalog name.
     """
 
     name: str
@@ -26,19 +26,31 @@ class Version:
     figures: dict[str, int] = field(default_factory=dict)
     batch_id: int | None = None
     schema: dict | None = None
+    computed: dict[str, str] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
-    base: str | None = None
-    base_rows: int = 0
-    deltas: list[str] = field(default_factory=list)
-    delta_rows: int = 0
+    parts: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def base(self) -> str:
+        """The folder in which the table was last written as a whole."""
+        return next(iter(self.parts))
+
+    @property
+    def deltas(self) -> list[str]:
+        """The folders written since: appended rows or, with a ``key``, new rows for some keys."""
+        return list(self.parts)[1:]
+
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether this batch of the stream that feeds the table is already in this version."""
+        return batch_id is not None and self.batch_id is not None and batch_id <= self.batch_id
 
 
 class VersionLog:
     """The versions of one table or view, numbered from 1 without gaps."""
 
-    def __init__(self, folder: Folder, home: str):
+    def __init__(self, folder: Folder, name: str):
         self._folder = folder
-        self._home = home
+        self._name = name
 
     def get(self, number: int) -> Version:
         """The version with this number."""
@@ -56,15 +68,16 @@ class VersionLog:
         count = bisect_left(range(1, beyond), True, lo=beyond // 2, key=absent)
         return self.get(count) if count else None
 
-    def add(self, version: Version) -> Version:
-        """Make ``version`` current; raises ``FileExistsError`` if another writer came first."""
+    def add(self, previous: Version | None, **fields) -> Version:
+        """Log the version after ``previous``; ``FileExistsError`` if another writer came first."""
+        version = Version(self._name, previous.number + 1 if previous else 1, **fields)
         self._folder.create_text(self._record(version.number), json.dumps(asdict(version)))
         return version
 
     def _record(self, number: int) -> str:
-        return f"{self._home}/log/{number:010d}.json"
+        return f"{home_folder(self._name)}/log/{number:010d}.json"
 
 
-def next_number(previous: Version | None) -> int:
-    """The number of the version that follows ``previous``."""
-    return previous.number + 1 if previous else 1
+def home_folder(name: str) -> str:
+    """Where in a warehouse ``namespace.table`` keeps its log and its data."""
+    return name.replace(".", "/")

@@ -1,13 +1,16 @@
 """Output tables on plain Parquet that change all at once or not at all.
 
 Spark's own overwrite deletes the old rows before the new ones exist. Here each write goes to a
-new folder and takes effect only when its record enters the table's log, so a failed run leaves
-the old table and a running reader keeps its files. The catalog name is then pointed at the new
+new folder and takes effect only when its record enters the build log, so a failed run leaves the
+old table and a running reader keeps its files. The catalog name is then pointed at the new
 version. Nothing is deleted; ``Warehouse.superseded`` lists what a retention rule may clear.
+
+An upsert follows the usual pattern for Parquet: the changed rows are written beside the table, a
+view reconciles the two, and now and then the view's rows become the table.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from threading import Lock
 from uuid import uuid4
@@ -17,15 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import shared_folder, write_measured
-from tallyhouse.sources.versions import Version, VersionLog, next_number
+from tallyhouse.sources.scratch import scratch_folder, write_measured
+from tallyhouse.sources.versions import Version, VersionLog, home_folder
 
 log = logging.getLogger(__name__)
 
-# Beyond this many deltas they are folded into one or, once they hold this share of the rows of
-# the base, into a new base. The cost of a write so stays in proportion to what it changes.
+# A table with more deltas than this is compacted. A folder is rewritten once the newer ones hold
+# this share of its rows, so small batches never cause a rewrite of a large table.
 MAX_DELTAS = 16
-REWRITE_SHARE = 0.1
+REWRITE_SHARE = 0.2
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 _LOG_COLUMNS = (
     "name string, number bigint, updated_at timestamp_ntz, code_version string, "
@@ -38,16 +43,21 @@ class MissingTable(LookupError):
     """The table has never been written."""
 
 
+def whole(rows: DataFrame) -> DataFrame:
+    """The narrowing that keeps every row."""
+    return rows
+
+
 class Warehouse:
     """A folder of tables named ``namespace.table``.
 
-    Without a ``root`` it is a new folder in the shared scratch space. Such a trial warehouse stays
-    out of any catalog that other applications can see.
+    Without a ``root`` it is a trial warehouse in the shared scratch space, which lasts as long as
+    the application and stays out of any catalog that other applications can see.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, root or f"{shared_folder(spark)}/tallyhouse-{uuid4().hex}")
+        self.folder = Folder(spark, root or scratch_folder(spark, "trial"))
         private_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         self.uses_catalog = bool(root) or private_catalog
 
@@ -72,59 +82,57 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The data folders that no current version uses, including those of writes under way."""
-        versions = [table.log.latest() for table in self.tables()]
-        in_use = {part for version in versions for part in (version.base, *version.deltas)}
-        parts = self.folder.matching("*/*/data/*")
-        return [self.folder.path(part) for part in parts if part not in in_use]
+        folders = self.folder.matching("*/*/data/*")
+        in_use = {part for table in self.tables() for part in table.log.latest().parts}
+        return [self.folder.path(part) for part in folders if part not in in_use]
 
 
 class Table:
-    """One stored table. The ``notes`` of a write are further fields of its :class:`Version`."""
+    """One stored table.
+
+    The ``notes`` of a write are further fields of its :class:`Version`. An append or upsert with a
+    ``batch_id`` that the table has already seen does nothing, which makes a replay harmless.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, clustered_by: Sequence[str]):
         self.name = name
+        self.log = VersionLog(warehouse.folder, name)
         self._warehouse = warehouse
         self._spark, self._folder = warehouse.spark, warehouse.folder
-        self._home = name.replace(".", "/")
         self._clustered_by = clustered_by
-        self.log = VersionLog(self._folder, self._home)
 
     def exists(self) -> bool:
         """Whether the table has been written."""
         return self.log.latest() is not None
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one."""
+    def read(self, version: Version | None = None, narrow: Narrowing = whole) -> DataFrame:
+        """The rows of the current version, or of an earlier one.
+
+        ``narrow`` picks rows by the columns on which the table is upserted. It comes before the
+        reconciling, so that looking up a few keys does not shuffle the table.
+        """
         version = version or self._current()
         if not version.key:
-            return self._scan(version, [version.base, *version.deltas])
-        base, deltas = self._scan(version, [version.base]), self._scan_deltas(version)
-        return self._spark.sql(_merged_sql(version), base=base, deltas=deltas)
+            return narrow(self._scan(version, version.parts))
+        base, deltas = self._scan(version, [version.base]), self._scan(version, version.deltas)
+        return self._spark.sql(_reconciled_sql(version), base=narrow(base), deltas=narrow(deltas))
 
     def keys_written_since(self, earlier: Version, version: Version) -> DataFrame | None:
-        """The keys upserted between two versions; None if the table changed in another way."""
-        written = [delta for delta in version.deltas if delta not in earlier.deltas]
+        """At least the keys upserted between two versions; None if it changed in another way."""
+        written = [delta for delta in version.deltas if delta not in earlier.parts]
         if version.base != earlier.base or not version.key or not written:
             return None
         return self._scan(version, written).select(*version.key)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch of the stream that feeds the table has already been applied."""
-        version = self.log.latest()
-        return bool(version) and version.batch_id is not None and version.batch_id >= batch_id
-
     def replace(self, rows: DataFrame, **notes) -> Version:
         """Make ``rows`` the whole table."""
-        previous = self.log.latest()
-        return self._commit(self._write_whole(rows, next_number(previous)), previous, notes)
+        parts = self._write(rows)
+        written = {"schema": rows.schema.jsonValue(), "row_count": sum(parts.values())}
+        return self._commit(self.log.latest(), parts=parts, **notes | written)
 
     def append(self, rows: DataFrame, **notes) -> Version:
         """Add ``rows`` without rewriting the stored ones."""
-        previous = self.log.latest()
-        if previous is None:
-            return self.replace(rows, **notes)
-        self._check_fit(previous, rows, key=[])
-        return self._commit(self._write_delta(previous, rows, key=[]), previous, notes)
+        return self._change(rows, [], None, notes)
 
     def upsert(
         self, rows: DataFrame, key: list[str], cleared: DataFrame | None = None, **notes
@@ -134,16 +142,7 @@ class Table:
         The stored rows of the keys in ``cleared`` go as well, whether or not ``rows`` has new
         ones for them. Only the change is written, and the other rows stay in their files.
         """
-        previous = self.log.latest()
-        if previous is None:
-            return self.replace(rows, **notes)
-        self._check_fit(previous, rows, key)
-        change = rows.withColumn("_cleared", F.lit(False))
-        if cleared is not None:
-            markers = cleared.select(*key, F.lit(True).alias("_cleared"))
-            change = change.unionByName(markers, allowMissingColumns=True)
-        change = change.withColumn("_version", F.lit(next_number(previous)).cast("long"))
-        return self._commit(self._write_delta(previous, change, key), previous, notes)
+        return self._change(rows, key, cleared, notes)
 
     def publish(self, version: Version | None = None) -> None:
         """Point the catalog name at the current version, creating its namespace if need be."""
@@ -154,12 +153,12 @@ class Table:
         def files(*parts: str) -> str:
             return f"parquet.`{self._folder.path('{' + ','.join(parts) + '}')}`"
 
+        rows = files(*version.parts)
         if version.key:
-            query = _merged_sql(version).format(
-                base=files(version.base), deltas=files(*version.deltas)
-            )
-        else:
-            query = f"SELECT * FROM {files(version.base, *version.deltas)}"
+            sides = {"base": files(version.base), "deltas": files(*version.deltas)}
+            rows = f"({_reconciled_sql(version).format(**sides)})"
+        computed = "".join(f", {sql} AS {name}" for name, sql in version.computed.items())
+        query = f"SELECT *{computed} FROM {rows}"
         namespace = self.name.partition(".")[0]
         with _catalog_lock:
             if not self._spark.catalog.databaseExists(namespace):
@@ -173,75 +172,79 @@ class Table:
             raise MissingTable(f"{self.name} has not been built in {self._folder.location}")
         return version
 
-    def _check_fit(self, version: Version, rows: DataFrame, key: list[str]) -> None:
-        stored = StructType.fromJson(version.schema).simpleString()
-        if rows.schema.simpleString() != stored:
-            raise ValueError(f"{self.name} holds {stored}, not {rows.schema.simpleString()}")
-        if version.deltas and version.key != key:
-            raise ValueError(f"{self.name} is being changed by key {version.key}, not {key}")
-
-    def _scan(self, version: Version, parts: list[str], **further_columns: str) -> DataFrame:
+    def _scan(self, version: Version, parts: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        for name, kind in further_columns.items():
-            schema.add(name, kind)
+        if version.key and version.base not in parts:
+            schema.add("_cleared", "boolean").add("_version", "long")
         return self._spark.read.schema(schema).parquet(*map(self._folder.path, parts))
 
-    def _scan_deltas(self, version: Version) -> DataFrame:
-        markers = {"_cleared": "boolean", "_version": "long"} if version.key else {}
-        return self._scan(version, version.deltas, **markers)
-
-    def _write(self, rows: DataFrame, number: int) -> tuple[str, int]:
-        part = f"{self._home}/data/{number:010d}-{uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        part = f"{home_folder(self.name)}/data/{uuid4().hex}"
         if self._clustered_by:
             rows = rows.sortWithinPartitions(*self._clustered_by)
-        return part, write_measured(rows, self._folder.path(part))["row_count"]
-
-    def _write_whole(self, rows: DataFrame, number: int) -> Version:
-        base, count = self._write(rows, number)
-        schema = rows.schema.jsonValue()
-        return Version(
-            self.name, number, row_count=count, schema=schema, base=base, base_rows=count
-        )
-
-    def _write_delta(self, previous: Version, change: DataFrame, key: list[str]) -> Version:
-        number = next_number(previous)
-        delta, count = self._write(change, number)
-        version = Version(
-            self.name,
-            number,
-            row_count=None if key else previous.row_count + count,
-            schema=previous.schema,
-            key=key,
-            base=previous.base,
-            base_rows=previous.base_rows,
-            deltas=[*previous.deltas, delta],
-            delta_rows=previous.delta_rows + count,
-        )
-        return self._compact(version) if len(version.deltas) > MAX_DELTAS else version
-
-    def _compact(self, version: Version) -> Version:
-        if version.delta_rows >= REWRITE_SHARE * version.base_rows:
-            return self._write_whole(self._packed(self.read(version)), version.number)
-        deltas = self._scan_deltas(version)
-        if version.key:
-            deltas = self._spark.sql(_newest_sql(version.key), deltas=deltas)
-        folded, count = self._write(self._packed(deltas), version.number)
-        return replace(version, deltas=[folded], delta_rows=count)
-
-    def _packed(self, rows: DataFrame) -> DataFrame:
-        if not self._clustered_by:
-            return rows.hint("rebalance")
-        return rows.repartitionByRange(*self._clustered_by, F.xxhash64(*rows.columns))
-
-    def _commit(self, version: Version, previous: Version | None, notes: dict) -> Version:
-        carried = {"batch_id": previous.batch_id if previous else None}
-        version = self.log.add(replace(version, **(carried | notes)))
+        return {part: write_measured(rows, self._folder.path(part))["row_count"]}
+
+    def _change(
+        self, rows: DataFrame, key: list[str], cleared: DataFrame | None, notes: dict
+    ) -> Version:
+        previous = self.log.latest()
+        if previous is None:
+            return self.replace(rows, **notes)
+        if previous.has_batch(notes.get("batch_id")):
+            return previous
+        _check_fit(previous, rows, key)
+        delta = _marked(rows, key, cleared, previous.number + 1) if key else rows
+        parts = previous.parts | self._write(delta)
+        if len(parts) > 1 + MAX_DELTAS:
+            parts = self._compacted(replace(previous, key=key, parts=parts))
+        pending = key if len(parts) > 1 else []
+        notes = {"row_count": None if pending else sum(parts.values())} | notes
+        return self._commit(previous, schema=previous.schema, key=pending, parts=parts, **notes)
+
+    def _compacted(self, version: Version) -> dict[str, int]:
+        """The version's parts, with the newest ones rewritten as a single folder."""
+        names, sizes = list(version.parts), list(version.parts.values())
+        first = 0
+        while first < len(sizes) - 2 and sum(sizes[first + 1 :]) < REWRITE_SHARE * sizes[first]:
+            first += 1
+        if first == 0:
+            rows = self.read(version)
+        else:
+            rows = self._scan(version, names[first:])
+            if version.key:
+                rows = self._spark.sql(_newest_sql(version.key), deltas=rows)
+        if self._clustered_by:
+            rows = rows.repartitionByRange(*self._clustered_by, F.xxhash64(*rows.columns))
+        else:
+            rows = rows.hint("rebalance")
+        return dict(zip(names[:first], sizes)) | self._write(rows)
+
+    def _commit(self, previous: Version | None, **fields) -> Version:
+        fields.setdefault("batch_id", previous.batch_id if previous else None)
+        version = self.log.add(previous, **fields)
         self.publish(version)
         figures = {"row_count": version.row_count, **version.figures}
         log.info("Stored version %d of %s: %s", version.number, self.name, figures)
         return version
 
 
+def _check_fit(version: Version, rows: DataFrame, key: list[str]) -> None:
+    stored = StructType.fromJson(version.schema).simpleString()
+    if rows.schema.simpleString() != stored:
+        raise ValueError(f"{version.name} holds {stored}, not {rows.schema.simpleString()}")
+    if version.deltas and version.key != key:
+        raise ValueError(f"{version.name} is being changed by key {version.key}, not {key}")
+
+
+def _marked(rows: DataFrame, key: list[str], cleared: DataFrame | None, number: int) -> DataFrame:
+    """The delta of an upsert: its rows and its cleared keys, each with the version's number."""
+    delta = rows.withColumn("_cleared", F.lit(False))
+    if cleared is not None:
+        markers = cleared.select(*key, F.lit(True).alias("_cleared"))
+        delta = delta.unionByName(markers, allowMissingColumns=True)
+    return delta.withColumn("_version", F.lit(number).cast("long"))
+
+
 def _same_key(key: list[str]) -> str:
     return " AND ".join(f"own.`{name}` <=> other.`{name}`" for name in key)
 
@@ -255,7 +258,7 @@ def _newest_sql(key: list[str]) -> str:
         ON {_same_key([*key, "_version"])}"""
 
 
-def _merged_sql(version: Version) -> str:
+def _reconciled_sql(version: Version) -> str:
     """``{base}`` with ``{deltas}`` applied. It is SQL so that the catalog can hold it too."""
     changes = f"({_newest_sql(version.key)})" if len(version.deltas) > 1 else "{deltas}"
     return f"""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators import freshness, lineage
 from tallyhouse.operators.joins import with_keys
 from tallyhouse.operators.policies import TIMINGS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cached, materialize
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.history import BatchTimes
@@ -32,17 +32,23 @@ def keep_refresh_triggers(feed: Feed, table: Table) -> StreamingQuery:
     arrivals = feed.warehouse.table("live_state.first_updates", clustered_by=["updated_at"])
 
     def judge(updates: DataFrame, batch_id: int) -> None:
-        if not arrivals.has_batch(batch_id):
-            arrivals.append(freshness.first_updates(updates, 1).drop("tick"), batch_id=batch_id)
-        times = BatchTimes(updates, "updated_at")
-        concerned = needs
-        if table.exists():
-            updated = updates.select("dataset_id").distinct().toDF("upstream_id")
-            concerned = with_keys(needs, with_keys(needs, updated).select("dataset_id").distinct())
-        # Twice the margin of the ticks, so that each of their periods is seen whole.
-        nearby = times.near("updated_at", within_minutes=2 * _LONGEST_LOOKBACK)
-        triggers = freshness.refresh_triggers(concerned, arrivals.read().where(nearby))
-        triggers = triggers.where(times.near("tick", within_minutes=_LONGEST_LOOKBACK))
-        table.upsert(triggers, ["dataset_id", "tick"], batch_id=batch_id)
+        with cached(freshness.first_updates(updates, 1).drop("tick")) as arrived:
+            arrivals.append(arrived, batch_id=batch_id)
+            if table.exists():
+                triggers = _triggers_around(arrived, needs, arrivals.read())
+            else:
+                triggers = freshness.refresh_triggers(needs, arrivals.read())
+            table.upsert(triggers, ["dataset_id", "tick"], batch_id=batch_id)
 
     return feed.start(table, feed.read("dataset_updates").select("dataset_id", "updated_at"), judge)
+
+
+def _triggers_around(arrived: DataFrame, needs: DataFrame, history: DataFrame) -> DataFrame:
+    """The triggers near the times of ``arrived``, for the models that read one of its datasets."""
+    times = BatchTimes(arrived, "updated_at")
+    updated = arrived.select("dataset_id").distinct().toDF("upstream_id")
+    concerned = with_keys(needs, with_keys(needs, updated).select("dataset_id").distinct())
+    # Twice the margin of the ticks, so that each of their periods is seen whole.
+    nearby = history.where(times.near("updated_at", within_minutes=2 * _LONGEST_LOOKBACK))
+    triggers = freshness.refresh_triggers(concerned, nearby)
+    return triggers.where(times.near("tick", within_minutes=_LONGEST_LOOKBACK))

@@ -1,18 +1,15 @@
 """Reading arriving files, and applying each batch to a table exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.schemas import declared_schema
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.schemas import COLUMNS, declared_schema
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 _NO_FILES_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -43,7 +40,8 @@ class Feed:
         # By default, Spark ignores a file that is a week older than the newest one it has seen.
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         # As a pattern, the path may be a single file, a folder or not there yet.
-        return reader.parquet(self.inputs.path(f"{{{table}.parquet}}"))
+        path = self.inputs.path(f"{{{table}.parquet}}")
+        return reader.load(path, "parquet", basePath=self.inputs.location).select(*COLUMNS[table])
 
     def read_fixed(self, table: str) -> DataFrame:
         """An input table as it is now."""
@@ -59,62 +57,31 @@ class Feed:
         """
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            with _computed_in(self.warehouse.spark, batch) as rows:
-                if not table.has_batch(batch_id):
-                    apply(rows, batch_id)
+            version = table.log.latest()
+            if version and version.has_batch(batch_id):
+                # The stream's own state only moves on if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+                table.publish(version)
+            else:
+                apply(batch, batch_id)
 
-        return self._launch(table, stream, apply_once)
-
-    def append_to(self, table: Table, stream: DataFrame, **notes) -> StreamingQuery:
-        """Append every row of a stream without state."""
-
-        def append_once(batch: DataFrame, batch_id: int) -> None:
-            if not table.has_batch(batch_id):
-                table.append(batch, batch_id=batch_id, **notes)
-
-        return self._launch(table, stream, append_once)
-
-    def upsert_into(self, table: Table, stream: DataFrame, key: list[str]) -> StreamingQuery:
-        """Upsert the groups that each batch changes in a stream aggregated by ``key``."""
-        return self.start(
-            table, stream, lambda rows, batch_id: table.upsert(rows, key, batch_id=batch_id)
-        )
-
-    def _launch(
-        self, table: Table, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", self.warehouse.folder.path(f"_streams/{table.name}"))
             .trigger(**trigger)
-            .foreachBatch(on_batch)
+            .foreachBatch(apply_once)
             .start()
         )
 
+    def append_to(self, table: Table, stream: DataFrame, **notes) -> StreamingQuery:
+        """Append every row of a stream without state."""
+        return self.start(
+            table, stream, lambda rows, batch_id: table.append(rows, batch_id=batch_id, **notes)
+        )
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all the streams have ended; if one fails, stop the others."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
-@contextmanager
-def _computed_in(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch, computed once and handed over from its stream's own session to ``spark``.
-
-    Computing all of it commits the stream's state even if the batch is then passed over, and gives
-    the optimizer its true size. The stream's session has adaptive execution turned off.
-    """
-    name = f"batch_{uuid4().hex}"
-    with cached(batch):
-        batch.write.format("noop").mode("append").save()
-        batch.createGlobalTempView(name)
-        try:
-            yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
-        finally:
-            spark.catalog.dropGlobalTempView(name)
+    def upsert_into(self, table: Table, stream: DataFrame, key: list[str]) -> StreamingQuery:
+        """Upsert the groups that each batch changes in a stream aggregated by ``key``."""
+        return self.start(
+            table, stream, lambda rows, batch_id: table.upsert(rows, key, batch_id=batch_id)
+        )

@@ -1,25 +1,37 @@
-"""Streams over customers and orders. Each function starts one that keeps ``table`` current."""
+"""Streams over customers and orders. Each function starts one that keeps ``table`` current.
+
+An age in days would go stale in a stored row, so it is worked out whenever a table is read.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.times import days_since_sql
 from tallyhouse.operators import customers, staging
 from tallyhouse.operators.daily_orders import daily_figures
 from tallyhouse.operators.joins import union_all, with_keys
 from tallyhouse.operators.lifetime_value import lifetime_value, score_customers
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.feed import Feed
 
+_ORDER_AGE = {"days_since_order": days_since_sql("order_date")}
+_CUSTOMER_AGE = {"days_since_signup": days_since_sql("signup_date")}
+
 
-def keep_described_orders(feed: Feed, table: Table) -> StreamingQuery:
-    """Enriched orders without their age, which would go stale and is added on reading."""
-    return feed.append_to(table, staging.describe_orders(feed.read("raw_orders")))
+def keep_enriched_orders(feed: Feed, table: Table) -> StreamingQuery:
+    """Every order row with its size category."""
+    orders = staging.describe_orders(feed.read("raw_orders"))
+    return feed.append_to(table, orders, computed=_ORDER_AGE)
 
 
-def keep_described_customers(feed: Feed, table: Table) -> StreamingQuery:
-    """Enriched customers without their age, which would go stale and is added on reading."""
-    return feed.append_to(table, staging.describe_customers(feed.read("raw_customers")))
+def keep_enriched_customers(feed: Feed, table: Table) -> StreamingQuery:
+    """Every customer row with its email domain."""
+    accounts = staging.describe_customers(feed.read("raw_customers"))
+    return feed.append_to(table, accounts, computed=_CUSTOMER_AGE)
 
 
 def keep_order_summary(feed: Feed, table: Table) -> StreamingQuery:
@@ -44,44 +56,41 @@ def keep_lifetime_values(feed: Feed, table: Table) -> StreamingQuery:
     demographics = feed.read_fixed("customer_demographics")
 
     def rescore(totals: DataFrame, batch_id: int) -> None:
-        touched = totals.select("customer_id")
-        patterns = customers.patterns_from_totals(
-            with_keys(accounts, touched), totals, with_keys(demographics, touched)
-        )
-        table.upsert(lifetime_value(score_customers(patterns)), ["customer_id"], batch_id=batch_id)
+        with cached(totals):
+            touched = totals.select("customer_id")
+            patterns = customers.patterns_from_totals(
+                with_keys(accounts, touched), totals, with_keys(demographics, touched)
+            )
+            values = lifetime_value(score_customers(patterns))
+            table.upsert(values, ["customer_id"], batch_id=batch_id)
 
     orders = staging.stage_orders(feed.read("raw_orders"))
     return feed.start(table, customers.order_totals(orders), rescore)
 
 
 def keep_customer_orders(feed: Feed, table: Table) -> StreamingQuery:
-    """Order totals and segments per customer, without the age, from both streams.
+    """Order totals and segments per customer, from both streams.
 
-    Joining the streams would hold every order in state. Instead each is aggregated on its own and
-    mirrored to a helper table, and the ids that change on either side are joined from the mirrors.
-    An order so waits for its customer as part of one row of totals, for however long it takes.
+    Joining the streams would hold every order in state. Instead each is aggregated on its own, both
+    results are mirrored to a helper table, and the ids that change on either side are joined from
+    there. An order so waits for its customer within one row of totals, however long it takes.
     """
-    accounts = feed.warehouse.table("live_state.customer_copies")
-    totals = feed.warehouse.table("live_state.order_totals")
-
-    def as_side(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("customer_id", F.struct(*rows.columns).alias(side))
-
-    def mirror(changes: DataFrame, side: str, helper: Table, key: list[str], batch_id: int) -> None:
-        if not helper.has_batch(batch_id):
-            rows = changes.where(F.col(side).isNotNull()).select(f"{side}.*")
-            helper.upsert(rows, key, batch_id=batch_id)
-
-    def rejoin(changes: DataFrame, batch_id: int) -> None:
-        mirror(changes, "account", accounts, staging.CUSTOMER, batch_id)
-        mirror(changes, "totals", totals, ["customer_id"], batch_id)
-        touched = changes.select("customer_id").distinct()
-        rows = customers.customer_orders_from_totals(
-            with_keys(accounts.read(), touched), with_keys(totals.read(), touched)
-        )
-        table.upsert(customers.with_segments(rows), ["customer_id"], batch_id=batch_id)
-
+    mirror = feed.warehouse.table("live_state.customers_and_totals")
     counted = customers.distinct_customers(staging.describe_customers(feed.read("raw_customers")))
     totalled = customers.order_totals(staging.stage_orders(feed.read("raw_orders")))
-    both = union_all([as_side(counted, "account"), as_side(totalled, "totals")])
+    is_customer = F.col("is_customer")
+
+    def rejoin(changes: DataFrame, batch_id: int) -> None:
+        with cached(changes):
+            mirror.upsert(changes, ["is_customer", *staging.CUSTOMER], batch_id=batch_id)
+            touched = changes.select("customer_id").distinct()
+            known = mirror.read(narrow=partial(with_keys, keys=touched))
+            totals = customers.customer_orders_from_totals(
+                known.where(is_customer).select(*counted.columns),
+                known.where(~is_customer).select(*totalled.columns),
+            )
+            rows = customers.with_segments(totals)
+            table.upsert(rows, ["customer_id"], batch_id=batch_id, computed=_CUSTOMER_AGE)
+
+    both = union_all([counted, totalled]).withColumn("is_customer", F.isnotnull("copies"))
     return feed.start(table, both, rejoin)

@@ -1,5 +1,7 @@
 """Streams over web events. Each function starts one that keeps ``table`` current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from tallyhouse.operators import staging, web_activity
 from tallyhouse.operators.joins import null_safe_join, with_keys
 from tallyhouse.operators.shopping import CHECKOUT_MINUTES, unsettled_additions
 from tallyhouse.operators.web_activity import ADD_TO_CART, PURCHASE, VISIT_GAP_MINUTES
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.history import BatchTimes
@@ -27,20 +30,22 @@ def keep_distinct_events(feed: Feed, table: Table) -> StreamingQuery:
     with the stored events of its own times.
     """
     quarantine = feed.warehouse.table("quarantine.untimed_web_events")
+    time, text = F.col("event_timestamp"), F.col("unreadable_text")
 
     def land(events: DataFrame, batch_id: int) -> None:
-        time = F.col("time")
-        if not quarantine.has_batch(batch_id):
-            quarantine.append(events.where(time.isNull()).drop("time"), batch_id=batch_id)
-        timed = events.where(time.isNotNull()).withColumn("event_timestamp", time)
-        new = timed.drop("time").distinct()
-        if table.exists():
-            nearby = table.read().where(BatchTimes(events, "time").near("event_timestamp"))
-            new = null_safe_join(new, with_keys(nearby, new), new.columns, "anti")
-        table.append(new, batch_id=batch_id)
+        with cached(events):
+            untimed = events.where(time.isNull()).withColumn("event_timestamp", text)
+            quarantine.append(untimed.drop(text), batch_id=batch_id)
+            new = events.where(time.isNotNull()).drop(text).distinct()
+            if table.exists():
+                nearby = BatchTimes(events, "event_timestamp").near("event_timestamp")
+                copies = with_keys(table.read().where(nearby), new)
+                new = null_safe_join(new, copies, new.columns, "anti")
+            table.append(new, batch_id=batch_id)
 
-    events = feed.read("web_events").withColumn("time", read_time(F.col("event_timestamp")))
-    return feed.start(table, events, land)
+    read = read_time(time)
+    typed = {"event_timestamp": read, "unreadable_text": F.when(read.isNull(), time)}
+    return feed.start(table, feed.read("web_events").withColumns(typed), land)
 
 
 def keep_visits(feed: Feed, table: Table) -> StreamingQuery:
@@ -51,16 +56,22 @@ def keep_visits(feed: Feed, table: Table) -> StreamingQuery:
     """
     span = ("session_start", "session_end")
 
-    def repair(events: DataFrame, batch_id: int) -> None:
-        pieces, replaced = web_activity.visit_pieces(events), None
-        if table.exists():
-            nearby = BatchTimes(events, "event_timestamp").near(*span, VISIT_GAP_MINUTES)
-            touched = events.select("customer_id").distinct()
-            replaced = with_keys(table.read().where(nearby), touched)
-            pieces = pieces.unionByName(replaced.drop("converted"))
+    def store(pieces: DataFrame, replaced: DataFrame | None, batch_id: int) -> None:
         visits = web_activity.join_pieces(pieces).drop("visit_number")
         table.upsert(visits, ["customer_id", "session_start"], replaced, batch_id=batch_id)
 
+    def repair(events: DataFrame, batch_id: int) -> None:
+        pieces = web_activity.visit_pieces(events)
+        if not table.exists():
+            store(pieces, None, batch_id)
+            return
+        with cached(pieces):
+            # A piece is shorter than the gap, so all that it can join lies within two gaps.
+            nearby = BatchTimes(pieces, "session_start").near(*span, 2 * VISIT_GAP_MINUTES)
+            touched = pieces.select("customer_id").distinct()
+            replaced = table.read(narrow=partial(with_keys, keys=touched)).where(nearby)
+            store(pieces.unionByName(replaced.drop("converted")), replaced, batch_id)
+
     events = staging.timed_customer_events(feed.read("web_events"))
     return feed.start(table, events.drop("event_id", "page_url"), repair)
 
@@ -72,26 +83,25 @@ def keep_abandoned_carts(feed: Feed, table: Table) -> StreamingQuery:
     may settle, are judged against the purchases of their customers around that time.
     """
     purchases = feed.warehouse.table("live_state.purchases", clustered_by=["purchased_at"])
-    kind, time = F.col("event_type"), F.col("event_timestamp")
+
+    def of_type(events: DataFrame, kind: str, time: str) -> DataFrame:
+        chosen = events.where(F.col("event_type") == kind).drop("event_type")
+        return chosen.withColumnRenamed("event_timestamp", time)
 
     def judge(events: DataFrame, batch_id: int) -> None:
-        if not purchases.has_batch(batch_id):
-            bought = events.where(kind == PURCHASE).select("customer_id", time.alias("purchased_at"))
+        with cached(events):
+            bought = of_type(events, PURCHASE, "purchased_at").select("customer_id", "purchased_at")
             purchases.append(bought.distinct(), batch_id=batch_id)
-        times = BatchTimes(events, "event_timestamp")
-        touched = events.select("customer_id").distinct()
-
-        additions = events.where(kind == ADD_TO_CART).drop("event_type")
-        additions, rejudged = additions.withColumnRenamed("event_timestamp", "added_at"), None
-        if table.exists():
-            nearby = times.near("added_at", within_minutes=CHECKOUT_MINUTES)
-            rejudged = with_keys(table.read().where(nearby), touched)
-            additions = additions.unionByName(rejudged)
-        nearby = times.near("purchased_at", within_minutes=CHECKOUT_MINUTES)
-        abandoned = unsettled_additions(
-            additions, with_keys(purchases.read().where(nearby), touched)
-        )
-        table.upsert(abandoned, ["customer_id", "added_at"], rejudged, batch_id=batch_id)
+            additions, rejudged = of_type(events, ADD_TO_CART, "added_at"), None
+            if table.exists():
+                times = BatchTimes(events, "event_timestamp")
+                nearby = partial(times.near, within_minutes=CHECKOUT_MINUTES)
+                touched = partial(with_keys, keys=events.select("customer_id").distinct())
+                bought = purchases.read(narrow=touched).where(nearby("purchased_at"))
+                rejudged = table.read(narrow=touched).where(nearby("added_at"))
+                additions = additions.unionByName(rejudged)
+            abandoned = unsettled_additions(additions, bought)
+            table.upsert(abandoned, ["customer_id", "added_at"], rejudged, batch_id=batch_id)
 
     events = staging.timed_customer_events(feed.read("web_events"), ADD_TO_CART, PURCHASE)
     return feed.start(table, events, judge)

@@ -3,20 +3,24 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cli import available_jobs
 from tallyhouse.jobs import year_end
 from tallyhouse.jobs.sql import job_definition
 from tallyhouse.sources.schemas import COLUMNS
+from tallyhouse.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "bigint": pyarrow.int64(),
@@ -74,7 +78,8 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     got, wanted = _tally(actual.collect()), _tally(expected)
     surplus, missing = list((got - wanted).elements()), list((wanted - got).elements())
     assert got == wanted, (
-        f"{len(surplus)} surplus, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(surplus)} surplus, such as {surplus[:3]}; "
+        f"{len(missing)} missing, such as {missing[:3]}"
     )
 
 
@@ -85,20 +90,37 @@ def assert_as_defined(actual: DataFrame, job: str, input_dir: str) -> None:
     assert_rows(actual, rows)
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Another session of the same application, with its own views and these settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def check_side_by_side(
+    fixture: pytest.FixtureRequest, check: Callable[[str], object]
+) -> dict[str, Future]:
+    """Call ``check`` with the ``job`` parameter of each selected test that uses the fixture.
+
+    A job on a few rows mostly waits, so running several at once saves most of the time.
+    """
+    tests = [test for test in fixture.session.items if fixture.fixturename in test.fixturenames]
+    jobs = {test.callspec.params["job"] for test in tests}
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(check, job) for job in sorted(jobs)}
+
+
+def version_numbers(spark: SparkSession, output_dir: str) -> dict[str, int]:
+    """The current version of everything in a warehouse's build log, by full name."""
+    return dict(Warehouse(spark, output_dir).build_log().groupBy("name").max("number").collect())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def _tally(rows: Iterable[Sequence]) -> Counter:
