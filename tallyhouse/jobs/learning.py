@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.learning import backtests, forecasts, recommendations
+from tallyhouse.learning import backtests, forecasts, linear, recommendations
 from tallyhouse.learning.clusters import Clustering, customer_measures
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.staging import timed_customer_events
@@ -39,7 +39,7 @@ def repeat_purchase_model(
     orders, events = project.read_all("stg_orders", "web_events")
     active_days = materialize(forecasts.event_days(timed_customer_events(events)))
     model = forecasts.fit_repeat_purchase(orders, active_days, cutoff)
-    project.warehouse.store("models.repeat_purchase", model.to_table(spark))
+    project.warehouse.store("models.repeat_purchase", linear.to_table(spark, model))
 
     predictions = forecasts.repeat_snapshot(orders, active_days, cutoff).select(
         "customer_id", "recency_days", "ordered_again", model.prediction().alias("probability")
@@ -57,11 +57,12 @@ def future_spend_model(
     """Each customer's expected spend in the next quarter, backtested against the last quarter's."""
     project = Project(spark, input_dir, output_dir)
     orders, demographics = project.read_all("stg_orders", "stg_customer_demographics")
-    model = forecasts.fit_future_spend(orders, demographics, cutoff)
-    project.warehouse.store("models.future_spend", model.to_table(spark))
+    chance, amount = forecasts.fit_future_spend(orders, demographics, cutoff)
+    project.warehouse.store("models.future_spend", linear.to_table(spark, chance, amount))
 
+    expected = chance.prediction() * amount.prediction()
     predictions = forecasts.spend_snapshot(orders, demographics, cutoff).select(
-        "customer_id", "previous_spend", "actual_spend", model.prediction().alias("predicted_spend")
+        "customer_id", "previous_spend", "actual_spend", expected.alias("predicted_spend")
     )
     predictions = project.warehouse.store("models.future_spend_predictions", predictions)
     methods = {"model": F.col("predicted_spend"), "previous_quarter": F.col("previous_spend")}
@@ -93,6 +94,34 @@ def product_recommendations(
     return lists
 
 
+def customer_outlook(
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Apply the stored models: each customer's segment, chance of ordering and expected spend.
+
+    Nothing is learned here, so this can run daily and also covers customers who are new.
+    """
+    project = Project(spark, input_dir, output_dir, as_of)
+    clusters, repeat, spend = (
+        project.warehouse.table(f"models.{model}").read()
+        for model in ("customer_clusters", "repeat_purchase", "future_spend")
+    )
+    probability = linear.from_table(repeat, linear.CHANCE).prediction()
+    chance, amount = (linear.from_table(spend, part) for part in (linear.CHANCE, linear.AMOUNT))
+
+    orders, day = project.read("stg_orders"), project.as_of
+    active_days = forecasts.event_days(timed_customer_events(project.read("web_events")))
+    repeats = forecasts.repeat_snapshot(orders, active_days, day)
+    spends = forecasts.spend_snapshot(orders, project.read("stg_customer_demographics"), day)
+    expected = chance.prediction() * amount.prediction()
+    return (
+        Clustering.from_table(clusters)
+        .assign(customer_measures(orders, day))
+        .join(repeats.select("customer_id", probability.alias("probability")), "customer_id")
+        .join(spends.select("customer_id", expected.alias("predicted_spend")), "customer_id")
+    )
+
+
 def _report(warehouse: Warehouse, model: str, backtest: DataFrame) -> None:
     """Store and log a backtest, which has one row for the model and one for its baseline."""
     methods = warehouse.store(f"models.{model}_backtest", backtest).take(2)

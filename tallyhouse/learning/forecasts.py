@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
-from tallyhouse.learning.linear import LinearModel
+from tallyhouse.learning.linear import AMOUNT, CHANCE, LinearModel
+from tallyhouse.sources.scratch import cached
 
 HALF_LIFE_DAYS = 90
 TYPICAL_INCOME = 50_000
 # In learning, an order counts with at most this amount, so that a typing error cannot tilt a model.
 PLAUSIBLE_AMOUNT = 10_000
 
-_ORDER_FEATURES = ["log_orders", "log_recent_orders", "log_recency", "log_tenure"]
-REPEAT_FEATURES = [*_ORDER_FEATURES, "log_recent_events", "log_event_recency"]
-SPEND_FEATURES = [*_ORDER_FEATURES, "log_order_value", "log_relative_income"]
+ORDER_FEATURES = ["log_orders", "log_recent_orders", "log_recency", "log_tenure"]
+WEB_FEATURES = ["log_recent_events", "log_event_recency"]
+AMOUNT_FEATURES = ["order_value", "recent_spend", "log_relative_income"]
 
 
 def shift_quarters(day: date, quarters: int) -> date:
@@ -49,10 +50,11 @@ def order_snapshot(orders: DataFrame, cutoff: date) -> DataFrame:
             F.min(age).cast("long").alias("recency_days"),
             net_spend(last_quarter, amount).alias("previous_spend"),
             F.log1p(F.count(age)).alias("log_orders"),
-            _log_recent_count(age).alias("log_recent_orders"),
+            F.log1p(_recent_count(age)).alias("log_recent_orders"),
             F.log1p(F.min(age)).alias("log_recency"),
             F.log1p(F.max(age)).alias("log_tenure"),
-            F.log1p(order_value).alias("log_order_value"),
+            order_value.alias("order_value"),
+            (order_value * _recent_count(age)).alias("recent_spend"),
             F.bool_or(coming).alias("ordered_again"),
             net_spend(coming, amount).alias("actual_spend"),
             net_spend(coming, plausible).alias("plausible_spend"),
@@ -68,7 +70,7 @@ def repeat_snapshot(orders: DataFrame, active_days: DataFrame, cutoff: date) ->
         active_days.where(F.col("day") < cutoff)
         .groupBy("customer_id")
         .agg(
-            _log_recent_count(age, F.col("count")).alias("log_recent_events"),
+            F.log1p(_recent_count(age, F.col("count"))).alias("log_recent_events"),
             F.log1p(F.min(age)).alias("log_event_recency"),
         )
     )
@@ -96,18 +98,28 @@ def spend_snapshot(orders: DataFrame, demographics: DataFrame, cutoff: date) ->
 
 
 def fit_repeat_purchase(orders: DataFrame, active_days: DataFrame, cutoff: date) -> LinearModel:
-    """A logistic model of ordering again within a quarter, for rows of :func:`repeat_snapshot`."""
-    examples = repeat_snapshot(orders, active_days, shift_quarters(cutoff, -1))
-    return LinearModel.fit(examples, REPEAT_FEATURES, F.col("ordered_again"), "binomial")
-
-
-def fit_future_spend(orders: DataFrame, demographics: DataFrame, cutoff: date) -> LinearModel:
-    """A log-linear model of the next quarter's spend, for rows of :func:`spend_snapshot`."""
-    examples = spend_snapshot(orders, demographics, shift_quarters(cutoff, -1))
-    return LinearModel.fit(examples, SPEND_FEATURES, F.col("plausible_spend"), "poisson")
+    """The chance of ordering again within a quarter, for rows of :func:`repeat_snapshot`."""
+    with cached(repeat_snapshot(orders, active_days, shift_quarters(cutoff, -1))) as examples:
+        return LinearModel.fit(examples, ORDER_FEATURES + WEB_FEATURES, "ordered_again", CHANCE)
+
+
+def fit_future_spend(
+    orders: DataFrame, demographics: DataFrame, cutoff: date
+) -> tuple[LinearModel, LinearModel]:
+    """The chance of ordering, and the amount spent in that case, for :func:`spend_snapshot`.
+
+    Their product is the expected spend. The amount is linear in past spend, so an account that is
+    a thousand times busier than any other is still predicted in proportion.
+    """
+    with cached(spend_snapshot(orders, demographics, shift_quarters(cutoff, -1))) as examples:
+        buyers = examples.where("ordered_again")
+        return (
+            LinearModel.fit(examples, ORDER_FEATURES, "ordered_again", CHANCE),
+            LinearModel.fit(buyers, AMOUNT_FEATURES, "plausible_spend", AMOUNT),
+        )
 
 
-def _log_recent_count(age: Column, count: Column | int = 1) -> Column:
+def _recent_count(age: Column, count: Column | int = 1) -> Column:
     """Aggregate: a count in which older rows weigh less. Summed as integers, to be repeatable."""
     millionths = (F.pow(0.5, age / HALF_LIFE_DAYS) * 1e6).cast("long")
-    return F.log1p(F.sum(millionths * count) / 1e6)
+    return F.sum(millionths * count) / 1e6

@@ -1,7 +1,7 @@
-"""Generalised linear models over named feature columns."""
+"""Logistic and least-squares regressions over named feature columns."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
@@ -10,60 +10,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.literals import literal_table
-from tallyhouse.sources.scratch import cached
 
+CHANCE, AMOUNT = "binomial", "gaussian"
 RIDGE_PENALTY = 0.001
 
 # Sums over a cluster differ in their last bits from run to run. Rounded weights do not.
 _DIGITS = 6
 # Keeps the exponential finite, and stands for an outcome that was never or always seen.
-_SCORE_LIMIT = 40.0
+_LOGIT_LIMIT = 40.0
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A ``binomial`` model predicts a probability, a ``poisson`` one an amount of at least 0."""
+    """A model of the ``CHANCE`` family predicts a probability, one of ``AMOUNT`` at least 0."""
 
     family: str
     intercept: float
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: list[str], outcome: Column, family: str) -> Self:
-        """Learn ``outcome`` from ``features``. Features that never vary are left out."""
-        with cached(examples.select(*features, outcome.cast("double").alias("label"))) as rows:
-            varies = [(F.min(name) < F.max(name)).alias(name) for name in rows.columns]
-            seen = rows.agg(F.avg("label").alias("mean_label"), *varies).first()
-            useful = [name for name in features if seen[name]]
-            if not (useful and seen["label"]):
-                return cls(family, _constant_score(family, seen["mean_label"] or 0.0), {})
-            vectors = rows.select(array_to_vector(F.array(*useful)).alias("features"), "label")
-            learner = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=1e-3)
-            fitted = learner.fit(vectors)
+    def fit(cls, examples: DataFrame, features: list[str], outcome: str, family: str) -> Self:
+        """Learn ``outcome`` from those ``features`` that vary, in several passes over the rows."""
+        rows = examples.select(*features, F.col(outcome).cast("double").alias("label"))
+        varies = [(F.min(name) < F.max(name)).alias(name) for name in rows.columns]
+        seen = rows.agg(F.avg("label").alias("mean_label"), *varies).first()
+        useful = [name for name in features if seen[name]]
+        if not (useful and seen["label"]):
+            mean = seen["mean_label"] or 0.0
+            return cls(family, round(_logit(mean) if family == CHANCE else mean, _DIGITS), {})
+        vectors = rows.select(array_to_vector(F.array(*useful)).alias("features"), "label")
+        learner = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=1e-3)
+        fitted = learner.fit(vectors)
         weights = (round(float(weight), _DIGITS) for weight in fitted.coefficients)
         return cls(family, round(fitted.intercept, _DIGITS), dict(zip(useful, weights)))
 
-    @classmethod
-    def from_table(cls, stored: DataFrame) -> Self:
-        """The model that :meth:`to_table` describes."""
-        return cls(*stored.first())
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as one row."""
-        row = (self.family, self.intercept, self.weights)
-        columns = "family string, intercept double, weights map<string,double>"
-        return literal_table(spark, [row], columns)
-
     def prediction(self) -> Column:
         """The prediction for a row that has the feature columns."""
         terms = (F.col(name) * weight for name, weight in sorted(self.weights.items()))
-        odds = F.exp(F.least(sum(terms, F.lit(self.intercept)), F.lit(_SCORE_LIMIT)))
-        return odds / (1 + odds) if self.family == "binomial" else odds
+        score = sum(terms, F.lit(self.intercept))
+        if self.family == AMOUNT:
+            return F.greatest(score, F.lit(0.0))
+        odds = F.exp(F.least(score, F.lit(_LOGIT_LIMIT)))
+        return odds / (1 + odds)
+
+
+def to_table(spark: SparkSession, *models: LinearModel) -> DataFrame:
+    """One row for each of the models, which are of different families."""
+    columns = "family string, intercept double, weights map<string,double>"
+    return literal_table(spark, map(astuple, models), columns)
+
+
+def from_table(stored: DataFrame, family: str) -> LinearModel:
+    """The model of this family in a table made by :func:`to_table`."""
+    return LinearModel(*stored.where(F.col("family") == family).first())
 
 
-def _constant_score(family: str, mean: float) -> float:
-    if mean <= 0:
-        return -_SCORE_LIMIT
-    if family == "binomial" and mean >= 1:
-        return _SCORE_LIMIT
-    return round(math.log(mean / (1 - mean) if family == "binomial" else mean), _DIGITS)
+def _logit(share: float) -> float:
+    if 0 < share < 1:
+        return math.log(share / (1 - share))
+    return _LOGIT_LIMIT if share else -_LOGIT_LIMIT

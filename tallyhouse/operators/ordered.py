@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import find_hot_keys, union_all
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_measured
 
 
 def with_previous(
@@ -71,5 +71,7 @@ def _split_hot_keys(
         return keyed, None
     ranged = keyed.join(F.broadcast(hot), "_key", "semi").repartitionByRange("_key", *order)
     # The ranges come from a sample, so the blocks are written down before they are used twice.
-    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
-    return keyed.join(F.broadcast(hot), "_key", "anti"), blocks
+    numbered = ranged.withColumn("_block", F.spark_partition_id())
+    blocks, found = materialize_measured(numbered, last=F.max("_block"))
+    ordinary = keyed.join(F.broadcast(hot), "_key", "anti")
+    return ordinary, blocks.repartitionById(found["last"] + 1, "_block")

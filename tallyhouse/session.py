@@ -16,6 +16,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loops and builds compile more than the default of 100 distinct pieces of generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column costs several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,4 +25,5 @@ SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one; ``settings`` override the defaults above."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    chosen = SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

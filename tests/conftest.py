@@ -3,6 +3,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
 from tallyhouse.session import build_session
+from tallyhouse.sources.schemas import COLUMNS
 from tests import odd_rows
 from tests.support import deliver, session_with
 
@@ -18,7 +19,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.retainedExecutions": "50",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -46,6 +46,12 @@ def odd_dir(tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("odd"), **odd_rows.tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """An input folder in which no table has a row."""
+    return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(COLUMNS, []))
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")
