@@ -1,23 +1,55 @@
-"""Money is held in exact cents; only means become floating point."""
+"""Money is exact; only means become floating point.
+
+Tables hold decimals. Large sums are taken over whole cents, which is several times faster and
+reaches beyond 90 quadrillion.
+"""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(10,2)"
 TOTAL = "decimal(38,2)"
+CENT = Decimal("0.01")
+
+_ROUNDS_TOO_HIGH = 99_999_999.995
+
+
+def as_amount(exact: Column) -> Column:
+    """An integer or decimal as an amount; null from 100 million in size."""
+    return exact.try_cast(AMOUNT)
+
+
+def round_to_amount(number: Column) -> Column:
+    """A double rounded to cents as it is written, half away from zero; null if it does not fit.
+
+    The double for 1.005 lies just below it, yet gives 1.01. Comparing with the double for the half
+    cent finds that without turning every number into text, as a cast would.
+    """
+    size = F.abs(number)
+    below = F.floor(size * 100).cast("double")
+    rounded = F.signum(number) * (below + (size >= (below + 0.5) / 100).cast("int"))
+    fitting = F.when(size < _ROUNDS_TOO_HIGH, rounded).cast("long")
+    return (fitting * CENT).cast(AMOUNT)
+
+
+def cents(amount: Column | str) -> Column:
+    """An amount as a whole number of cents."""
+    return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("long")
 
 
-def to_cents(number: Column) -> Column:
-    """Round half away from zero to cents; null for NaN, infinity and 100 million or more."""
-    return number.try_cast(AMOUNT)
+def from_cents(count: Column, times: Column | int = 1) -> Column:
+    """Whole cents as a total, taken so many ``times``. The product may exceed 64 bits."""
+    return (count * CENT * times).cast(TOTAL)
 
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, null if there is none."""
-    return F.sum(amount).cast(TOTAL)
+    return from_cents(F.sum(cents(amount)))
 
 
-def or_zero(amount: Column | str) -> Column:
+def or_zero(amount: Column) -> Column:
     """A total in which null means that nothing was spent."""
     return F.coalesce(amount, F.lit(0)).cast(TOTAL)
 

@@ -49,8 +49,8 @@ def lifetime_value_score(scores: dict[str, Column] | None = None) -> Column:
     It is a decimal, so that a score of exactly 3.00 never falls just short of its tier.
     """
     scores = scores or {name: F.col(name) for name in SCORE_WEIGHTS}
-    weighted = sum(scores[name] * weight for name, weight in SCORE_WEIGHTS.items())
-    return weighted.cast("decimal(18,2)")
+    hundredths = sum(scores[name] * int(weight * 100) for name, weight in SCORE_WEIGHTS.items())
+    return (hundredths * Decimal("0.01")).cast("decimal(18,2)")
 
 
 def tier(score: Column) -> Column:

@@ -15,8 +15,12 @@ def email_domain(email: Column) -> Column:
 
 def mailbox(email: Column) -> Column:
     """The address without outer spaces and with A-Z lowered; null if mail cannot reach it."""
-    address = F.translate(F.trim(email), ascii_uppercase, ascii_lowercase)
-    return F.when(address.rlike(r"^[^@]+@[^@]+\z") & ~address.endswith(".invalid"), address)
+    address = F.trim(email)
+    return (
+        F.when(~address.rlike(r"(?i)^[^@]++@[^@]++(?<!\.invalid)\z"), None)
+        .when(F.octet_length(address) == F.length(address), F.lower(address))
+        .otherwise(F.translate(address, ascii_uppercase, ascii_lowercase))
+    )
 
 
 def page_path(url: Column) -> Column:

@@ -30,9 +30,8 @@ def clv_by_demographics(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Lifetime value by country and age group, with subtotals and a grand total."""
-    project = Project(spark, input_dir, output_dir)
-    scored, demographics = project.read_all("int_customer_scoring", "stg_customer_demographics")
-    return profiles.value_by_demographics(lifetime_value(scored), demographics)
+    views = Project(spark, input_dir, output_dir).read_all(*ORDER_VIEWS)
+    return profiles.value_by_demographics(*views)
 
 
 def customer_identity_groups(

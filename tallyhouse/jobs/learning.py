@@ -66,7 +66,7 @@ def future_spend_model(
     )
     predictions = project.warehouse.store("models.future_spend_predictions", predictions)
     methods = {"model": F.col("predicted_spend"), "previous_quarter": F.col("previous_spend")}
-    backtest = backtests.rank_correlation(predictions, "actual_spend", methods)
+    backtest = backtests.rank_correlation(predictions, "customer_id", "actual_spend", methods)
     _report(project.warehouse, "future_spend", backtest)
     return predictions
 

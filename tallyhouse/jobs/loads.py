@@ -38,7 +38,7 @@ def rejected_csv_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check the exports before loading them: each line that a load would reject, and why."""
     inputs = Folder(spark, input_dir)
     return union_all(
-        csv_export.rejected_lines(csv_export.read_export(inputs, target)).select(
+        csv_export.rejected_lines(csv_export.read_export(inputs, target), target).select(
             F.lit(target).alias("target"), "*"
         )
         for target in products.select(resource_type="csv_file")

@@ -49,7 +49,7 @@ def hourly_tables_job(
         project.read(name).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            money.total(_REVENUE_COLUMNS.get(name, F.lit(None))).alias("revenue"),
+            F.sum(_REVENUE_COLUMNS.get(name, F.lit(None))).cast(money.TOTAL).alias("revenue"),
         )
         for name in tables
     )
@@ -103,9 +103,7 @@ def sources_to_clv_and_report_job(
     with cached(project.read("int_customer_scoring")):
         project.build([MART, TIER_REPORT])
     tiers = project.read(MART).groupBy("clv_tier")
-    tiers = tiers.agg(
-        F.count("*").alias("mart_rows"), money.total("total_spent").alias("mart_revenue")
-    )
+    tiers = tiers.agg(F.count("*").alias("mart_rows"), F.sum("total_spent").alias("mart_revenue"))
     return announce_tier_report(project).join(tiers, "clv_tier", "left")
 
 

@@ -1,11 +1,12 @@
 WITH parts AS (SELECT *, string_split(selection, ' - ') AS parts FROM job_schedules),
 written AS (
-    SELECT job_id, project_id, unnest(string_split(parts[1], ' or ')) AS term, true AS adds FROM parts
+    SELECT job_id, project_id, unnest(string_split(parts[1], ' or ')) AS term, true AS adds
+    FROM parts
     UNION ALL SELECT job_id, project_id, unnest(parts[2:]), false FROM parts
 ),
 terms AS (
     SELECT * FROM written
-    QUALIFY bool_and(regexp_full_match(term, '\+?key:"[\w/]+"|tag:[\w/]+|tag:materialization=[\w/]+'))
+    QUALIFY bool_and(regexp_full_match(term, '\+?key:"[\w/]+"|tag:(materialization=)?[\w/]+'))
         OVER (PARTITION BY job_id)
 ),
 matches AS (

@@ -1,5 +1,7 @@
 -- For the rows of dataset_id, upstream_id and period width in the relation "upstreams".
-WITH counted AS (SELECT *, count(*) OVER (PARTITION BY dataset_id) AS upstream_count FROM upstreams),
+WITH counted AS (
+    SELECT *, count(*) OVER (PARTITION BY dataset_id) AS upstream_count FROM upstreams
+),
 arrivals AS (
     SELECT counted.dataset_id, upstream_count, upstream_id,
         time_bucket(to_minutes(width), updated_at) AS tick, min(updated_at) AS arrived

@@ -14,8 +14,9 @@ judged AS (
             AS tick_passed,
         (
             SELECT count(*) FROM upstreams
-            WHERE dataset_id = timed.dataset_id
-                AND NOT EXISTS (FROM audited WHERE dataset_id = upstream_id AND updated_at >= lookback)
+            WHERE dataset_id = timed.dataset_id AND NOT EXISTS (
+                FROM audited WHERE dataset_id = upstream_id AND updated_at >= lookback
+            )
         ) AS waiting_upstreams
     FROM timed
 )

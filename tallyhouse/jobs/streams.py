@@ -116,7 +116,7 @@ def stream_dataset_freshness(
 def stream_refresh_triggers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
-    """A trigger whenever all stored upstreams of a model were updated within one lookback period."""
+    """A trigger whenever all stored upstreams of a model were updated in one lookback period."""
     feed = _feed(spark, input_dir, output_dir, follow)
     return _run(feed, datasets.keep_refresh_triggers, "refresh_triggers")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.ordered import with_total_before
+from tallyhouse.sources.scratch import materialize
 
 
 def area_under_roc(rows: DataFrame, outcome: str, scores: dict[str, Column]) -> DataFrame:
@@ -12,37 +13,52 @@ def area_under_roc(rows: DataFrame, outcome: str, scores: dict[str, Column]) ->
 
     Ties count half. ``auc`` is null unless both outcomes occur.
     """
-    values = (
-        _by_method(rows, outcome, scores)
-        .groupBy("method", "value")
-        .agg(F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses"))
-    )
-    values = with_total_before(values, ["method"], ["value"], "misses", "misses_below")
-    wins = F.sum(F.col("hits") * (F.col("misses_below") + F.col("misses") / 2))
-    pairs = F.sum("hits").cast("double") * F.sum("misses")
+    values = _ranked_values(_by_method(rows, outcome, scores), F.count_if(outcome).alias("hits"))
+    hits = F.sum("hits").cast("double")
+    wins = F.sum(F.col("hits") * F.col("rank")) - hits * (hits + 1) / 2
+    pairs = hits * (F.sum("rows") - hits)
     return values.groupBy("method").agg(F.try_divide(wins, pairs).alias("auc"))
 
 
-def rank_correlation(rows: DataFrame, actual: str, scores: dict[str, Column]) -> DataFrame:
+def rank_correlation(
+    rows: DataFrame, key: str, actual: str, scores: dict[str, Column]
+) -> DataFrame:
     """Per named ``method``, Spearman's correlation with ``actual``, and the totals of both.
 
-    Ties share their mean rank. ``rank_correlation`` is null if either side is constant.
+    ``key`` tells the rows apart. ``rank_correlation`` is null if either side is constant.
     """
-    pairs = _by_method(rows, actual, scores)
-    ranked = pairs
-    for column, rank in (("value", "x"), (actual, "y")):
-        counts = pairs.groupBy("method", column).count()
-        counts = with_total_before(counts, ["method"], [column], "count", "below")
-        mean_rank = (F.col("below") + (F.col("count") + 1) / 2).alias(rank)
-        ranked = salted_join(ranked, counts.select("method", column, mean_rank), ["method", column])
-    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    return ranked.groupBy("method").agg(
-        correlation.alias("rank_correlation"),
-        F.sum("value").alias("predicted_total"),
-        F.sum(actual).cast("double").alias("actual_total"),
+    measures = {actual: F.col(actual), **scores}
+    values = _by_method(rows, key, measures)
+    ranked = salted_join(values, _ranked_values(values), ["method", "value"])
+    side_by_side = ranked.groupBy(key).agg(
+        *(
+            F.max(F.when(F.col("method") == name, F.col(figure))).alias(f"{name}_{figure}")
+            for name in measures
+            for figure in ("value", "rank")
+        )
     )
 
+    def verdict(method: str) -> Column:
+        own, true = f"{method}_rank", f"{actual}_rank"
+        correlation = F.try_divide(F.covar_pop(own, true), F.stddev_pop(own) * F.stddev_pop(true))
+        return F.struct(
+            F.lit(method).alias("method"),
+            correlation.alias("rank_correlation"),
+            F.sum(f"{method}_value").alias("predicted_total"),
+            F.sum(f"{actual}_value").alias("actual_total"),
+        )
+
+    verdicts = side_by_side.agg(F.array(*map(verdict, scores)).alias("verdicts"))
+    return verdicts.select(F.inline("verdicts"))
+
 
 def _by_method(rows: DataFrame, kept: str, scores: dict[str, Column]) -> DataFrame:
     named = [score.cast("double").alias(method) for method, score in scores.items()]
     return rows.select(kept, *named).unpivot(kept, list(scores), "method", "value")
+
+
+def _ranked_values(values: DataFrame, *figures: Column) -> DataFrame:
+    """Each method's distinct values, with their ``rows`` and the mean ``rank`` that those share."""
+    counts = values.groupBy("method", "value").agg(F.count("*").alias("rows"), *figures)
+    counts = with_total_before(materialize(counts), ["method"], ["value"], "rows", "below")
+    return counts.withColumn("rank", F.col("below") + (F.col("rows") + 1) / 2)

@@ -25,7 +25,7 @@ def customer_measures(orders: DataFrame, as_of: date) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("order_rows"),
-            money.or_zero(F.sum("order_amount")).alias("total_spent"),
+            money.or_zero(money.total("order_amount")).alias("total_spent"),
             days_between(F.max("order_date"), F.lit(as_of)).alias("recency_days"),
         )
     )

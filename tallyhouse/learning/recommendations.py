@@ -34,7 +34,7 @@ def catalog_categories(products: DataFrame) -> DataFrame:
 
 
 def touches(raw_events: DataFrame, categories: DataFrame, cutoff: date) -> DataFrame:
-    """Each customer and catalog product they viewed or carted: ``earlier`` than cutoff, ``later``."""
+    """Who viewed or carted which catalog product, and whether ``earlier`` or ``later`` or both."""
     earlier = F.col("event_timestamp").cast("date") < cutoff
     pairs = timed_customer_events(product_events(raw_events)).groupBy(*_PAIR)
     pairs = pairs.agg(F.bool_or(earlier).alias("earlier"), F.bool_or(~earlier).alias("later"))

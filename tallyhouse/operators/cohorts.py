@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money, scores
 from tallyhouse.functions.times import month_number
 from tallyhouse.operators.customers import (
-    distinct_customers,
+    SCORED_TOTALS,
+    customers_by_copies,
     earliest_signups,
     order_totals,
+    score_of_totals,
     with_demographic_copies,
 )
 
 
 def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """For each signup month and each month since, how many of its customers ordered and for what."""
+    """For each signup month and each month since, how many of its customers ordered how much."""
     signups = earliest_signups(customers).dropna()
     signups = signups.withColumn("cohort_month", F.trunc("signup_date", "month"))
     sizes = signups.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
@@ -29,7 +31,7 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("cohort_month", offset.alias("month_offset"))
         .agg(
             F.count_distinct("customer_id").alias("active_customers"),
-            money.or_zero(F.sum("spent")).alias("revenue"),
+            money.or_zero(money.from_cents(F.sum("cents"))).alias("revenue"),
         )
     )
     so_far = Window.partitionBy("cohort_month").orderBy("month_offset")
@@ -68,8 +70,7 @@ def tier_migration(
 
     def totals_up_to(row: int) -> Column:
         frame = history.rowsBetween(Window.unboundedPreceding, row)
-        names = ("orders", "spent", "completed")
-        return F.struct(*(F.sum(name).over(frame).alias(name) for name in names))
+        return F.struct(*(F.sum(name).over(frame).alias(name) for name in SCORED_TOTALS))
 
     spells = monthly.select(
         "customer_id",
@@ -78,25 +79,19 @@ def tier_migration(
         totals_up_to(-1).alias("before"),
         totals_up_to(Window.currentRow).alias("after"),
     )
-
-    def tier_of(totals: Column) -> Column:
-        copies = F.col("copies") * F.col("demographic_copies")
-        scored = scores.customer_scores(
-            totals["orders"] * copies, totals["spent"] * copies, totals["completed"] * copies
-        )
-        tier = scores.tier(scores.lifetime_value_score(scored))
-        return F.when(totals["orders"].isNull(), "none").otherwise(tier)
-
-    alike = distinct_customers(customers).groupBy("customer_id", "copies").count()
+    alike = with_demographic_copies(customers_by_copies(customers), demographics)
+    before, after = F.col("before"), F.col("after")
     moves = (
-        spells.join(with_demographic_copies(alike, demographics), "customer_id")
+        spells.join(alike, "customer_id")
+        .withColumn("before", F.when(before["orders"].isNotNull(), score_of_totals(before)))
+        .withColumn("after", score_of_totals(after))
         .groupBy(
             "since",
             "until",
-            tier_of(F.col("before")).alias("tier_before"),
-            tier_of(F.col("after")).alias("clv_tier"),
+            F.when(before.isNull(), "none").otherwise(scores.tier(before)).alias("tier_before"),
+            scores.tier(after).alias("clv_tier"),
         )
-        .agg(F.sum("count").alias("customers"))
+        .agg(F.sum("customers").alias("customers"))
     )
 
     month = F.col("month")

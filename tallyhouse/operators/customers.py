@@ -9,16 +9,18 @@ The shuffle then carries one row per customer and task, however many orders one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import money
-from tallyhouse.functions.scores import purchase_frequency, value_segment
+from tallyhouse.functions import money, scores
 from tallyhouse.functions.times import days_between
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import join_three, salted_join
 from tallyhouse.operators.staging import CUSTOMER
 
+# The columns of the order totals that the scores depend on.
+SCORED_TOTALS = ("orders", "cents", "completed")
+
 
 def order_totals(orders: DataFrame, *further_keys: Column | str) -> DataFrame:
     """Counts, sums and first and last date per known customer id. Also works on a stream."""
-    completed = F.col("order_status") == "completed"
+    completed, cents = F.col("order_status") == "completed", money.cents("order_amount")
     return (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", *further_keys)
@@ -26,8 +28,8 @@ def order_totals(orders: DataFrame, *further_keys: Column | str) -> DataFrame:
             F.count("order_id").alias("orders"),
             F.count("order_amount").alias("priced"),
             F.count_if(completed).alias("completed"),
-            F.sum("order_amount").alias("spent"),
-            F.sum(F.when(completed, F.col("order_amount")).otherwise(0)).alias("completed_spent"),
+            F.sum(cents).alias("cents"),
+            F.sum(F.when(completed, cents).otherwise(0)).alias("completed_cents"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
         )
@@ -39,6 +41,23 @@ def distinct_customers(customers: DataFrame) -> DataFrame:
     return customers.groupBy(*customers.columns).agg(F.count("*").alias("copies"))
 
 
+def customers_by_copies(customers: DataFrame) -> DataFrame:
+    """For each id and number of ``copies``, how many ``customers`` have that many rows.
+
+    Such customers have the same figures, and even an id with very many rows has few such groups.
+    """
+    groups = distinct_customers(customers).groupBy("customer_id", "copies")
+    return groups.agg(F.count("*").alias("customers"))
+
+
+def score_of_totals(totals: Column) -> Column:
+    """The lifetime value score for a struct of :func:`order_totals`, given the row's copies."""
+    copies = F.col("copies") * F.col("demographic_copies")
+    spent = totals["cents"].cast("double") * copies / 100
+    scored = scores.customer_scores(totals["orders"] * copies, spent, totals["completed"] * copies)
+    return scores.lifetime_value_score(scored)
+
+
 def with_demographic_copies(per_customer: DataFrame, demographics: DataFrame) -> DataFrame:
     """Add ``demographic_copies``: the id's number of demographics rows, at least 1."""
     counts = demographics.groupBy("customer_id").agg(F.count("*").alias("demographic_copies"))
@@ -53,8 +72,7 @@ def earliest_signups(customers: DataFrame) -> DataFrame:
 
 def order_details(customers: DataFrame, orders: DataFrame, demographics: DataFrame) -> DataFrame:
     """Every order of a known customer, beside the customer and any demographics."""
-    profiles = salted_join(customers, demographics, ["customer_id"], "left")
-    return salted_join(orders, profiles, ["customer_id"]).select(
+    return join_three(orders, customers, demographics, "customer_id").select(
         *CUSTOMER,
         *demographics.drop("customer_id", "gender").columns,
         *orders.drop("customer_id").columns,
@@ -73,31 +91,35 @@ def patterns_from_totals(
     """:func:`order_patterns` for callers that already hold the :func:`order_totals`."""
     totals = with_demographic_copies(totals, demographics)
     copies = F.col("copies") * F.col("demographic_copies")
-    spent = F.col("spent") * copies
-    return salted_join(distinct_customers(customers), totals, ["customer_id"]).select(
+    spent = money.from_cents(F.col("cents"), copies)
+    counted = distinct_customers(customers)
+    return salted_join(counted, totals, ["customer_id"], counted_in=customers).select(
         *CUSTOMER,
         (F.col("orders") * copies).alias("order_count"),
-        spent.cast(money.TOTAL).alias("total_spent"),
+        spent.alias("total_spent"),
         money.mean(spent, F.col("priced") * copies).alias("avg_order_amount"),
         "first_order_date",
         "last_order_date",
         days_between("first_order_date", "last_order_date").alias("order_span_days"),
         (F.col("completed") * copies).alias("completed_orders"),
-        (F.col("completed_spent") * copies).cast(money.TOTAL).alias("completed_revenue"),
+        money.from_cents(F.col("completed_cents"), copies).alias("completed_revenue"),
     )
 
 
 def customer_orders(enriched_customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Order totals of every customer, with zeros for those who never ordered."""
-    return customer_orders_from_totals(distinct_customers(enriched_customers), order_totals(orders))
+    counted = distinct_customers(enriched_customers)
+    return customer_orders_from_totals(counted, order_totals(orders), enriched_customers)
 
 
-def customer_orders_from_totals(counted_customers: DataFrame, totals: DataFrame) -> DataFrame:
-    """:func:`customer_orders` from :func:`distinct_customers` and :func:`order_totals`."""
+def customer_orders_from_totals(
+    counted: DataFrame, totals: DataFrame, customers: DataFrame | None = None
+) -> DataFrame:
+    """:func:`customer_orders` from the :func:`distinct_customers` of ``customers`` and totals."""
     copies = F.col("copies")
-    spent = F.col("spent") * copies
-    return salted_join(counted_customers, totals, ["customer_id"], "left").select(
-        *counted_customers.drop("copies").columns,
+    spent = money.from_cents(F.col("cents"), copies)
+    return salted_join(counted, totals, ["customer_id"], "left", counted_in=customers).select(
+        *counted.drop("copies").columns,
         F.zeroifnull(F.col("orders") * copies).alias("total_orders"),
         money.or_zero(spent).alias("total_revenue"),
         F.zeroifnull(money.mean(spent, F.col("priced") * copies)).alias("avg_order_value"),
@@ -110,8 +132,8 @@ def with_segments(totals: DataFrame) -> DataFrame:
     """Add the value segment and the purchase frequency to rows of :func:`customer_orders`."""
     return totals.withColumns(
         {
-            "customer_segment": value_segment(F.col("total_revenue")),
-            "purchase_frequency": purchase_frequency(F.col("total_orders")),
+            "customer_segment": scores.value_segment(F.col("total_revenue")),
+            "purchase_frequency": scores.purchase_frequency(F.col("total_orders")),
         }
     )
 

@@ -19,7 +19,7 @@ def daily_figures() -> list[Column]:
     return [
         F.count("order_id").alias("total_orders"),
         money.total("order_amount").alias("daily_revenue"),
-        money.mean(F.sum("order_amount"), F.count("order_amount")).alias("avg_order_value"),
+        money.mean(money.total("order_amount"), F.count("order_amount")).alias("avg_order_value"),
         *(
             F.count_if(F.col(column) == value).alias(f"{value}_orders")
             for column, values in counters.items()
@@ -47,7 +47,7 @@ def rolling_order_summary(orders: DataFrame) -> DataFrame:
     customer_days = (
         orders.where(F.col("order_date").isNotNull())
         .groupBy("customer_id", "order_date")
-        .agg(F.sum("order_amount").alias("revenue"), F.count("order_id").alias("orders"))
+        .agg(F.sum(money.cents("order_amount")).alias("cents"), F.count("order_id").alias("orders"))
     )
     next_day = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     wait = F.least(F.datediff(next_day, "order_date"), F.lit(LONG_SPAN_DAYS))
@@ -55,7 +55,7 @@ def rolling_order_summary(orders: DataFrame) -> DataFrame:
         customer_days.withColumn("wait", wait)
         .groupBy("order_date", "wait")
         .agg(
-            F.sum("revenue").alias("revenue"),
+            F.zeroifnull(F.sum("cents")).alias("cents"),
             F.sum("orders").alias("orders"),
             F.count("customer_id").alias("customers"),
         )
@@ -68,8 +68,8 @@ def rolling_order_summary(orders: DataFrame) -> DataFrame:
         days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(LONG_SPAN_DAYS - 1))))
         .groupBy(F.date_add("order_date", age).alias("order_date"))
         .agg(
-            money.or_zero(F.sum(F.when(recent, F.col("revenue")))).alias("revenue_7d"),
-            money.or_zero(F.sum("revenue")).alias("revenue_28d"),
+            money.from_cents(F.sum(F.when(recent, F.col("cents")))).alias("revenue_7d"),
+            money.from_cents(F.sum("cents")).alias("revenue_28d"),
             F.sum("orders").alias("orders_28d"),
             F.sum(F.when(recent, customers)).alias("customers_7d"),
             F.sum(customers).alias("customers_28d"),

@@ -147,10 +147,10 @@ def lookback_upstreams(catalog: DataFrame, stored_upstreams: DataFrame) -> DataF
     return salted_join(pairs, lookbacks, ["dataset_id"])
 
 
-def refresh_triggers(needs: DataFrame, updates: DataFrame) -> DataFrame:
+def refresh_triggers(needs: DataFrame, first_per_minute: DataFrame) -> DataFrame:
     """Each model of :func:`lookback_upstreams` and period in which all its upstreams updated."""
     watched = needs.select(F.col("upstream_id").alias("dataset_id"), "lookback_minutes").distinct()
-    relevant = salted_join(updates.select("dataset_id", "updated_at"), watched, ["dataset_id"])
+    relevant = first_per_minute.join(watched, "dataset_id")
     arrivals = first_updates(relevant, F.col("lookback_minutes"), "lookback_minutes")
     readiness = _readiness(needs, arrivals, ["upstream_id", "lookback_minutes"])
     return readiness.where("ready").select("dataset_id", "tick", "upstream_count", "ready_at")

@@ -5,6 +5,8 @@ pass, writes the outcome to the shared folder and learns from that same write wh
 Only the two path functions return pairs of nodes; the others keep one row per node or edge.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def all_shortest_paths(edges: DataFrame) -> DataFrame:
         paths, found = materialize_measured(_shortest(paths), longest=F.count_if(at_limit))
         if not found["longest"]:
             return paths
-        paths = paths.unionByName(_concatenate(paths, paths.where(at_limit)))
+        paths = paths.unionByName(_extension_by(paths.where(at_limit))(paths))
         reach *= 2
 
 
@@ -44,13 +46,13 @@ def shortest_paths_from(first_edges: DataFrame, edges: DataFrame) -> DataFrame:
 
     A breadth-first search, for when few of the graph's paths are wanted.
     """
-    onward = materialize(_shortest(edges.withColumn("hops", F.lit(1))))
+    extend = _extension_by(materialize(_shortest(edges.withColumn("hops", F.lit(1)))))
     paths = materialize(_shortest(first_edges.withColumn("hops", F.lit(1))))
     frontier, reach = paths, 1
     while True:
         layers = [paths]
         for _ in range(HOPS_PER_SEARCH_PASS):
-            frontier = _shortest(_concatenate(frontier, onward))
+            frontier = _shortest(extend(frontier))
             layers.append(frontier)
         reach += HOPS_PER_SEARCH_PASS
         at_limit = F.col("hops") == reach
@@ -94,7 +96,7 @@ def longest_path_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """``(node, label)``: for each node on an edge, the smallest node that edges link it to."""
-    return _smallest_origins(edges.unionByName(reverse(edges)), symmetric=True)
+    return _smallest_origins(edges, symmetric=True)
 
 
 def cyclic_groups(edges: DataFrame) -> DataFrame:
@@ -122,13 +124,15 @@ def cyclic_groups(edges: DataFrame) -> DataFrame:
 def _smallest_origins(edges: DataFrame, symmetric: bool) -> DataFrame:
     """``(node, label)``: the smallest node with a path to ``node``, unless that is a larger one.
 
-    After each pass a label gets a direct link to its nodes, so it crosses long chains in leaps.
+    With ``symmetric``, an edge leads both ways. After each pass a label gets a direct link to its
+    nodes, so it crosses long chains in leaps.
     """
     node, label, dst = F.col("node"), F.col("label"), F.col("dst")
-    moves = edges.select(F.explode(F.array("src", "dst")).alias("node"), "dst")
-    links = moves = materialize(moves.distinct())
-    labels = edges.where(F.col("src") <= dst).groupBy(dst.alias("node"))
-    labels = labels.agg(F.min("src").alias("label"))
+    either_end = F.explode(F.array("src", "dst"))
+    moves = edges.withColumn("node", either_end).withColumn("dst", either_end if symmetric else dst)
+    links = moves = materialize(moves.select(node, dst).distinct())
+    first_offers = moves if symmetric else edges.withColumnRenamed("src", "node")
+    labels = first_offers.where(node <= dst).groupBy(dst).agg(F.min(node)).toDF("node", "label")
     while True:
         hubs = find_hot_keys(links, ["node"])
         for _ in range(HOPS_PER_SEARCH_PASS if symmetric else HOPS_PER_LABEL_PASS):
@@ -148,12 +152,17 @@ def _smallest_origins(edges: DataFrame, symmetric: bool) -> DataFrame:
             links = links.union(labels.select(node, label))
 
 
-def _concatenate(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """Each of the paths ``heads`` continued by each of ``tails`` that starts at its end."""
-    heads = heads.select("src", F.col("dst").alias("via"), F.col("hops").alias("head_hops"))
+def _extension_by(tails: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that continues paths by each of the stored ``tails`` that starts at their end."""
     tails = tails.withColumnRenamed("src", "via")
-    joined = salted_join(tails, heads, ["via"], fan_out=_PATH_FAN_OUT)
-    return joined.select("src", "dst", (F.col("head_hops") + F.col("hops")).alias("hops"))
+    hubs = find_hot_keys(tails, ["via"], _PATH_FAN_OUT)
+
+    def extend(paths: DataFrame) -> DataFrame:
+        heads = paths.withColumnsRenamed({"dst": "via", "hops": "head_hops"})
+        joined = join_around(hubs, tails, heads, ["via"])
+        return joined.select("src", "dst", (F.col("head_hops") + F.col("hops")).alias("hops"))
+
+    return extend
 
 
 def _shortest(paths: DataFrame) -> DataFrame:

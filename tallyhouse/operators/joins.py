@@ -8,7 +8,7 @@ sides come straight from a shuffle, and here the other side is usually an aggreg
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize_measured
@@ -40,9 +40,9 @@ def hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> DataFrame |
     return largest.select(*keys, pieces.alias("_pieces"))
 
 
-def find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def find_hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> DataFrame | None:
     """:func:`hot_keys` counted right away, to be used many times; None if there is none."""
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys, fan_out)
     if hot is None:
         return None
     hot, found = materialize_measured(hot)
@@ -50,14 +50,22 @@ def find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner", fan_out: int = 1
+    rows: DataFrame,
+    other: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    fan_out: int = 1,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` for an inner, left, semi or anti join with hot ``rows``.
 
     No key needs splitting if ``other`` is so small that Spark broadcasts it of its own accord.
+    ``counted_in`` is a table that has the same hot keys as ``rows`` and is cheaper to read.
     """
-    small = _estimated_bytes(other) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return join_around(None if small else hot_keys(rows, keys, fan_out), rows, other, keys, how)
+    if _fits_broadcast(other):
+        return rows.join(other, keys, how)
+    hot = hot_keys(rows if counted_in is None else counted_in, keys, fan_out)
+    return join_around(hot, rows, other, keys, how)
 
 
 def join_around(
@@ -65,18 +73,44 @@ def join_around(
 ) -> DataFrame:
     """:func:`salted_join` with a given list of hot keys. Any list gives the same rows.
 
-    The rows of a hot key are dealt out over pieces, and its rows in ``other`` are copied to each
-    piece. The salt does not depend on the order of the rows, so a retried task deals alike.
+    The rows of a hot key are dealt out over pieces, and its rows in ``other`` are copied to each.
     """
     if hot is None:
         return rows.join(other, keys, how)
-    hot = F.broadcast(hot)
-    pieces = F.coalesce("_pieces", F.lit(1))
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces)
-    dealt = null_safe_join(rows, hot, keys, "left").withColumn("_salt", salt)
-    copied = null_safe_join(other, hot, keys, "left")
-    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    dealt, copied = (null_safe_join(side, F.broadcast(hot), keys, "left") for side in (rows, other))
+    dealt = dealt.withColumn("_salt", _own_piece(rows)).drop("_pieces")
+    copied = copied.withColumn("_salt", F.explode(_every_piece())).drop("_pieces")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_three(first: DataFrame, second: DataFrame, optional: DataFrame, key: str) -> DataFrame:
+    """``first.join(second, key).join(optional, key, "left")`` where any of them may be hot.
+
+    A hot key is dealt out in the table that holds most of it, and copied in the other two. All
+    three are then shuffled once.
+    """
+    tables = [rows.where(F.isnotnull(key)) for rows in (first, second, optional)]
+    mentions = (rows.select(key, F.lit(at).alias("_dealt")) for at, rows in enumerate(tables))
+    small = _fits_broadcast(second) and _fits_broadcast(optional)
+    hot = None if small else hot_keys(union_all(mentions), [key, "_dealt"])
+    if hot is None:
+        return first.join(second, key).join(optional, key, "left")
+    largest = F.max(F.struct("_pieces", "_dealt")).alias("largest")
+    hot = F.broadcast(hot.groupBy(key).agg(largest).select(key, "largest.*"))
+
+    def salted(at: int, *kept: Column) -> DataFrame:
+        pieces = F.when(F.col("_dealt") == at, F.array(_own_piece(tables[at])))
+        salt = F.explode(pieces.otherwise(_every_piece())).alias("_salt")
+        return tables[at].join(hot, key, "left").select(*tables[at].columns, salt, *kept)
+
+    # A piece that was dealt none of its key's optional rows must not pass for a key without any.
+    return (
+        salted(0, F.col("_dealt").eqNullSafe(2).alias("_must_match"))
+        .join(salted(1), [key, "_salt"])
+        .join(salted(2, F.lit(True).alias("_matched")), [key, "_salt"], "left")
+        .where(F.col("_matched") | ~F.col("_must_match"))
+        .drop("_salt", "_must_match", "_matched")
+    )
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -96,6 +130,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def _own_piece(rows: DataFrame) -> Column:
+    """It does not depend on the order of the rows, so a retried task deals alike."""
+    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.nvl("_pieces", F.lit(1)))
+
+
+def _every_piece() -> Column:
+    return F.sequence(F.lit(0), F.nvl("_pieces", F.lit(1)) - 1)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, as ``explain("cost")`` shows it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

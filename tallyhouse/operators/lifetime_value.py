@@ -41,6 +41,6 @@ def tier_report(scored: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("customer_count"),
             *map(rounded_mean, [*scores.SCORE_WEIGHTS, "total_spent"]),
-            money.total("total_spent").alias("total_revenue"),
+            F.sum("total_spent").alias("total_revenue"),
         )
     )

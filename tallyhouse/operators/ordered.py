@@ -8,7 +8,7 @@ on. In both functions, ``order`` must tell the rows of a key apart.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import find_hot_keys, union_all
+from tallyhouse.operators.joins import find_hot_keys, null_safe_join, union_all
 from tallyhouse.sources.scratch import materialize_measured
 
 
@@ -20,8 +20,8 @@ def with_previous(
     def previous(window: WindowSpec) -> Column:
         return F.array(*(F.lag(value, back).over(window) for back in range(1, depth + 1)))
 
-    in_key = Window.partitionBy("_key").orderBy(*order)
-    in_block = Window.partitionBy("_key", "_block").orderBy(*order)
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     ordinary, blocks = _split_hot_keys(rows, keys, order)
     parts = [ordinary.withColumn(name, previous(in_key))]
     if blocks is not None:
@@ -43,21 +43,25 @@ def with_total_before(
     rows: DataFrame, keys: list[str], order: list[str], value: str, name: str
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's earlier rows, or all earlier rows."""
+    if not keys:
+        one_key = rows.withColumn("_all", F.lit(0))
+        return with_total_before(one_key, ["_all"], order, value, name).drop("_all")
 
     def before(window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
     ordinary, blocks = _split_hot_keys(rows, keys, order)
-    parts = [ordinary.withColumn(name, before(Window.partitionBy("_key").orderBy(*order)))]
+    parts = [ordinary.withColumn(name, before(Window.partitionBy(*keys).orderBy(*order)))]
     if blocks is not None:
-        sums = blocks.groupBy("_key", "_block").agg(F.sum(value).alias(value))
-        carried = before(Window.partitionBy("_key").orderBy("_block")).alias("_carried")
+        block = [*keys, "_block"]
+        sums = blocks.groupBy(*block).agg(F.sum(value).alias(value))
+        carried = before(Window.partitionBy(*keys).orderBy("_block")).alias("_carried")
         # At most one row per hot key plus one per shuffle partition.
-        offsets = F.broadcast(sums.select("_key", "_block", carried))
-        in_block = before(Window.partitionBy("_key", "_block").orderBy(*order))
-        joined = blocks.join(offsets, ["_key", "_block"])
-        parts.append(joined.withColumn(name, F.col("_carried") + in_block))
+        offsets = F.broadcast(sums.select(*block, carried))
+        in_block = blocks.withColumn(name, before(Window.partitionBy(*block).orderBy(*order)))
+        joined = null_safe_join(in_block, offsets, block, "inner")
+        parts.append(joined.withColumn(name, F.col("_carried") + F.col(name)))
     return union_all(parts).select(*rows.columns, name)
 
 
@@ -65,13 +69,12 @@ def _split_hot_keys(
     rows: DataFrame, keys: list[str], order: list[str]
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys with a ``_block`` that rises with order."""
-    keyed = rows.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
-    hot = find_hot_keys(keyed, ["_key"])
+    hot = find_hot_keys(rows, keys)
     if hot is None:
-        return keyed, None
-    ranged = keyed.join(F.broadcast(hot), "_key", "semi").repartitionByRange("_key", *order)
+        return rows, None
+    ranged = null_safe_join(rows, F.broadcast(hot), keys, "semi").repartitionByRange(*keys, *order)
     # The ranges come from a sample, so the blocks are written down before they are used twice.
     numbered = ranged.withColumn("_block", F.spark_partition_id())
     blocks, found = materialize_measured(numbered, last=F.max("_block"))
-    ordinary = keyed.join(F.broadcast(hot), "_key", "anti")
+    ordinary = null_safe_join(rows, F.broadcast(hot), keys, "anti")
     return ordinary, blocks.repartitionById(found["last"] + 1, "_block")

@@ -41,7 +41,7 @@ def is_view() -> Column:
 
 
 def with_policies(catalog: DataFrame) -> DataFrame:
-    """Add each model's ``materialization``, its ``policy`` by the first rule met, and its timing."""
+    """Add each model's ``materialization``, ``policy`` (by the first rule met) and timing."""
     rules = {
         "view": is_view(),
         "clv": F.try_element_at("fqn", F.lit(-1)) == LIFETIME_VALUE_MODEL,

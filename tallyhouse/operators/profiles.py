@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money, scores
 from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.text import mailbox
-from tallyhouse.operators.customers import distinct_customers, order_totals
+from tallyhouse.operators.customers import (
+    SCORED_TOTALS,
+    customers_by_copies,
+    distinct_customers,
+    order_totals,
+    score_of_totals,
+)
 from tallyhouse.operators.graph import connected_groups
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.web_activity import customer_activity
@@ -17,12 +23,12 @@ ATTRIBUTES = ["country", "age_group"]
 LEVELS = ["country_age", "country", "age", "all"]
 
 
-def agreed_demographics(demographics: DataFrame) -> DataFrame:
-    """One row per id, with each attribute on which its rows agree, and their number."""
+def with_demographics(per_id: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Add the attributes on which an id's demographics rows agree, and ``demographic_copies``."""
     agreed = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in ATTRIBUTES]
-    return demographics.groupBy("customer_id").agg(
-        *agreed, F.count("*").alias("demographic_copies")
-    )
+    copies = F.count("*").alias("demographic_copies")
+    known = demographics.groupBy("customer_id").agg(*agreed, copies)
+    return per_id.join(known, "customer_id", "left").fillna({"demographic_copies": 1})
 
 
 def customer_profiles(
@@ -38,13 +44,9 @@ def customer_profiles(
         .groupBy("customer_id")
         .agg(F.min("signup_date").alias("signup_date"), F.max("copies").alias("copies"))
     )
-    copies = F.col("copies") * F.coalesce("demographic_copies", F.lit(1))
-    best = scores.customer_scores(
-        F.col("orders") * copies, F.col("spent") * copies, F.col("completed") * copies
-    )
     has_ordered = F.col("orders").isNotNull()
     return (
-        accounts.join(agreed_demographics(demographics), "customer_id", "left")
+        with_demographics(accounts, demographics)
         .join(order_totals(orders), "customer_id", "left")
         .join(customer_activity(events), "customer_id", "left")
         .select(
@@ -52,38 +54,43 @@ def customer_profiles(
             "signup_date",
             *ATTRIBUTES,
             F.zeroifnull("orders").alias("total_orders"),
-            money.or_zero("spent").alias("total_revenue"),
+            money.or_zero(money.from_cents(F.col("cents"))).alias("total_revenue"),
             "last_order_date",
             F.zeroifnull("event_count").alias("event_count"),
             F.col("session_end").alias("last_seen_at"),
             F.coalesce("converted", F.lit(False)).alias("converted"),
-            F.when(has_ordered, scores.lifetime_value_score(best)).alias("clv_score"),
+            F.when(has_ordered, score_of_totals(F.struct(*SCORED_TOTALS))).alias("clv_score"),
         )
     )
 
 
-def value_by_demographics(lifetime_values: DataFrame, demographics: DataFrame) -> DataFrame:
+def value_by_demographics(
+    customers: DataFrame, orders: DataFrame, demographics: DataFrame
+) -> DataFrame:
     """Lifetime value by country and age group, with both subtotals and the grand total.
 
     The cube runs on the finest groups, so customers are not copied once per level.
     """
-    values = lifetime_values.select("customer_id", "total_spent", "clv_score", "clv_tier")
+    buyers = customers_by_copies(customers).join(order_totals(orders), "customer_id")
+    count, score = F.col("customers"), F.col("score")
+    spent = money.from_cents(F.col("cents"), count * F.col("copies") * F.col("demographic_copies"))
     groups = (
-        salted_join(values, agreed_demographics(demographics), ["customer_id"], "left")
+        with_demographics(buyers, demographics)
         .fillna("unknown", ATTRIBUTES)
+        .withColumn("score", score_of_totals(F.struct(*SCORED_TOTALS)))
         .groupBy(*ATTRIBUTES)
         .agg(
-            F.count("*").alias("customers"),
-            F.count_if(F.col("clv_tier") == "platinum").alias("platinum"),
-            F.sum("total_spent").alias("spent"),
-            F.sum("clv_score").alias("score"),
+            F.sum(count).alias("customers"),
+            F.sum(F.when(scores.tier(score) == "platinum", count).otherwise(0)).alias("platinum"),
+            F.sum(spent).alias("spent"),
+            F.sum(score * count).alias("score"),
         )
     )
     cube = groups.cube(*ATTRIBUTES).agg(
         F.get(F.lit(LEVELS), F.grouping_id().cast("int")).alias("level"),
         F.sum("customers").alias("customer_count"),
         F.sum("platinum").alias("platinum_count"),
-        money.total("spent").alias("total_revenue"),
+        F.sum("spent").alias("total_revenue"),
         money.mean(F.sum("score"), F.sum("customers")).alias("avg_clv_score"),
     )
     return cube.select("level", *cube.drop("level").columns)
@@ -102,18 +109,25 @@ def identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("src"), F.max("customer_id").alias("largest"))
         .where(F.col("src") < F.col("largest"))
     )
-    links = salted_join(owners, shared, ["mailbox"])
-    linked = connected_groups(links.select("src", F.col("customer_id").alias("dst")))
+    links = salted_join(owners, shared, ["mailbox"]).select("src", "customer_id").toDF("src", "dst")
+    linked = connected_groups(links).toDF("customer_id", "group_id")
 
-    members = (
-        known.select("customer_id")
-        .distinct()
-        .join(linked.toDF("customer_id", "label"), "customer_id", "left")
-        .select("customer_id", F.coalesce("label", "customer_id").alias("group_id"))
-    )
+    spends = order_totals(orders).select("customer_id", "cents")
     groups = (
-        members.join(order_totals(orders), "customer_id", "left")
+        linked.join(spends, "customer_id", "left")
         .groupBy("group_id")
-        .agg(F.count("*").alias("group_size"), money.or_zero(F.sum("spent")).alias("group_revenue"))
+        .agg(F.count("*").alias("group_size"), F.sum("cents").alias("group_cents"))
+    )
+    revenue = money.from_cents(F.coalesce("group_cents", "cents", F.lit(0)))
+    return (
+        known.select("customer_id")
+        .distinct()
+        .join(spends, "customer_id", "left")
+        .join(salted_join(linked, groups, ["group_id"]), "customer_id", "left")
+        .select(
+            "customer_id",
+            F.coalesce("group_id", "customer_id").alias("group_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            revenue.alias("group_revenue"),
+        )
     )
-    return salted_join(members, groups, ["group_id"]).select("customer_id", *groups.columns)

@@ -33,7 +33,10 @@ def source_checks(sources: dict[str, DataFrame]) -> DataFrame:
     All tables go through two aggregations together, one by key and one by customer.
     """
     counts = union_all([_count_by_key(sources), _count_by_customer(sources)])
-    cells = counts.agg(
+    sums = [F.sum(name).alias(name) for name in counts.drop("table_name", "key").columns]
+    per_table = counts.groupBy("table_name").agg(*sums)
+    # One row even without input, so that an empty table still has its checks.
+    cells = per_table.agg(
         *(
             F.sum(F.when(F.col("table_name") == table, F.col(figure))).alias(f"{table}/{figure}")
             for table, names in CHECKS.items()
@@ -103,24 +106,24 @@ def _count_by_customer(sources: dict[str, DataFrame]) -> DataFrame:
 def failed_casts(raw_orders: DataFrame, demographics: DataFrame, events: DataFrame) -> DataFrame:
     """One row per raw value that is not null but that staging turns into null."""
 
-    def lost(table: str, rows: DataFrame, column: str, staged: Column, shown: Column) -> DataFrame:
+    def lost(table: str, rows: DataFrame, column: str, staged: Column) -> DataFrame:
         return rows.where(F.col(column).isNotNull() & staged.isNull()).select(
             F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.col(rows.columns[0]).alias("row_id"),
-            shown,
+            F.col(column).alias("raw"),
         )
 
-    def lost_money(table: str, rows: DataFrame, column: str) -> DataFrame:
-        shown = F.col(column).cast("double").alias("raw_number")
-        return lost(table, rows, column, money.to_cents(F.col(column)), shown)
-
-    text = F.col("event_timestamp")
+    amount, income, text = map(F.col, ("amount", "household_income", "event_timestamp"))
+    numbers = [
+        lost("raw_orders", raw_orders, "amount", money.round_to_amount(amount)),
+        lost("customer_demographics", demographics, "household_income", money.as_amount(income)),
+    ]
+    times = lost("web_events", events, "event_timestamp", read_time(text))
     return union_all(
         [
-            lost_money("raw_orders", raw_orders, "amount"),
-            lost_money("customer_demographics", demographics, "household_income"),
-            lost("web_events", events, "event_timestamp", read_time(text), text.alias("raw_text")),
+            union_all(numbers).withColumnRenamed("raw", "raw_number"),
+            times.withColumnRenamed("raw", "raw_text"),
         ]
     )
 
@@ -133,7 +136,7 @@ def reconcile_revenue(
     Orders of unknown customers drop out, and repeated customer and demographics rows add to it.
     """
     monthly = orders.groupBy("customer_id", F.trunc("order_date", "month").alias("order_month"))
-    monthly = monthly.agg(F.sum("order_amount").alias("spent"))
+    monthly = monthly.agg(F.sum(money.cents("order_amount")).alias("cents"))
     accounts = customers.groupBy("customer_id").agg(F.count("*").alias("copies"))
     accounts = with_demographic_copies(accounts, demographics)
 
@@ -146,7 +149,13 @@ def reconcile_revenue(
         "clv_revenue": copies * demographic_copies,
     }
     revenues = [
-        money.or_zero(F.sum(F.col("spent") * times)).alias(name)
+        money.or_zero(F.sum(money.from_cents(F.col("cents"), times))).alias(name)
         for name, times in times_counted.items()
     ]
-    return monthly.join(accounts, "customer_id", "left").groupBy("order_month").agg(*revenues)
+    return (
+        monthly.join(accounts, "customer_id", "left")
+        .groupBy("order_month", copies, demographic_copies)
+        .agg(F.sum("cents").alias("cents"))
+        .groupBy("order_month")
+        .agg(*revenues)
+    )

@@ -41,7 +41,8 @@ def product_interest(events: DataFrame, products: DataFrame) -> DataFrame:
     place = ["category", "add_to_carts"]
     so_far = F.sum("count").over(Window.partitionBy("category").orderBy(F.desc("add_to_carts")))
     rank = (so_far - F.col("count") + 1).alias("category_rank")
-    return null_safe_join(listed, listed.groupBy(*place).count().select(*place, rank), place, "inner")
+    ranks = listed.groupBy(*place).count().select(*place, rank)
+    return null_safe_join(listed, ranks, place, "inner")
 
 
 def last_touch(orders: DataFrame, timed_views: DataFrame) -> DataFrame:

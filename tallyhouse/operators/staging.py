@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import evaluated_once
-from tallyhouse.functions.money import to_cents
+from tallyhouse.functions.money import as_amount, round_to_amount
 from tallyhouse.functions.scores import order_size
 from tallyhouse.functions.text import email_domain
 from tallyhouse.functions.times import days_between, read_time
@@ -27,19 +27,19 @@ def stage_customers(raw_customers: DataFrame) -> DataFrame:
 
 def stage_orders(raw_orders: DataFrame) -> DataFrame:
     """Orders with ``order_amount`` in exact cents and ``order_status`` as written."""
-    in_cents = raw_orders.withColumn("amount", to_cents(F.col("amount")))
+    in_cents = raw_orders.withColumn("amount", round_to_amount(F.col("amount")))
     return in_cents.withColumnsRenamed({"amount": "order_amount", "status": "order_status"})
 
 
 def stage_products(catalog: DataFrame) -> DataFrame:
     """Products with their ``product_name`` and the price in exact cents."""
-    in_cents = catalog.withColumn("price", to_cents(F.col("price")))
+    in_cents = catalog.withColumn("price", as_amount(F.col("price")))
     return in_cents.withColumnRenamed("name", "product_name")
 
 
 def stage_demographics(demographics: DataFrame) -> DataFrame:
     """Demographics with the household income as exact money."""
-    return demographics.withColumn("household_income", to_cents(F.col("household_income")))
+    return demographics.withColumn("household_income", as_amount(F.col("household_income")))
 
 
 def stage_web_events(raw_events: DataFrame) -> DataFrame:
@@ -47,14 +47,19 @@ def stage_web_events(raw_events: DataFrame) -> DataFrame:
     return raw_events.withColumn("event_timestamp", read_time(F.col("event_timestamp")))
 
 
+def timed_events(raw_events: DataFrame) -> DataFrame:
+    """The staged events that have a valid time."""
+    time = F.col("event_timestamp")
+    timed = raw_events.withColumn("event_timestamp", evaluated_once(read_time(time)))
+    return timed.where(time.isNotNull())
+
+
 def timed_customer_events(raw_events: DataFrame, *event_types: str) -> DataFrame:
-    """The staged events that have a customer and a valid time; of any type unless some are named."""
+    """The :func:`timed_events` that have a customer; of any type unless some are named."""
     events = raw_events.where(F.col("customer_id").isNotNull())
     if event_types:
         events = events.where(F.col("event_type").isin(*event_types))
-    time = F.col("event_timestamp")
-    timed = events.withColumn("event_timestamp", evaluated_once(read_time(time)))
-    return timed.where(time.isNotNull())
+    return timed_events(events)
 
 
 def describe_customers(raw_customers: DataFrame) -> DataFrame:

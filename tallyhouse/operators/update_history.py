@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cron import cadence, cadence_tick
 from tallyhouse.functions.times import minute_number, minute_start
 from tallyhouse.operators.ordered import with_previous, with_total_before
+from tallyhouse.sources.scratch import materialize
 
 # The cadences on which policies and scheduled jobs tick.
 CADENCES = ("* * * * *", "*/2 * * * *", "*/5 * * * *", "*/10 * * * *", "0 * * * *", "0 6 * * *")
@@ -46,17 +47,18 @@ def load_per_tick(updates: DataFrame) -> DataFrame:
 
 
 def code_version_changes(updates: DataFrame) -> DataFrame:
-    """The updates built with other code than the one before; a version seen before is a rollback."""
+    """The updates with other code than the one before; a version seen earlier is a rollback."""
     versioned = updates.select("dataset_id", *_LOG_ORDER, "code_version")
     versioned = versioned.where(F.col("code_version").isNotNull())
-    debuts = versioned.groupBy("dataset_id", "code_version").agg(
-        F.min(F.struct(*_LOG_ORDER))["update_id"].alias("debut_id")
-    )
-    changes = (
+    new_code = materialize(
         with_previous(versioned, ["dataset_id"], _LOG_ORDER, "code_version", 1, "before")
-        .withColumn("old_version", F.col("before")[0])
-        .where(F.col("old_version") != F.col("code_version"))
+        .select(*versioned.columns, F.col("before")[0].alias("old_version"))
+        .where(~F.col("old_version").eqNullSafe(F.col("code_version")))
+    )
+    debuts = new_code.groupBy("dataset_id", "code_version").agg(
+        F.min(F.struct(*_LOG_ORDER))["update_id"].alias("debut_id")
     )
+    changes = new_code.where(F.col("old_version").isNotNull())
     is_debut = F.col("update_id") == F.col("debut_id")
     return changes.join(debuts.select("debut_id"), is_debut, "left").select(
         "update_id",

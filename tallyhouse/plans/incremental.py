@@ -18,7 +18,7 @@ from tallyhouse.operators.joins import with_keys
 from tallyhouse.plans.products import ORDER_VIEWS, SOURCES
 from tallyhouse.plans.project import Project
 from tallyhouse.sources import csv_export
-from tallyhouse.sources.scratch import cached, materialize_measured
+from tallyhouse.sources.scratch import materialize_measured
 from tallyhouse.sources.warehouse import Narrowing, whole
 
 log = logging.getLogger(__name__)
@@ -62,15 +62,15 @@ def merge_export(project: Project) -> dict[str, int]:
     stored = table.read()
     export = csv_export.read_export(project.inputs, ORDERS)
     problem = F.coalesce("problem", F.when(F.col("order_id").isNull(), "no order_id"))
-    with cached(export.withColumn("problem", problem)) as lines:
-        quarantine = project.warehouse.table(f"quarantine.{ORDERS}_lines")
-        set_aside = quarantine.replace(csv_export.rejected_lines(lines)).row_count
-        actions, found = materialize_measured(
-            changes.merge_actions(stored, lines.where(F.isnull("problem")), "order_id", "line_id"),
-            inserted=F.count_if(F.col("stored_rows") == 0),
-            replaced=F.coalesce(F.sum("stored_rows"), F.lit(0)),
-            differing=F.count_if("differs"),
-        )
+    lines = export.withColumn("problem", problem)
+    quarantine = project.warehouse.table(f"quarantine.{ORDERS}_lines")
+    set_aside = csv_export.set_aside(lines, ORDERS, quarantine)
+    actions, found = materialize_measured(
+        changes.merge_actions(stored, lines.where(F.isnull("problem")), "order_id", "line_id"),
+        inserted=F.count_if(F.col("stored_rows") == 0),
+        replaced=F.coalesce(F.sum("stored_rows"), F.lit(0)),
+        differing=F.count_if("differs"),
+    )
     kept = table.log.latest().row_count - found["replaced"]
     figures = {
         "inserted": found["inserted"],

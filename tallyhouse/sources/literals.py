@@ -12,4 +12,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
     """``rows`` as a DataFrame. Sent as Arrow, they live in the plan and need no Python worker."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

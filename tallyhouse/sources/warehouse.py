@@ -12,13 +12,13 @@ view reconciles the two, and now and then the view's rows become the table.
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
-from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources import catalog
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import scratch_folder, write_measured
 from tallyhouse.sources.versions import Version, VersionLog, home_folder
@@ -36,7 +36,6 @@ _LOG_COLUMNS = (
     "name string, number bigint, updated_at timestamp_ntz, code_version string, "
     "row_count bigint, figures map<string,bigint>, inputs map<string,string>"
 )
-_catalog_lock = Lock()
 
 
 class MissingTable(LookupError):
@@ -58,8 +57,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or scratch_folder(spark, "trial"))
-        private_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        self.uses_catalog = bool(root) or private_catalog
+        self.uses_catalog = bool(root) or catalog.is_private(spark)
 
     def table(self, name: str, clustered_by: Sequence[str] = ()) -> "Table":
         """A table, written or not. Its files are sorted on ``clustered_by``, for skipping."""
@@ -149,6 +147,10 @@ class Table:
         if not self._warehouse.uses_catalog:
             return
         version = version or self._current()
+        if not (version.deltas or version.computed):
+            base, schema = self._folder.path(version.base), StructType.fromJson(version.schema)
+            catalog.name_folder(self._folder, self.name, base, schema)
+            return
 
         def files(*parts: str) -> str:
             return f"parquet.`{self._folder.path('{' + ','.join(parts) + '}')}`"
@@ -158,13 +160,7 @@ class Table:
             sides = {"base": files(version.base), "deltas": files(*version.deltas)}
             rows = f"({_reconciled_sql(version).format(**sides)})"
         computed = "".join(f", {sql} AS {name}" for name, sql in version.computed.items())
-        query = f"SELECT *{computed} FROM {rows}"
-        namespace = self.name.partition(".")[0]
-        with _catalog_lock:
-            if not self._spark.catalog.databaseExists(namespace):
-                location = self._folder.path(namespace)
-                self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location!r}")
-            self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+        catalog.name_query(self._folder, self.name, f"SELECT *{computed} FROM {rows}")
 
     def _current(self) -> Version:
         version = self.log.latest()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators import freshness, lineage
 from tallyhouse.operators.joins import with_keys
 from tallyhouse.operators.policies import TIMINGS
-from tallyhouse.sources.scratch import cached, materialize
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.history import BatchTimes
@@ -32,15 +32,15 @@ def keep_refresh_triggers(feed: Feed, table: Table) -> StreamingQuery:
     arrivals = feed.warehouse.table("live_state.first_updates", clustered_by=["updated_at"])
 
     def judge(updates: DataFrame, batch_id: int) -> None:
-        with cached(freshness.first_updates(updates, 1).drop("tick")) as arrived:
-            arrivals.append(arrived, batch_id=batch_id)
-            if table.exists():
-                triggers = _triggers_around(arrived, needs, arrivals.read())
-            else:
-                triggers = freshness.refresh_triggers(needs, arrivals.read())
-            table.upsert(triggers, ["dataset_id", "tick"], batch_id=batch_id)
-
-    return feed.start(table, feed.read("dataset_updates").select("dataset_id", "updated_at"), judge)
+        arrivals.append(freshness.first_updates(updates, 1).drop("tick"), batch_id=batch_id)
+        if table.exists():
+            triggers = _triggers_around(updates, needs, arrivals.read())
+        else:
+            triggers = freshness.refresh_triggers(needs, arrivals.read())
+        table.upsert(triggers, ["dataset_id", "tick"], batch_id=batch_id)
+
+    log = feed.read("dataset_updates").select("dataset_id", "updated_at")
+    return feed.apply_to(table, log, judge)
 
 
 def _triggers_around(arrived: DataFrame, needs: DataFrame, history: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading arriving files, and applying each batch to a table exactly once."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -10,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.schemas import COLUMNS, declared_schema
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Table, Warehouse
 
+BatchStep = Callable[[DataFrame, int], object]
+
 _NO_FILES_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -47,19 +51,36 @@ class Feed:
         """An input table as it is now."""
         return read_input(self.inputs.spark, self.inputs.location, table)
 
-    def start(
-        self, table: Table, stream: DataFrame, apply: Callable[[DataFrame, int], object]
-    ) -> StreamingQuery:
+    def append_to(self, table: Table, stream: DataFrame, **notes) -> StreamingQuery:
+        """Append every row of a stream without state."""
+        return self._start(
+            table, stream, lambda rows, batch_id: table.append(rows, batch_id=batch_id, **notes)
+        )
+
+    def upsert_into(self, table: Table, stream: DataFrame, key: list[str]) -> StreamingQuery:
+        """Upsert the groups that each batch changes in a stream aggregated by ``key``."""
+        return self._start(
+            table, stream, lambda rows, batch_id: table.upsert(rows, key, batch_id=batch_id)
+        )
+
+    def apply_to(self, table: Table, stream: DataFrame, apply: BatchStep) -> StreamingQuery:
         """Call ``apply(rows, batch_id)`` with the new or changed rows of each batch.
 
-        ``apply`` must end by writing ``table`` with that ``batch_id``. A batch that Spark replays
-        after a stop is then recognised and passed over.
+        ``apply`` must end by writing ``table`` with that ``batch_id``. The first batch may hold the
+        whole history and has nothing to be compared with; the later ones are cached for that.
         """
 
+        def apply_cached(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) if table.exists() else nullcontext():
+                apply(batch, batch_id)
+
+        return self._start(table, stream, apply_cached)
+
+    def _start(self, table: Table, stream: DataFrame, apply: BatchStep) -> StreamingQuery:
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             version = table.log.latest()
             if version and version.has_batch(batch_id):
-                # The stream's own state only moves on if the batch is computed.
+                # A replay after a stop. The stream's own state only moves on if it is computed.
                 batch.write.format("noop").mode("append").save()
                 table.publish(version)
             else:
@@ -73,15 +94,3 @@ class Feed:
             .foreachBatch(apply_once)
             .start()
         )
-
-    def append_to(self, table: Table, stream: DataFrame, **notes) -> StreamingQuery:
-        """Append every row of a stream without state."""
-        return self.start(
-            table, stream, lambda rows, batch_id: table.append(rows, batch_id=batch_id, **notes)
-        )
-
-    def upsert_into(self, table: Table, stream: DataFrame, key: list[str]) -> StreamingQuery:
-        """Upsert the groups that each batch changes in a stream aggregated by ``key``."""
-        return self.start(
-            table, stream, lambda rows, batch_id: table.upsert(rows, key, batch_id=batch_id)
-        )

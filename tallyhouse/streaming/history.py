@@ -1,17 +1,24 @@
 """Finding the small part of a stored table that a batch can affect."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import minutes, moment
+from tallyhouse.operators.joins import with_keys
+from tallyhouse.sources.warehouse import Narrowing
 
 # More years than this in one batch, and its times are treated as a single stretch.
 _MAX_STRETCHES = 16
 
 
+def customers_of(batch: DataFrame) -> Narrowing:
+    """The narrowing to the customer ids that occur in a batch, null included."""
+    return partial(with_keys, keys=batch.select("customer_id").distinct())
+
+
 class BatchTimes:
     """The stretches of time in which a batch has rows, as filters that reach the Parquet scan.
 
@@ -27,10 +34,10 @@ class BatchTimes:
             self._stretches = [(min(firsts), max(lasts))]
 
     def near(self, start: str, end: str | None = None, within_minutes: int = 0) -> Column:
-        """Whether a row's time, or its span from ``start`` to ``end``, comes that near a stretch."""
-        margin = minutes(within_minutes)
+        """Whether a row's time, or its span from ``start`` to ``end``, is that near a stretch."""
+        margin, begins, ends = minutes(within_minutes), F.col(start), F.col(end or start)
         tests = [
-            (F.col(end or start) >= moment(first) - margin) & (F.col(start) <= moment(last) + margin)
+            (ends >= moment(first) - margin) & (begins <= moment(last) + margin)
             for first, last in self._stretches
         ]
         return reduce(or_, tests, F.lit(False))

@@ -3,8 +3,6 @@
 An age in days would go stale in a stored row, so it is worked out whenever a table is read.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import days_since_sql
 from tallyhouse.operators import customers, staging
 from tallyhouse.operators.daily_orders import daily_figures
-from tallyhouse.operators.joins import union_all, with_keys
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.lifetime_value import lifetime_value, score_customers
-from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.warehouse import Table, whole
 from tallyhouse.streaming.feed import Feed
+from tallyhouse.streaming.history import customers_of
 
 _ORDER_AGE = {"days_since_order": days_since_sql("order_date")}
 _CUSTOMER_AGE = {"days_since_signup": days_since_sql("signup_date")}
@@ -56,16 +54,12 @@ def keep_lifetime_values(feed: Feed, table: Table) -> StreamingQuery:
     demographics = feed.read_fixed("customer_demographics")
 
     def rescore(totals: DataFrame, batch_id: int) -> None:
-        with cached(totals):
-            touched = totals.select("customer_id")
-            patterns = customers.patterns_from_totals(
-                with_keys(accounts, touched), totals, with_keys(demographics, touched)
-            )
-            values = lifetime_value(score_customers(patterns))
-            table.upsert(values, ["customer_id"], batch_id=batch_id)
+        touched = customers_of(totals) if table.exists() else whole
+        patterns = customers.patterns_from_totals(touched(accounts), totals, touched(demographics))
+        table.upsert(lifetime_value(score_customers(patterns)), ["customer_id"], batch_id=batch_id)
 
     orders = staging.stage_orders(feed.read("raw_orders"))
-    return feed.start(table, customers.order_totals(orders), rescore)
+    return feed.apply_to(table, customers.order_totals(orders), rescore)
 
 
 def keep_customer_orders(feed: Feed, table: Table) -> StreamingQuery:
@@ -81,16 +75,14 @@ def keep_customer_orders(feed: Feed, table: Table) -> StreamingQuery:
     is_customer = F.col("is_customer")
 
     def rejoin(changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            mirror.upsert(changes, ["is_customer", *staging.CUSTOMER], batch_id=batch_id)
-            touched = changes.select("customer_id").distinct()
-            known = mirror.read(narrow=partial(with_keys, keys=touched))
-            totals = customers.customer_orders_from_totals(
-                known.where(is_customer).select(*counted.columns),
-                known.where(~is_customer).select(*totalled.columns),
-            )
-            rows = customers.with_segments(totals)
-            table.upsert(rows, ["customer_id"], batch_id=batch_id, computed=_CUSTOMER_AGE)
+        mirror.upsert(changes, ["is_customer", *staging.CUSTOMER], batch_id=batch_id)
+        known = mirror.read(narrow=customers_of(changes) if table.exists() else whole)
+        totals = customers.customer_orders_from_totals(
+            known.where(is_customer).select(*counted.columns),
+            known.where(~is_customer).select(*totalled.columns),
+        )
+        rows = customers.with_segments(totals)
+        table.upsert(rows, ["customer_id"], batch_id=batch_id, computed=_CUSTOMER_AGE)
 
     both = union_all([counted, totalled]).withColumn("is_customer", F.isnotnull("copies"))
-    return feed.start(table, both, rejoin)
+    return feed.apply_to(table, both, rejoin)

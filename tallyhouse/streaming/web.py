@@ -11,10 +11,9 @@ from tallyhouse.operators import staging, web_activity
 from tallyhouse.operators.joins import null_safe_join, with_keys
 from tallyhouse.operators.shopping import CHECKOUT_MINUTES, unsettled_additions
 from tallyhouse.operators.web_activity import ADD_TO_CART, PURCHASE, VISIT_GAP_MINUTES
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.streaming.history import BatchTimes
+from tallyhouse.streaming.history import BatchTimes, customers_of
 
 
 def keep_customer_activity(feed: Feed, table: Table) -> StreamingQuery:
@@ -30,22 +29,19 @@ def keep_distinct_events(feed: Feed, table: Table) -> StreamingQuery:
     with the stored events of its own times.
     """
     quarantine = feed.warehouse.table("quarantine.untimed_web_events")
-    time, text = F.col("event_timestamp"), F.col("unreadable_text")
+    time = F.col("event_timestamp")
 
     def land(events: DataFrame, batch_id: int) -> None:
-        with cached(events):
-            untimed = events.where(time.isNull()).withColumn("event_timestamp", text)
-            quarantine.append(untimed.drop(text), batch_id=batch_id)
-            new = events.where(time.isNotNull()).drop(text).distinct()
-            if table.exists():
-                nearby = BatchTimes(events, "event_timestamp").near("event_timestamp")
-                copies = with_keys(table.read().where(nearby), new)
-                new = null_safe_join(new, copies, new.columns, "anti")
-            table.append(new, batch_id=batch_id)
+        quarantine.append(events.where(read_time(time).isNull()), batch_id=batch_id)
+        timed = staging.timed_events(events)
+        new = timed.distinct()
+        if table.exists():
+            nearby = BatchTimes(timed, "event_timestamp").near("event_timestamp")
+            copies = with_keys(table.read().where(nearby), new)
+            new = null_safe_join(new, copies, new.columns, "anti")
+        table.append(new, batch_id=batch_id)
 
-    read = read_time(time)
-    typed = {"event_timestamp": read, "unreadable_text": F.when(read.isNull(), time)}
-    return feed.start(table, feed.read("web_events").withColumns(typed), land)
+    return feed.apply_to(table, feed.read("web_events"), land)
 
 
 def keep_visits(feed: Feed, table: Table) -> StreamingQuery:
@@ -56,24 +52,17 @@ def keep_visits(feed: Feed, table: Table) -> StreamingQuery:
     """
     span = ("session_start", "session_end")
 
-    def store(pieces: DataFrame, replaced: DataFrame | None, batch_id: int) -> None:
+    def repair(events: DataFrame, batch_id: int) -> None:
+        pieces, replaced = web_activity.visit_pieces(events), None
+        if table.exists():
+            nearby = BatchTimes(events, "event_timestamp").near(*span, VISIT_GAP_MINUTES)
+            replaced = table.read(narrow=customers_of(events)).where(nearby)
+            pieces = pieces.unionByName(replaced.drop("converted"))
         visits = web_activity.join_pieces(pieces).drop("visit_number")
         table.upsert(visits, ["customer_id", "session_start"], replaced, batch_id=batch_id)
 
-    def repair(events: DataFrame, batch_id: int) -> None:
-        pieces = web_activity.visit_pieces(events)
-        if not table.exists():
-            store(pieces, None, batch_id)
-            return
-        with cached(pieces):
-            # A piece is shorter than the gap, so all that it can join lies within two gaps.
-            nearby = BatchTimes(pieces, "session_start").near(*span, 2 * VISIT_GAP_MINUTES)
-            touched = pieces.select("customer_id").distinct()
-            replaced = table.read(narrow=partial(with_keys, keys=touched)).where(nearby)
-            store(pieces.unionByName(replaced.drop("converted")), replaced, batch_id)
-
     events = staging.timed_customer_events(feed.read("web_events"))
-    return feed.start(table, events.drop("event_id", "page_url"), repair)
+    return feed.apply_to(table, events.drop("event_id", "page_url"), repair)
 
 
 def keep_abandoned_carts(feed: Feed, table: Table) -> StreamingQuery:
@@ -89,19 +78,18 @@ def keep_abandoned_carts(feed: Feed, table: Table) -> StreamingQuery:
         return chosen.withColumnRenamed("event_timestamp", time)
 
     def judge(events: DataFrame, batch_id: int) -> None:
-        with cached(events):
-            bought = of_type(events, PURCHASE, "purchased_at").select("customer_id", "purchased_at")
-            purchases.append(bought.distinct(), batch_id=batch_id)
-            additions, rejudged = of_type(events, ADD_TO_CART, "added_at"), None
-            if table.exists():
-                times = BatchTimes(events, "event_timestamp")
-                nearby = partial(times.near, within_minutes=CHECKOUT_MINUTES)
-                touched = partial(with_keys, keys=events.select("customer_id").distinct())
-                bought = purchases.read(narrow=touched).where(nearby("purchased_at"))
-                rejudged = table.read(narrow=touched).where(nearby("added_at"))
-                additions = additions.unionByName(rejudged)
-            abandoned = unsettled_additions(additions, bought)
-            table.upsert(abandoned, ["customer_id", "added_at"], rejudged, batch_id=batch_id)
+        bought = of_type(events, PURCHASE, "purchased_at").select("customer_id", "purchased_at")
+        purchases.append(bought.distinct(), batch_id=batch_id)
+        additions, rejudged = of_type(events, ADD_TO_CART, "added_at"), None
+        settling = purchases.read()
+        if table.exists():
+            times, touched = BatchTimes(events, "event_timestamp"), customers_of(events)
+            nearby = partial(times.near, within_minutes=CHECKOUT_MINUTES)
+            settling = touched(settling.where(nearby("purchased_at")))
+            rejudged = table.read(narrow=touched).where(nearby("added_at"))
+            additions = additions.unionByName(rejudged)
+        abandoned = unsettled_additions(additions, settling)
+        table.upsert(abandoned, ["customer_id", "added_at"], rejudged, batch_id=batch_id)
 
     events = staging.timed_customer_events(feed.read("web_events"), ADD_TO_CART, PURCHASE)
-    return feed.start(table, events, judge)
+    return feed.apply_to(table, events, judge)

@@ -27,11 +27,24 @@ def assert_maps(large_spark):
 
 def test_amounts_round_half_away_from_zero_as_written(assert_maps):
     written = {1.005: "1.01", -1.005: "-1.01", 299.996: "300", 99999999.994: "99999999.99"}
-    assert_maps(money.to_cents, "double", {raw: Decimal(cents) for raw, cents in written.items()})
+    amounts = {number: Decimal(amount) for number, amount in written.items()}
+    assert_maps(money.round_to_amount, "double", amounts)
+
+
+def test_rounding_equals_a_cast_through_text_at_and_beside_half_cents(spark):
+    half_cent = "(xxhash64(id) % bigint(pow(10, 1 + id % 10)) + 0.5D) / 100"
+    number = F.expr(f"{half_cent} * (1 + (id % 7 - 3) * 1.2e-16D)")
+    differs = ~money.round_to_amount(number).eqNullSafe(number.try_cast(money.AMOUNT))
+    assert spark.range(2_000_000).where(differs).count() == 0
+
+
+def test_a_multiplied_total_may_exceed_64_bits(assert_maps):
+    assert_maps(lambda count: money.from_cents(count, count), "long", {10**15: Decimal(10**28)})
 
 
 def test_amounts_that_do_not_fit_become_null(assert_maps):
-    assert_maps(money.to_cents, "double", dict.fromkeys([None, nan, inf, -inf, 99999999.995, -1e8]))
+    unfit = [None, nan, inf, -inf, 1e300, 99999999.995, -1e8]
+    assert_maps(money.round_to_amount, "double", dict.fromkeys(unfit))
 
 
 def test_rates_round_by_their_binary_value(assert_maps):

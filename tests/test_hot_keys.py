@@ -57,6 +57,17 @@ def test_salted_join_spreads_a_hot_key(session, skewed, columns):
     assert largest_share(joins.salted_join(rows, other, ["key"], "left")) < 1 / 4
 
 
+@pytest.mark.parametrize("hot_table", range(3))
+def test_three_way_join_is_exact_and_spread_whichever_table_is_hot(session, skewed, hot_table):
+    tables = [session.range(300).selectExpr(f"id % {size} AS key") for size in (180, 150, 120)]
+    tables[hot_table] = skewed.select("key")
+    first, second, optional = *tables[:2], tables[2].withColumn("found", F.lit(True))
+    plain = first.join(second, "key").join(optional, "key", "left")
+    split = joins.join_three(first, second, optional, "key")
+    assert_rows(split, plain.collect())
+    assert largest_share(split) < 1 / 3 < largest_share(plain)
+
+
 def test_nothing_is_counted_or_salted_when_the_other_side_is_broadcast(spark):
     eager = session_with(spark, {joins.HOT_KEY_ROWS_SETTING: "1"})
     plan = physical_plan(joins.salted_join(eager.range(ROWS), eager.range(9), ["id"]))

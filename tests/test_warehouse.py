@@ -118,3 +118,23 @@ def test_only_folders_out_of_use_are_listed_for_clearing(warehouse, table, thing
     table.replace(things((1, 11)))
     table.append(things((2, 20)))
     assert warehouse.superseded() == [warehouse.folder.path(old.base)]
+
+
+def test_the_name_follows_new_columns_and_survives_upserts(spark, warehouse, things):
+    table = warehouse.table("trials.changing")
+    table.replace(things((1, 10)).drop("size"))
+    table.replace(things((1, 10)))
+    assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
+    assert_rows(spark.table(table.name), [(1, 10)])
+
+    table.upsert(things((2, 20)), ["id"])
+    assert_rows(spark.table(table.name), [(1, 10), (2, 20)])
+    table.replace(things((3, 30)))
+    assert_rows(spark.table(table.name), [(3, 30)])
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, things):
+    things((9, 9)).write.saveAsTable("default.precious")
+    with pytest.raises(ValueError, match="someone else's"):
+        warehouse.store("default.precious", things((1, 10)))
+    assert_rows(spark.table("default.precious"), [(9, 9)])
