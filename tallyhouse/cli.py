@@ -72,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--save", metavar="DIR", help="write the result to this new folder")
-        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+        command.add_argument("--show", type=int, default=25, metavar="N", help="rows to print")
     return parser
 
 

@@ -35,6 +35,11 @@ def overlapping_builds(spark: SparkSession, input_dir: str) -> DataFrame:
     return update_history.overlapping_builds(read_input(spark, input_dir, "dataset_runs"))
 
 
+def build_health(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which datasets keep failing, are slow to build or have a build that never ended."""
+    return update_history.build_health(read_input(spark, input_dir, "dataset_runs"))
+
+
 def missing_datasets(spark: SparkSession, input_dir: str, now: datetime | None = None) -> DataFrame:
     """The datasets that are defined but have never been built."""
     catalog, updates = read_inputs(spark, input_dir, "dataset_catalog", "dataset_updates")

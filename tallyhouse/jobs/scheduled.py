@@ -9,7 +9,7 @@ from tallyhouse.functions import money
 from tallyhouse.functions.times import as_utc, utc_now
 from tallyhouse.jobs.marts import TIER_REPORT, announce_tier_report
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans import products
+from tallyhouse.plans import products, records
 from tallyhouse.plans.policy_refresh import run_tick
 from tallyhouse.plans.products import PRODUCTS
 from tallyhouse.plans.project import Project
@@ -29,6 +29,7 @@ SCHEDULES = {
 
 MART = "customer_lifetime_value"
 
+_PRODUCT_ROWS = "product string, kind string, row_count bigint"
 _REVENUE_COLUMNS = {
     "stg_orders_enriched": "order_amount",
     "customer_orders": "total_revenue",
@@ -107,6 +108,27 @@ def sources_to_clv_and_report_job(
     return announce_tier_report(project).join(tiers, "clv_tier", "left")
 
 
+def selection_job(
+    spark: SparkSession,
+    input_dir: str,
+    selection: str,
+    output_dir: str | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Rebuild the products that a selection names, upstream first; return their row counts.
+
+    This makes a new scheduled job without new code. Terms are ``key:"NAME"``, ``+key:"NAME"`` (with
+    all upstreams), ``tag:TAG`` and ``tag:materialization=KIND``. Join them with ``or``, then take
+    others away with ``-``.
+    """
+    built = Project(spark, input_dir, output_dir, as_of).build(records.selected(spark, selection))
+    return literal_table(
+        spark,
+        [(name, PRODUCTS[name].kind, version.row_count) for name, version in built.items()],
+        _PRODUCT_ROWS,
+    )
+
+
 def full_build_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
@@ -119,7 +141,7 @@ def full_build_job(
     tables = literal_table(
         spark,
         [(name, "table", project.row_count(name)) for name in products.select(kind="table")],
-        "product string, kind string, row_count bigint",
+        _PRODUCT_ROWS,
     )
     views = [
         project.read(name).agg(F.lit(name), F.lit("view"), F.count("*")).toDF(*tables.columns)

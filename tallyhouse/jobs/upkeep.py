@@ -1,13 +1,21 @@
-"""Looking into a warehouse."""
+"""Looking at the products and into a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.policies import with_policies
+from tallyhouse.plans import records
 from tallyhouse.plans.project import Project
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.warehouse import Warehouse
 
 
+def list_products(spark: SparkSession) -> DataFrame:
+    """Every product with its kind, tags, code version and refresh policy."""
+    described = with_policies(records.catalog(spark)).withColumnRenamed("dataset_id", "product")
+    return described.drop("project_id", "dataset_key", "fqn", "materialization")
+
+
 def sql(spark: SparkSession, input_dir: str, output_dir: str, query: str) -> DataFrame:
     """Run a query in which every built table and view is available by name."""
     Project(spark, input_dir, output_dir).attach()

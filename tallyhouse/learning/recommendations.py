@@ -12,13 +12,14 @@ counted per category, among the ``n + k`` most popular of a category that they h
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import salted_join, spread
 from tallyhouse.operators.ordered import with_total_before
 from tallyhouse.operators.shopping import product_events
 from tallyhouse.operators.staging import timed_customer_events
+from tallyhouse.sources.scratch import materialize
 
 LIST_LENGTH = 10
 # Everyone's taste weighs as much as this many products touched by the customer.
@@ -42,13 +43,15 @@ def touches(raw_events: DataFrame, categories: DataFrame, cutoff: date) -> DataF
 
 
 def learn_popularity(touched: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each product's number of earlier ``customers``, and its place from 0 by that number."""
+    """Each product's earlier ``customers``, their sum in its category, and its places from 0."""
     customers = touched.where("earlier").groupBy("product_id").agg(F.count("*").alias("customers"))
-    products = categories.join(customers, "product_id", "left").fillna({"customers": 0})
-    products = products.withColumns({"one": F.lit(1), "fewest_last": -F.col("customers")})
+    products = materialize(categories.join(customers, "product_id", "left").fillna(0, "customers"))
+    sums = products.groupBy("category").agg(F.sum("customers").alias("category_touches"))
+    placed = products.withColumns({"one": F.lit(1), "fewest_last": -F.col("customers")})
     order = ["fewest_last", "product_id"]
-    products = with_total_before(products, ["category"], order, "one", "category_place")
-    return with_total_before(products, [], order, "one", "place").drop("one", "fewest_last")
+    placed = with_total_before(placed, ["category"], order, "one", "category_place")
+    placed = with_total_before(placed, [], order, "one", "place")
+    return salted_join(placed.drop("one", "fewest_last"), sums, ["category"])
 
 
 def learn_tastes(touched: DataFrame) -> DataFrame:
@@ -60,10 +63,8 @@ def learn_tastes(touched: DataFrame) -> DataFrame:
 def recommend(touched: DataFrame, tastes: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each customer's best unseen products in order, and whether they were touched later."""
     all_touches = popularity.agg(F.sum("customers")).first()[0] or 1
-    categories = popularity.groupBy("category").agg(F.sum("customers").alias("category_touches"))
-    shares = salted_join(popularity, categories, ["category"])
-    wanted = tastes.withColumn("category_place", _leading_places(F.col("products")))
-    liked = salted_join(wanted, shares, ["category", "category_place"])
+    wanted = _with_leading_places(spread(tastes, "customer_id"), "category_place")
+    liked = salted_join(wanted, popularity, ["category", "category_place"])
 
     by_prior = F.col("customers") * (PRIOR_TOUCHES / all_touches)
     by_taste = F.col("products") * (F.col("customers") / F.col("category_touches"))
@@ -80,13 +81,15 @@ def recommend_most_popular(
     return _best_unseen(popular.select(*_PAIR, F.col("customers").alias("score")), touched)
 
 
-def _leading_places(seen: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), seen + LIST_LENGTH - 1))
+def _with_leading_places(seen: DataFrame, name: str) -> DataFrame:
+    """Each row once for every place that may be needed when so many ``products`` were seen."""
+    last = F.col("products") + LIST_LENGTH - 1
+    return seen.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
 
 
 def _most_popular(tastes: DataFrame, popularity: DataFrame) -> DataFrame:
-    customers = tastes.groupBy("customer_id").agg(F.sum("products").alias("products"))
-    wanted = customers.withColumn("place", _leading_places(F.col("products")))
+    customers = spread(tastes, "customer_id").groupBy("customer_id")
+    wanted = _with_leading_places(customers.agg(F.sum("products").alias("products")), "place")
     return salted_join(wanted, popularity, ["place"])
 
 

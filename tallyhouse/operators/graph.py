@@ -153,7 +153,10 @@ def _smallest_origins(edges: DataFrame, symmetric: bool) -> DataFrame:
 
 
 def _extension_by(tails: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that continues paths by each of the stored ``tails`` that starts at their end."""
+    """A function that continues paths by each of the stored ``tails`` that starts at their end.
+
+    A node with many tails is salted. One at which many paths end is split by adaptive execution.
+    """
     tails = tails.withColumnRenamed("src", "via")
     hubs = find_hot_keys(tails, ["via"], _PATH_FAN_OUT)
 

@@ -114,7 +114,11 @@ def join_three(first: DataFrame, second: DataFrame, optional: DataFrame, key: st
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on ``keys`` with null matching null, keeping the key columns of ``rows``."""
+    """Join on ``keys`` with null matching null, keeping the key columns of ``rows``.
+
+    Unless ``other`` is broadcast, both sides are shuffled afresh, so adaptive execution can split a
+    hot key.
+    """
     renamed = {key: f"_other_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
@@ -125,6 +129,11 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return null_safe_join(rows, keys, keys.columns, "semi")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, into partitions that Spark may not merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

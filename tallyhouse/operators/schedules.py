@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.cron import cadence, cadence_tick, cadence_ticks
 from tallyhouse.functions.times import minute_number, minute_start, moment
-from tallyhouse.operators.joins import salted_join, union_all
+from tallyhouse.operators.joins import salted_join, spread, union_all
 from tallyhouse.operators.lineage import upstreams_of
 from tallyhouse.operators.policies import materialization
 from tallyhouse.sources.scratch import materialize
@@ -106,7 +106,7 @@ def _ticks(scheduled: DataFrame, first: Column, last: Column) -> DataFrame:
     start = first - first % schedule["cycle"] + schedule["offset"]
     cycles = F.sequence(start, F.greatest(start, last), schedule["cycle"])
     return (
-        scheduled.repartition("job_id")
+        spread(scheduled, "job_id")
         .withColumn("cycle_start", F.explode(cycles))
         .select("job_id", F.explode(cadence_ticks(F.col("cycle_start"), schedule)).alias("minute"))
     )

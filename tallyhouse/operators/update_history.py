@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cron import cadence, cadence_tick
 from tallyhouse.functions.times import minute_number, minute_start
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.ordered import with_previous, with_total_before
 from tallyhouse.sources.scratch import materialize
 
@@ -108,3 +109,34 @@ def overlapping_builds(runs: DataFrame) -> DataFrame:
         .where(F.col("is_start") & (F.col("open_builds") > 0))
         .select("step_id", "dataset_id", F.col("at").alias("started_at"), "open_builds")
     )
+
+
+def build_health(runs: DataFrame) -> DataFrame:
+    """For each dataset, how its builds have ended, how long they take and whether any is stuck.
+
+    ``failures_since_success`` counts the failures that ended after the last success. Durations are
+    those of successful steps, in whole seconds. ``open_since`` is when the oldest open step began.
+    """
+    start, end, status = F.col("started_at"), F.col("ended_at"), F.col("status")
+    succeeded, failed = (end.isNotNull() & (status == name) for name in ("SUCCESS", "FAILURE"))
+    seconds = F.when(succeeded & (end >= start), (end - start).cast("long"))
+    datasets = materialize(
+        runs.groupBy("dataset_id").agg(
+            F.count_if(succeeded).alias("successes"),
+            F.count_if(failed).alias("failures"),
+            F.max(F.when(succeeded, end)).alias("last_success_at"),
+            F.try_divide(F.sum(seconds), F.count(seconds)).alias("mean_seconds"),
+            F.max(seconds).alias("longest_seconds"),
+            F.count_if(end.isNull()).alias("open_steps"),
+            F.min(F.when(end.isNull(), start)).alias("open_since"),
+        )
+    )
+    last_success = F.col("last_success_at")
+    failures = runs.where(failed).select("dataset_id", end)
+    streaks = (
+        salted_join(failures, datasets.select("dataset_id", last_success), ["dataset_id"])
+        .where(last_success.isNull() | (end > last_success))
+        .groupBy("dataset_id")
+        .agg(F.count("*").alias("failures_since_success"))
+    )
+    return datasets.join(streaks, "dataset_id", "left").fillna({"failures_since_success": 0})

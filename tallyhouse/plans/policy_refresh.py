@@ -5,11 +5,9 @@ All that a tick knows it reads from the build log, so the next tick carries on a
 
 from datetime import datetime, timedelta
 
-from tallyhouse.operators.freshness import refresh_requests
-from tallyhouse.plans import products
+from tallyhouse.plans import products, records
 from tallyhouse.plans.products import PRODUCTS
 from tallyhouse.plans.project import LOADED_FILES, Project
-from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.versions import Version, VersionLog
 
 # A policy waits for all of a model's upstreams, so one quiet source would hold it back for good. A
@@ -28,7 +26,7 @@ def run_tick(project: Project, now: datetime) -> dict[str, str]:
         updates = _last_updates(project)
         buildable = {name for name in stale if products.stored_upstreams(name) <= updates.keys()}
         due = {name: "stale" for name in buildable if _need_not_wait(name, updates.get(name), now)}
-        due |= dict.fromkeys(_requested(project, buildable, updates, now), "policy")
+        due |= dict.fromkeys(records.requested(project.spark, buildable, updates, now), "policy")
         if not due:
             break
         project.build(due, at=now)
@@ -82,34 +80,3 @@ def _need_not_wait(name: str, last: Version | None, now: datetime) -> bool:
         or PRODUCTS[name].resource_type == "script"
         or now - datetime.fromisoformat(last.updated_at) >= MAX_WAIT
     )
-
-
-def _requested(
-    project: Project, names: set[str], updates: dict[str, Version], now: datetime
-) -> list[str]:
-    """Those of the named products whose policy fires, by the rules that serve any catalog."""
-    catalog = literal_table(
-        project.spark,
-        [
-            (name, p.resource_type, p.kind, [p.folder, name], p.tags, products.code_version(name))
-            for name, p in PRODUCTS.items()
-            if name in names
-        ],
-        "dataset_id string, resource_type string, materialized string, "
-        "fqn array<string>, tags array<string>, code_version string",
-    )
-    upstreams = literal_table(
-        project.spark,
-        [(name, upstream) for name in names for upstream in products.stored_upstreams(name)],
-        "dataset_id string, upstream_id string",
-    )
-    log = literal_table(
-        project.spark,
-        [
-            (name, entry.number, datetime.fromisoformat(entry.updated_at), entry.code_version)
-            for name, entry in updates.items()
-        ],
-        "dataset_id string, update_id bigint, updated_at timestamp_ntz, code_version string",
-    )
-    requests = refresh_requests(catalog, upstreams, log, now).where("requested")
-    return [request.dataset_id for request in requests.collect()]

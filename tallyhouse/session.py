@@ -4,10 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These apply unless the cluster or the caller says otherwise.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -16,6 +15,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_AT_START = {
     # Loops and builds compile more than the default of 100 distinct pieces of generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column costs several calls to the JVM.
@@ -24,6 +26,9 @@ SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one; ``settings`` override the defaults above."""
-    chosen = SETTINGS | dict(settings or {})
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    """Start a session with these further ``settings``, or join the running one."""
+    builder = SparkSession.builder.appName(name).config(map=_AT_START | dict(settings or {}))
+    spark = builder.getOrCreate()
+    for setting in DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(setting, DEFAULTS[setting])
+    return spark

@@ -14,9 +14,9 @@ from tallyhouse.sources.warehouse import Narrowing
 _MAX_STRETCHES = 16
 
 
-def customers_of(batch: DataFrame) -> Narrowing:
-    """The narrowing to the customer ids that occur in a batch, null included."""
-    return partial(with_keys, keys=batch.select("customer_id").distinct())
+def touched_by(batch: DataFrame, key: str) -> Narrowing:
+    """The narrowing to the values of ``key`` that occur in a batch, null included."""
+    return partial(with_keys, keys=batch.select(key).distinct())
 
 
 class BatchTimes:

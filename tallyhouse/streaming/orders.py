@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.lifetime_value import lifetime_value, score_customers
 from tallyhouse.sources.warehouse import Table, whole
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.streaming.history import customers_of
+from tallyhouse.streaming.history import touched_by
 
 _ORDER_AGE = {"days_since_order": days_since_sql("order_date")}
 _CUSTOMER_AGE = {"days_since_signup": days_since_sql("signup_date")}
@@ -35,17 +35,30 @@ def keep_enriched_customers(feed: Feed, table: Table) -> StreamingQuery:
 def keep_order_summary(feed: Feed, table: Table) -> StreamingQuery:
     """The daily order summary.
 
-    A stream cannot count distinct values, so each customer's first appearance on a date enters the
-    aggregation as one extra row, and those rows are counted.
+    A stream cannot count distinct values, so the customers who are new on a date are added to its
+    stored count. They are found by aggregating, as those whose first batch is also their latest.
+    ``dropDuplicates`` would send all of a busy account's orders of the day to one task.
     """
     orders = staging.describe_orders(feed.read("raw_orders"))
-    first_appearances = orders.select("order_date", "customer_id").dropDuplicates()
-    summary = (
-        union_all([orders.drop("customer_id"), first_appearances])
-        .groupBy("order_date")
-        .agg(F.count("customer_id").alias("unique_customers"), *daily_figures())
+    figures = orders.groupBy("order_date").agg(*daily_figures())
+    newcomers = (
+        orders.where(F.isnotnull("customer_id"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("order_date", "customer_id")
+        .agg((F.min("batch_time") == F.max("batch_time")).cast("long").alias("unique_customers"))
     )
-    return feed.upsert_into(table, summary, ["order_date"])
+
+    def add_up(changes: DataFrame, batch_id: int) -> None:
+        if table.exists():
+            stored = table.read(narrow=touched_by(changes, "order_date"))
+            changes = union_all([stored.select("order_date", "unique_customers"), changes])
+        summary = changes.groupBy("order_date").agg(
+            F.zeroifnull(F.sum("unique_customers")).alias("unique_customers"),
+            *(F.max(name).alias(name) for name in figures.drop("order_date").columns),
+        )
+        table.upsert(summary, ["order_date"], batch_id=batch_id)
+
+    return feed.apply_to(table, union_all([figures, newcomers.drop("customer_id")]), add_up)
 
 
 def keep_lifetime_values(feed: Feed, table: Table) -> StreamingQuery:
@@ -54,7 +67,7 @@ def keep_lifetime_values(feed: Feed, table: Table) -> StreamingQuery:
     demographics = feed.read_fixed("customer_demographics")
 
     def rescore(totals: DataFrame, batch_id: int) -> None:
-        touched = customers_of(totals) if table.exists() else whole
+        touched = touched_by(totals, "customer_id") if table.exists() else whole
         patterns = customers.patterns_from_totals(touched(accounts), totals, touched(demographics))
         table.upsert(lifetime_value(score_customers(patterns)), ["customer_id"], batch_id=batch_id)
 
@@ -76,7 +89,7 @@ def keep_customer_orders(feed: Feed, table: Table) -> StreamingQuery:
 
     def rejoin(changes: DataFrame, batch_id: int) -> None:
         mirror.upsert(changes, ["is_customer", *staging.CUSTOMER], batch_id=batch_id)
-        known = mirror.read(narrow=customers_of(changes) if table.exists() else whole)
+        known = mirror.read(narrow=touched_by(changes, "customer_id") if table.exists() else whole)
         totals = customers.customer_orders_from_totals(
             known.where(is_customer).select(*counted.columns),
             known.where(~is_customer).select(*totalled.columns),

@@ -13,7 +13,7 @@ from tallyhouse.operators.shopping import CHECKOUT_MINUTES, unsettled_additions
 from tallyhouse.operators.web_activity import ADD_TO_CART, PURCHASE, VISIT_GAP_MINUTES
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.streaming.history import BatchTimes, customers_of
+from tallyhouse.streaming.history import BatchTimes, touched_by
 
 
 def keep_customer_activity(feed: Feed, table: Table) -> StreamingQuery:
@@ -56,7 +56,7 @@ def keep_visits(feed: Feed, table: Table) -> StreamingQuery:
         pieces, replaced = web_activity.visit_pieces(events), None
         if table.exists():
             nearby = BatchTimes(events, "event_timestamp").near(*span, VISIT_GAP_MINUTES)
-            replaced = table.read(narrow=customers_of(events)).where(nearby)
+            replaced = table.read(narrow=touched_by(events, "customer_id")).where(nearby)
             pieces = pieces.unionByName(replaced.drop("converted"))
         visits = web_activity.join_pieces(pieces).drop("visit_number")
         table.upsert(visits, ["customer_id", "session_start"], replaced, batch_id=batch_id)
@@ -83,7 +83,8 @@ def keep_abandoned_carts(feed: Feed, table: Table) -> StreamingQuery:
         additions, rejudged = of_type(events, ADD_TO_CART, "added_at"), None
         settling = purchases.read()
         if table.exists():
-            times, touched = BatchTimes(events, "event_timestamp"), customers_of(events)
+            times = BatchTimes(events, "event_timestamp")
+            touched = touched_by(events, "customer_id")
             nearby = partial(times.near, within_minutes=CHECKOUT_MINUTES)
             settling = touched(settling.where(nearby("purchased_at")))
             rejudged = table.read(narrow=touched).where(nearby("added_at"))

@@ -58,6 +58,17 @@ def test_a_job_builds_its_selection_and_nothing_else(logged_by, job):
     assert logged_by[job].result() == BUILT_BY[job]
 
 
+def test_any_selection_can_be_built(spark, odd_dir, output_dir):
+    selection = '+key:"customer_orders" or tag:refresh_2min - key:"raw_orders"'
+    built = scheduled.selection_job(spark, odd_dir, selection, output_dir)
+    tables = ["raw_customers", "stg_customers_enriched", "stg_orders_enriched", "customer_orders"]
+    stored = [(name, "table", spark.table(f"analytics.{name}").count()) for name in tables]
+    assert_rows(built, [*stored, ("stg_orders", "view", None)])
+
+    with pytest.raises(ValueError, match="Malformed"):
+        scheduled.selection_job(spark, odd_dir, "key:customer_orders", output_dir)
+
+
 def test_a_failed_build_stops_downstream_and_resumes(monkeypatch, spark, odd_dir, output_dir):
     def broken(*tables):
         raise ArithmeticError

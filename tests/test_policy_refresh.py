@@ -4,10 +4,10 @@ from datetime import datetime
 
 import pytest
 
-from tallyhouse.jobs import loads
+from tallyhouse.jobs import loads, upkeep
 from tallyhouse.jobs.scheduled import policy_driven_refresh_job
 from tallyhouse.plans import products
-from tests.support import deliver
+from tests.support import assert_as_defined, deliver
 
 CUSTOMER = (1, None, None, None, None)
 ORDER = (1, 1, None, 10.0, "completed")
@@ -30,6 +30,23 @@ def reasons(report):
     return {name: row.updated_because for name, row in report.items() if row.updated_because}
 
 
+def test_each_model_has_its_policy(spark):
+    policies = dict(upkeep.list_products(spark).select("product", "policy").dropna().collect())
+    assert policies == {
+        "customer_lifetime_value": "clv",
+        **dict.fromkeys(["stg_customers_enriched", "stg_orders_enriched"], "two_minute"),
+        **dict.fromkeys(["customer_orders", "customer_segments", "order_summary"], "mart"),
+        **dict.fromkeys(products.VIEWS, "view"),
+    }
+
+
+def test_the_first_tick_builds_every_product_as_defined(spark, odd_dir, output_dir):
+    report = policy_driven_refresh_job(spark, odd_dir, output_dir, datetime(2026, 1, 1, 6))
+    assert report.where("updated_because IS NULL OR waiting").isEmpty()
+    for name in products.DERIVED_TABLES:
+        assert_as_defined(spark.table(products.PRODUCTS[name].full_name), name, odd_dir)
+
+
 def test_tables_follow_their_policies(spark, tick):
     first = tick("06:00", raw_customers=[CUSTOMER], raw_orders=[ORDER], customer_demographics=[])
     assert first["customer_segments"].updated_because == "policy"
