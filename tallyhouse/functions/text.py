@@ -13,14 +13,14 @@ def email_domain(email: Column) -> Column:
     return F.split_part(email, F.lit("@"), F.lit(2))
 
 
+def folded(text: Column) -> Column:
+    """The text without outer spaces and with A-Z lowered. Other characters stay."""
+    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
+
+
 def mailbox(email: Column) -> Column:
-    """The address without outer spaces and with A-Z lowered; null if mail cannot reach it."""
-    address = F.trim(email)
-    return (
-        F.when(~address.rlike(r"(?i)^[^@]++@[^@]++(?<!\.invalid)\z"), None)
-        .when(F.octet_length(address) == F.length(address), F.lower(address))
-        .otherwise(F.translate(address, ascii_uppercase, ascii_lowercase))
-    )
+    """The :func:`folded` address; null if mail cannot reach it."""
+    return F.when(F.trim(email).rlike(r"(?i)^[^@]++@[^@]++(?<!\.invalid)\z"), folded(email))
 
 
 def page_path(url: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import quality
-from tallyhouse.plans.products import ORDER_VIEWS
+from tallyhouse.plans.products import ORDER_VIEWS, SOURCES
 from tallyhouse.plans.project import Project
 
 
@@ -12,7 +12,7 @@ def source_quality_checks(
 ) -> DataFrame:
     """Failing and total rows for 16 checks of the keys, references and values of the sources."""
     project = Project(spark, input_dir, output_dir)
-    return quality.source_checks({table: project.read(table) for table in quality.CHECKS})
+    return quality.source_checks({table: project.read(table) for table in SOURCES})
 
 
 def failed_casts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import folded
 from tallyhouse.operators.joins import salted_join, spread
 from tallyhouse.operators.ordered import with_total_before
 from tallyhouse.operators.shopping import product_events
@@ -30,7 +31,7 @@ _PAIR = ["customer_id", "product_id"]
 
 def catalog_categories(products: DataFrame) -> DataFrame:
     """Each product id once, with one category; spelling is evened out and a missing one is ''."""
-    category = F.coalesce(F.min(F.lower(F.trim("category"))), F.lit("")).alias("category")
+    category = F.coalesce(F.min(folded(F.col("category"))), F.lit("")).alias("category")
     return products.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(category)
 
 

@@ -141,7 +141,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def _own_piece(rows: DataFrame) -> Column:
     """It does not depend on the order of the rows, so a retried task deals alike."""
-    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.nvl("_pieces", F.lit(1)))
+    return F.nvl(F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_pieces"), F.lit(0))
 
 
 def _every_piece() -> Column:

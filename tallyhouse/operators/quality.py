@@ -11,95 +11,58 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.staging import stage_customers
 from tallyhouse.operators.web_activity import COUNTERS
 
-_KEY_CHECKS = ("null_key", "repeated_key")
-CHECKS = {
-    "raw_customers": _KEY_CHECKS,
-    "raw_orders": (*_KEY_CHECKS, "unknown_customer", "other_status", "before_signup"),
-    "customer_demographics": (*_KEY_CHECKS, "unknown_customer"),
-    "product_catalog": _KEY_CHECKS,
-    "web_events": (*_KEY_CHECKS, "unknown_customer", "other_event_type"),
-}
-
-# The checks for expected values, each with its column and the values that pass.
+# For a table, the name of its check for expected values, the column, and the values that pass.
 _EXPECTED_VALUES = {
-    "other_status": ("status", COUNTED_STATUSES),
-    "other_event_type": ("event_type", tuple(COUNTERS.values())),
+    "raw_orders": ("other_status", "status", COUNTED_STATUSES),
+    "web_events": ("other_event_type", "event_type", tuple(COUNTERS.values())),
 }
+_WITH_CUSTOMERS = ("raw_orders", "customer_demographics", "web_events")
 
 
 def source_checks(sources: dict[str, DataFrame]) -> DataFrame:
-    """Failing and total rows for each of ``CHECKS``. A table's key is its first column.
+    """Failing and total rows for each check of the five sources, given by name."""
+    signups = earliest_signups(stage_customers(sources["raw_customers"]))
+    own = [_check_own_values(table, rows) for table, rows in sources.items()]
+    references = [_check_customers(table, sources[table], signups) for table in _WITH_CUSTOMERS]
+    return union_all([*own, *references])
 
-    All tables go through two aggregations together, one by key and one by customer.
-    """
-    counts = union_all([_count_by_key(sources), _count_by_customer(sources)])
-    sums = [F.sum(name).alias(name) for name in counts.drop("table_name", "key").columns]
-    per_table = counts.groupBy("table_name").agg(*sums)
-    # One row even without input, so that an empty table still has its checks.
-    cells = per_table.agg(
-        *(
-            F.sum(F.when(F.col("table_name") == table, F.col(figure))).alias(f"{table}/{figure}")
-            for table, names in CHECKS.items()
-            for figure in ("rows", *names)
-        )
-    ).fillna(0)
-    rows = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(check).alias("check_name"),
-            F.col(f"{table}/{check}").alias("failing_rows"),
-            F.col(f"{table}/rows").alias("total_rows"),
-        )
-        for table, names in CHECKS.items()
-        for check in names
-    ]
-    return cells.select(F.inline(F.array(*rows)))
 
+def _check_own_values(table: str, rows: DataFrame) -> DataFrame:
+    """The checks of the key, which is the first column, and of the expected values."""
+    key, total = rows.columns[0], F.count("*")
+    failing = {
+        "null_key": total - F.count(key),
+        "repeated_key": F.count(key) - F.count_distinct(key),
+    }
+    if table in _EXPECTED_VALUES:
+        check, column, expected = _EXPECTED_VALUES[table]
+        failing[check] = total - F.count_if(F.col(column).isin(*expected))
+    return _report(table, rows, total, failing)
 
-def _count_by_key(sources: dict[str, DataFrame]) -> DataFrame:
-    """Per table and key value, its rows and how many of them fail the key and value checks."""
 
-    def keyed(table: str) -> DataFrame:
-        unexpected = [
-            (~F.col(column).isin(*expected).eqNullSafe(True)).alias(check)
-            for check, (column, expected) in _EXPECTED_VALUES.items()
-            if check in CHECKS[table]
-        ]
-        key = F.col(sources[table].columns[0]).alias("key")
-        return sources[table].select(F.lit(table).alias("table_name"), key, *unexpected)
+def _check_customers(table: str, rows: DataFrame, signups: DataFrame) -> DataFrame:
+    """The checks that a row's customer exists and, for an order, had signed up by then."""
+    wrong = {"unknown_customer": F.isnotnull("customer_id") & F.isnull("known")}
+    keys = ["customer_id"]
+    if "order_date" in rows.columns:
+        wrong["before_signup"] = F.col("order_date") < F.col("signup_date")
+        keys.append("order_date")
+    known = signups.withColumn("known", F.lit(True))
+    mentions = rows.groupBy(*keys).count().join(known, "customer_id", "left")
 
-    rows, has_key = F.count("*"), F.col("key").isNotNull()
-    return (
-        union_all(map(keyed, CHECKS))
-        .groupBy("table_name", "key")
-        .agg(
-            rows.alias("rows"),
-            F.when(~has_key, rows).alias("null_key"),
-            F.when(has_key, rows - 1).alias("repeated_key"),
-            *(F.count_if(check).alias(check) for check in _EXPECTED_VALUES),
-        )
-    )
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
+    failing = {check: rows_where(condition) for check, condition in wrong.items()}
+    return _report(table, mentions, rows_where(F.lit(True)), failing)
 
-def _count_by_customer(sources: dict[str, DataFrame]) -> DataFrame:
-    """Per table, customer and order date, how many rows fail the checks against the customers."""
-    referring = [
-        sources[table].withColumn("table_name", F.lit(table))
-        for table, names in CHECKS.items()
-        if "unknown_customer" in names
-    ]
-    mentions = union_all(referring).where(F.col("customer_id").isNotNull())
-    signups = earliest_signups(stage_customers(sources["raw_customers"]))
-    rows = F.col("count")
+
+def _report(table: str, rows: DataFrame, total: Column, failing: dict[str, Column]) -> DataFrame:
+    counts = [count.alias(check) for check, count in failing.items()]
     return (
-        mentions.groupBy("table_name", "customer_id", "order_date")
-        .count()
-        .join(signups.withColumn("known", F.lit(True)), "customer_id", "left")
-        .select(
-            "table_name",
-            F.when(F.col("known").isNull(), rows).alias("unknown_customer"),
-            F.when(F.col("order_date") < F.col("signup_date"), rows).alias("before_signup"),
-        )
+        rows.agg(total.alias("total_rows"), *counts)
+        .unpivot("total_rows", list(failing), "check_name", "failing_rows")
+        .select(F.lit(table).alias("table_name"), "check_name", "failing_rows", "total_rows")
     )
 
 

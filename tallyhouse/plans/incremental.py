@@ -19,7 +19,8 @@ from tallyhouse.plans.products import ORDER_VIEWS, SOURCES
 from tallyhouse.plans.project import Project
 from tallyhouse.sources import csv_export
 from tallyhouse.sources.scratch import materialize_measured
-from tallyhouse.sources.warehouse import Narrowing, whole
+from tallyhouse.sources.versions import Version
+from tallyhouse.sources.warehouse import Narrowing, Table, whole
 
 log = logging.getLogger(__name__)
 
@@ -89,14 +90,8 @@ def merge_export(project: Project) -> dict[str, int]:
 def ensure_baseline(project: Project, mart: OrderMart) -> None:
     """Build the mart in full unless the orders are all that it can be behind on."""
     _adopt_orders(project)
-    version, notes = project.version(mart.name), _provenance(project, mart)
-    other_sources = notes["inputs"].keys() & set(SOURCES) - {ORDERS}
-    if (
-        version is None
-        or version.code_version != notes["code_version"]
-        or not version.inputs.get(ORDERS, "").isdigit()
-        or any(version.inputs.get(name) != notes["inputs"][name] for name in other_sources)
-    ):
+    notes = _provenance(project, mart)
+    if not _can_catch_up(project.version(mart.name), notes, project.table(ORDERS)):
         project.table(mart.name).replace(mart.compute(project, whole), **notes)
 
 
@@ -120,6 +115,18 @@ def catch_up(project: Project, mart: OrderMart) -> DataFrame:
     return touched
 
 
+def _can_catch_up(mart: Version | None, current: dict, orders: Table) -> bool:
+    """Whether code and other sources are unchanged, and the orders of back then can be read."""
+    if mart is None or mart.code_version != current["code_version"]:
+        return False
+    others = set(SOURCES) - {ORDERS}
+    if any(mart.inputs.get(name) != current["inputs"].get(name) for name in others):
+        return False
+    # Orders that were read in place are noted by a fingerprint, not by a version number.
+    reflected = mart.inputs.get(ORDERS, "")
+    return reflected.isdigit() and orders.still_holds(orders.log.get(int(reflected)))
+
+
 def _adopt_orders(project: Project) -> None:
     """The input folder is never written to, so the first merge starts from a copy of its orders."""
     if project.version(ORDERS) is None:

@@ -162,13 +162,16 @@ class Project:
     def _build_one(self, name: str, only_stale: bool, at: datetime | None) -> Version | None:
         product, table, previous = PRODUCTS[name], self.table(name), self.version(name)
         notes = self.provenance(name)
-        if only_stale and not _differs(previous, notes):
-            return None
+        skipped = only_stale and not _differs(previous, notes)
         if at:
             notes["updated_at"] = at.isoformat()
         if product.is_view:
             self.expose(name)
-            return table.log.add(previous, **notes)
+            return None if skipped else table.log.add(previous, **notes)
+        if skipped:
+            # The run that built it may have stopped just before naming it.
+            table.publish(previous)
+            return None
         if product.resource_type == "csv_file":
             export = csv_export.read_export(self.inputs, name)
             quarantine = self.warehouse.table(f"quarantine.{name}_lines")
@@ -183,13 +186,17 @@ class Project:
         return product.transform(*self.read_all(*product.reads), *day)
 
     def _input_states(self, name: str) -> dict[str, str]:
-        """The version of each table behind a product, or the fingerprint of each input file."""
+        """The version of each table behind a product, or the fingerprint of each input file.
+
+        What its upstream tables were built from is included, so the log traces it to the sources.
+        """
         product = PRODUCTS[name]
         if product.is_view:
             return {}
         if name in products.SOURCES:
             return {LOADED_FILES: self.fingerprint(self.loaded_from(name))}
-        indirect, direct = {}, {"as_of": self.as_of.isoformat()} if product.dated else {}
+        indirect = {}
+        direct = {"as_of": self.as_of.isoformat()} if product.dated else {}
         for upstream in sorted(products.stored_upstreams(name)):
             version = self.version(upstream)
             if version:

@@ -29,8 +29,8 @@ _NUMBER_SHAPES = {"bigint": r"^-?\d+\z", "double": r"^-?\d+(?:\.\d+)?\z"}
 # Fields that are readable beyond doubt. A line made of these needs no parsing to be cleared.
 _PLAIN_FIELDS = {
     "bigint": r"\d{1,18}+",
-    "double": r"\d++(?:\.\d++)?",
-    "date": r"2\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])",
+    "double": r"-?\d++(?:\.\d++)?",
+    "date": r"2\d{3}-(?!02-29|02-30)(?:0[1-9]|1[0-2])-(?:[12]\d|0[1-9]|30)",
     "string": r'[^",]*+',
 }
 
@@ -70,7 +70,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     blocks = with_total_before(blocks, ["file_name"], ["block"], "size", "before_in_file")
     blocks = with_total_before(blocks, [], block, "size", "before_in_export")
     in_block = F.col("position") - F.col("first") + 1
-    return lines.join(blocks, block).select(
+    return lines.join(materialize(blocks), block).select(
         (F.col("before_in_export") + in_block).alias("line_id"),
         "file_name",
         (F.col("before_in_file") + in_block).alias("line_no"),

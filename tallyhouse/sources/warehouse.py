@@ -103,6 +103,10 @@ class Table:
         """Whether the table has been written."""
         return self.log.latest() is not None
 
+    def still_holds(self, version: Version) -> bool:
+        """Whether the folders of an earlier version have not been cleared away."""
+        return all(map(self._folder.exists, version.parts))
+
     def read(self, version: Version | None = None, narrow: Narrowing = whole) -> DataFrame:
         """The rows of the current version, or of an earlier one.
 
@@ -126,7 +130,7 @@ class Table:
         """Make ``rows`` the whole table."""
         parts = self._write(rows)
         written = {"schema": rows.schema.jsonValue(), "row_count": sum(parts.values())}
-        return self._commit(self.log.latest(), parts=parts, **notes | written)
+        return self._commit(self.log.latest(), parts=parts, **(notes | written))
 
     def append(self, rows: DataFrame, **notes) -> Version:
         """Add ``rows`` without rewriting the stored ones."""

@@ -1,7 +1,6 @@
 """Reading arriving files, and applying each batch to a table exactly once."""
 
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -71,7 +70,11 @@ class Feed:
         """
 
         def apply_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) if table.exists() else nullcontext():
+            if table.exists():
+                with cached(batch):
+                    _compute(batch)
+                    apply(batch, batch_id)
+            else:
                 apply(batch, batch_id)
 
         return self._start(table, stream, apply_cached)
@@ -80,8 +83,8 @@ class Feed:
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             version = table.log.latest()
             if version and version.has_batch(batch_id):
-                # A replay after a stop. The stream's own state only moves on if it is computed.
-                batch.write.format("noop").mode("append").save()
+                # A replay of a batch that reached the table just before a stop.
+                _compute(batch)
                 table.publish(version)
             else:
                 apply(batch, batch_id)
@@ -94,3 +97,8 @@ class Feed:
             .foreachBatch(apply_once)
             .start()
         )
+
+
+def _compute(batch: DataFrame) -> None:
+    """A stream's own state only moves on if all of the batch is computed."""
+    batch.write.format("noop").mode("append").save()

@@ -1,16 +1,17 @@
 """Finding the small part of a stored table that a batch can affect."""
 
 from functools import partial, reduce
+from heapq import nlargest
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import minutes, moment
+from tallyhouse.functions.times import minutes, moment, month_number
 from tallyhouse.operators.joins import with_keys
 from tallyhouse.sources.warehouse import Narrowing
 
-# More years than this in one batch, and its times are treated as a single stretch.
 _MAX_STRETCHES = 16
 
 
@@ -23,15 +24,15 @@ class BatchTimes:
     """The stretches of time in which a batch has rows, as filters that reach the Parquet scan.
 
     Tables of events are written roughly in order of time, so such a filter skips most of their
-    files. There is one stretch per calendar year, lest one stray date cover the whole history.
+    files. The widest gaps between months are left out, lest a stray date cover the whole history.
     """
 
     def __init__(self, batch: DataFrame, time: str):
-        years = batch.groupBy(F.year(time)).agg(F.min(time), F.max(time)).dropna()
-        self._stretches = [(first, last) for _, first, last in years.collect()]
-        if len(self._stretches) > _MAX_STRETCHES:
-            firsts, lasts = zip(*self._stretches)
-            self._stretches = [(min(firsts), max(lasts))]
+        spans = batch.groupBy(month_number(time)).agg(F.min(time), F.max(time)).dropna()
+        months = sorted(spans.toDF("month", "first", "last").collect())
+        gaps = {at: months[at].first - months[at - 1].last for at in range(1, len(months))}
+        cuts = sorted({0, *nlargest(_MAX_STRETCHES - 1, gaps, key=gaps.get), len(months)})
+        self._stretches = [(months[at].first, months[end - 1].last) for at, end in pairwise(cuts)]
 
     def near(self, start: str, end: str | None = None, within_minutes: int = 0) -> Column:
         """Whether a row's time, or its span from ``start`` to ``end``, is that near a stretch."""

@@ -12,6 +12,7 @@ from tallyhouse.operators import customers, staging
 from tallyhouse.operators.daily_orders import daily_figures
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.lifetime_value import lifetime_value, score_customers
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, whole
 from tallyhouse.streaming.feed import Feed
 from tallyhouse.streaming.history import touched_by
@@ -36,16 +37,18 @@ def keep_order_summary(feed: Feed, table: Table) -> StreamingQuery:
     """The daily order summary.
 
     A stream cannot count distinct values, so the customers who are new on a date are added to its
-    stored count. They are found by aggregating, as those whose first batch is also their latest.
+    stored count. They are found by aggregating, as those whose first batch is the current one.
     ``dropDuplicates`` would send all of a busy account's orders of the day to one task.
     """
     orders = staging.describe_orders(feed.read("raw_orders"))
     figures = orders.groupBy("order_date").agg(*daily_figures())
+    is_new = F.col("first_batch") == F.current_timestamp()
     newcomers = (
         orders.where(F.isnotnull("customer_id"))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("order_date", "customer_id")
-        .agg((F.min("batch_time") == F.max("batch_time")).cast("long").alias("unique_customers"))
+        .agg(F.min("batch_time").alias("first_batch"))
+        .select("order_date", is_new.cast("long").alias("unique_customers"))
     )
 
     def add_up(changes: DataFrame, batch_id: int) -> None:
@@ -58,7 +61,7 @@ def keep_order_summary(feed: Feed, table: Table) -> StreamingQuery:
         )
         table.upsert(summary, ["order_date"], batch_id=batch_id)
 
-    return feed.apply_to(table, union_all([figures, newcomers.drop("customer_id")]), add_up)
+    return feed.apply_to(table, union_all([figures, newcomers]), add_up)
 
 
 def keep_lifetime_values(feed: Feed, table: Table) -> StreamingQuery:
@@ -67,7 +70,11 @@ def keep_lifetime_values(feed: Feed, table: Table) -> StreamingQuery:
     demographics = feed.read_fixed("customer_demographics")
 
     def rescore(totals: DataFrame, batch_id: int) -> None:
-        touched = touched_by(totals, "customer_id") if table.exists() else whole
+        if table.exists():
+            touched = touched_by(totals, "customer_id")
+        else:
+            # A join with no customers would end before the totals have reached the state.
+            touched, totals = whole, materialize(totals)
         patterns = customers.patterns_from_totals(touched(accounts), totals, touched(demographics))
         table.upsert(lifetime_value(score_customers(patterns)), ["customer_id"], batch_id=batch_id)
 

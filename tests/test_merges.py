@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.jobs import marts, merges
 from tallyhouse.plans.project import Project
+from tallyhouse.sources.warehouse import Table
 from tests.support import assert_rows, deliver, version_numbers
 
 DAY_1, DAY_2, DAY_3, DAY_4 = (date(2025, 1, day) for day in (1, 2, 3, 4))
@@ -90,3 +91,12 @@ def test_a_summary_from_a_full_build_is_carried_on(shop, export):
 
     assert_rows(summary.where("refreshed").select("order_date"), [(DAY_4,)])
     assert Project(*shop).version("order_summary").base == base
+
+
+def test_a_mart_is_rebuilt_if_the_orders_it_reflects_are_gone(monkeypatch, shop, export):
+    export()
+    merges.order_summary_incremental(*shop)
+    base = Project(*shop).version("order_summary").base
+    monkeypatch.setattr(Table, "still_holds", lambda table, version: False)
+    assert merges.order_summary_incremental(*shop).count() == 4
+    assert Project(*shop).version("order_summary").base != base

@@ -17,6 +17,7 @@ from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import orders, web
 from tallyhouse.streaming.feed import Feed
+from tallyhouse.streaming.history import BatchTimes
 from tests import odd_rows
 from tests.support import assert_as_defined, assert_rows, check_side_by_side, deliver
 
@@ -150,3 +151,17 @@ def test_input_may_be_partitioned(spark, odd_dir, tmp_path):
     by_customer.parquet(str(tmp_path / "raw_orders.parquet"))
     enriched = streams.stream_orders_enriched(spark, str(tmp_path), as_of=CLOSING_DAY)
     assert_as_defined(enriched, "stream_orders_enriched", odd_dir)
+
+
+def test_lifetime_values_carry_on_without_any_customer(large_spark, tmp_path, output_dir):
+    deliver(tmp_path, raw_customers=[], customer_demographics=[])
+    for order_id in (1, 2, 3):
+        input_dir = deliver(tmp_path, raw_orders=[(order_id, 1, None, 1.0, "pending")])
+        assert streams.stream_customer_lifetime_value(large_spark, input_dir, output_dir).isEmpty()
+
+
+def test_a_stray_date_does_not_widen_the_times_of_a_batch(spark):
+    month = "TIMESTAMP_NTZ '2000-01-01 00:00:00' + make_ym_interval(0, int(id)) AS at"
+    history = spark.range(300).selectExpr("id", month)
+    batch = history.where("id = 0 OR id >= 260")
+    assert_rows(history.where(BatchTimes(batch, "at").near("at")), batch.collect())
