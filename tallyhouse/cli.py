@@ -89,7 +89,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(save)
         result = spark.read.parquet(save)
     if show:
-        result.show(show, truncate=100)
+        result.show(show, truncate=200)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

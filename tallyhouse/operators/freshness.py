@@ -160,11 +160,11 @@ def _readiness(upstreams: DataFrame, arrivals: DataFrame, keys: list[str]) -> Da
     arrivals = arrivals.withColumnRenamed("dataset_id", "upstream_id")
     needed = upstreams.groupBy("dataset_id").agg(F.count("*").alias("upstream_count"))
     ready = F.col("updated_count") == F.col("upstream_count")
+    counted = salted_join(upstreams, needed, ["dataset_id"])
     return (
-        salted_join(upstreams, arrivals, keys, fan_out=_TICK_FAN_OUT)
-        .groupBy("dataset_id", "tick")
+        salted_join(counted, arrivals, keys, fan_out=_TICK_FAN_OUT, counted_in=upstreams)
+        .groupBy("dataset_id", "tick", "upstream_count")
         .agg(F.count("*").alias("updated_count"), F.max("updated_at").alias("last_arrival"))
-        .join(needed, "dataset_id")
         .select(
             "dataset_id",
             "tick",

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import find_hot_keys, join_around, salted_join, union_all
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
-HOPS_PER_SEARCH_PASS = 4
-HOPS_PER_LABEL_PASS = 8
+JOINS_PER_SEARCH_PASS = 4
+JOINS_PER_LABEL_PASS = 8
+
+# A search doubles its stride only while that takes at most so many rows per edge of the graph.
+MAX_STRIDES_PER_EDGE = 4
 
 # About how many paths meet at a node, and so how much a join on paths multiplies rows.
 _PATH_FAN_OUT = 10
@@ -44,54 +47,59 @@ def all_shortest_paths(edges: DataFrame) -> DataFrame:
 def shortest_paths_from(first_edges: DataFrame, edges: DataFrame) -> DataFrame:
     """``(src, dst, hops)`` for paths that start with one of ``first_edges``, then use ``edges``.
 
-    A breadth-first search, for when few of the graph's paths are wanted.
+    A breadth-first search, for when few of the graph's paths are wanted. It moves in strides of
+    ``length`` edges, from the paths that end less than a stride short of ``reach``.
     """
-    extend = _extension_by(materialize(_shortest(edges.withColumn("hops", F.lit(1)))))
+    hops = F.col("hops")
+    strides, size = materialize_measured(_shortest(edges.withColumn("hops", F.lit(1))))
     paths = materialize(_shortest(first_edges.withColumn("hops", F.lit(1))))
-    frontier, reach = paths, 1
+    reach = length = 1
     while True:
-        layers = [paths]
-        for _ in range(HOPS_PER_SEARCH_PASS):
+        extend, frontier, layers = _extension_by(strides), paths.where(hops > reach - length), []
+        for _ in range(JOINS_PER_SEARCH_PASS):
             frontier = _shortest(extend(frontier))
             layers.append(frontier)
-        reach += HOPS_PER_SEARCH_PASS
-        at_limit = F.col("hops") == reach
+            reach += length
         paths, found = materialize_measured(
-            _shortest(union_all(layers)), longest=F.count_if(at_limit)
+            _shortest(union_all([paths, *layers])), longest=F.count_if(hops == reach)
         )
         if not found["longest"]:
             return paths
-        frontier = paths.where(at_limit)
+        if (longer := _doubled(strides, size["row_count"])) is not None:
+            strides, length = longer, 2 * length
 
 
 def longest_path_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, level)``: the edges on the longest path to each node; null on or behind a cycle.
 
-    After ``reach`` hops, every level below ``reach`` is final, and its node leaves the loop with
-    its edges. Levels have no gaps, so once none ends just below ``reach``, the nodes still rising
-    will never stop. All edges must end at ``nodes``; those that start elsewhere are ignored.
+    Each stride, and each node as a stride of no hops, carries the level of its start. Levels below
+    ``reach`` are final, and leave the loop once no stride leads from them beyond it. Levels have no
+    gaps, so once none lies just below ``reach``, the nodes still rising will never stop.
+
+    All edges must end at ``nodes``; those that start elsewhere are ignored.
     """
-    level, rise = F.col("level"), F.col("rise")
-    steps = salted_join(edges.withColumnRenamed("src", "node"), nodes, ["node"], "semi")
-    stays = nodes.select("node", F.col("node").alias("dst"), F.lit(0).alias("rise"))
-    moves = stays.unionByName(steps.withColumn("rise", F.lit(1)))
-    moves, reach, settled = materialize(moves.withColumn("level", F.lit(0))), 0, []
-    hubs = find_hot_keys(moves, ["node"])
+    level, hops = F.col("level"), F.col("hops")
+    stays = nodes.selectExpr("node AS src", "node AS dst", "0 AS hops")
+    steps = salted_join(edges, stays.select("src"), ["src"], "semi").withColumn("hops", F.lit(1))
+    moves, size = materialize_measured(stays.unionByName(steps).withColumn("level", F.lit(0)))
+    reach, length, settled = 0, 1, []
     while True:
-        links = moves.drop("level")
-        for _ in range(HOPS_PER_LABEL_PASS):
-            arrivals = moves.groupBy(F.col("dst").alias("node"))
-            levels = arrivals.agg(F.max(level + rise).alias("level"))
-            moves = join_around(hubs, links, levels, ["node"])
-        reach += HOPS_PER_LABEL_PASS
+        links, hubs = moves.drop("level"), find_hot_keys(moves, ["src"])
+        for _ in range(JOINS_PER_LABEL_PASS):
+            levels = moves.groupBy("dst").agg(F.max(level + hops)).toDF("src", "level")
+            moves = join_around(hubs, links, levels, ["src"])
+            reach += length
         moves, found = materialize_measured(
             moves, rising=F.count_if(level == reach), just_settled=F.count_if(level == reach - 1)
         )
-        settled.append(moves.where(level < reach))
-        moves = moves.where(level == reach)
         if not (found["rising"] and found["just_settled"]):
-            everything = union_all([*settled, moves.drop("level")])
-            return everything.where(rise == 0).select("node", "level")
+            own = union_all([*settled, moves]).where(hops == 0)
+            return own.select("src", F.when(level < reach, level)).toDF("node", "level")
+        wanted = moves.where((hops > 0) & (level > reach - 2 * length))
+        if (longer := _doubled(wanted, size["row_count"])) is not None:
+            moves, length = moves.where(hops == 0).unionByName(longer), 2 * length
+        settled.append(moves.where(level <= reach - length))
+        moves = moves.where(level > reach - length)
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -135,7 +143,7 @@ def _smallest_origins(edges: DataFrame, symmetric: bool) -> DataFrame:
     labels = first_offers.where(node <= dst).groupBy(dst).agg(F.min(node)).toDF("node", "label")
     while True:
         hubs = find_hot_keys(links, ["node"])
-        for _ in range(HOPS_PER_SEARCH_PASS if symmetric else HOPS_PER_LABEL_PASS):
+        for _ in range(JOINS_PER_SEARCH_PASS if symmetric else JOINS_PER_LABEL_PASS):
             labels = (
                 join_around(hubs, links, labels.select(node, label), ["node"])
                 .where(label <= dst)
@@ -152,18 +160,28 @@ def _smallest_origins(edges: DataFrame, symmetric: bool) -> DataFrame:
             links = links.union(labels.select(node, label))
 
 
+def _doubled(strides: DataFrame, edge_count: int) -> DataFrame | None:
+    """Every two strides in a row as one; None if a count made beforehand finds too many."""
+    ends = strides.unpivot([], ["src", "dst"], "end", "via").groupBy("via")
+    pairs = F.count_if(F.col("end") == "dst").cast("double") * F.count_if(F.col("end") == "src")
+    (needed,) = ends.agg(pairs.alias("pairs")).agg(F.zeroifnull(F.sum("pairs"))).first()
+    if needed > MAX_STRIDES_PER_EDGE * edge_count:
+        return None
+    return materialize(_extension_by(strides)(strides).distinct())
+
+
 def _extension_by(tails: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that continues paths by each of the stored ``tails`` that starts at their end.
 
     A node with many tails is salted. One at which many paths end is split by adaptive execution.
     """
-    tails = tails.withColumnRenamed("src", "via")
+    tails = tails.selectExpr("src AS via", "dst", "hops")
     hubs = find_hot_keys(tails, ["via"], _PATH_FAN_OUT)
 
     def extend(paths: DataFrame) -> DataFrame:
         heads = paths.withColumnsRenamed({"dst": "via", "hops": "head_hops"})
         joined = join_around(hubs, tails, heads, ["via"])
-        return joined.select("src", "dst", (F.col("head_hops") + F.col("hops")).alias("hops"))
+        return joined.withColumn("hops", F.col("head_hops") + F.col("hops")).select(*paths.columns)
 
     return extend
 

@@ -49,42 +49,59 @@ def visits(timed_events: DataFrame) -> DataFrame:
 def conversion_funnel(timed_events: DataFrame) -> DataFrame:
     """Per day, the visits that get from a page view to the cart and on to a purchase.
 
-    A visit got all the way if a cart addition lies between its first view and its last purchase.
-    The additions meet those two bounds slot by slot, so no visit's events are ever gathered.
+    A visit got all the way if its last purchase is no earlier than its first cart addition after a
+    view. In a piece that can only be the first addition, or the first after the piece's own view.
     """
-    time, kind = F.col("event_timestamp"), F.col("event_type")
-    pieces = timed_events.groupBy("customer_id", _slot()).agg(
-        F.min(time).alias("session_start"),
-        F.max(time).alias("session_end"),
-        F.min(F.when(kind == PAGE_VIEW, time)).alias("first_view"),
-        F.max(F.when(kind == PURCHASE, time)).alias("last_purchase"),
-    )
-    visit = Window.partitionBy("customer_id", "visit_number")
-    bounds = _with_visit_number(pieces).select(
-        "customer_id",
-        "slot",
-        "visit_number",
-        F.min("session_start").over(visit).cast("date").alias("visit_date"),
-        F.min("first_view").over(visit).alias("first_view"),
-        F.max("last_purchase").over(visit).alias("last_purchase"),
-    )
-    additions = timed_events.where(kind == ADD_TO_CART).select("customer_id", _slot(), time)
-
+    first_view = F.min("first_view").over(Window.partitionBy("customer_id", "visit_number"))
+    addition = F.col("first_addition")
+    carted_at = F.when(addition >= first_view, addition).otherwise(F.col("addition_after_view"))
     steps = {
-        "viewed": F.col("first_view").isNotNull(),
-        "carted": time >= F.col("first_view"),
-        "purchased": time.between(F.col("first_view"), F.col("last_purchase")),
+        "viewed": F.min("first_view").isNotNull(),
+        "carted": F.min("carted_at").isNotNull(),
+        "purchased": F.min("carted_at") <= F.max("last_purchase"),
     }
     return (
-        bounds.join(additions.distinct(), ["customer_id", "slot"], "left")
-        .groupBy("customer_id", "visit_number", "visit_date")
-        .agg(*(F.bool_or(reached).alias(step) for step, reached in steps.items()))
+        _with_visit_number(_funnel_pieces(timed_events))
+        .withColumn("carted_at", carted_at)
+        .groupBy("customer_id", "visit_number")
+        .agg(
+            F.min("session_start").cast("date").alias("visit_date"),
+            *(reached.alias(step) for step, reached in steps.items()),
+        )
         .groupBy("visit_date")
         .agg(F.count("*").alias("visits"), *(F.count_if(step).alias(step) for step in steps))
         .withColumn("conversion_rate", F.try_divide("purchased", "viewed"))
     )
 
 
+def _funnel_pieces(timed_events: DataFrame) -> DataFrame:
+    """Each customer's deciding times per slot. Only additions are shuffled singly."""
+    time, added = F.col("event_timestamp"), F.col("added_at")
+
+    def time_of(kind: str) -> Column:
+        return F.when(F.col("event_type") == kind, time)
+
+    own_view = F.min("first_view").over(Window.partitionBy("customer_id", "slot"))
+    return (
+        timed_events.groupBy("customer_id", _slot(), time_of(ADD_TO_CART).alias("added_at"))
+        .agg(
+            F.min(time).alias("session_start"),
+            F.max(time).alias("session_end"),
+            F.min(time_of(PAGE_VIEW)).alias("first_view"),
+            F.max(time_of(PURCHASE)).alias("last_purchase"),
+        )
+        .withColumn("first_view", own_view)
+        .groupBy("customer_id", "slot", "first_view")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.min(added).alias("first_addition"),
+            F.min(F.when(added >= F.col("first_view"), added)).alias("addition_after_view"),
+        )
+    )
+
+
 def _activity_figures() -> list[Column]:
     return [
         F.min("event_timestamp").alias("session_start"),

@@ -33,6 +33,7 @@ class Product:
     folder: str | None = None
     tags: tuple[str, ...] = ()
     dated: bool = False
+    clustered_by: tuple[str, ...] = ()
 
     @property
     def full_name(self) -> str:
@@ -103,7 +104,13 @@ _DEFINITIONS = (
         **_MART,
     ),
     _model("customer_segments", customers.customer_segments, "customer_orders", **_MART),
-    _model("order_summary", daily_orders.order_summary, "stg_orders_enriched", **_MART),
+    _model(
+        "order_summary",
+        daily_orders.order_summary,
+        "stg_orders_enriched",
+        clustered_by=("order_date",),
+        **_MART,
+    ),
     _model(
         "customer_lifetime_value", lifetime_value.lifetime_value, "int_customer_scoring", **_MART
     ),

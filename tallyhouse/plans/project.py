@@ -58,7 +58,7 @@ class Project:
 
     def table(self, name: str) -> Table:
         """The warehouse table of a product."""
-        return self.warehouse.table(PRODUCTS[name].full_name)
+        return self.warehouse.table(PRODUCTS[name].full_name, PRODUCTS[name].clustered_by)
 
     def version(self, name: str) -> Version | None:
         """The log's latest entry for a product."""

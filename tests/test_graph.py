@@ -56,7 +56,7 @@ def check_longest_path_levels(nodes, edges):
         for src, dst in EDGES:
             if dst in levels:
                 levels[dst] = max(levels[dst], levels[src] + 1)
-    assert max(levels.values()) > 2 * graph.HOPS_PER_LABEL_PASS
+    assert max(levels.values()) > 2 * graph.JOINS_PER_LABEL_PASS
     assert_rows(graph.longest_path_levels(nodes, edges), [(n, levels.get(n)) for n in NODES])
 
 
@@ -100,12 +100,37 @@ def test_paths_have_no_depth_limit(spark):
     assert_rows(graph.all_shortest_paths(chain), expected)
 
 
+def test_searches_have_no_depth_limit(spark):
+    nodes, edges = as_tables(spark, [*pairwise(range(131)), (130, 128)])
+    paths = graph.shortest_paths_from(edges.where("src = 0"), edges)
+    assert_rows(paths, [(0, node, node) for node in range(1, 131)])
+    levels = graph.longest_path_levels(nodes, edges)
+    assert_rows(levels, [(node, node if node < 128 else None) for node in range(131)])
+
+
+def test_a_search_does_not_pair_up_the_edges_of_a_hub(monkeypatch, spark):
+    spokes = [edge for node in range(100, 200) for edge in ((node, -1), (-1, node + 100))]
+    nodes, edges = as_tables(spark, [*pairwise(range(11)), *spokes])
+    sizes, materialize = [], graph.materialize
+
+    def measured(rows):
+        sizes.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", measured)
+    paths = graph.shortest_paths_from(edges.where("src = 0"), edges)
+    assert_rows(paths, [(0, node, node) for node in range(1, 11)])
+    levels = graph.longest_path_levels(nodes, edges).where("node BETWEEN 0 AND 10")
+    assert_rows(levels, [(node, node) for node in range(11)])
+    assert max(sizes) <= edges.count()
+
+
 def test_a_long_shuffled_chain_is_one_group(spark):
     _, chain = as_tables(spark, list(pairwise(Random(1).sample(range(500), 500))))
     assert_rows(graph.connected_groups(chain), [(node, 0) for node in range(500)])
 
 
-@pytest.mark.parametrize("depth", [graph.HOPS_PER_LABEL_PASS - 1, graph.HOPS_PER_LABEL_PASS])
+@pytest.mark.parametrize("depth", [graph.JOINS_PER_LABEL_PASS - 1, graph.JOINS_PER_LABEL_PASS])
 def test_a_chain_that_ends_with_a_pass_is_not_taken_for_a_cycle(spark, depth):
     levels = graph.longest_path_levels(*as_tables(spark, list(pairwise(range(depth + 1)))))
     assert_rows(levels, [(node, node) for node in range(depth + 1)])

@@ -22,6 +22,7 @@ SHUFFLES = {
     "orders_csv_changes": 2,
     "customer_profile": 5,
     "web_visits": 2,
+    "conversion_funnel": 4,
     "rolling_order_summary": 4,
     "update_ticks": 3,
     "row_count_anomalies": 1,
