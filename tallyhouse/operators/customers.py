@@ -1,8 +1,8 @@
 """Order figures per customer, from staged tables.
 
 The figures are those of joining every customer row to every order row and aggregating afterwards,
-so a repeated customer or demographics row multiplies counts and sums. They are computed the other
-way round: orders are totalled per id first, and the totals are multiplied by the number of copies.
+so a repeated customer or demographics row multiplies counts and sums. They are computed in reverse:
+orders are totalled per id first, and the totals are multiplied by the number of copies.
 The shuffle then carries one row per customer and task, however many orders one account has.
 """
 

@@ -31,7 +31,7 @@ def keep_refresh_triggers(feed: Feed, table: Table) -> StreamingQuery:
     needs = materialize(freshness.lookback_upstreams(catalog, stored_upstreams))
     arrivals = feed.warehouse.table("live_state.first_updates", clustered_by=["updated_at"])
 
-    def judge(updates: DataFrame, batch_id: int) -> None:
+    def find_triggers(updates: DataFrame, batch_id: int) -> None:
         arrivals.append(freshness.first_updates(updates, 1).drop("tick"), batch_id=batch_id)
         if table.exists():
             triggers = _triggers_around(updates, needs, arrivals.read())
@@ -40,7 +40,7 @@ def keep_refresh_triggers(feed: Feed, table: Table) -> StreamingQuery:
         table.upsert(triggers, ["dataset_id", "tick"], batch_id=batch_id)
 
     log = feed.read("dataset_updates").select("dataset_id", "updated_at")
-    return feed.apply_to(table, log, judge)
+    return feed.apply_to(table, log, find_triggers)
 
 
 def _triggers_around(arrived: DataFrame, needs: DataFrame, history: DataFrame) -> DataFrame:

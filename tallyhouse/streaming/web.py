@@ -77,7 +77,7 @@ def keep_abandoned_carts(feed: Feed, table: Table) -> StreamingQuery:
         chosen = events.where(F.col("event_type") == kind).drop("event_type")
         return chosen.withColumnRenamed("event_timestamp", time)
 
-    def judge(events: DataFrame, batch_id: int) -> None:
+    def settle(events: DataFrame, batch_id: int) -> None:
         bought = of_type(events, PURCHASE, "purchased_at").select("customer_id", "purchased_at")
         purchases.append(bought.distinct(), batch_id=batch_id)
         additions, rejudged = of_type(events, ADD_TO_CART, "added_at"), None
@@ -93,4 +93,4 @@ def keep_abandoned_carts(feed: Feed, table: Table) -> StreamingQuery:
         table.upsert(abandoned, ["customer_id", "added_at"], rejudged, batch_id=batch_id)
 
     events = staging.timed_customer_events(feed.read("web_events"), ADD_TO_CART, PURCHASE)
-    return feed.apply_to(table, events, judge)
+    return feed.apply_to(table, events, settle)

@@ -1,6 +1,7 @@
 """The learned models against held-out outcomes, simple baselines and brute force."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy
 import pandas
@@ -96,6 +97,16 @@ def test_future_spend_holds_up_against_the_previous_quarter(spark, output_dir):
     assert 0.5 <= customers.predicted_spend.sum() / customers.actual_spend.sum() <= 2
 
 
+def test_a_very_busy_account_is_predicted_in_proportion(spark, tmp_path):
+    days = (CLOSING_DAY - timedelta(1 + order % 730) for order in range(7300))
+    busy = [(None, -1, day, 50.0, "completed") for day in days]
+    orders = sample_rows("raw_orders", "0.01") + busy
+    input_dir = deliver(tmp_path, raw_orders=orders, customer_demographics=[])
+    rows = learning.future_spend_model(spark, input_dir, BACKTEST_CUTOFF)
+    account = rows.where("customer_id = -1").first()
+    assert account.predicted_spend == pytest.approx(float(account.actual_spend), rel=0.15)
+
+
 def score_whole_catalog(input_dir):
     """Each customer's unseen products with score and popularity, and the later touches."""
     statement = "SELECT product_id, ifnull(min(lower(trim(category))), '') FROM product_catalog"
