@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.ordered import with_total_before
 from tallyhouse.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def rank_correlation(
     """
     measures = {actual: F.col(actual), **scores}
     values = _by_method(rows, key, measures)
-    ranked = salted_join(values, _ranked_values(values), ["method", "value"])
+    ranked = splittable_join(values, _ranked_values(values), ["method", "value"])
     side_by_side = ranked.groupBy(key).agg(
         *(
             F.max(F.when(F.col("method") == name, F.col(figure))).alias(f"{name}_{figure}")

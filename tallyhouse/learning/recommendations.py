@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded
-from tallyhouse.operators.joins import salted_join, spread
+from tallyhouse.operators.joins import splittable_join, spread
 from tallyhouse.operators.ordered import with_total_before
 from tallyhouse.operators.shopping import product_events
 from tallyhouse.operators.staging import timed_customer_events
@@ -40,7 +40,7 @@ def touches(raw_events: DataFrame, categories: DataFrame, cutoff: date) -> DataF
     earlier = F.col("event_timestamp").cast("date") < cutoff
     pairs = timed_customer_events(product_events(raw_events)).groupBy(*_PAIR)
     pairs = pairs.agg(F.bool_or(earlier).alias("earlier"), F.bool_or(~earlier).alias("later"))
-    return salted_join(pairs, categories, ["product_id"])
+    return splittable_join(pairs, categories, ["product_id"])
 
 
 def learn_popularity(touched: DataFrame, categories: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def learn_popularity(touched: DataFrame, categories: DataFrame) -> DataFrame:
     order = ["fewest_last", "product_id"]
     placed = with_total_before(placed, ["category"], order, "one", "category_place")
     placed = with_total_before(placed, [], order, "one", "place")
-    return salted_join(placed.drop("one", "fewest_last"), sums, ["category"])
+    return splittable_join(placed.drop("one", "fewest_last"), sums, ["category"])
 
 
 def learn_tastes(touched: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def recommend(touched: DataFrame, tastes: DataFrame, popularity: DataFrame) -> D
     """Each customer's best unseen products in order, and whether they were touched later."""
     all_touches = popularity.agg(F.sum("customers")).first()[0] or 1
     wanted = _with_leading_places(spread(tastes, "customer_id"), "category_place")
-    liked = salted_join(wanted, popularity, ["category", "category_place"])
+    liked = splittable_join(wanted, popularity, ["category", "category_place"])
 
     by_prior = F.col("customers") * (PRIOR_TOUCHES / all_touches)
     by_taste = F.col("products") * (F.col("customers") / F.col("category_touches"))
@@ -91,7 +91,7 @@ def _with_leading_places(seen: DataFrame, name: str) -> DataFrame:
 def _most_popular(tastes: DataFrame, popularity: DataFrame) -> DataFrame:
     customers = spread(tastes, "customer_id").groupBy("customer_id")
     wanted = _with_leading_places(customers.agg(F.sum("products").alias("products")), "place")
-    return salted_join(wanted, popularity, ["place"])
+    return splittable_join(wanted, popularity, ["place"])
 
 
 def _best_unseen(candidates: DataFrame, touched: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money, scores
 from tallyhouse.functions.times import days_between
-from tallyhouse.operators.joins import join_three, salted_join
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.staging import CUSTOMER
 
 # The columns of the order totals that the scores depend on.
@@ -72,7 +72,8 @@ def earliest_signups(customers: DataFrame) -> DataFrame:
 
 def order_details(customers: DataFrame, orders: DataFrame, demographics: DataFrame) -> DataFrame:
     """Every order of a known customer, beside the customer and any demographics."""
-    return join_three(orders, customers, demographics, "customer_id").select(
+    described = splittable_join(customers, demographics, ["customer_id"], "left")
+    return splittable_join(described, orders, ["customer_id"]).select(
         *CUSTOMER,
         *demographics.drop("customer_id", "gender").columns,
         *orders.drop("customer_id").columns,
@@ -93,7 +94,7 @@ def patterns_from_totals(
     copies = F.col("copies") * F.col("demographic_copies")
     spent = money.from_cents(F.col("cents"), copies)
     counted = distinct_customers(customers)
-    return salted_join(counted, totals, ["customer_id"], counted_in=customers).select(
+    return splittable_join(counted, totals, ["customer_id"]).select(
         *CUSTOMER,
         (F.col("orders") * copies).alias("order_count"),
         spent.alias("total_spent"),
@@ -109,16 +110,14 @@ def patterns_from_totals(
 def customer_orders(enriched_customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Order totals of every customer, with zeros for those who never ordered."""
     counted = distinct_customers(enriched_customers)
-    return customer_orders_from_totals(counted, order_totals(orders), enriched_customers)
+    return customer_orders_from_totals(counted, order_totals(orders))
 
 
-def customer_orders_from_totals(
-    counted: DataFrame, totals: DataFrame, customers: DataFrame | None = None
-) -> DataFrame:
-    """:func:`customer_orders` from the :func:`distinct_customers` of ``customers`` and totals."""
+def customer_orders_from_totals(counted: DataFrame, totals: DataFrame) -> DataFrame:
+    """:func:`customer_orders` from the :func:`distinct_customers` and the :func:`order_totals`."""
     copies = F.col("copies")
     spent = money.from_cents(F.col("cents"), copies)
-    return salted_join(counted, totals, ["customer_id"], "left", counted_in=customers).select(
+    return splittable_join(counted, totals, ["customer_id"], "left").select(
         *counted.drop("copies").columns,
         F.zeroifnull(F.col("orders") * copies).alias("total_orders"),
         money.or_zero(spent).alias("total_revenue"),

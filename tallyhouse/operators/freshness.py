@@ -10,15 +10,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import MINUTES_PER_DAY, last_tick, moment
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.functions.times import last_tick, moment
+from tallyhouse.operators.joins import hot_keys, salted_join, splittable_join
 from tallyhouse.operators.policies import is_model, is_view, with_policies
 
 READINESS_MINUTES = 10
 
-# A lineage edge is joined to about a day's ticks of its upstream.
-_TICK_FAN_OUT = MINUTES_PER_DAY // READINESS_MINUTES
-
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each dataset's number of entries and its latest one. Also works on a stream."""
@@ -56,9 +53,9 @@ def views_due(catalog: DataFrame, updates: DataFrame, now: datetime) -> DataFram
 def older_than_upstreams(upstreams: DataFrame, updates: DataFrame, now: datetime) -> DataFrame:
     """The datasets whose last update is earlier than that of one of their upstreams."""
     builds = _last_builds(updates, now).select("dataset_id", "last_updated_at")
-    dated = salted_join(upstreams, builds.toDF("upstream_id", "upstream_at"), ["upstream_id"])
+    dated = splittable_join(upstreams, builds.toDF("upstream_id", "upstream_at"), ["upstream_id"])
     return (
-        salted_join(dated, builds, ["dataset_id"])
+        splittable_join(dated, builds, ["dataset_id"])
         .where(F.col("upstream_at") > F.col("last_updated_at"))
         .groupBy("dataset_id", "last_updated_at")
         .agg(
@@ -72,7 +69,7 @@ def idle_tables_ready(
 ) -> DataFrame:
     """For each stored model, whether it is idle and its upstreams other than views are fresh."""
     views = catalog.where(is_view()).select(F.col("dataset_id").alias("upstream_id"))
-    stored = salted_join(upstreams, views, ["upstream_id"], "anti")
+    stored = splittable_join(upstreams, views, ["upstream_id"], "anti")
     fresh = F.col("upstream_at") >= last_tick(moment(now), READINESS_MINUTES)
     progress = (
         _with_upstream_times(stored, updates, now)
@@ -100,7 +97,7 @@ def refresh_requests(
     has not run since its last tick, and no stored upstream is still to update in its lookback.
     """
     models = with_policies(catalog.where(is_model()))
-    needs = salted_join(
+    needs = splittable_join(
         _with_upstream_times(stored_upstreams, updates, now),
         models.select("dataset_id", "lookback_minutes"),
         ["dataset_id"],
@@ -144,7 +141,7 @@ def lookback_upstreams(catalog: DataFrame, stored_upstreams: DataFrame) -> DataF
     """The stored upstreams of each model that waits for them, with its ``lookback_minutes``."""
     lookbacks = with_policies(catalog).select("dataset_id", "lookback_minutes").dropna()
     pairs = stored_upstreams.select("dataset_id", "upstream_id")
-    return salted_join(pairs, lookbacks, ["dataset_id"])
+    return splittable_join(pairs, lookbacks, ["dataset_id"])
 
 
 def refresh_triggers(needs: DataFrame, first_per_minute: DataFrame) -> DataFrame:
@@ -160,9 +157,9 @@ def _readiness(upstreams: DataFrame, arrivals: DataFrame, keys: list[str]) -> Da
     arrivals = arrivals.withColumnRenamed("dataset_id", "upstream_id")
     needed = upstreams.groupBy("dataset_id").agg(F.count("*").alias("upstream_count"))
     ready = F.col("updated_count") == F.col("upstream_count")
-    counted = salted_join(upstreams, needed, ["dataset_id"])
+    counted = splittable_join(upstreams, needed, ["dataset_id"])
     return (
-        salted_join(counted, arrivals, keys, fan_out=_TICK_FAN_OUT, counted_in=upstreams)
+        salted_join(hot_keys(upstreams, keys), counted, arrivals, keys, deal_by="dataset_id")
         .groupBy("dataset_id", "tick", "upstream_count")
         .agg(F.count("*").alias("updated_count"), F.max("updated_at").alias("last_arrival"))
         .select(
@@ -188,7 +185,7 @@ def _last_builds(updates: DataFrame, now: datetime) -> DataFrame:
 def _with_upstream_times(upstreams: DataFrame, updates: DataFrame, now: datetime) -> DataFrame:
     builds = _last_builds(updates, now).select("dataset_id", "last_updated_at")
     times = builds.toDF("upstream_id", "upstream_at")
-    return salted_join(upstreams, times, ["upstream_id"], "left")
+    return splittable_join(upstreams, times, ["upstream_id"], "left")
 
 
 def _view_reason() -> Column:

@@ -10,8 +10,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import find_hot_keys, join_around, salted_join, union_all
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.operators.joins import (
+    hot_keys,
+    salted_join,
+    splittable_join,
+    stored_if_any,
+    union_all,
+    with_salt,
+)
+from tallyhouse.sources.scratch import discard, materialize, materialize_measured
 
 JOINS_PER_SEARCH_PASS = 4
 JOINS_PER_LABEL_PASS = 8
@@ -19,9 +26,6 @@ JOINS_PER_LABEL_PASS = 8
 # A search doubles its stride only while that takes at most so many rows per edge of the graph.
 MAX_STRIDES_PER_EDGE = 4
 
-# About how many paths meet at a node, and so how much a join on paths multiplies rows.
-_PATH_FAN_OUT = 10
-
 
 def reverse(edges: DataFrame) -> DataFrame:
     """The same edges, pointing the other way."""
@@ -29,43 +33,36 @@ def reverse(edges: DataFrame) -> DataFrame:
 
 
 def all_shortest_paths(edges: DataFrame) -> DataFrame:
-    """``(src, dst, hops)`` for every two different nodes that a path joins.
-
-    Each pass doubles the distance covered: a shortest path longer than ``reach`` is a known path
-    followed by one of exactly ``reach`` hops.
-    """
-    paths, reach = edges.withColumn("hops", F.lit(1)), 1
-    while True:
-        at_limit = F.col("hops") == reach
-        paths, found = materialize_measured(_shortest(paths), longest=F.count_if(at_limit))
-        if not found["longest"]:
-            return paths
-        paths = paths.unionByName(_extension_by(paths.where(at_limit))(paths))
-        reach *= 2
+    """``(src, dst, hops)`` for every two different nodes that a path joins."""
+    return shortest_paths_from(edges, edges)
 
 
 def shortest_paths_from(first_edges: DataFrame, edges: DataFrame) -> DataFrame:
     """``(src, dst, hops)`` for paths that start with one of ``first_edges``, then use ``edges``.
 
-    A breadth-first search, for when few of the graph's paths are wanted. It moves in strides of
-    ``length`` edges, from the paths that end less than a stride short of ``reach``.
+    A breadth-first search that moves in strides of ``length`` edges, from the paths that end less
+    than a stride short of ``reach``. A pass extends and writes only pairs that are not known yet.
     """
-    hops = F.col("hops")
+    hops, pair = F.col("hops"), ["src", "dst"]
     strides, size = materialize_measured(_shortest(edges.withColumn("hops", F.lit(1))))
-    paths = materialize(_shortest(first_edges.withColumn("hops", F.lit(1))))
+    found = [materialize(_shortest(first_edges.withColumn("hops", F.lit(1))))]
     reach = length = 1
     while True:
-        extend, frontier, layers = _extension_by(strides), paths.where(hops > reach - length), []
+        known, frontier, layers = union_all(found), found[-1].where(hops > reach - length), []
+        extend = _extension_by(strides, like=frontier)
         for _ in range(JOINS_PER_SEARCH_PASS):
-            frontier = _shortest(extend(frontier))
+            frontier = _shortest(extend(frontier)).join(known.select(pair), pair, "anti")
             layers.append(frontier)
             reach += length
-        paths, found = materialize_measured(
-            _shortest(union_all([paths, *layers])), longest=F.count_if(hops == reach)
+        new, figures = materialize_measured(
+            _shortest(union_all(layers)), longest=F.count_if(hops == reach)
         )
-        if not found["longest"]:
-            return paths
+        found.append(new)
+        if not figures["longest"]:
+            discard(strides)
+            return union_all(found)
         if (longer := _doubled(strides, size["row_count"])) is not None:
+            discard(strides)
             strides, length = longer, 2 * length
 
 
@@ -80,14 +77,14 @@ def longest_path_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     level, hops = F.col("level"), F.col("hops")
     stays = nodes.selectExpr("node AS src", "node AS dst", "0 AS hops")
-    steps = salted_join(edges, stays.select("src"), ["src"], "semi").withColumn("hops", F.lit(1))
+    steps = splittable_join(edges.withColumn("hops", F.lit(1)), nodes.toDF("src"), ["src"], "semi")
     moves, size = materialize_measured(stays.unionByName(steps).withColumn("level", F.lit(0)))
     reach, length, settled = 0, 1, []
     while True:
-        links, hubs = moves.drop("level"), find_hot_keys(moves, ["src"])
+        links, hubs = moves.drop("level"), stored_if_any(hot_keys(moves, ["src"]))
         for _ in range(JOINS_PER_LABEL_PASS):
             levels = moves.groupBy("dst").agg(F.max(level + hops)).toDF("src", "level")
-            moves = join_around(hubs, links, levels, ["src"])
+            moves = salted_join(hubs, links, levels, ["src"], deal_by="dst")
             reach += length
         moves, found = materialize_measured(
             moves, rising=F.count_if(level == reach), just_settled=F.count_if(level == reach - 1)
@@ -120,8 +117,8 @@ def cyclic_groups(edges: DataFrame) -> DataFrame:
     while True:
         edges = reverse(edges).select("src", "dst", F.col("label").alias("earlier"))
         labels = _smallest_origins(edges.drop("earlier"), symmetric=False)
-        kept = salted_join(edges, labels.toDF("src", "label"), ["src"])
-        kept = salted_join(kept, labels.toDF("dst", "label"), ["dst", "label"], "semi")
+        kept = splittable_join(edges, labels.toDF("src", "label"), ["src"])
+        kept = splittable_join(kept, labels.toDF("dst", "label"), ["dst", "label"], "semi")
         kept, found = materialize_measured(kept, unsettled=F.count_if(~is_settled))
         settled.append(kept.where(is_settled).select(F.col("src").alias("node"), "label"))
         if not found["unsettled"]:
@@ -142,10 +139,10 @@ def _smallest_origins(edges: DataFrame, symmetric: bool) -> DataFrame:
     first_offers = moves if symmetric else edges.withColumnRenamed("src", "node")
     labels = first_offers.where(node <= dst).groupBy(dst).agg(F.min(node)).toDF("node", "label")
     while True:
-        hubs = find_hot_keys(links, ["node"])
+        hubs, earlier = stored_if_any(hot_keys(links, ["node"])), labels
         for _ in range(JOINS_PER_SEARCH_PASS if symmetric else JOINS_PER_LABEL_PASS):
             labels = (
-                join_around(hubs, links, labels.select(node, label), ["node"])
+                salted_join(hubs, links, labels.select(node, label), ["node"], deal_by="dst")
                 .where(label <= dst)
                 .groupBy(dst)
                 .agg(F.min(label).alias("label"), F.min(F.when(node == dst, label)).alias("own"))
@@ -153,6 +150,7 @@ def _smallest_origins(edges: DataFrame, symmetric: bool) -> DataFrame:
             )
         changed = F.count_if(~label.eqNullSafe(F.col("own")))
         labels, found = materialize_measured(labels, changed=changed)
+        discard(earlier)
         if not found["changed"]:
             return labels.select(node, label)
         links = moves.union(labels.select(label, node))
@@ -167,20 +165,28 @@ def _doubled(strides: DataFrame, edge_count: int) -> DataFrame | None:
     (needed,) = ends.agg(pairs.alias("pairs")).agg(F.zeroifnull(F.sum("pairs"))).first()
     if needed > MAX_STRIDES_PER_EDGE * edge_count:
         return None
-    return materialize(_extension_by(strides)(strides).distinct())
+    return materialize(_extension_by(strides, like=strides)(strides).distinct())
 
 
-def _extension_by(tails: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _extension_by(tails: DataFrame, like: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that continues paths by each of the stored ``tails`` that starts at their end.
 
-    A node with many tails is salted. One at which many paths end is split by adaptive execution.
+    Nodes are salted if many tails start there, and if many of the paths ``like`` end there.
     """
     tails = tails.selectExpr("src AS via", "dst", "hops")
-    hubs = find_hot_keys(tails, ["via"], _PATH_FAN_OUT)
+    ends = tails.selectExpr("via", "true AS outward").union(like.selectExpr("dst", "false"))
+    outward = F.col("outward")
+    hubs, counts = materialize_measured(
+        hot_keys(ends, ["via", "outward"]), forks=F.count_if(outward), funnels=F.count_if(~outward)
+    )
+    forks = hubs.where(outward).drop("outward") if counts["forks"] else None
+    funnels = hubs.where(~outward).drop("outward") if counts["funnels"] else None
 
     def extend(paths: DataFrame) -> DataFrame:
         heads = paths.withColumnsRenamed({"dst": "via", "hops": "head_hops"})
-        joined = join_around(hubs, tails, heads, ["via"])
+        rests, heads, fork_salt = with_salt(forks, tails, heads, ["via"], deal_by="dst")
+        heads, rests, funnel_salt = with_salt(funnels, heads, rests, ["via"], deal_by="src")
+        joined = rests.join(heads, ["via", *fork_salt, *funnel_salt])
         return joined.withColumn("hops", F.col("head_hops") + F.col("hops")).select(*paths.columns)
 
     return extend

@@ -1,116 +1,94 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Most operators avoid hot keys by aggregating before they join. These helpers serve the joins that
-must keep every row. Adaptive execution does not cover them: it splits a skewed join only if both
-sides come straight from a shuffle, and here the other side is usually an aggregate.
+must keep every row. None of them looks at size estimates, so a join has one plan at every size.
 """
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize_measured
 
-HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
+# Pieces land in partitions at random, so they are smaller than a partition's fair share.
+_PIECES_PER_SHARE = 16
 
-# Bounds the list of hot keys, which is broadcast. A key that is not on it is joined unsplit; it
-# holds less than 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
-MAX_PIECES = 4096
 
-_BYTES_PER_ROW = 8
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> DataFrame | None:
-    """The keys with too many rows for one task, each with the number of ``_pieces`` it needs.
+def splittable_join(
+    rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """``rows.join(other, keys, how)``, in a shape whose hot keys adaptive execution can split.
 
-    ``fan_out`` is about how many rows each row will turn into. The result is None, and nothing is
-    counted, if all of ``rows`` is too small to hold such a key.
+    Spark splits a skewed partition only if both sides come straight from a shuffle, which an
+    aggregate or an earlier join on the same key does not. Matching also on a hash of the key, with
+    a seed that differs along a chain of joins, has both sides shuffled afresh. Nothing is counted,
+    and filters and column pruning pass through as in any join. Not for right or full joins.
     """
-    allowed = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    allowed = max(allowed // fan_out, 1)
-    if _estimated_bytes(rows) < allowed * _BYTES_PER_ROW:
-        return None
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > allowed)
-    pieces = F.least(F.ceil(F.col("_size") / allowed), F.lit(MAX_PIECES))
-    largest = sizes.orderBy(F.desc("_size"), *keys).limit(MAX_HOT_KEYS)
-    return largest.select(*keys, pieces.alias("_pieces"))
-
-
-def find_hot_keys(rows: DataFrame, keys: list[str], fan_out: int = 1) -> DataFrame | None:
-    """:func:`hot_keys` counted right away, to be used many times; None if there is none."""
-    hot = hot_keys(rows, keys, fan_out)
-    if hot is None:
-        return None
+    twins = {key: f"_other_{key}" for key in keys}
+    seed = F.lit(" ".join([how, *rows.columns, *other.columns]))
+    same = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    same.append(_seeded(seed, keys) == _seeded(seed, twins.values()))
+    joined = rows.join(other.withColumnsRenamed(twins), same, how)
+    return joined.select(*keys, *joined.drop(*keys, *twins.values()).columns)
+
+
+def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that hold more of ``rows`` than one shuffle partition's share, with ``_pieces``."""
+    return hot_among(rows.groupBy(*keys).agg(F.count("*").alias("_size")), keys, "_size")
+
+
+def hot_among(sizes: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """:func:`hot_keys` for callers that already hold the ``size`` of every key.
+
+    Fewer keys than there are shuffle partitions can be hot, so the list is safe to broadcast.
+    """
+    share = sizes.agg(F.sum(size) / shuffle_partitions(sizes.sparkSession)).scalar()
+    pieces = F.ceil(F.try_divide(F.col(size) * _PIECES_PER_SHARE, share))
+    return sizes.where(F.col(size) > share).select(*keys, pieces.alias("_pieces"))
+
+
+def stored_if_any(hot: DataFrame) -> DataFrame | None:
+    """A list of hot keys worked out right away, to be used many times; None if it is empty."""
     hot, found = materialize_measured(hot)
     return hot if found["row_count"] else None
 
 
 def salted_join(
+    hot: DataFrame | None,
     rows: DataFrame,
     other: DataFrame,
     keys: list[str],
+    deal_by: str,
     how: str = "inner",
-    fan_out: int = 1,
-    counted_in: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(other, keys, how)`` for an inner, left, semi or anti join with hot ``rows``.
+    """An inner, left, semi or anti join that splits the ``hot`` keys. Any list gives the same rows.
 
-    No key needs splitting if ``other`` is so small that Spark broadcasts it of its own accord.
-    ``counted_in`` is a table that has the same hot keys as ``rows`` and is cheaper to read.
+    The rows of a hot key are dealt out over its pieces by the column ``deal_by``, and its rows in
+    ``other`` are copied to each. Unlike adaptive execution, which goes by the bytes that enter a
+    join, this also spreads a key whose rows multiply in it.
     """
-    if _fits_broadcast(other):
-        return rows.join(other, keys, how)
-    hot = hot_keys(rows if counted_in is None else counted_in, keys, fan_out)
-    return join_around(hot, rows, other, keys, how)
+    dealt, copied, salts = with_salt(hot, rows, other, keys, deal_by)
+    return dealt.join(copied, keys + salts, how).drop(*salts)
 
 
-def join_around(
-    hot: DataFrame | None, rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner"
-) -> DataFrame:
-    """:func:`salted_join` with a given list of hot keys. Any list gives the same rows.
-
-    The rows of a hot key are dealt out over pieces, and its rows in ``other`` are copied to each.
-    """
+def with_salt(
+    hot: DataFrame | None, rows: DataFrame, other: DataFrame, keys: list[str], deal_by: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of a :func:`salted_join`, and the columns to join on besides ``keys``."""
     if hot is None:
-        return rows.join(other, keys, how)
+        return rows, other, []
+    salt, pieces = f"_salt_{deal_by}", F.nvl("_pieces", F.lit(1))
     dealt, copied = (null_safe_join(side, F.broadcast(hot), keys, "left") for side in (rows, other))
-    dealt = dealt.withColumn("_salt", _own_piece(rows)).drop("_pieces")
-    copied = copied.withColumn("_salt", F.explode(_every_piece())).drop("_pieces")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def join_three(first: DataFrame, second: DataFrame, optional: DataFrame, key: str) -> DataFrame:
-    """``first.join(second, key).join(optional, key, "left")`` where any of them may be hot.
-
-    A hot key is dealt out in the table that holds most of it, and copied in the other two. All
-    three are then shuffled once.
-    """
-    tables = [rows.where(F.isnotnull(key)) for rows in (first, second, optional)]
-    mentions = (rows.select(key, F.lit(at).alias("_dealt")) for at, rows in enumerate(tables))
-    small = _fits_broadcast(second) and _fits_broadcast(optional)
-    hot = None if small else hot_keys(union_all(mentions), [key, "_dealt"])
-    if hot is None:
-        return first.join(second, key).join(optional, key, "left")
-    largest = F.max(F.struct("_pieces", "_dealt")).alias("largest")
-    hot = F.broadcast(hot.groupBy(key).agg(largest).select(key, "largest.*"))
-
-    def salted(at: int, *kept: Column) -> DataFrame:
-        pieces = F.when(F.col("_dealt") == at, F.array(_own_piece(tables[at])))
-        salt = F.explode(pieces.otherwise(_every_piece())).alias("_salt")
-        return tables[at].join(hot, key, "left").select(*tables[at].columns, salt, *kept)
-
-    # A piece that was dealt none of its key's optional rows must not pass for a key without any.
-    return (
-        salted(0, F.col("_dealt").eqNullSafe(2).alias("_must_match"))
-        .join(salted(1), [key, "_salt"])
-        .join(salted(2, F.lit(True).alias("_matched")), [key, "_salt"], "left")
-        .where(F.col("_matched") | ~F.col("_must_match"))
-        .drop("_salt", "_must_match", "_matched")
-    )
+    dealt = dealt.withColumn(salt, F.pmod(F.xxhash64(deal_by), pieces))
+    copied = copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.drop("_pieces"), copied.drop("_pieces"), [salt]
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -131,7 +109,7 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are about to multiply, into partitions that Spark may not merge."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -139,19 +117,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _own_piece(rows: DataFrame) -> Column:
-    """It does not depend on the order of the rows, so a retried task deals alike."""
-    return F.nvl(F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_pieces"), F.lit(0))
-
-
-def _every_piece() -> Column:
-    return F.sequence(F.lit(0), F.nvl("_pieces", F.lit(1)) - 1)
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, as ``explain("cost")`` shows it."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _seeded(seed: Column, keys: Iterable[str]) -> Column:
+    """Keys are hashed as text, so that equal whole numbers of different widths hash alike."""
+    return F.hash(F.hash(seed), *(F.col(key).cast("string") for key in keys))

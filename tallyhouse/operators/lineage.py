@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import graph
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.policies import is_view
 
 
@@ -35,14 +35,14 @@ def stored_upstreams(catalog: DataFrame, edges: DataFrame) -> DataFrame:
     views, stored = catalog.where(is_view()), catalog.where(~is_view())
     upstream = graph.reverse(_downstream(edges))
     paths = graph.shortest_paths_from(_leaving(upstream, stored), _leaving(upstream, views))
-    ends = salted_join(paths, views.select(F.col("dataset_id").alias("dst")), ["dst"], "anti")
+    ends = splittable_join(paths, views.select(F.col("dataset_id").alias("dst")), ["dst"], "anti")
     return ends.select("src", "dst", "hops").toDF("dataset_id", "upstream_id", "hops")
 
 
 def build_levels(catalog: DataFrame, edges: DataFrame) -> DataFrame:
     """The wave in which each catalog dataset can be built, or that a cycle blocks it."""
     nodes = catalog.select(F.col("dataset_id").alias("node"))
-    into_catalog = salted_join(_downstream(edges), nodes.toDF("dst"), ["dst"], "semi")
+    into_catalog = splittable_join(_downstream(edges), nodes.toDF("dst"), ["dst"], "semi")
     levels = graph.longest_path_levels(nodes, into_catalog).toDF("dataset_id", "level")
     return levels.withColumn("blocked", F.col("level").isNull())
 
@@ -51,7 +51,7 @@ def cycles(edges: DataFrame) -> DataFrame:
     """Each dataset on a cycle, with the smallest id and the size of its group."""
     members = graph.cyclic_groups(_downstream(edges)).toDF("dataset_id", "cycle_id")
     sizes = members.groupBy("cycle_id").agg(F.count("*").alias("cycle_size"))
-    return salted_join(members, sizes, ["cycle_id"]).select(*members.columns, "cycle_size")
+    return splittable_join(members, sizes, ["cycle_id"]).select(*members.columns, "cycle_size")
 
 
 def failing_datasets(runs: DataFrame) -> DataFrame:
@@ -77,4 +77,4 @@ def _downstream(edges: DataFrame) -> DataFrame:
 
 
 def _leaving(links: DataFrame, datasets: DataFrame) -> DataFrame:
-    return salted_join(links, datasets.select(F.col("dataset_id").alias("src")), ["src"], "semi")
+    return splittable_join(links, datasets.selectExpr("dataset_id AS src"), ["src"], "semi")

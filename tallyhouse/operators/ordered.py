@@ -8,7 +8,7 @@ on. In both functions, ``order`` must tell the rows of a key apart.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import find_hot_keys, null_safe_join, union_all
+from tallyhouse.operators.joins import hot_keys, null_safe_join, stored_if_any, union_all
 from tallyhouse.sources.scratch import materialize_measured
 
 
@@ -69,7 +69,7 @@ def _split_hot_keys(
     rows: DataFrame, keys: list[str], order: list[str]
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys with a ``_block`` that rises with order."""
-    hot = find_hot_keys(rows, keys)
+    hot = stored_if_any(hot_keys(rows, keys))
     if hot is None:
         return rows, None
     ranged = null_safe_join(rows, F.broadcast(hot), keys, "semi").repartitionByRange(*keys, *order)

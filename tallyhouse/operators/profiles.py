@@ -14,7 +14,7 @@ from tallyhouse.operators.customers import (
     score_of_totals,
 )
 from tallyhouse.operators.graph import connected_groups
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.web_activity import customer_activity
 
 ATTRIBUTES = ["country", "age_group"]
@@ -109,7 +109,7 @@ def identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("src"), F.max("customer_id").alias("largest"))
         .where(F.col("src") < F.col("largest"))
     )
-    links = salted_join(owners, shared, ["mailbox"]).select("src", "customer_id").toDF("src", "dst")
+    links = splittable_join(owners, shared, ["mailbox"]).selectExpr("src", "customer_id AS dst")
     linked = connected_groups(links).toDF("customer_id", "group_id")
 
     spends = order_totals(orders).select("customer_id", "cents")
@@ -123,7 +123,7 @@ def identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
         known.select("customer_id")
         .distinct()
         .join(spends, "customer_id", "left")
-        .join(salted_join(linked, groups, ["group_id"]), "customer_id", "left")
+        .join(splittable_join(linked, groups, ["group_id"]), "customer_id", "left")
         .select(
             "customer_id",
             F.coalesce("group_id", "customer_id").alias("group_id"),

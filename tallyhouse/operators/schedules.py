@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.cron import cadence, cadence_tick, cadence_ticks
 from tallyhouse.functions.times import minute_number, minute_start, moment
-from tallyhouse.operators.joins import salted_join, spread, union_all
+from tallyhouse.operators.joins import splittable_join, spread, union_all
 from tallyhouse.operators.lineage import upstreams_of
 from tallyhouse.operators.policies import materialization
 from tallyhouse.sources.scratch import materialize
@@ -49,18 +49,18 @@ def selected_datasets(jobs: DataFrame, catalog: DataFrame, edges: DataFrame) ->
         )
     )
     listings = catalog.select("dataset_id", "project_id", F.explode(_own_terms()).alias("term"))
-    matches = materialize(salted_join(listings, terms, ["project_id", "term"]).drop("term"))
+    matches = materialize(splittable_join(listings, terms, ["project_id", "term"]).drop("term"))
 
     roots = matches.where("with_upstreams")
     ancestry = upstreams_of(roots.select("dataset_id").distinct(), edges)
-    inherited = salted_join(roots, ancestry, ["dataset_id"])
+    inherited = splittable_join(roots, ancestry, ["dataset_id"])
     chosen = (
         union_all([matches, inherited.withColumn("dataset_id", F.col("upstream_id"))])
         .groupBy("job_id", "dataset_id")
         .agg(F.bool_or("taken_away").alias("taken_away"))
         .where(~F.col("taken_away"))
     )
-    named = salted_join(chosen, catalog.select("dataset_id", "dataset_key"), ["dataset_id"])
+    named = splittable_join(chosen, catalog.select("dataset_id", "dataset_key"), ["dataset_id"])
     return named.select("job_id", "dataset_id", "dataset_key")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.text import page_product
 from tallyhouse.functions.times import minute_number, minutes, tick_minute
-from tallyhouse.operators.joins import null_safe_join, salted_join, union_all
+from tallyhouse.operators.joins import null_safe_join, splittable_join, union_all
 from tallyhouse.operators.web_activity import ADD_TO_CART, PAGE_VIEW
 from tallyhouse.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def last_touch(orders: DataFrame, timed_views: DataFrame) -> DataFrame:
     calendar = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
     latest = F.max("view").over(calendar.rangeBetween(-ATTRIBUTION_DAYS, 0))
     touches = days.withColumn("view", latest).where("ordered").select(*day, "view.*")
-    return salted_join(orders.drop("order_status"), touches, day, "left").select(
+    return splittable_join(orders.drop("order_status"), touches, day, "left").select(
         "order_id", *day, "order_amount", "viewed_at", "page_url"
     )
 
@@ -91,5 +91,5 @@ def unsettled_additions(additions: DataFrame, purchases: DataFrame) -> DataFrame
         F.col("first_after_hour") - added <= minutes(CHECKOUT_MINUTES)
     )
     by_hour = additions.withColumn("hour", tick_minute(minute_number(added), CHECKOUT_MINUTES))
-    judged = salted_join(by_hour, deciders, ["customer_id", "hour"], "left")
+    judged = splittable_join(by_hour, deciders, ["customer_id", "hour"], "left")
     return judged.where(~settled.eqNullSafe(True)).select(*additions.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cron import cadence, cadence_tick
 from tallyhouse.functions.times import minute_number, minute_start
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.ordered import with_previous, with_total_before
 from tallyhouse.sources.scratch import materialize
 
@@ -134,7 +134,7 @@ def build_health(runs: DataFrame) -> DataFrame:
     last_success = F.col("last_success_at")
     failures = runs.where(failed).select("dataset_id", end)
     streaks = (
-        salted_join(failures, datasets.select("dataset_id", last_success), ["dataset_id"])
+        splittable_join(failures, datasets.select("dataset_id", last_success), ["dataset_id"])
         .where(last_success.isNull() | (end > last_success))
         .groupBy("dataset_id")
         .agg(F.count("*").alias("failures_since_success"))

@@ -15,6 +15,7 @@ class Folder:
         root = self._hadoop_path(str(location))
         self._system = root.getFileSystem(context._jsc.hadoopConfiguration())
         self.location = self._system.makeQualified(root).toString()
+        self._temporaries = []
 
     def path(self, name: str) -> str:
         """The full path, to hand to Spark."""
@@ -66,7 +67,13 @@ class Folder:
         made = self._resolve(name)
         self._system.mkdirs(made)
         self._system.deleteOnExit(made)
+        self._temporaries.append(made)
         return self.path(name)
 
+    def remove_temporaries(self) -> None:
+        """Remove the folders that :meth:`create_temporary` of this very object has made."""
+        while self._temporaries:
+            self._system.delete(self._temporaries.pop(), True)
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from tallyhouse.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that this module made for each intermediate result.
+_homes: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder. Only a local session may do without the setting."""
@@ -41,9 +45,9 @@ def write_measured(rows: DataFrame, path: str, **figures: Column) -> dict[str, A
 
 def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, with the figures of :func:`write_measured` beside the rows."""
-    path = _new_path(rows.sparkSession)
+    home, path = _new_home(rows.sparkSession)
     measured = write_measured(rows, path, **figures)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+    return _read_back(rows, home, path), measured
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,9 +56,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table tells the optimizer its true size, so estimates do not
     compound from one pass of a loop to the next.
     """
-    path = _new_path(rows.sparkSession)
+    home, path = _new_home(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _read_back(rows, home, path)
+
+
+def discard(rows: DataFrame) -> None:
+    """Free the space of a result of :func:`materialize` early. Other rows are left alone."""
+    if home := _homes.pop(rows, None):
+        home.remove_temporaries()
 
 
 @contextmanager
@@ -67,5 +77,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _new_path(spark: SparkSession) -> str:
-    return scratch_folder(spark, "step") + "/rows"
+def _new_home(spark: SparkSession) -> tuple[Folder, str]:
+    home = Folder(spark, shared_folder(spark))
+    return home, home.create_temporary("tallyhouse-step") + "/rows"
+
+
+def _read_back(rows: DataFrame, home: Folder, path: str) -> DataFrame:
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _homes[stored] = home
+    return stored

@@ -1,11 +1,10 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
 from tallyhouse.session import build_session
 from tallyhouse.sources.schemas import COLUMNS
 from tests import odd_rows
-from tests.support import deliver, session_with
+from tests.support import SPLIT_SMALL_PARTITIONS, deliver, session_with
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +31,7 @@ def large_spark(spark) -> SparkSession:
     return session_with(
         spark,
         {
-            HOT_KEY_ROWS_SETTING: "5",
+            **SPLIT_SMALL_PARTITIONS,
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2KB",
             "spark.sql.session.timeZone": "America/St_Johns",

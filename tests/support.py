@@ -32,9 +32,18 @@ _ARROW_TYPES = {
     "array<string>": pyarrow.list_(pyarrow.string()),
 }
 
+# Settings under which adaptive execution finds skew among a few rows.
+SPLIT_SMALL_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
 
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables of this scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/sf{scale}"
 
 

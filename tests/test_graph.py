@@ -1,6 +1,6 @@
 """The graph functions against brute force."""
 
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import pytest
@@ -125,6 +125,22 @@ def test_a_search_does_not_pair_up_the_edges_of_a_hub(monkeypatch, spark):
     assert max(sizes) <= edges.count()
 
 
+def test_a_search_writes_each_pair_of_dense_lineage_with_a_hub_once(monkeypatch, spark):
+    layers = [range(start, start + 6) for start in range(0, 72, 6)]
+    dense = [edge for above, below in pairwise(layers) for edge in product(above, below)]
+    _, edges = as_tables(spark, [*dense, *((node, -1) for node in range(72))])
+    written, materialize_measured = [], graph.materialize_measured
+
+    def measured(rows, **figures):
+        stored, found = materialize_measured(rows, **figures)
+        written.append(found["row_count"] if "longest" in figures else 0)
+        return stored, found
+
+    monkeypatch.setattr(graph, "materialize_measured", measured)
+    assert graph.all_shortest_paths(edges).count() == 66 * 36 + 72
+    assert sum(written) == 66 * 36 - len(dense)
+
+
 def test_a_long_shuffled_chain_is_one_group(spark):
     _, chain = as_tables(spark, list(pairwise(Random(1).sample(range(500), 500))))
     assert_rows(graph.connected_groups(chain), [(node, 0) for node in range(500)])

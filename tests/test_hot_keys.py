@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
 from tallyhouse.operators.ordered import with_previous, with_total_before
-from tests.support import assert_rows, physical_plan, session_with
+from tests.support import SPLIT_SMALL_PARTITIONS, assert_rows, physical_plan, session_with
 
 ROWS = 3000
 
@@ -16,7 +16,6 @@ def session(spark):
     return session_with(
         spark,
         {
-            joins.HOT_KEY_ROWS_SETTING: "20",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         },
@@ -36,42 +35,40 @@ def largest_share(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salted_join_equals_a_plain_join(session, skewed, how):
-    other = session.range(300).selectExpr("nullif(id % 150, 5) AS key", "id AS other")
-    salted = joins.salted_join(skewed, other, ["key"], how)
+def test_both_joins_equal_a_plain_join(session, skewed, how):
+    other = session.range(300).selectExpr("int(nullif(id % 150, 5)) AS key", "id AS other")
+    plain = skewed.join(other, "key", how)
+    salted = joins.salted_join(joins.hot_keys(skewed, ["key"]), skewed, other, ["key"], "id", how)
     assert "_salt" in physical_plan(salted)
-    assert_rows(salted, skewed.join(other, "key", how).collect())
-
-
-def test_hot_keys_beyond_the_list_are_joined_whole(monkeypatch, session, skewed):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
-    other = session.range(200).toDF("key")
-    expected = skewed.join(other, "key", "left").collect()
-    assert_rows(joins.salted_join(skewed, other, ["key"], "left"), expected)
-
-
-@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "exact copies"])
-def test_salted_join_spreads_a_hot_key(session, skewed, columns):
-    rows, other = skewed.select(*columns), session.range(200).toDF("key")
-    assert largest_share(rows.join(other, "key", "left")) > 1 / 3
-    assert largest_share(joins.salted_join(rows, other, ["key"], "left")) < 1 / 4
-
-
-@pytest.mark.parametrize("hot_table", range(3))
-def test_three_way_join_is_exact_and_spread_whichever_table_is_hot(session, skewed, hot_table):
-    tables = [session.range(300).selectExpr(f"id % {size} AS key") for size in (180, 150, 120)]
-    tables[hot_table] = skewed.select("key")
-    first, second, optional = *tables[:2], tables[2].withColumn("found", F.lit(True))
-    plain = first.join(second, "key").join(optional, "key", "left")
-    split = joins.join_three(first, second, optional, "key")
-    assert_rows(split, plain.collect())
-    assert largest_share(split) < 1 / 3 < largest_share(plain)
-
-
-def test_nothing_is_counted_or_salted_when_the_other_side_is_broadcast(spark):
-    eager = session_with(spark, {joins.HOT_KEY_ROWS_SETTING: "1"})
-    plan = physical_plan(joins.salted_join(eager.range(ROWS), eager.range(9), ["id"]))
-    assert "_salt" not in plan and "BroadcastHashJoin" in plan
+    for joined in (salted, joins.splittable_join(skewed, other, ["key"], how)):
+        assert joined.columns == plain.columns
+        assert_rows(joined, plain.collect())
+
+
+def test_a_key_is_hot_beyond_the_share_of_one_partition(skewed):
+    assert_rows(joins.hot_keys(skewed, ["key"]), [(0, 43), (None, 43)])
+    assert joins.stored_if_any(joins.hot_keys(skewed, ["id"])) is None
+
+
+def test_salted_join_spreads_a_hot_key(session, skewed):
+    hot, other = joins.hot_keys(skewed, ["key"]), session.range(200).toDF("key")
+    assert largest_share(skewed.join(other, "key", "left")) > 1 / 3
+    assert largest_share(joins.salted_join(hot, skewed, other, ["key"], "id", "left")) < 1 / 4
+
+
+@pytest.mark.parametrize("value", ["hash(id)", "7"], ids=["distinct rows", "exact copies"])
+def test_a_hot_key_is_split_along_a_chain_of_joins_to_aggregates(spark, value):
+    settings = {**SPLIT_SMALL_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session = session_with(spark, settings)
+    key = "if(id % 4 = 0, id % 9, 0) AS key"
+    rows = session.range(300_000, numPartitions=32).selectExpr(key, f"{value} AS value")
+    sizes = rows.groupBy("key").count()
+    once = joins.splittable_join(rows, sizes, ["key"], "left")
+    twice = joins.splittable_join(once, sizes.toDF("key", "again"), ["key"])
+    assert largest_share(rows.join(sizes, "key")) > 3 / 4
+    assert largest_share(twice) < 1 / 4
+    twice.toArrow()
+    assert physical_plan(twice).split("== Initial Plan ==")[0].count("skew=true") == 2
 
 
 @pytest.mark.parametrize("rows", [ROWS, 66], ids=["long blocks", "blocks shorter than the depth"])

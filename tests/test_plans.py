@@ -9,7 +9,7 @@ from tallyhouse.operators import daily_orders, staging
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.history import BatchTimes
-from tests.support import physical_plan, run_job, session_with
+from tests.support import physical_plan, run_job, sample_dir, session_with
 
 # Jobs that are one query, with the shuffles that each needs when nothing can be broadcast.
 SHUFFLES = {
@@ -17,8 +17,8 @@ SHUFFLES = {
     "stg_web_events": 0,
     "rejected_csv_lines": 0,
     "refresh_policy": 0,
-    "int_customer_order_details": 3,
-    "int_customer_scoring": 4,
+    "int_customer_order_details": 4,
+    "int_customer_scoring": 5,
     "orders_csv_changes": 2,
     "customer_profile": 5,
     "web_visits": 2,
@@ -41,8 +41,8 @@ def scans(rows, detail):
 
 
 @pytest.mark.parametrize(("job", "shuffles"), SHUFFLES.items())
-def test_shuffles_stay_few_and_the_work_stays_in_the_jvm(session, odd_dir, job, shuffles):
-    plan = physical_plan(run_job(session, job, odd_dir))
+def test_shuffles_stay_few_and_the_work_stays_in_the_jvm(session, job, shuffles):
+    plan = physical_plan(run_job(session, job, sample_dir("0.01")))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition|Broadcast", plan)
 
@@ -52,6 +52,16 @@ def test_scoring_reads_only_the_ids_of_demographics(session, odd_dir):
     assert "struct<customer_id:bigint>" in scans(scoring, "ReadSchema")
 
 
+def test_filters_and_pruning_pass_through_the_joins_that_split_hot_keys(session, odd_dir):
+    details = views.int_customer_order_details(session, odd_dir)
+    one_day = details.where("order_date = '2025-03-01'").select("order_id", "country")
+    assert "EqualTo(order_date,2025-03-01)" in scans(one_day, "PushedFilters")[2]
+    assert [schema.count(":") for schema in scans(one_day, "ReadSchema")] == [1, 2, 3]
+    for view in (details, views.int_customer_scoring(session, odd_dir)):
+        pushed = scans(view.where("customer_id = 5"), "PushedFilters")
+        assert ["EqualTo(customer_id,5)" in filters for filters in pushed] == [True] * 3
+
+
 def test_a_filter_on_the_daily_summary_reaches_the_scan(session, odd_dir):
     orders = staging.describe_orders(read_input(session, odd_dir, "raw_orders"))
     recent = daily_orders.order_summary(orders).where("order_date >= '2025-03-01'")
