@@ -30,8 +30,9 @@ from tallyhouse.llm.words import BYTES_PER_ROW, Words
 # A task needs about 25 times as much memory as its block has text.
 BLOCK_BYTES = 8 << 20
 
-# Each input partition owns this many addresses, which allows it 256 GB of text.
-_PARTITION_ADDRESSES = 1 << 38
+# An address has the input partition, the block within it, and room for the words of any text.
+_BLOCKS_PER_PARTITION = 1 << 11
+_BLOCK_ADDRESSES = 1 << 31
 _LAST_RANK = np.iinfo(np.int64).max
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start long, stop long>>"
 
@@ -67,14 +68,11 @@ class BlockedCorpus:
     """``documents`` written down in blocks of about ``block_bytes``; no text is ever divided."""
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self._block_bytes = block_bytes
         others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("others")
         weight = F.zeroifnull(F.octet_length("text")).cast("long") + BYTES_PER_ROW
-        before = F.arrow_udf(_running_total, "long").asNondeterministic()(weight)
-        place = F.spark_partition_id().cast("long") * _PARTITION_ADDRESSES + before
-        placed = texts_of(documents, others).withColumn("place", place)
+        placed = texts_of(documents, others).withColumn("place", _places(weight, block_bytes))
         self._rows, found = store_by_block(
-            placed.withColumn("block", self._block_of("place")), size=F.zeroifnull(F.sum(weight))
+            placed.withColumn("block", _block_of("place")), size=F.zeroifnull(F.sum(weight))
         )
         self.size = found["size"]
 
@@ -104,24 +102,33 @@ class BlockedCorpus:
         cut = self._cogroup(self._rows, spans, _cut, schema)
         return cut.select(document, "n_words", "n_removed", "removed")
 
-    def _block_of(self, address: str) -> Column:
-        return F.expr(f"{address} DIV {self._block_bytes}")
-
     def _cogroup(
         self, rows: DataFrame, findings: DataFrame, work: Callable, schema: StructType | str
     ) -> DataFrame:
         if "block" not in findings.columns:
-            findings = findings.withColumn("block", self._block_of("address"))
+            findings = findings.withColumn("block", _block_of("address"))
         both = rows.groupBy("block").cogroup(findings.groupBy("block"))
         return both.applyInArrow(lambda own, sent: work(Block(own), sent), schema)
 
 
-def _running_total(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    total = 0
-    for weights in batches:
-        bounds = total + bounds_of(weights.to_numpy())
-        total = bounds[-1]
-        yield pa.array(bounds[:-1])
+def _block_of(address: str) -> Column:
+    return F.expr(f"{address} DIV {_BLOCK_ADDRESSES}")
+
+
+def _places(weight: Column, block_bytes: int) -> Column:
+    """The place of each row, from the running total of the weights in its partition."""
+
+    def within_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for weights in batches:
+            bounds = total + bounds_of(weights.to_numpy())
+            total, (block, offset) = bounds[-1], np.divmod(bounds[:-1], block_bytes)
+            if block.max(initial=0) >= _BLOCKS_PER_PARTITION:
+                raise ValueError("A partition has too many blocks; split it or raise block_bytes")
+            yield pa.array(block * _BLOCK_ADDRESSES + offset)
+
+    first = F.spark_partition_id().cast("long") * _BLOCKS_PER_PARTITION * _BLOCK_ADDRESSES
+    return first + F.arrow_udf(within_partition, "long").asNondeterministic()(weight)
 
 
 def _cut(block: Block, spans: pa.Table) -> pa.Table:
