@@ -252,7 +252,7 @@ def _score(
     """A token's probability is its count plus one, times the step from one class to the next."""
     classes, counts = _slot_classes(block, entries, len(steps)), np.zeros(block.slot_count + 1)
     counts[entries["slot"].to_numpy()] = entries["count"].to_numpy()
-    counts[-1] = ends
+    counts[-1], classes[-1] = ends, len(steps) - (1 if ends else 2)
     weights, parts = np.log10(counts + 1), []
     for run in block.runs():
         tokens, owner = _tokens(run, block.slot_count)
