@@ -38,10 +38,12 @@ def repeat_purchase_model(
     project = Project(spark, input_dir, output_dir)
     orders, events = project.read_all("stg_orders", "web_events")
     active_days = materialize(forecasts.event_days(timed_customer_events(events)))
-    model = forecasts.fit_repeat_purchase(orders, active_days, cutoff)
+    calendar = forecasts.Calendar.before(orders, cutoff)
+    model = forecasts.fit_repeat_purchase(orders, active_days, calendar)
     project.warehouse.store("models.repeat_purchase", linear.to_table(spark, model))
 
-    predictions = forecasts.repeat_snapshot(orders, active_days, cutoff).select(
+    snapshot = forecasts.repeat_snapshots(orders, active_days, [cutoff], calendar.bulk_days)
+    predictions = snapshot.select(
         "customer_id", "recency_days", "ordered_again", model.prediction().alias("probability")
     )
     predictions = project.warehouse.store("models.repeat_purchase_predictions", predictions)
@@ -57,11 +59,13 @@ def future_spend_model(
     """Each customer's expected spend in the next quarter, backtested against the last quarter's."""
     project = Project(spark, input_dir, output_dir)
     orders, demographics = project.read_all("stg_orders", "stg_customer_demographics")
-    chance, amount = forecasts.fit_future_spend(orders, demographics, cutoff)
+    calendar = forecasts.Calendar.before(orders, cutoff)
+    chance, amount = forecasts.fit_future_spend(orders, demographics, calendar)
     project.warehouse.store("models.future_spend", linear.to_table(spark, chance, amount))
 
-    expected = chance.prediction() * amount.prediction()
-    predictions = forecasts.spend_snapshot(orders, demographics, cutoff).select(
+    expected = forecasts.expected_spend(chance, amount)
+    snapshot = forecasts.spend_snapshots(orders, demographics, [cutoff], calendar.bulk_days)
+    predictions = snapshot.select(
         "customer_id", "previous_spend", "actual_spend", expected.alias("predicted_spend")
     )
     predictions = project.warehouse.store("models.future_spend_predictions", predictions)
@@ -111,9 +115,10 @@ def customer_outlook(
 
     orders, day = project.read("stg_orders"), project.as_of
     active_days = forecasts.event_days(timed_customer_events(project.read("web_events")))
-    repeats = forecasts.repeat_snapshot(orders, active_days, day)
-    spends = forecasts.spend_snapshot(orders, project.read("stg_customer_demographics"), day)
-    expected = chance.prediction() * amount.prediction()
+    today = [day], forecasts.Calendar.before(orders, day).bulk_days
+    repeats = forecasts.repeat_snapshots(orders, active_days, *today)
+    spends = forecasts.spend_snapshots(orders, project.read("stg_customer_demographics"), *today)
+    expected = forecasts.expected_spend(chance, amount)
     return (
         Clustering.from_table(clusters)
         .assign(customer_measures(orders, day))

@@ -1,12 +1,16 @@
 """Whether customers will order in the next quarter, and how much they will spend.
 
 A *snapshot* describes each customer by what was known before a cutoff day, beside what they did in
-the quarter from it. A model learns from the snapshot of one quarter earlier, whose outcomes all lie
-before the cutoff, so nothing from the cutoff on can reach a prediction.
+the quarter from it. A model learns from the snapshots of all earlier quarters, whose outcomes lie
+before the cutoff, so nothing from the cutoff on can reach a prediction. No feature or weight
+depends on the unit of money, and no amount is clipped.
 """
 
 from calendar import monthrange
+from dataclasses import dataclass
 from datetime import date
+from statistics import median
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +20,38 @@ from tallyhouse.learning.linear import AMOUNT, CHANCE, LinearModel
 from tallyhouse.sources.scratch import cached
 
 HALF_LIFE_DAYS = 90
-TYPICAL_INCOME = 50_000
-# In learning, an order counts with at most this amount, so that a typing error cannot tilt a model.
-PLAUSIBLE_AMOUNT = 10_000
+
+# A day with so many times the orders of the median day is a bulk entry, such as a migration.
+BULK_DAY_FACTOR = 30
 
 ORDER_FEATURES = ["log_orders", "log_recent_orders", "log_recency", "log_tenure"]
 WEB_FEATURES = ["log_recent_events", "log_event_recency"]
-AMOUNT_FEATURES = ["order_value", "recent_spend", "log_relative_income"]
+COUNT_FEATURES = ["recent_orders", "log_relative_income"]
+
+
+@dataclass(frozen=True)
+class Calendar:
+    """What the daily order counts before a cutoff tell.
+
+    ``quarters`` are the first days of the earlier quarters that have orders, and some before them.
+    The orders of ``bulk_days`` count, but their date says nothing about a customer's pace.
+    """
+
+    quarters: list[date]
+    bulk_days: list[date]
+
+    @classmethod
+    def before(cls, orders: DataFrame, cutoff: date, bulk_factor: float = BULK_DAY_FACTOR) -> Self:
+        """The calendar of all ``orders`` before ``cutoff``."""
+        past = orders.where(F.col("order_date") < cutoff)
+        days = dict(past.groupBy("order_date").count().collect())
+        usual = median(days.values()) if days else 0
+        months = ((cutoff.year - day.year) * 12 + cutoff.month - day.month for day in days)
+        ages = {(month - (day.day >= cutoff.day)) // 3 + 1 for month, day in zip(months, days)}
+        return cls(
+            [shift_quarters(cutoff, -age) for age in sorted(ages)[:-1]],
+            sorted(day for day, count in days.items() if count > bulk_factor * usual),
+        )
 
 
 def shift_quarters(day: date, quarters: int) -> date:
@@ -31,52 +60,62 @@ def shift_quarters(day: date, quarters: int) -> date:
     return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
 
 
-def order_snapshot(orders: DataFrame, cutoff: date) -> DataFrame:
-    """One row per customer with an order before ``cutoff``: order features and outcomes."""
-    day, amount = F.col("order_date"), F.col("order_amount")
-    past, coming = day < cutoff, day >= cutoff
-    last_quarter = past & (day >= shift_quarters(cutoff, -1))
-    age = F.when(past, F.datediff(F.lit(cutoff), day))
-    plausible = F.when(amount > PLAUSIBLE_AMOUNT, PLAUSIBLE_AMOUNT).otherwise(amount)
+def order_snapshots(orders: DataFrame, cutoffs: list[date], bulk_days: list[date]) -> DataFrame:
+    """Order features and outcomes for each ``cutoff`` and each customer with an order before it.
 
-    def net_spend(period: Column, amounts: Column) -> Column:
-        return F.greatest(money.total(F.when(period, amounts)), F.lit(0))
+    ``order_value`` is the geometric mean of the amounts, which one typing error hardly moves.
+    """
+    day, amount, cutoff = F.col("order_date"), F.col("order_amount"), F.col("cutoff")
+    past, coming, timely = day < cutoff, day >= cutoff, ~day.isin(bulk_days)
+    any_age = F.when(past, F.datediff(cutoff, day))
+    age, recent = F.when(timely, any_age), F.zeroifnull(_recent_count(F.when(timely, any_age)))
 
-    order_value = money.mean(net_spend(past, plausible), F.count(age))
+    def net_spend(period: Column) -> Column:
+        return F.greatest(money.total(F.when(period, amount)), F.lit(0))
+
+    def log_days(days: Column) -> Column:
+        return F.log1p(F.nvl(days, F.lit(4 * HALF_LIFE_DAYS)))
+
+    log_amount = F.when(past & (amount > 0), F.log(amount)).cast("decimal(18,12)")
     return (
-        orders.where(F.col("customer_id").isNotNull() & (day < shift_quarters(cutoff, 1)))
-        .groupBy("customer_id")
+        _at_each(orders.where(F.col("customer_id").isNotNull()), cutoffs)
+        .where(day < F.add_months(cutoff, 3))
+        .groupBy("customer_id", cutoff)
         .agg(
-            F.min(age).cast("long").alias("recency_days"),
-            net_spend(last_quarter, amount).alias("previous_spend"),
-            F.log1p(F.count(age)).alias("log_orders"),
-            F.log1p(_recent_count(age)).alias("log_recent_orders"),
-            F.log1p(F.min(age)).alias("log_recency"),
-            F.log1p(F.max(age)).alias("log_tenure"),
-            order_value.alias("order_value"),
-            (order_value * _recent_count(age)).alias("recent_spend"),
+            F.min(any_age).cast("long").alias("recency_days"),
+            net_spend(past & (day >= F.add_months(cutoff, -3))).alias("previous_spend"),
+            F.log1p(F.count(any_age)).alias("log_orders"),
+            recent.alias("recent_orders"),
+            F.log1p(recent).alias("log_recent_orders"),
+            log_days(F.min(age)).alias("log_recency"),
+            log_days(F.max(age)).alias("log_tenure"),
+            F.zeroifnull(F.exp(F.avg(log_amount))).alias("order_value"),
             F.bool_or(coming).alias("ordered_again"),
-            net_spend(coming, amount).alias("actual_spend"),
-            net_spend(coming, plausible).alias("plausible_spend"),
+            net_spend(coming).alias("actual_spend"),
+            F.count_if(coming & timely).alias("next_orders"),
+            F.bool_or(coming & timely).alias("returned"),
         )
         .where(F.col("recency_days").isNotNull())
     )
 
 
-def repeat_snapshot(orders: DataFrame, active_days: DataFrame, cutoff: date) -> DataFrame:
-    """:func:`order_snapshot` with features from :func:`event_days`."""
-    age = F.datediff(F.lit(cutoff), "day")
+def repeat_snapshots(
+    orders: DataFrame, active_days: DataFrame, cutoffs: list[date], bulk_days: list[date]
+) -> DataFrame:
+    """:func:`order_snapshots` with features from :func:`event_days`."""
+    age = F.datediff("cutoff", "day")
     browsing = (
-        active_days.where(F.col("day") < cutoff)
-        .groupBy("customer_id")
+        _at_each(active_days, cutoffs)
+        .where(age > 0)
+        .groupBy("customer_id", "cutoff")
         .agg(
             F.log1p(_recent_count(age, F.col("count"))).alias("log_recent_events"),
             F.log1p(F.min(age)).alias("log_event_recency"),
         )
     )
     return (
-        order_snapshot(orders, cutoff)
-        .join(browsing, "customer_id", "left")
+        order_snapshots(orders, cutoffs, bulk_days)
+        .join(browsing, ["customer_id", "cutoff"], "left")
         .fillna({"log_recent_events": 0.0})
         .withColumn("log_event_recency", F.coalesce("log_event_recency", "log_tenure"))
     )
@@ -88,35 +127,53 @@ def event_days(timed_events: DataFrame) -> DataFrame:
     return timed_events.groupBy("customer_id", day).count()
 
 
-def spend_snapshot(orders: DataFrame, demographics: DataFrame, cutoff: date) -> DataFrame:
-    """:func:`order_snapshot` with the household income, taken as typical where it is unknown."""
-    income = F.col("household_income")
-    incomes = demographics.where(income > 0).groupBy("customer_id")
-    incomes = incomes.agg(F.log(F.avg(income) / TYPICAL_INCOME).alias("log_relative_income"))
-    snapshot = order_snapshot(orders, cutoff).join(incomes, "customer_id", "left")
-    return snapshot.fillna({"log_relative_income": 0.0})
+def spend_snapshots(
+    orders: DataFrame, demographics: DataFrame, cutoffs: list[date], bulk_days: list[date]
+) -> DataFrame:
+    """:func:`order_snapshots` with the household income, taken as typical where it is unknown."""
+    known = demographics.where(F.col("household_income") > 0)
+    log_income = F.avg(F.log("household_income").cast("decimal(18,12)")).cast("double")
+    relative = F.col("log_income") - known.agg(log_income).scalar()
+    incomes = known.groupBy("customer_id").agg(log_income.alias("log_income"))
+    incomes = incomes.select("customer_id", relative.alias("log_relative_income"))
+    snapshots = order_snapshots(orders, cutoffs, bulk_days).join(incomes, "customer_id", "left")
+    return snapshots.fillna({"log_relative_income": 0.0})
 
 
-def fit_repeat_purchase(orders: DataFrame, active_days: DataFrame, cutoff: date) -> LinearModel:
-    """The chance of ordering again within a quarter, for rows of :func:`repeat_snapshot`."""
-    with cached(repeat_snapshot(orders, active_days, shift_quarters(cutoff, -1))) as examples:
-        return LinearModel.fit(examples, ORDER_FEATURES + WEB_FEATURES, "ordered_again", CHANCE)
+def fit_repeat_purchase(
+    orders: DataFrame, active_days: DataFrame, calendar: Calendar
+) -> LinearModel:
+    """The chance of ordering again within a quarter, for rows of :func:`repeat_snapshots`."""
+    snapshots = repeat_snapshots(orders, active_days, calendar.quarters, calendar.bulk_days)
+    with cached(snapshots) as examples:
+        return LinearModel.fit(examples, ORDER_FEATURES + WEB_FEATURES, "returned", CHANCE)
 
 
 def fit_future_spend(
-    orders: DataFrame, demographics: DataFrame, cutoff: date
+    orders: DataFrame, demographics: DataFrame, calendar: Calendar
 ) -> tuple[LinearModel, LinearModel]:
-    """The chance of ordering, and the amount spent in that case, for :func:`spend_snapshot`.
+    """The chance of ordering, and the multiple of the order value that is spent in that case.
 
-    Their product is the expected spend. The amount is linear in past spend, so an account that is
-    a thousand times busier than any other is still predicted in proportion.
+    The multiple is the number of orders, linear in the recent ones so that a very busy account is
+    predicted in proportion. It is then scaled to meet the total spend of the median quarter.
     """
-    with cached(spend_snapshot(orders, demographics, shift_quarters(cutoff, -1))) as examples:
-        buyers = examples.where("ordered_again")
-        return (
-            LinearModel.fit(examples, ORDER_FEATURES, "ordered_again", CHANCE),
-            LinearModel.fit(buyers, AMOUNT_FEATURES, "plausible_spend", AMOUNT),
-        )
+    snapshots = spend_snapshots(orders, demographics, calendar.quarters, calendar.bulk_days)
+    with cached(snapshots) as examples:
+        chance = LinearModel.fit(examples, ORDER_FEATURES, "returned", CHANCE)
+        count = LinearModel.fit(examples.where("returned"), COUNT_FEATURES, "next_orders", AMOUNT)
+        shortfall = F.try_divide(F.sum("actual_spend"), F.sum(expected_spend(chance, count)))
+        quarters = examples.groupBy("cutoff").agg(shortfall.alias("shortfall"))
+        (factor,) = quarters.agg(F.nvl(F.median("shortfall"), F.lit(1.0))).first()
+        return chance, count.scaled(factor)
+
+
+def expected_spend(chance: LinearModel, multiple: LinearModel) -> Column:
+    """What the models of :func:`fit_future_spend` expect of a row of :func:`spend_snapshots`."""
+    return chance.prediction() * multiple.prediction() * F.col("order_value")
+
+
+def _at_each(rows: DataFrame, cutoffs: list[date]) -> DataFrame:
+    return rows.withColumn("cutoff", F.explode(F.lit(cutoffs).cast("array<date>")))
 
 
 def _recent_count(age: Column, count: Column | int = 1) -> Column:

@@ -1,7 +1,7 @@
 """Logistic and least-squares regressions over named feature columns."""
 
 import math
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
@@ -44,6 +44,12 @@ class LinearModel:
         weights = (round(float(weight), _DIGITS) for weight in fitted.coefficients)
         return cls(family, round(fitted.intercept, _DIGITS), dict(zip(useful, weights)))
 
+    def scaled(self, factor: float) -> Self:
+        """The ``AMOUNT`` model that predicts so many times as much."""
+        factor = round(factor, _DIGITS)
+        weights = {name: weight * factor for name, weight in self.weights.items()}
+        return replace(self, intercept=self.intercept * factor, weights=weights)
+
     def prediction(self) -> Column:
         """The prediction for a row that has the feature columns."""
         terms = (F.col(name) * weight for name, weight in sorted(self.weights.items()))

@@ -97,6 +97,43 @@ def test_future_spend_holds_up_against_the_previous_quarter(spark, output_dir):
     assert 0.5 <= customers.predicted_spend.sum() / customers.actual_spend.sum() <= 2
 
 
+@pytest.fixture(scope="module")
+def on_other_data(request, spark, tmp_path_factory):
+    """Both forecasts on the larger sample, in another currency, and with a bulk day of orders."""
+    orders, home = sample_rows("raw_orders", "0.01"), tmp_path_factory.mktemp("variants")
+    fixed = {table: sample_rows(table, "0.01") for table in ("web_events", "customer_demographics")}
+
+    def bulk_entered(days_before):
+        day = BACKTEST_CUTOFF - timedelta(days_before)
+        return [row if at % 3 else (*row[:2], day, *row[3:]) for at, row in enumerate(orders)]
+
+    variants = {
+        "times 150": [(*row[:3], row[3] and row[3] * 150, row[4]) for row in orders],
+        "recent bulk day": bulk_entered(10),
+        "earlier bulk day": bulk_entered(120),
+    }
+
+    def check(job):
+        input_dir = sample_dir("0.1")
+        if job in variants:
+            input_dir = deliver(home / job, raw_orders=variants[job], **fixed)
+        spends = as_numbers(run_job(spark, "future_spend_model", input_dir))
+        correlations = spends.rank().corr().actual_spend
+        assert correlations.predicted_spend >= correlations.previous_spend - 0.08
+        assert 0.5 <= spends.predicted_spend.sum() / spends.actual_spend.sum() <= 2
+        repeats = as_numbers(run_job(spark, "repeat_purchase_model", input_dir))
+        lead = repeats.rank().groupby(repeats.ordered_again).mean().diff().loc[1] / len(repeats)
+        assert lead.probability >= -lead.recency_days - 0.03
+        assert repeats.probability.mean() == pytest.approx(repeats.ordered_again.mean(), abs=0.1)
+
+    return check_side_by_side(request, check)
+
+
+@pytest.mark.parametrize("job", ["larger", "times 150", "recent bulk day", "earlier bulk day"])
+def test_the_forecasts_keep_their_bounds_on_other_data(on_other_data, job):
+    on_other_data[job].result()
+
+
 def test_a_very_busy_account_is_predicted_in_proportion(spark, tmp_path):
     days = (CLOSING_DAY - timedelta(1 + order % 730) for order in range(7300))
     busy = [(None, -1, day, 50.0, "completed") for day in days]
