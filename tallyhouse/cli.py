@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.times import as_utc
 from tallyhouse.jobs import (
     freshness,
+    history,
     insights,
     learning,
     lineage,
@@ -19,6 +20,7 @@ from tallyhouse.jobs import (
     marts,
     merges,
     quality,
+    releases,
     scheduled,
     streams,
     upkeep,
@@ -33,6 +35,8 @@ _JOB_MODULES = (
     views,
     marts,
     scheduled,
+    releases,
+    history,
     merges,
     quality,
     streams,

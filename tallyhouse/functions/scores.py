@@ -24,9 +24,9 @@ SCORE_WEIGHTS = {
 }
 
 
-def order_size(raw_amount: Column) -> Column:
+def order_size(raw_amount: Column, sizes: tuple = ORDER_SIZES) -> Column:
     """Judged before rounding: 299.996 is stored as 300.00 but is a medium order."""
-    return band(raw_amount, ORDER_SIZES, "small")
+    return band(raw_amount, sizes, "small")
 
 
 def completion_rate(completed: Column, orders: Column) -> Column:

@@ -40,6 +40,14 @@ def build_health(spark: SparkSession, input_dir: str) -> DataFrame:
     return update_history.build_health(read_input(spark, input_dir, "dataset_runs"))
 
 
+def refresh_efficiency(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many rebuilds of each stored dataset were needless, and how long new data waited."""
+    catalog, edges, updates = read_inputs(
+        spark, input_dir, "dataset_catalog", "dataset_edges", "dataset_updates"
+    )
+    return update_history.refresh_efficiency(lineage.stored_upstreams(catalog, edges), updates)
+
+
 def missing_datasets(spark: SparkSession, input_dir: str, now: datetime | None = None) -> DataFrame:
     """The datasets that are defined but have never been built."""
     catalog, updates = read_inputs(spark, input_dir, "dataset_catalog", "dataset_updates")

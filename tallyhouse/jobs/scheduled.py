@@ -1,6 +1,6 @@
 """Jobs that rebuild several products, for a scheduler to start. Each can be rerun after a stop."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tallyhouse.functions.times import as_utc, utc_now
 from tallyhouse.jobs.marts import TIER_REPORT, announce_tier_report
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import products, records
-from tallyhouse.plans.policy_refresh import run_tick
+from tallyhouse.plans.policy_refresh import refresh_stored_sources, run_tick
 from tallyhouse.plans.products import PRODUCTS
 from tallyhouse.plans.project import Project
 from tallyhouse.sources.literals import literal_table
@@ -138,22 +138,26 @@ def full_build_job(
     """
     project = Project(spark, input_dir, output_dir, as_of)
     project.build(PRODUCTS, only_stale=True)
-    tables = literal_table(
+    # A staging view shows its table row for row, so the log has its count too.
+    counted_in = {name: name for name in products.select(kind="table")}
+    counted_in |= {v: PRODUCTS[v].reads[0] for v in products.select(kind="view", folder="staging")}
+    logged = literal_table(
         spark,
-        [(name, "table", project.row_count(name)) for name in products.select(kind="table")],
+        [(name, PRODUCTS[name].kind, project.row_count(own)) for name, own in counted_in.items()],
         _PRODUCT_ROWS,
     )
     views = [
-        project.read(name).agg(F.lit(name), F.lit("view"), F.count("*")).toDF(*tables.columns)
+        project.read(name).agg(F.lit(name), F.lit("view"), F.count("*")).toDF(*logged.columns)
         for name in products.VIEWS
+        if name not in counted_in
     ]
-    return union_all([tables, *views])
+    return union_all([logged, *views])
 
 
 def refresh_changed_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Take in a changed customer export and rebuild only the tables that have become stale.
+    """Take in the customer export and any changed source, and rebuild only what has gone stale.
 
     Tables that do not exist yet are first built over the stored inputs. Returns for each table
     whether the refresh rebuilt it, and its rows before and after.
@@ -162,6 +166,7 @@ def refresh_changed_job(
     tables = products.DERIVED_TABLES
     project.build(name for name in tables if project.version(name) is None)
     before = {name: project.row_count(name) for name in tables}
+    refresh_stored_sources(project, utc_now())
     rebuilt = project.build(["raw_customers", *tables], only_stale=True)
     return literal_table(
         spark,
@@ -171,16 +176,24 @@ def refresh_changed_job(
 
 
 def policy_driven_refresh_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, now: datetime | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    now: datetime | None = None,
+    max_wait_minutes: int | None = None,
 ) -> DataFrame:
     """Notice newly arrived source files and rebuild each product whose refresh policy fires.
 
     Returns each product with why this tick updated it (``arrival``, ``policy``, ``stale`` or null),
     the rows that the warehouse stores for it, and whether it is still waiting behind its inputs.
+
+    A policy waits for all upstreams, so a quiet source holds a table back. If ``max_wait_minutes``
+    is given, a stale table that old is rebuilt anyway.
     """
     now = as_utc(now or utc_now())
     project = Project(spark, input_dir, output_dir, now.date())
-    reasons = run_tick(project, now)
+    max_wait = None if max_wait_minutes is None else timedelta(minutes=max_wait_minutes)
+    reasons = run_tick(project, now, max_wait)
     behind = set(filter(project.is_stale, products.DERIVED_TABLES))
     waiting = {name for name in PRODUCTS if behind & products.with_upstreams([name])}
     return literal_table(

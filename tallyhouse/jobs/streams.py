@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import utc_today
 from tallyhouse.operators.staging import age_customers, age_orders
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.warehouse import Periods, Table, Warehouse
 from tallyhouse.streaming import datasets, orders, web
 from tallyhouse.streaming.feed import Feed
 
@@ -62,7 +62,8 @@ def stream_order_summary(
 ) -> DataFrame:
     """The daily order summary, with exact distinct customers and late orders included."""
     feed = _feed(spark, input_dir, output_dir, follow)
-    return _run(feed, orders.keep_order_summary, "order_summary")
+    stored = _run(feed, orders.keep_order_summary, "order_summary", periods=("order_date", "year"))
+    return stored.drop("priced_orders")
 
 
 def stream_customer_lifetime_value(
@@ -86,7 +87,8 @@ def stream_distinct_web_events(
 ) -> DataFrame:
     """Typed web events, each once although the tracker delivers some twice."""
     feed = _feed(spark, input_dir, output_dir, follow)
-    return _run(feed, web.keep_distinct_events, "distinct_web_events", "event_timestamp")
+    name, time = "distinct_web_events", "event_timestamp"
+    return _run(feed, web.keep_distinct_events, name, time, periods=(time, "month"))
 
 
 def stream_web_visits(
@@ -126,8 +128,12 @@ def _feed(spark: SparkSession, input_dir: str, output_dir: str | None, follow: b
 
 
 def _run(
-    feed: Feed, keep: Callable[[Feed, Table], StreamingQuery], name: str, *clustered_by: str
+    feed: Feed,
+    keep: Callable[[Feed, Table], StreamingQuery],
+    name: str,
+    *clustered_by: str,
+    periods: Periods | None = None,
 ) -> DataFrame:
-    table = feed.warehouse.table(f"live.{name}", clustered_by)
-    keep(feed, table).awaitTermination()
+    table = feed.warehouse.table(f"live.{name}", clustered_by, periods)
+    feed.wait_for(keep(feed, table))
     return table.read()

@@ -1,4 +1,4 @@
-"""Looking at the products and into a warehouse."""
+"""Looking at the products, and looking after a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,20 @@ def build_log(spark: SparkSession, output_dir: str) -> DataFrame:
     return Warehouse(spark, output_dir).build_log().orderBy(F.desc("updated_at"))
 
 
+def compact_tables(spark: SparkSession, output_dir: str, min_writes: int = 16) -> DataFrame:
+    """Write anew each table that merges or batches have spread over so many writes; list them.
+
+    Run it between two runs of a table's stream. If they overlap, the later commit is refused.
+    """
+    spread_over = {table: table.writes() for table in Warehouse(spark, output_dir).tables()}
+    done = [
+        (table.name, writes, table.compact().row_count)
+        for table, writes in spread_over.items()
+        if writes >= min_writes
+    ]
+    return literal_table(spark, done, "table_name string, writes bigint, row_count bigint")
+
+
 def superseded_folders(spark: SparkSession, output_dir: str) -> DataFrame:
     """The data folders that no current version uses, for a retention rule to clear."""
     folders = [(folder,) for folder in Warehouse(spark, output_dir).superseded()]

@@ -7,7 +7,16 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import freshness, insights, learning, marts, scheduled, streams
+from tallyhouse.jobs import (
+    freshness,
+    history,
+    insights,
+    learning,
+    marts,
+    releases,
+    scheduled,
+    streams,
+)
 
 # The shop's books: the months covered, the first day of the last quarter, and the day after it.
 FIRST_MONTH_END = date(2024, 1, 31)
@@ -50,6 +59,16 @@ def refresh_changed_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return scheduled.refresh_changed_job(spark, input_dir, as_of=CLOSING_DAY)
 
 
+def code_release_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The release of the edited models, on the closing day."""
+    return releases.code_release_job(spark, input_dir, as_of=CLOSING_DAY)
+
+
+def customer_history_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The customer history after the loads of the year's last day and of the closing day."""
+    return history.customer_history_job(spark, input_dir, as_of=CLOSING_DAY)
+
+
 def stream_orders_enriched(spark: SparkSession, input_dir: str) -> DataFrame:
     """The live enriched orders, read on the closing day."""
     return streams.stream_orders_enriched(spark, input_dir, as_of=CLOSING_DAY)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import splittable_join
+
 
 def count_sides(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row with its ``old_rows`` and ``new_rows``: how often each side holds it.
@@ -17,10 +19,16 @@ def count_sides(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows that one side holds more often than the other."""
-    differing = count_sides(old, new).where(F.col("old_rows") != F.col("new_rows"))
-    return differing.select(*old.columns)
+def count_new_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row: how many rows ``new`` has, and how many are left when ``old`` is taken away.
+
+    Doubles are compared to 12 significant digits, so that the order of a sum is no change.
+    """
+    doubles = [name for name, kind in new.dtypes if kind == "double"]
+    steady = {name: F.format_string("%.11e", name) for name in doubles}
+    sides = count_sides(old.withColumns(steady), new.withColumns(steady))
+    surplus = F.greatest(F.col("new_rows") - F.col("old_rows"), F.lit(0))
+    return sides.agg(F.zeroifnull(F.sum("new_rows")), F.zeroifnull(F.sum(surplus)))
 
 
 def order_changes(stored: DataFrame, exported: DataFrame) -> DataFrame:
@@ -46,17 +54,30 @@ def order_changes(stored: DataFrame, exported: DataFrame) -> DataFrame:
 
 
 def merge_actions(stored: DataFrame, incoming: DataFrame, key: str, sequence: str) -> DataFrame:
-    """For each incoming key, its last row by ``sequence`` and what merging that row does.
+    """Each incoming key's last row by ``sequence``, the ``winner``, beside each row it replaces.
 
-    ``stored_rows`` counts the rows that it replaces. ``differs`` is false if the table already
-    holds just this row for the key, so that there is nothing to write.
+    ``stored_rows`` counts the copies of the distinct row that is ``held``; it is 0 for a new key.
+    ``differs`` is false where the table holds the winner itself, once.
     """
     row = F.struct(*stored.columns)
     winners = incoming.groupBy(key).agg(F.max_by(row, sequence).alias("winner"))
-    present = stored.groupBy(key).agg(F.count("*").alias("stored_rows"), F.max(row).alias("held"))
+    present = stored.groupBy(key, row.alias("held")).agg(F.count("*").alias("stored_rows"))
     same = (F.col("stored_rows") == 1) & (F.col("held") == F.col("winner"))
-    return winners.join(present, key, "left").select(
-        "winner.*",
+    return splittable_join(winners, present, [key], "left").select(
+        "winner",
+        "held",
         F.zeroifnull("stored_rows").alias("stored_rows"),
         (~same.eqNullSafe(True)).alias("differs"),
     )
+
+
+def rows_to_write(actions: DataFrame) -> DataFrame:
+    """The winners of :func:`merge_actions` whose key holds anything else than just them."""
+    return actions.where("differs").select("winner.*").distinct()
+
+
+def moved_rows(actions: DataFrame) -> DataFrame:
+    """The rows that the table holds more or less often after these :func:`merge_actions`."""
+    unmoved = actions.where(~F.col("differs")).select("winner.*")
+    taken_out = actions.where(F.col("differs") & (F.col("stored_rows") > 0)).select("held.*")
+    return taken_out.union(rows_to_write(actions).subtract(unmoved))

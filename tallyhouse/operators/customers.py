@@ -17,10 +17,15 @@ from tallyhouse.operators.staging import CUSTOMER
 # The columns of the order totals that the scores depend on.
 SCORED_TOTALS = ("orders", "cents", "completed")
 
+# The statuses with which an order counts as completed.
+COMPLETED = ("completed",)
 
-def order_totals(orders: DataFrame, *further_keys: Column | str) -> DataFrame:
+
+def order_totals(
+    orders: DataFrame, *further_keys: Column | str, completed_as: tuple[str, ...] = COMPLETED
+) -> DataFrame:
     """Counts, sums and first and last date per known customer id. Also works on a stream."""
-    completed, cents = F.col("order_status") == "completed", money.cents("order_amount")
+    completed, cents = F.col("order_status").isin(*completed_as), money.cents("order_amount")
     return (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", *further_keys)
@@ -81,9 +86,15 @@ def order_details(customers: DataFrame, orders: DataFrame, demographics: DataFra
     )
 
 
-def order_patterns(customers: DataFrame, orders: DataFrame, demographics: DataFrame) -> DataFrame:
+def order_patterns(
+    customers: DataFrame,
+    orders: DataFrame,
+    demographics: DataFrame,
+    completed_as: tuple[str, ...] = COMPLETED,
+) -> DataFrame:
     """Counts, spend, order span and completed orders of each customer who has ordered."""
-    return patterns_from_totals(customers, order_totals(orders), demographics)
+    totals = order_totals(orders, completed_as=completed_as)
+    return patterns_from_totals(customers, totals, demographics)
 
 
 def patterns_from_totals(

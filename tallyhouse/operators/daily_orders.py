@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
+from tallyhouse.operators.joins import union_all
 
 # The statuses and sizes that have a counter of their own.
 COUNTED_STATUSES = ("completed", "pending", "shipped")
@@ -14,7 +15,7 @@ LONG_SPAN_DAYS = 28
 
 
 def daily_figures() -> list[Column]:
-    """The summary's aggregates other than the distinct count; all can be kept up in a stream."""
+    """The summary's aggregates other than the distinct count."""
     counters = {"order_status": COUNTED_STATUSES, "order_size_category": COUNTED_SIZES}
     return [
         F.count("order_id").alias("total_orders"),
@@ -37,6 +38,28 @@ def order_summary(enriched_orders: DataFrame) -> DataFrame:
     return enriched_orders.groupBy("order_date").agg(customers, *daily_figures())
 
 
+def summary_with_priced_orders(enriched_orders: DataFrame) -> DataFrame:
+    """:func:`order_summary` with the number of amounts behind each mean, so more can be added."""
+    customers = F.count_distinct("customer_id").alias("unique_customers")
+    priced = F.count("order_amount").alias("priced_orders")
+    return enriched_orders.groupBy("order_date").agg(customers, *daily_figures(), priced)
+
+
+def add_to_summary(summary: DataFrame, orders: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """Rows of :func:`summary_with_priced_orders` after further ``orders``.
+
+    ``newcomers`` has a row with the ``order_date`` for each customer who is new on that date.
+    """
+    added = summary_with_priced_orders(orders).drop("unique_customers")
+    counted = newcomers.select("order_date", F.lit(1).alias("unique_customers"))
+    figures = {name: F.zeroifnull(F.sum(name)) for name in summary.drop("order_date").columns}
+    revenue = F.sum("daily_revenue").cast(money.TOTAL)
+    figures["daily_revenue"] = revenue
+    figures["avg_order_value"] = money.mean(revenue, figures["priced_orders"])
+    days = union_all([summary, added, counted]).groupBy("order_date")
+    return days.agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
 def rolling_order_summary(orders: DataFrame) -> DataFrame:
     """Trailing 7 and 28-day revenue, orders and exact distinct customers for each order date.
 

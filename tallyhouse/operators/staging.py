@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.money import as_amount, round_to_amount
-from tallyhouse.functions.scores import order_size
+from tallyhouse.functions.scores import ORDER_SIZES, order_size
 from tallyhouse.functions.text import email_domain
 from tallyhouse.functions.times import days_between, read_time
 
@@ -78,9 +78,10 @@ def enrich_customers(raw_customers: DataFrame, as_of: date) -> DataFrame:
     return age_customers(describe_customers(raw_customers), as_of)
 
 
-def describe_orders(raw_orders: DataFrame) -> DataFrame:
+def describe_orders(raw_orders: DataFrame, sizes: tuple = ORDER_SIZES) -> DataFrame:
     """The part of an order's enrichment that never changes: the size category."""
-    return stage_orders(raw_orders.withColumn("order_size_category", order_size(F.col("amount"))))
+    category = order_size(F.col("amount"), sizes)
+    return stage_orders(raw_orders.withColumn("order_size_category", category))
 
 
 def age_orders(described: DataFrame, as_of: date) -> DataFrame:
@@ -89,6 +90,6 @@ def age_orders(described: DataFrame, as_of: date) -> DataFrame:
     return described.select(*ORDER, age.alias("days_since_order"), "order_size_category")
 
 
-def enrich_orders(raw_orders: DataFrame, as_of: date) -> DataFrame:
+def enrich_orders(raw_orders: DataFrame, as_of: date, sizes: tuple = ORDER_SIZES) -> DataFrame:
     """Orders with their age in days and their size category."""
-    return age_orders(describe_orders(raw_orders), as_of)
+    return age_orders(describe_orders(raw_orders, sizes), as_of)

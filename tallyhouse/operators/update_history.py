@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cron import cadence, cadence_tick
 from tallyhouse.functions.times import minute_number, minute_start
-from tallyhouse.operators.joins import splittable_join
+from tallyhouse.operators.joins import splittable_join, union_all
 from tallyhouse.operators.ordered import with_previous, with_total_before
 from tallyhouse.sources.scratch import materialize
 
@@ -71,6 +71,55 @@ def code_version_changes(updates: DataFrame) -> DataFrame:
     )
 
 
+def refresh_efficiency(upstreams: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each dataset with ``upstreams``, its rebuilds, the needless ones, and how long data lay.
+
+    A rebuild picks up the upstream updates since the build before it, and its lag is the age of the
+    oldest. It is needless if it picks up none and its code is not known to differ.
+
+    A rebuild asks each upstream only for its first update after the previous build. A running count
+    numbers that update, so a busy upstream's history is never multiplied by its readers.
+    """
+    time, since = F.col("updated_at"), F.col("before.updated_at")
+    version = F.max_by("code_version", "update_id").alias("code_version")
+    builds = materialize(updates.groupBy("dataset_id", time).agg(version))
+    described = builds.withColumn("build", F.struct(time, "code_version"))
+    rebuilds = (
+        with_previous(described, ["dataset_id"], ["updated_at"], "build", 1, "before")
+        .withColumn("before", F.col("before")[0])
+        .where(since.isNotNull())
+        .select(
+            "dataset_id",
+            time.alias("built_at"),
+            since.alias("updated_at"),
+            (F.col("code_version") != F.col("before.code_version")).alias("new_code"),
+        )
+    )
+    pairs = upstreams.select("dataset_id", "upstream_id")
+    asking = splittable_join(rebuilds, pairs, ["dataset_id"]).withColumn("updates", F.lit(0))
+    offered = builds.selectExpr("dataset_id AS upstream_id", "updated_at", "1 AS updates")
+    # At equal times the update, which has no dataset_id here, comes before those who ask.
+    order, turn = ["updated_at", "dataset_id"], ["upstream_id", "turn"]
+    timeline = materialize(union_all([asking, offered]))
+    numbered = materialize(with_total_before(timeline, ["upstream_id"], order, "updates", "turn"))
+    answers = numbered.where("updates = 1").select(*turn, time.alias("next_at"))
+
+    waited = (F.col("built_at") - F.min("next_at")).cast("decimal(24,6)")
+    lag, needless = F.col("lag"), F.isnull("lag") & ~F.col("new_code").eqNullSafe(True)
+    return (
+        splittable_join(numbered.where("updates = 0"), answers, turn, "left")
+        .groupBy("dataset_id", "built_at", "new_code")
+        .agg(F.when(waited >= 0, waited).alias("lag"))
+        .groupBy("dataset_id")
+        .agg(
+            F.count("*").alias("rebuilds"),
+            F.count_if(needless).alias("needless_rebuilds"),
+            F.zeroifnull(F.sum(lag)).cast("double").alias("total_lag_seconds"),
+            F.max(lag).cast("double").alias("max_lag_seconds"),
+        )
+    )
+
+
 def row_count_anomalies(updates: DataFrame) -> DataFrame:
     """The updates with under half or over twice the median row count of the five before."""
     counted = updates.select("update_id", "dataset_id", "updated_at", "row_count")

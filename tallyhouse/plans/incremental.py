@@ -1,42 +1,47 @@
 """Merging an order export, and carrying only its effects on to the marts.
 
-A mart's log entry names the version of the orders that it reflects. What to redo follows from the
-difference between that version and the current one, so a run that stopped between the merge and
-the mart, or a mart that missed several merges, is caught up by the next run.
+A merge lists the dates and customers that it touches, under the version of the orders that it
+makes. A mart's log entry names the version that it reflects. So a run that stopped between the
+merge and the mart, or a mart that missed several merges, is caught up by the next run.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import changes, customers, daily_orders, lifetime_value, staging
-from tallyhouse.operators.joins import with_keys
-from tallyhouse.plans.products import ORDER_VIEWS, SOURCES
+from tallyhouse.operators.joins import splittable_join
+from tallyhouse.operators.narrowing import Narrowing, on_dates_of, touched_by, whole
+from tallyhouse.plans.products import DERIVED_TABLES, ORDER_VIEWS
 from tallyhouse.plans.project import Project
 from tallyhouse.sources import csv_export
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import materialize_measured
-from tallyhouse.sources.versions import Version
-from tallyhouse.sources.warehouse import Narrowing, Table, whole
+from tallyhouse.sources.versions import VersionLog
+from tallyhouse.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
 
 ORDERS = "raw_orders"
 
+_DELIVERED = f"{ORDERS}.parquet"
+
 
 @dataclass(frozen=True)
 class OrderMart:
     """A mart whose rows for one value of ``key`` depend only on the input rows with that value.
 
-    ``compute`` gets the project and a function that narrows an input to the keys being redone.
+    ``compute`` gets the project and a function that narrows an input to the keys being redone, and
+    ``narrowing`` makes that function from those keys.
     """
 
     name: str
     key: str
     compute: Callable[[Project, Narrowing], DataFrame]
+    narrowing: Callable[[DataFrame, str], Narrowing]
 
 
 def _daily_summary(project: Project, narrow: Narrowing) -> DataFrame:
@@ -48,91 +53,137 @@ def _lifetime_values(project: Project, narrow: Narrowing) -> DataFrame:
     return lifetime_value.lifetime_value(lifetime_value.score_customers(patterns))
 
 
-DAILY_SUMMARY = OrderMart("order_summary", "order_date", _daily_summary)
-LIFETIME_VALUES = OrderMart("customer_lifetime_value", "customer_id", _lifetime_values)
+DAILY_SUMMARY = OrderMart("order_summary", "order_date", _daily_summary, on_dates_of)
+LIFETIME_VALUES = OrderMart("customer_lifetime_value", "customer_id", _lifetime_values, touched_by)
 
 
-def merge_export(project: Project) -> dict[str, int]:
+def merge_export(project: Project, **notes) -> dict[str, int]:
     """Merge the order export into the stored orders by id, the last line of an id winning.
 
     Returns how many ids were ``inserted``, how many stored rows were ``replaced`` and ``kept``, and
     how many lines were ``set_aside``. Only the ids whose rows really change are written.
     """
     _adopt_orders(project)
-    table = project.table(ORDERS)
-    stored = table.read()
+    table, exported = project.table(ORDERS), project.fingerprint(project.loaded_from(ORDERS))
     export = csv_export.read_export(project.inputs, ORDERS)
     problem = F.coalesce("problem", F.when(F.col("order_id").isNull(), "no order_id"))
     lines = export.withColumn("problem", problem)
     quarantine = project.warehouse.table(f"quarantine.{ORDERS}_lines")
     set_aside = csv_export.set_aside(lines, ORDERS, quarantine)
+
+    before, accepted = table.log.latest(), lines.where(F.isnull("problem"))
     actions, found = materialize_measured(
-        changes.merge_actions(stored, lines.where(F.isnull("problem")), "order_id", "line_id"),
+        changes.merge_actions(table.read(before), accepted, "order_id", "line_id"),
         inserted=F.count_if(F.col("stored_rows") == 0),
         replaced=F.coalesce(F.sum("stored_rows"), F.lit(0)),
         differing=F.count_if("differs"),
     )
-    kept = table.log.latest().row_count - found["replaced"]
     figures = {
         "inserted": found["inserted"],
         "replaced": found["replaced"],
-        "kept": kept,
+        "kept": project.row_count(ORDERS) - found["replaced"],
         "set_aside": set_aside,
     }
     if found["differing"]:
-        rows = actions.where("differs").select(*stored.columns)
-        table.upsert(rows, ["order_id"], row_count=kept + found["row_count"], figures=figures)
-        project.repoint_views([ORDERS])
+        touched = changes.moved_rows(actions).select("order_date", "customer_id").distinct()
+        _touched_keys(project).append(touched.withColumn("version", F.lit(before.number + 1)))
+        rows = changes.rows_to_write(actions)
+        table.upsert(rows, ["order_id"], after=before, figures=figures, **notes)
+    else:
+        # The run that merged this export may have stopped just before naming its result.
+        table.publish(before)
+    project.repoint_views([ORDERS])
+    _note_intake(project, export=exported)
     log.info("Merged the order export: %s", figures)
     return figures
 
 
+def merge_arrivals(project: Project, **notes) -> bool:
+    """Take into orders that are kept up by merging whatever has come since; tell if they changed.
+
+    A changed export is merged. If the orders began as a copy of the delivered ones, later
+    deliveries add their orders with a new id or with none; for a known id only an export counts.
+    """
+    table, before, taken = project.table(ORDERS), project.version(ORDERS), _intake(project)
+    delivered, export = project.fingerprint(_DELIVERED), project.loaded_from(ORDERS)
+    if project.inputs.exists(_DELIVERED) and taken.get("delivered", delivered) != delivered:
+        orders = read_input(project.spark, project.inputs.location, ORDERS)
+        new = splittable_join(orders, table.read(before).select("order_id"), ["order_id"], "anti")
+        table.upsert(new, ["order_id"], after=before, **notes)
+        project.repoint_views([ORDERS])
+        _note_intake(project, delivered=delivered)
+    if project.inputs.exists(export) and taken.get("export") != project.fingerprint(export):
+        merge_export(project, **notes)
+    return project.version(ORDERS) != before
+
+
 def ensure_baseline(project: Project, mart: OrderMart) -> None:
-    """Build the mart in full unless the orders are all that it can be behind on."""
+    """Build the mart in full unless merges of the orders are all that it can be behind on."""
     _adopt_orders(project)
-    notes = _provenance(project, mart)
-    if not _can_catch_up(project.version(mart.name), notes, project.table(ORDERS)):
-        project.table(mart.name).replace(mart.compute(project, whole), **notes)
+    if not _can_catch_up(project, mart):
+        project.table(mart.name).replace(mart.compute(project, whole), **_provenance(project, mart))
 
 
 def catch_up(project: Project, mart: OrderMart) -> DataFrame:
-    """Redo the keys whose orders differ from those that the mart reflects; return those keys."""
-    orders, table = project.table(ORDERS), project.table(mart.name)
-    then, now = orders.log.get(int(table.log.latest().inputs[ORDERS])), orders.log.latest()
-    if then == now:
-        return orders.read(now).select(mart.key).limit(0)
-    merged_ids = orders.keys_written_since(then, now)
-    merged = whole if merged_ids is None else partial(with_keys, keys=merged_ids)
-    changed = changes.changed_rows(orders.read(then, merged), orders.read(now, merged))
-    touched, found = materialize_measured(changed.select(mart.key).distinct())
-    table.upsert(
-        mart.compute(project, partial(with_keys, keys=touched)),
-        [mart.key],
-        cleared=touched,
-        figures={"keys_redone": found["row_count"]},
-        **_provenance(project, mart),
-    )
+    """Redo the keys that the merges have touched since the mart was written; return those keys."""
+    table, notes = project.table(mart.name), _provenance(project, mart)
+    built = table.log.latest()
+    reflected, current = int(built.inputs[ORDERS]), int(notes["inputs"][ORDERS])
+    if reflected == current:
+        table.publish(built)
+        return table.read(built).select(mart.key).limit(0)
+    since = _touched_keys(project).read().where(F.col("version").between(reflected + 1, current))
+    touched, found = materialize_measured(since.select(mart.key).distinct())
+    rows = mart.compute(project, mart.narrowing(touched, mart.key))
+    figures = {"keys_redone": found["row_count"]}
+    table.upsert(rows, [mart.key], cleared=touched, after=built, figures=figures, **notes)
     return touched
 
 
-def _can_catch_up(mart: Version | None, current: dict, orders: Table) -> bool:
-    """Whether code and other sources are unchanged, and the orders of back then can be read."""
-    if mart is None or mart.code_version != current["code_version"]:
+def _can_catch_up(project: Project, mart: OrderMart) -> bool:
+    """Whether code and other inputs are unchanged, and the orders have only been merged since."""
+    built, current = project.version(mart.name), _provenance(project, mart)
+    if built is None or built.code_version != current["code_version"]:
         return False
-    others = set(SOURCES) - {ORDERS}
-    if any(mart.inputs.get(name) != current["inputs"].get(name) for name in others):
+    # The mart is redone from the sources, so the day and the tables in between do not matter.
+    others = current["inputs"].keys() - {ORDERS, "as_of", *DERIVED_TABLES}
+    if any(built.inputs.get(name) != current["inputs"][name] for name in others):
         return False
     # Orders that were read in place are noted by a fingerprint, not by a version number.
-    reflected = mart.inputs.get(ORDERS, "")
-    return reflected.isdigit() and orders.still_holds(orders.log.get(int(reflected)))
+    reflected, orders = built.inputs.get(ORDERS, ""), project.table(ORDERS).log
+    return reflected.isdigit() and all(
+        "inserted" in orders.get(number + 1).figures
+        for number in range(int(reflected), int(current["inputs"][ORDERS]))
+    )
 
 
 def _adopt_orders(project: Project) -> None:
     """The input folder is never written to, so the first merge starts from a copy of its orders."""
     if project.version(ORDERS) is None:
+        _note_intake(project, delivered=project.fingerprint(_DELIVERED))
         project.table(ORDERS).replace(project.read(ORDERS))
 
 
+def _touched_keys(project: Project) -> Table:
+    return project.warehouse.table("merge_state.touched_keys")
+
+
+def _intake_log(project: Project) -> VersionLog:
+    return VersionLog(project.warehouse.folder, "merge_state.intake")
+
+
+def _intake(project: Project) -> dict[str, str]:
+    """The fingerprints of the ``export`` and of the ``delivered`` files as last taken in."""
+    latest = _intake_log(project).latest()
+    return latest.inputs if latest else {}
+
+
+def _note_intake(project: Project, **fingerprints: str) -> None:
+    intake, taken = _intake_log(project), _intake(project)
+    if taken | fingerprints != taken:
+        intake.add(intake.latest(), inputs=taken | fingerprints)
+
+
 def _provenance(project: Project, mart: OrderMart) -> dict:
     notes = project.provenance(mart.name)
     notes["inputs"][ORDERS] = str(project.version(ORDERS).number)

@@ -3,29 +3,28 @@
 All that a tick knows it reads from the build log, so the next tick carries on after any stop.
 """
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from tallyhouse.plans import products, records
+from tallyhouse.plans import incremental, products, records
 from tallyhouse.plans.products import PRODUCTS
 from tallyhouse.plans.project import LOADED_FILES, Project
 from tallyhouse.sources.versions import Version, VersionLog
 
-# A policy waits for all of a model's upstreams, so one quiet source would hold it back for good. A
-# stale table that was last built this long ago is rebuilt without waiting.
-MAX_WAIT = timedelta(hours=1)
 
-
-def run_tick(project: Project, now: datetime) -> dict[str, str]:
+def run_tick(project: Project, now: datetime, max_wait: timedelta | None = None) -> dict[str, str]:
     """Notice new source files and rebuild what is due; return why each product was updated.
 
     A rebuilt table may let the policies downstream of it fire, so they are asked again until no
-    more does. No product is rebuilt twice in a tick, or when it would come out the same.
+    more does. No product is rebuilt twice in a tick, while a build of it is open, or when it would
+    come out the same. With ``max_wait``, a stale table of that age no longer waits for its policy.
     """
     reasons = dict.fromkeys(_take_in_sources(project, now), "arrival")
-    while stale := _stale_products(project) - reasons.keys():
+    while stale := _idle(project, _stale_products(project) - reasons.keys()):
         updates = _last_updates(project)
         buildable = {name for name in stale if products.stored_upstreams(name) <= updates.keys()}
-        due = {name: "stale" for name in buildable if _need_not_wait(name, updates.get(name), now)}
+        overdue = (n for n in buildable if _need_not_wait(n, updates.get(n), now, max_wait))
+        due = dict.fromkeys(overdue, "stale")
         due |= dict.fromkeys(records.requested(project.spark, buildable, updates, now), "policy")
         if not due:
             break
@@ -34,26 +33,41 @@ def run_tick(project: Project, now: datetime) -> dict[str, str]:
     return reasons
 
 
-def _take_in_sources(project: Project, now: datetime) -> list[str]:
-    """The sources whose files have changed since the last tick.
+def refresh_stored_sources(project: Project, at: datetime) -> list[str]:
+    """Load or merge again the sources in the warehouse whose files have changed, and name them."""
+    stored = {name: version for name in products.SOURCES if (version := project.version(name))}
+    loaded = [name for name, version in stored.items() if LOADED_FILES in version.inputs]
+    changed = _load(project, loaded, at)
+    if _idle(project, stored.keys() - loaded) == {incremental.ORDERS}:
+        with project.lease(incremental.ORDERS).held():
+            if incremental.merge_arrivals(project, updated_at=at.isoformat()):
+                changed.append(incremental.ORDERS)
+    return changed
 
-    One that is read in place only has its arrival logged, and one that the warehouse holds is
-    loaded again. Orders that are kept up by merging are left to the merge.
-    """
-    arrived, to_load = [], []
-    for name in products.SOURCES:
-        stored = project.version(name)
-        if stored is None and project.inputs.exists(f"{name}.parquet"):
-            arrivals = _arrivals(project, name)
-            last, files = arrivals.latest(), {LOADED_FILES: project.fingerprint(f"{name}.parquet")}
-            if last is None or last.inputs != files:
-                arrivals.add(last, inputs=files, updated_at=now.isoformat())
-                arrived.append(name)
-        elif stored is None or LOADED_FILES in stored.inputs:
-            to_load.append(name)
+
+def _take_in_sources(project: Project, now: datetime) -> list[str]:
+    """The sources whose files have changed. One that is read in place has its arrival logged."""
+    refreshed, arrived, exported = refresh_stored_sources(project, now), [], []
+    for name in (name for name in products.SOURCES if project.version(name) is None):
+        if not project.inputs.exists(f"{name}.parquet"):
+            exported.append(name)
+            continue
+        arrivals = _arrivals(project, name)
+        last, files = arrivals.latest(), {LOADED_FILES: project.fingerprint(f"{name}.parquet")}
+        if last is None or last.inputs != files:
+            arrivals.add(last, inputs=files, updated_at=now.isoformat())
+            arrived.append(name)
     project.repoint_views(arrived)
-    delivered = [name for name in to_load if project.inputs.exists(project.loaded_from(name))]
-    return [*arrived, *project.build(delivered, only_stale=True, at=now)]
+    return [*refreshed, *arrived, *_load(project, exported, now)]
+
+
+def _load(project: Project, sources: list[str], at: datetime) -> list[str]:
+    delivered = [name for name in sources if project.inputs.exists(project.loaded_from(name))]
+    return list(project.build(_idle(project, delivered), only_stale=True, at=at))
+
+
+def _idle(project: Project, names: Iterable[str]) -> set[str]:
+    return {name for name in names if not project.lease(name).is_open()}
 
 
 def _arrivals(project: Project, source: str) -> VersionLog:
@@ -73,10 +87,12 @@ def _last_updates(project: Project) -> dict[str, Version]:
     }
 
 
-def _need_not_wait(name: str, last: Version | None, now: datetime) -> bool:
+def _need_not_wait(
+    name: str, last: Version | None, now: datetime, max_wait: timedelta | None
+) -> bool:
     """Whether a product was never built, has no policy or has waited long enough."""
     return (
         last is None
         or PRODUCTS[name].resource_type == "script"
-        or now - datetime.fromisoformat(last.updated_at) >= MAX_WAIT
+        or (max_wait is not None and now - datetime.fromisoformat(last.updated_at) >= max_wait)
     )

@@ -1,16 +1,17 @@
 """The 22 data products and their lineage. A product added here is picked up by every job."""
 
-import inspect
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
-from hashlib import sha256
-from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators import customers, daily_orders, lifetime_value, staging, web_activity
 from tallyhouse.operators.policies import MARTS_FOLDER, TWO_MINUTE_TAG
+from tallyhouse.plans.code_versions import logic_version
+from tallyhouse.sources.csv_export import parse_lines
+from tallyhouse.sources.schemas import COLUMNS
+from tallyhouse.sources.warehouse import Periods
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,7 @@ class Product:
     tags: tuple[str, ...] = ()
     dated: bool = False
     clustered_by: tuple[str, ...] = ()
+    periods: Periods | None = None
 
     @property
     def full_name(self) -> str:
@@ -68,7 +70,7 @@ ORDER_VIEWS = ("stg_customers", "stg_orders", "stg_customer_demographics")
 
 _DEFINITIONS = (
     Product("raw_customers", "csv_file"),
-    Product("raw_orders", "csv_file"),
+    Product("raw_orders", "csv_file", clustered_by=("order_date",)),
     Product("product_catalog", "source", namespace="external"),
     Product("web_events", "source", namespace="external"),
     Product("customer_demographics", "source", namespace="external"),
@@ -109,6 +111,7 @@ _DEFINITIONS = (
         daily_orders.order_summary,
         "stg_orders_enriched",
         clustered_by=("order_date",),
+        periods=("order_date", "year"),
         **_MART,
     ),
     _model(
@@ -158,20 +161,15 @@ def stored_upstreams(name: str) -> set[str]:
     return found
 
 
-@cache
-def code_version(name: str) -> str:
-    """A digest of the code that decides a product's rows, that of the views it reads included."""
-    product = PRODUCTS[name]
-    home = product.transform.__module__ if product.transform else "tallyhouse.sources.csv_export"
-    parts = [inspect.getsource(import_module(module)) for module in sorted(_modules_used(home))]
-    parts += [code_version(view) for view in product.reads if PRODUCTS[view].is_view]
-    return sha256("".join([name, *parts]).encode()).hexdigest()[:12]
+def views_read(name: str) -> set[str]:
+    """The views whose logic runs when a product is built."""
+    views = {view for view in PRODUCTS[name].reads if PRODUCTS[view].is_view}
+    return views.union(*map(views_read, views))
 
 
 @cache
-def _modules_used(module: str) -> frozenset[str]:
-    """The module and, at any depth, the modules of this package that it imports from."""
-    members = vars(import_module(module)).values()
-    homes = {getattr(inspect.getmodule(member), "__name__", "") for member in members}
-    imported = {home for home in homes if home.startswith("tallyhouse.")} - {module}
-    return frozenset({module}).union(*map(_modules_used, imported))
+def code_version(product: Product) -> str:
+    """A digest of the product's own logic; for a source, of its columns and how they are read."""
+    if product.transform:
+        return logic_version(product.transform, product.reads)
+    return logic_version(COLUMNS[product.name], product.resource_type == "csv_file" and parse_lines)

@@ -1,11 +1,15 @@
 """Building products from an input folder into a warehouse."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import nullcontext
+from copy import copy
+from dataclasses import replace
 from datetime import date, datetime
 from functools import cache, partial
 from graphlib import TopologicalSorter
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +20,7 @@ from tallyhouse.plans.products import PRODUCTS
 from tallyhouse.sources import csv_export
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import fingerprint, read_input
+from tallyhouse.sources.leases import BuildLease
 from tallyhouse.sources.versions import Version
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -55,14 +60,38 @@ class Project:
         self.as_of = as_of or utc_today()
         # Taken once and before any rows are read, so files that come later count as a change.
         self.fingerprint = cache(partial(fingerprint, self.inputs))
+        self._products, self._pinned = PRODUCTS, None
+
+    def variant(
+        self,
+        edits: Mapping[str, Callable[..., DataFrame]] | None = None,
+        pinned: Mapping[str, int] | None = None,
+    ) -> Self:
+        """The same project with other transforms for some products, or as of earlier versions."""
+        other, edits = copy(self), edits or {}
+        edited = {name: replace(PRODUCTS[name], transform=edits[name]) for name in edits}
+        other._products, other._pinned = self._products | edited, pinned
+        return other
 
     def table(self, name: str) -> Table:
         """The warehouse table of a product."""
-        return self.warehouse.table(PRODUCTS[name].full_name, PRODUCTS[name].clustered_by)
+        product = PRODUCTS[name]
+        return self.warehouse.table(product.full_name, product.clustered_by, product.periods)
+
+    def lease(self, name: str) -> BuildLease:
+        """The lease that a job holds while it builds a product."""
+        return BuildLease(self.warehouse.folder, PRODUCTS[name].full_name)
+
+    def code_version(self, name: str) -> str:
+        """The version of a product's own logic."""
+        return products.code_version(self._products[name])
 
     def version(self, name: str) -> Version | None:
         """The log's latest entry for a product."""
-        return self.table(name).log.latest()
+        entries = self.table(name).log
+        if self._pinned is None:
+            return entries.latest()
+        return entries.get(self._pinned[name]) if name in self._pinned else None
 
     def loaded_from(self, source: str) -> str:
         """The file or folder among the inputs that a load of this source reads."""
@@ -106,12 +135,13 @@ class Project:
         """Let the named views over the ``changed`` products show their current versions."""
         changed = set(changed)
         for view in set(products.VIEWS) - changed:
-            if products.stored_upstreams(view) & changed and self.version(view):
+            behind = products.stored_upstreams(view) | products.views_read(view)
+            if behind & changed and self.version(view):
                 self.expose(view)
 
     def provenance(self, name: str) -> dict:
         """The code version and the state of the inputs that a build would have now."""
-        return {"code_version": products.code_version(name), "inputs": self._input_states(name)}
+        return {"code_version": self.code_version(name), "inputs": self._input_states(name)}
 
     def is_stale(self, name: str) -> bool:
         """Whether a product is missing, or was built from other code or inputs than there are."""
@@ -124,7 +154,7 @@ class Project:
 
         Independent products are built side by side. With ``only_stale``, those that are up to date
         are skipped, which also resumes an interrupted build. ``at`` is the time to log instead of
-        the time at which each finishes.
+        the time at which each finishes. A product that another job is building fails at once.
         """
         wanted = set(names)
         order = TopologicalSorter(
@@ -162,24 +192,27 @@ class Project:
     def _build_one(self, name: str, only_stale: bool, at: datetime | None) -> Version | None:
         product, table, previous = PRODUCTS[name], self.table(name), self.version(name)
         notes = self.provenance(name)
-        skipped = only_stale and not _differs(previous, notes)
-        if at:
-            notes["updated_at"] = at.isoformat()
-        if product.is_view:
-            self.expose(name)
-            return None if skipped else table.log.add(previous, **notes)
-        if skipped:
+        if only_stale and not _differs(previous, notes):
             # The run that built it may have stopped just before naming it.
-            table.publish(previous)
+            if product.is_view:
+                self.expose(name)
+            else:
+                table.publish(previous)
             return None
-        if product.resource_type == "csv_file":
-            export = csv_export.read_export(self.inputs, name)
-            quarantine = self.warehouse.table(f"quarantine.{name}_lines")
-            return csv_export.load_export(export, name, table, quarantine, **notes)
-        return table.replace(self._compute(name), **notes)
+        if at:
+            notes["updated_at"] = at.isoformat()
+        with nullcontext() if self.warehouse.is_trial else self.lease(name).held():
+            if product.is_view:
+                self.expose(name)
+                return table.log.add(previous, **notes)
+            if product.resource_type == "csv_file":
+                export = csv_export.read_export(self.inputs, name)
+                aside = self.warehouse.table(f"quarantine.{name}_lines")
+                return csv_export.load_export(export, name, table, aside, after=previous, **notes)
+            return table.replace(self._compute(name), previous, **notes)
 
     def _compute(self, name: str) -> DataFrame:
-        product = PRODUCTS[name]
+        product = self._products[name]
         if product.transform is None:
             return read_input(self.spark, self.inputs.location, name)
         day = [self.as_of] if product.dated else []
@@ -188,7 +221,8 @@ class Project:
     def _input_states(self, name: str) -> dict[str, str]:
         """The version of each table behind a product, or the fingerprint of each input file.
 
-        What its upstream tables were built from is included, so the log traces it to the sources.
+        The views in between count with their code version. What its upstream tables were built
+        from is included, so the log traces it to the sources.
         """
         product = PRODUCTS[name]
         if product.is_view:
@@ -197,6 +231,7 @@ class Project:
             return {LOADED_FILES: self.fingerprint(self.loaded_from(name))}
         indirect = {}
         direct = {"as_of": self.as_of.isoformat()} if product.dated else {}
+        direct |= {view: self.code_version(view) for view in products.views_read(name)}
         for upstream in sorted(products.stored_upstreams(name)):
             version = self.version(upstream)
             if version:

@@ -24,7 +24,7 @@ def catalog(spark: SparkSession, names: Collection[str] = PRODUCTS.keys()) -> Da
     described = literal_table(
         spark,
         [
-            (name, p.resource_type, p.kind, [p.folder, name], p.tags, products.code_version(name))
+            (name, p.resource_type, p.kind, [p.folder, name], p.tags, products.code_version(p))
             for name, p in PRODUCTS.items()
             if name in names
         ],

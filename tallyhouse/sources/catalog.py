@@ -3,7 +3,6 @@
 from threading import Lock
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Folder
 
@@ -15,36 +14,19 @@ def is_private(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
 
 
-def name_folder(warehouse: Folder, name: str, path: str, schema: StructType) -> None:
-    """Let ``namespace.table`` stand for a Parquet folder, in one step unless its columns change."""
-    spark, columns = warehouse.spark, schema.toNullable().toDDL()
-    with _lock:
-        kind = _prepare(warehouse, name)
-        if kind == "VIEW":
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
-        elif kind and spark.table(name).schema.toDDL() == columns:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {path!r}")
-        else:
-            if kind:
-                spark.sql(f"DROP TABLE {name}")
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {path!r}")
-
-
 def name_query(warehouse: Folder, name: str, query: str) -> None:
-    """Let ``namespace.table`` stand for a query over several folders."""
-    with _lock:
-        if _prepare(warehouse, name) == "EXTERNAL":
-            warehouse.spark.sql(f"DROP TABLE {name}")
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-
+    """Let ``namespace.table`` stand for a query, creating the namespace if it is missing.
 
-def _prepare(warehouse: Folder, name: str) -> str | None:
-    """Create the namespace if it is missing, and tell what has the name now."""
+    A name is a view from its first version on and is altered in place, so it never vanishes.
+    """
     spark, namespace = warehouse.spark, name.partition(".")[0]
-    if not spark.catalog.databaseExists(namespace):
-        location = warehouse.path(namespace)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location!r}")
-    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
-    if kind not in (None, "VIEW", "EXTERNAL"):
-        raise ValueError(f"{name} is someone else's table, and dropping it would delete its files")
-    return kind
+    with _lock:
+        if not spark.catalog.databaseExists(namespace):
+            location = warehouse.path(namespace)
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location!r}")
+        if not spark.catalog.tableExists(name):
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        elif spark.catalog.getTable(name).tableType == "VIEW":
+            spark.sql(f"ALTER VIEW {name} AS {query}")
+        else:
+            raise ValueError(f"{name} is someone else's table, and is left as it is")

@@ -1,24 +1,36 @@
 """The input folder: one ``<table>.parquet`` per table, as a single file or a folder of files."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import COLUMNS, check_schema, declared_schema
+from tallyhouse.sources.schemas import (
+    COLUMNS,
+    check_schema,
+    declared_schema,
+    lacks_a_column,
+    marking_schema,
+)
 
-# Learning a table's schema takes a Spark job, and a build reads each input many times. This holds
-# the stamp that each path had when it last passed the check.
-_checked: dict[str, str | None] = {}
+# Checking a table takes Spark jobs, and a build reads each input many times. This holds the state
+# in which each path last passed.
+_checked: dict[str, tuple] = {}
 
 
 def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read the declared columns of an input table, after checking that it has them."""
+    """Read the declared columns of an input table, after checking that every file has them."""
     folder, name = Folder(spark, input_dir), f"{table}.parquet"
-    path, stamp = folder.path(name), folder.stamp(name)
-    if stamp is None or _checked.get(path) != stamp:
-        check_schema(table, spark.read.parquet(path).schema)
-        _checked[path] = stamp
-    return spark.read.schema(declared_schema(table)).parquet(path).selectExpr(*COLUMNS[table])
+    path = folder.path(name)
+    rows = spark.read.schema(declared_schema(table)).parquet(path)
+    state = folder.stamp(name), len(rows._jdf.inputFiles())
+    if _checked.get(path) != state:
+        if state[1] > 1:
+            _check_each_file(spark, path, table)
+        check_schema(table, spark.read.parquet(path).schema, path)
+        _checked[path] = state
+    return rows.selectExpr(*COLUMNS[table])
 
 
 def read_inputs(spark: SparkSession, input_dir: str, *tables: str) -> list[DataFrame]:
@@ -35,3 +47,11 @@ def fingerprint(folder: Folder, name: str) -> str:
     stamps = F.xxhash64("path", "length", "modificationTime")
     count, digest = files.agg(F.count("*"), F.bit_xor(stamps)).first()
     return f"{path}: {count} files with digest {digest}"
+
+
+def _check_each_file(spark: SparkSession, path: str, table: str) -> None:
+    """The executors look for files that lack a column. Sound ones are cleared by their footers."""
+    marked = spark.read.schema(marking_schema(table)).parquet(path).where(lacks_a_column(table))
+    for (file,) in marked.select("_metadata.file_path").distinct().toLocalIterator():
+        found = spark.read.option("basePath", path).parquet(unquote(file))
+        check_schema(table, found.schema, file)

@@ -1,5 +1,10 @@
 """The declared columns of every input table."""
 
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COLUMNS = {
@@ -91,6 +96,17 @@ _READABLE_AS = {
     "timestamp": "timestamp_ntz",
 }
 
+# For each type, a value far from all real ones, which stands for a column that a file lacks.
+_MARKS = {
+    "bigint": "-9223372036854770411L",
+    "double": "-1.7976931348620411E308D",
+    "decimal(10,2)": "-99999994.11",
+    "date": "DATE '+99411-04-11'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9994-11-04 04:11:04.110411'",
+    "string": "'\U0010ffff no such column'",
+    "array<string>": "array('\U0010ffff no such column')",
+}
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -101,7 +117,21 @@ def declared_schema(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
 
 
-def check_schema(table: str, found: StructType) -> None:
+def marking_schema(table: str) -> StructType:
+    """The declared schema, with a mark in place of null as the default of a missing column."""
+    schema = StructType.fromDDL(declared_schema(table))
+    for field, kind in zip(schema, COLUMNS[table].values(), strict=True):
+        field.metadata = {"EXISTS_DEFAULT": _MARKS[kind]}
+    return schema
+
+
+def lacks_a_column(table: str) -> Column:
+    """Whether a row that was read with the :func:`marking_schema` bears a mark."""
+    marked = (F.col(name) == F.expr(_MARKS[kind]) for name, kind in COLUMNS[table].items())
+    return reduce(or_, marked)
+
+
+def check_schema(table: str, found: StructType, path: str) -> None:
     """Raise unless ``found`` has every declared column; further columns are allowed.
 
     Reading with the declared schema is no check: Spark fills a missing column with nulls.
@@ -113,4 +143,4 @@ def check_schema(table: str, found: StructType) -> None:
         if kind not in (stored.get(name), _READABLE_AS.get(stored.get(name)))
     ]
     if problems:
-        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
+        raise SchemaMismatch(f"{path}: {'; '.join(problems)}")

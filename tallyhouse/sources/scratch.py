@@ -1,7 +1,7 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -34,12 +34,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).create_temporary(f"tallyhouse-{purpose}")
 
 
-def write_measured(rows: DataFrame, path: str, **figures: Column) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **figures: Column
+) -> dict[str, Any]:
     """Write to a new folder; return ``row_count`` and the given aggregates from the same pass."""
     observation = Observation()
     figures = {"row_count": F.count("*"), **figures}
     observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-    observed.write.parquet(path)
+    observed.write.parquet(path, partitionBy=list(partition_by) or None)
     return observation.get
 
 

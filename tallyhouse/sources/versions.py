@@ -3,16 +3,28 @@
 import json
 from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from tallyhouse.functions.times import utc_now
 from tallyhouse.sources.files import Folder
 
 
+class ForeignStream(RuntimeError):
+    """A table was filled by a stream with another checkpoint."""
+
+
+class Batch(NamedTuple):
+    """A batch of a stream. Its ``number`` means something only within one checkpoint."""
+
+    stream_id: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Version:
     """Where the rows of one version are, and what they were built from.
 
-    ``parts`` are Parquet folders with their row counts, oldest first; a view has none.
+    ``parts`` are Parquet folders, oldest first; a view has none.
     ``row_count`` is None where it is not known without reading the rows. ``computed`` holds the SQL
     of columns that are not stored, but added whenever the table is read by its catalog name.
     """
@@ -24,37 +36,47 @@ class Version:
     code_version: str | None = None
     inputs: dict[str, str] = field(default_factory=dict)
     figures: dict[str, int] = field(default_factory=dict)
-    batch_id: int | None = None
+    batch: Batch | None = None
     schema: dict | None = None
     computed: dict[str, str] = field(default_factory=dict)
+    layout: dict = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
-    parts: dict[str, int] = field(default_factory=dict)
+    parts: list[str] = field(default_factory=list)
 
     @property
     def base(self) -> str:
         """The folder in which the table was last written as a whole."""
-        return next(iter(self.parts))
+        return self.parts[0]
 
     @property
     def deltas(self) -> list[str]:
         """The folders written since: appended rows or, with a ``key``, new rows for some keys."""
-        return list(self.parts)[1:]
+        return self.parts[1:]
 
-    def has_batch(self, batch_id: int | None) -> bool:
+    def has_batch(self, batch: Batch | None) -> bool:
         """Whether this batch of the stream that feeds the table is already in this version."""
-        return batch_id is not None and self.batch_id is not None and batch_id <= self.batch_id
+        if batch is None or self.batch is None:
+            return False
+        if batch.stream_id != self.batch.stream_id:
+            raise ForeignStream(
+                f"{self.name} was filled from another checkpoint, so it is unknown which input it"
+                " holds. Restore that checkpoint, or start the stream on a new output folder."
+            )
+        return batch.number <= self.batch.number
 
 
 class VersionLog:
     """The versions of one table or view, numbered from 1 without gaps."""
 
-    def __init__(self, folder: Folder, name: str):
+    def __init__(self, folder: Folder, name: str, subfolder: str = "log"):
         self._folder = folder
         self._name = name
+        self._home = f"{home_folder(name)}/{subfolder}"
 
     def get(self, number: int) -> Version:
         """The version with this number."""
-        return Version(**json.loads(self._folder.read_text(self._record(number))))
+        fields = json.loads(self._folder.read_text(self._record(number)))
+        return Version(**fields | {"batch": fields["batch"] and Batch(*fields["batch"])})
 
     def latest(self) -> Version | None:
         """The current version, found by bisection so that a long log is never listed."""
@@ -75,7 +97,7 @@ class VersionLog:
         return version
 
     def _record(self, number: int) -> str:
-        return f"{home_folder(self._name)}/log/{number:010d}.json"
+        return f"{self._home}/{number:010d}.json"
 
 
 def home_folder(name: str) -> str:

@@ -5,19 +5,21 @@ new folder and takes effect only when its record enters the build log, so a fail
 old table and a running reader keeps its files. The catalog name is then pointed at the new
 version. Nothing is deleted; ``Warehouse.superseded`` lists what a retention rule may clear.
 
-An upsert follows the usual pattern for Parquet: the changed rows are written beside the table, a
-view reconciles the two, and now and then the view's rows become the table.
+A table with ``periods`` is partitioned by date, and an upsert rewrites the partitions that it
+touches. Any other table takes an upsert as a folder of changed rows behind a view of the latest
+rows, until a separate job calls ``compact``.
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import replace
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.narrowing import Narrowing, whole
 from tallyhouse.sources import catalog
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import scratch_folder, write_measured
@@ -25,12 +27,10 @@ from tallyhouse.sources.versions import Version, VersionLog, home_folder
 
 log = logging.getLogger(__name__)
 
-# A table with more deltas than this is compacted. A folder is rewritten once the newer ones hold
-# this share of its rows, so small batches never cause a rewrite of a large table.
-MAX_DELTAS = 16
-REWRITE_SHARE = 0.2
+# A date or time column, and whether a partition holds a "day", "month" or "year" of it.
+Periods = tuple[str, str]
 
-Narrowing = Callable[[DataFrame], DataFrame]
+_PERIOD = "_period"
 
 _LOG_COLUMNS = (
     "name string, number bigint, updated_at timestamp_ntz, code_version string, "
@@ -42,11 +42,6 @@ class MissingTable(LookupError):
     """The table has never been written."""
 
 
-def whole(rows: DataFrame) -> DataFrame:
-    """The narrowing that keeps every row."""
-    return rows
-
-
 class Warehouse:
     """A folder of tables named ``namespace.table``.
 
@@ -57,11 +52,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or scratch_folder(spark, "trial"))
+        self.is_trial = not root
         self.uses_catalog = bool(root) or catalog.is_private(spark)
 
-    def table(self, name: str, clustered_by: Sequence[str] = ()) -> "Table":
+    def table(
+        self, name: str, clustered_by: Sequence[str] = (), periods: Periods | None = None
+    ) -> "Table":
         """A table, written or not. Its files are sorted on ``clustered_by``, for skipping."""
-        return Table(self, name, clustered_by)
+        return Table(self, name, clustered_by, periods)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return them as stored."""
@@ -75,38 +73,40 @@ class Warehouse:
     def tables(self) -> list["Table"]:
         """The tables that have been written."""
         homes = [name.removesuffix("/data") for name in self.folder.matching("*/*/data")]
-        tables = [self.table(home.replace("/", ".")) for home in homes]
-        return [table for table in tables if table.exists()]
+        logs = [VersionLog(self.folder, home.replace("/", ".")) for home in homes]
+        versions = filter(None, (entries.latest() for entries in logs))
+        return [self.table(latest.name, **latest.layout) for latest in versions]
 
     def superseded(self) -> list[str]:
         """The data folders that no current version uses, including those of writes under way."""
+        parts = (part for table in self.tables() for part in table.log.latest().parts)
+        in_use = {part.partition(f"/{_PERIOD}=")[0] for part in parts}
         folders = self.folder.matching("*/*/data/*")
-        in_use = {part for table in self.tables() for part in table.log.latest().parts}
-        return [self.folder.path(part) for part in folders if part not in in_use]
+        return [self.folder.path(folder) for folder in folders if folder not in in_use]
 
 
 class Table:
     """One stored table.
 
-    The ``notes`` of a write are further fields of its :class:`Version`. An append or upsert with a
-    ``batch_id`` that the table has already seen does nothing, which makes a replay harmless.
+    A write builds on the version ``after``, by default the one at its start, and is refused with
+    ``FileExistsError`` if another write has followed that version first. Its ``notes`` are further
+    fields of its :class:`Version`. An append or upsert with a ``batch`` that the table has already
+    seen does nothing, which makes a replay harmless.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, clustered_by: Sequence[str]):
+    def __init__(
+        self, warehouse: Warehouse, name: str, clustered_by: Sequence[str], periods: Periods | None
+    ):
         self.name = name
         self.log = VersionLog(warehouse.folder, name)
         self._warehouse = warehouse
         self._spark, self._folder = warehouse.spark, warehouse.folder
-        self._clustered_by = clustered_by
+        self._clustered_by, self._periods = list(clustered_by), periods and list(periods)
 
     def exists(self) -> bool:
         """Whether the table has been written."""
         return self.log.latest() is not None
 
-    def still_holds(self, version: Version) -> bool:
-        """Whether the folders of an earlier version have not been cleared away."""
-        return all(map(self._folder.exists, version.parts))
-
     def read(self, version: Version | None = None, narrow: Narrowing = whole) -> DataFrame:
         """The rows of the current version, or of an earlier one.
 
@@ -119,47 +119,88 @@ class Table:
         base, deltas = self._scan(version, [version.base]), self._scan(version, version.deltas)
         return self._spark.sql(_reconciled_sql(version), base=narrow(base), deltas=narrow(deltas))
 
-    def keys_written_since(self, earlier: Version, version: Version) -> DataFrame | None:
-        """At least the keys upserted between two versions; None if it changed in another way."""
-        written = [delta for delta in version.deltas if delta not in earlier.parts]
-        if version.base != earlier.base or not version.key or not written:
-            return None
-        return self._scan(version, written).select(*version.key)
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which ``rows`` would lie, each named by its first day."""
+        return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
-    def replace(self, rows: DataFrame, **notes) -> Version:
+    def read_periods(self, periods: Collection[str], version: Version | None = None) -> DataFrame:
+        """The rows of these partitions. No file of any other is listed or opened."""
+        version = version or self._current()
+        return self._scan(version, [part for part in version.parts if _period_of(part) in periods])
+
+    def replace(self, rows: DataFrame, after: Version | None = None, **notes) -> Version:
         """Make ``rows`` the whole table."""
-        parts = self._write(rows)
-        written = {"schema": rows.schema.jsonValue(), "row_count": sum(parts.values())}
-        return self._commit(self.log.latest(), parts=parts, **(notes | written))
+        after = after or self.log.latest()
+        parts, count = self._write(rows)
+        return self._commit(after, rows, parts=parts, **notes | {"row_count": count})
 
     def append(self, rows: DataFrame, **notes) -> Version:
         """Add ``rows`` without rewriting the stored ones."""
-        return self._change(rows, [], None, notes)
+        return self.upsert(rows, [], **notes)
 
     def upsert(
-        self, rows: DataFrame, key: list[str], cleared: DataFrame | None = None, **notes
+        self,
+        rows: DataFrame,
+        key: list[str],
+        cleared: DataFrame | None = None,
+        after: Version | None = None,
+        **notes,
     ) -> Version:
         """Put ``rows`` in the place of all stored rows with their key; null keys match.
 
         The stored rows of the keys in ``cleared`` go as well, whether or not ``rows`` has new
-        ones for them. Only the change is written, and the other rows stay in their files.
+        ones for them. In a partitioned table, the key must include the partitioning column and
+        ``cleared``, if given, all keys of ``rows``.
         """
-        return self._change(rows, key, cleared, notes)
+        after = after or self.log.latest()
+        if after is None:
+            return self.replace(rows, **notes)
+        if after.has_batch(notes.get("batch")):
+            return after
+        _check_fit(after, rows, [] if self._periods else key)
+        if key and self._periods:
+            keys = (cleared or rows).select(*key)
+            periods = self.periods_of(keys)
+            others = null_safe_join(self.read_periods(periods, after), keys, key, "anti")
+            return self.overwrite_periods(rows.unionByName(others), periods, after, **notes)
+        parts, count = self._write(_marked(rows, key, cleared, after.number + 1) if key else rows)
+        total = None if key or after.row_count is None else after.row_count + count
+        notes |= {"key": key, "row_count": total}
+        return self._commit(after, rows, parts=after.parts + parts, **notes)
+
+    def overwrite_periods(
+        self, rows: DataFrame, periods: Collection[str], after: Version | None = None, **notes
+    ) -> Version:
+        """Make ``rows`` the content of these partitions. All others keep their files."""
+        after = after or self.log.latest()
+        kept = [part for part in (after.parts if after else []) if _period_of(part) not in periods]
+        return self._commit(after, rows, parts=kept + self._write(rows)[0], **notes)
+
+    def compact(self) -> Version:
+        """Write the table anew in one go, keeping all that the log says about its rows."""
+        latest = self._current()
+        rows = self.read(latest)
+        if self._clustered_by:
+            rows = rows.repartitionByRange(*self._clustered_by, F.xxhash64(*rows.columns))
+        else:
+            rows = rows.hint("rebalance")
+        kept = ("updated_at", "code_version", "inputs", "figures", "computed")
+        return self.replace(rows, latest, **{field: getattr(latest, field) for field in kept})
+
+    def writes(self) -> int:
+        """Over how many writes the current rows are spread."""
+        return len({part.partition(f"/{_PERIOD}=")[0] for part in self._current().parts})
 
     def publish(self, version: Version | None = None) -> None:
         """Point the catalog name at the current version, creating its namespace if need be."""
         if not self._warehouse.uses_catalog:
             return
         version = version or self._current()
-        if not (version.deltas or version.computed):
-            base, schema = self._folder.path(version.base), StructType.fromJson(version.schema)
-            catalog.name_folder(self._folder, self.name, base, schema)
-            return
 
         def files(*parts: str) -> str:
             return f"parquet.`{self._folder.path('{' + ','.join(parts) + '}')}`"
 
-        rows = files(*version.parts)
+        rows = files(*version.parts) if version.parts else _no_rows_sql(version)
         if version.key:
             sides = {"base": files(version.base), "deltas": files(*version.deltas)}
             rows = f"({_reconciled_sql(version).format(**sides)})"
@@ -172,62 +213,50 @@ class Table:
             raise MissingTable(f"{self.name} has not been built in {self._folder.location}")
         return version
 
+    def _period(self) -> Column:
+        column, unit = self._periods
+        day = F.col(column).cast("date")
+        return F.nvl((day if unit == "day" else F.trunc(day, unit)).cast("string"), F.lit("none"))
+
     def _scan(self, version: Version, parts: Collection[str]) -> DataFrame:
+        if not parts:
+            return self._spark.sql(_no_rows_sql(version))
         schema = StructType.fromJson(version.schema)
         if version.key and version.base not in parts:
             schema.add("_cleared", "boolean").add("_version", "long")
         return self._spark.read.schema(schema).parquet(*map(self._folder.path, parts))
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        part = f"{home_folder(self.name)}/data/{uuid4().hex}"
+    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+        """Write to a new folder; return that or its partitions, and the number of rows."""
+        home, split = f"{home_folder(self.name)}/data/{uuid4().hex}", []
+        if self._periods:
+            rows, split = rows.withColumn(_PERIOD, self._period()), [_PERIOD]
+            rows = rows.hint("rebalance", _PERIOD)
         if self._clustered_by:
-            rows = rows.sortWithinPartitions(*self._clustered_by)
-        return {part: write_measured(rows, self._folder.path(part))["row_count"]}
-
-    def _change(
-        self, rows: DataFrame, key: list[str], cleared: DataFrame | None, notes: dict
-    ) -> Version:
-        previous = self.log.latest()
-        if previous is None:
-            return self.replace(rows, **notes)
-        if previous.has_batch(notes.get("batch_id")):
-            return previous
-        _check_fit(previous, rows, key)
-        delta = _marked(rows, key, cleared, previous.number + 1) if key else rows
-        parts = previous.parts | self._write(delta)
-        if len(parts) > 1 + MAX_DELTAS:
-            parts = self._compacted(replace(previous, key=key, parts=parts))
-        pending = key if len(parts) > 1 else []
-        notes = {"row_count": None if pending else sum(parts.values())} | notes
-        return self._commit(previous, schema=previous.schema, key=pending, parts=parts, **notes)
-
-    def _compacted(self, version: Version) -> dict[str, int]:
-        """The version's parts, with the newest ones rewritten as a single folder."""
-        names, sizes = list(version.parts), list(version.parts.values())
-        first = 0
-        while first < len(sizes) - 2 and sum(sizes[first + 1 :]) < REWRITE_SHARE * sizes[first]:
-            first += 1
-        if first == 0:
-            rows = self.read(version)
-        else:
-            rows = self._scan(version, names[first:])
-            if version.key:
-                rows = self._spark.sql(_newest_sql(version.key), deltas=rows)
-        if self._clustered_by:
-            rows = rows.repartitionByRange(*self._clustered_by, F.xxhash64(*rows.columns))
-        else:
-            rows = rows.hint("rebalance")
-        return dict(zip(names[:first], sizes)) | self._write(rows)
-
-    def _commit(self, previous: Version | None, **fields) -> Version:
-        fields.setdefault("batch_id", previous.batch_id if previous else None)
-        version = self.log.add(previous, **fields)
+            rows = rows.sortWithinPartitions(*split, *self._clustered_by)
+        count = write_measured(rows, self._folder.path(home), split)["row_count"]
+        return self._folder.matching(f"{home}/{_PERIOD}=*") if split else [home], count
+
+    def _commit(self, after: Version | None, rows: DataFrame, **fields) -> Version:
+        fields.setdefault("batch", after and after.batch)
+        layout = {"clustered_by": self._clustered_by, "periods": self._periods}
+        version = self.log.add(after, schema=rows.schema.jsonValue(), layout=layout, **fields)
         self.publish(version)
         figures = {"row_count": version.row_count, **version.figures}
         log.info("Stored version %d of %s: %s", version.number, self.name, figures)
         return version
 
 
+def _period_of(part: str) -> str:
+    return part.rpartition("=")[2]
+
+
+def _no_rows_sql(version: Version) -> str:
+    fields = StructType.fromJson(version.schema)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields)
+    return f"(SELECT {', '.join(nulls)} WHERE false)"
+
+
 def _check_fit(version: Version, rows: DataFrame, key: list[str]) -> None:
     stored = StructType.fromJson(version.schema).simpleString()
     if rows.schema.simpleString() != stored:

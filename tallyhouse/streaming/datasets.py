@@ -5,11 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators import freshness, lineage
 from tallyhouse.operators.joins import with_keys
+from tallyhouse.operators.narrowing import BatchTimes
 from tallyhouse.operators.policies import TIMINGS
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.versions import Batch
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.streaming.history import BatchTimes
 
 _LONGEST_LOOKBACK = max(timing.lookback_minutes for timing in TIMINGS.values())
 
@@ -31,13 +32,13 @@ def keep_refresh_triggers(feed: Feed, table: Table) -> StreamingQuery:
     needs = materialize(freshness.lookback_upstreams(catalog, stored_upstreams))
     arrivals = feed.warehouse.table("live_state.first_updates", clustered_by=["updated_at"])
 
-    def find_triggers(updates: DataFrame, batch_id: int) -> None:
-        arrivals.append(freshness.first_updates(updates, 1).drop("tick"), batch_id=batch_id)
+    def find_triggers(updates: DataFrame, batch: Batch) -> None:
+        arrivals.append(freshness.first_updates(updates, 1).drop("tick"), batch=batch)
         if table.exists():
             triggers = _triggers_around(updates, needs, arrivals.read())
         else:
             triggers = freshness.refresh_triggers(needs, arrivals.read())
-        table.upsert(triggers, ["dataset_id", "tick"], batch_id=batch_id)
+        table.upsert(triggers, ["dataset_id", "tick"], batch=batch)
 
     log = feed.read("dataset_updates").select("dataset_id", "updated_at")
     return feed.apply_to(table, log, find_triggers)

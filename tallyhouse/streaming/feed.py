@@ -1,19 +1,23 @@
 """Reading arriving files, and applying each batch to a table exactly once."""
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.schemas import COLUMNS, declared_schema
+from tallyhouse.sources.schemas import COLUMNS, lacks_a_column, marking_schema
 from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.versions import Batch
 from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.streaming.stragglers import Step, Stragglers
 
-BatchStep = Callable[[DataFrame, int], object]
+BatchStep = Callable[[DataFrame, Batch], object]
 
 _NO_FILES_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -23,7 +27,8 @@ class Feed:
     """The input folder as a source of streams that write to a warehouse.
 
     With ``follow``, a stream looks for new files at every ``interval`` until it is stopped.
-    Without, it works through the files that are there and ends.
+    Without, it works through the files that are there and ends. While following, a stream may hold
+    late rows back, for at most ``batches_per_catch_up`` batches.
     """
 
     inputs: Folder
@@ -31,20 +36,25 @@ class Feed:
     follow: bool = True
     interval: str = "2 minutes"
     files_per_batch: int = 1000
+    batches_per_catch_up: int = 30
+    _stragglers: list[Stragglers] = field(default_factory=list, init=False)
 
     def read(self, table: str) -> DataFrame:
-        """An input table as a stream of its files, with its declared schema."""
+        """An input table as a stream of its files, which fails at one that lacks a column."""
         try:
             self.read_fixed(table)
         except AnalysisException as error:
             if error.getCondition() not in _NO_FILES_YET:
                 raise
-        reader = self.inputs.spark.readStream.schema(declared_schema(table))
+        reader = self.inputs.spark.readStream.schema(marking_schema(table))
         # By default, Spark ignores a file that is a week older than the newest one it has seen.
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         # As a pattern, the path may be a single file, a folder or not there yet.
         path = self.inputs.path(f"{{{table}.parquet}}")
-        return reader.load(path, "parquet", basePath=self.inputs.location).select(*COLUMNS[table])
+        rows = reader.load(path, "parquet", basePath=self.inputs.location)
+        refusal = F.raise_error(F.concat("_metadata.file_path", F.lit(" lacks a declared column")))
+        is_sound = F.when(lacks_a_column(table), refusal).otherwise(True)
+        return rows.where(is_sound).select(*COLUMNS[table])
 
     def read_fixed(self, table: str) -> DataFrame:
         """An input table as it is now."""
@@ -53,46 +63,71 @@ class Feed:
     def append_to(self, table: Table, stream: DataFrame, **notes) -> StreamingQuery:
         """Append every row of a stream without state."""
         return self._start(
-            table, stream, lambda rows, batch_id: table.append(rows, batch_id=batch_id, **notes)
+            table, stream, lambda rows, batch: table.append(rows, batch=batch, **notes)
         )
 
     def upsert_into(self, table: Table, stream: DataFrame, key: list[str]) -> StreamingQuery:
         """Upsert the groups that each batch changes in a stream aggregated by ``key``."""
-        return self._start(
-            table, stream, lambda rows, batch_id: table.upsert(rows, key, batch_id=batch_id)
-        )
+        return self._start(table, stream, lambda rows, batch: table.upsert(rows, key, batch=batch))
 
     def apply_to(self, table: Table, stream: DataFrame, apply: BatchStep) -> StreamingQuery:
-        """Call ``apply(rows, batch_id)`` with the new or changed rows of each batch.
+        """Call ``apply(rows, batch)`` with the new or changed rows of each batch.
 
-        ``apply`` must end by writing ``table`` with that ``batch_id``. The first batch may hold the
+        ``apply`` must end by writing ``table`` with that ``batch``. The first batch may hold the
         whole history and has nothing to be compared with; the later ones are cached for that.
         """
 
-        def apply_cached(batch: DataFrame, batch_id: int) -> None:
+        def apply_cached(rows: DataFrame, batch: Batch) -> None:
             if table.exists():
-                with cached(batch):
-                    _compute(batch)
-                    apply(batch, batch_id)
+                with cached(rows):
+                    _compute(rows)
+                    apply(rows, batch)
             else:
-                apply(batch, batch_id)
+                apply(rows, batch)
 
         return self._start(table, stream, apply_cached)
 
+    def on_time_first(self, table: Table, time: str, apply: Step) -> BatchStep:
+        """A step for :meth:`apply_to` that calls ``apply(rows, **notes)``, holding late rows back.
+
+        What an earlier run has left waiting is applied right away.
+        """
+        held = self.warehouse.table(f"live_state.late_{table.name.partition('.')[2]}")
+        stragglers = Stragglers(table, held, apply)
+        stragglers.catch_up()
+        self._stragglers.append(stragglers)
+
+        def step(rows: DataFrame, batch: Batch) -> None:
+            if self.follow and batch.number % self.batches_per_catch_up:
+                stragglers.apply_on_time(rows, time, batch)
+            else:
+                stragglers.apply_all(rows, batch)
+
+        return step
+
+    def wait_for(self, query: StreamingQuery) -> None:
+        """Wait until a stream ends or is stopped, then apply the rows that it has held back."""
+        query.awaitTermination()
+        for stragglers in self._stragglers:
+            stragglers.catch_up()
+
     def _start(self, table: Table, stream: DataFrame, apply: BatchStep) -> StreamingQuery:
-        def apply_once(batch: DataFrame, batch_id: int) -> None:
-            version = table.log.latest()
-            if version and version.has_batch(batch_id):
+        checkpoint = f"_streams/{table.name}"
+
+        def apply_once(rows: DataFrame, number: int) -> None:
+            stream_id = json.loads(self.warehouse.folder.read_text(f"{checkpoint}/metadata"))["id"]
+            version, batch = table.log.latest(), Batch(stream_id, number)
+            if version and version.has_batch(batch):
                 # A replay of a batch that reached the table just before a stop.
-                _compute(batch)
+                _compute(rows)
                 table.publish(version)
             else:
-                apply(batch, batch_id)
+                apply(rows, batch)
 
         trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self.warehouse.folder.path(f"_streams/{table.name}"))
+            .option("checkpointLocation", self.warehouse.folder.path(checkpoint))
             .trigger(**trigger)
             .foreachBatch(apply_once)
             .start()

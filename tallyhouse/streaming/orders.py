@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import days_since_sql
-from tallyhouse.operators import customers, staging
-from tallyhouse.operators.daily_orders import daily_figures
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators import customers, daily_orders, staging
+from tallyhouse.operators.joins import null_safe_join, union_all
 from tallyhouse.operators.lifetime_value import lifetime_value, score_customers
+from tallyhouse.operators.narrowing import on_dates_of, touched_by, whole
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Table, whole
+from tallyhouse.sources.versions import Batch
+from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.streaming.history import touched_by
 
 _ORDER_AGE = {"days_since_order": days_since_sql("order_date")}
 _CUSTOMER_AGE = {"days_since_signup": days_since_sql("signup_date")}
@@ -34,34 +34,29 @@ def keep_enriched_customers(feed: Feed, table: Table) -> StreamingQuery:
 
 
 def keep_order_summary(feed: Feed, table: Table) -> StreamingQuery:
-    """The daily order summary.
+    """The daily order summary. The stream holds no state, and no clock plays a part.
 
-    A stream cannot count distinct values, so the customers who are new on a date are added to its
-    stored count. They are found by aggregating, as those whose first batch is the current one.
-    ``dropDuplicates`` would send all of a busy account's orders of the day to one task.
+    A helper table has the distinct pairs of date and customer. A batch adds those that its own
+    dates lack, then adds their number and its figures to the stored rows of those dates.
     """
-    orders = staging.describe_orders(feed.read("raw_orders"))
-    figures = orders.groupBy("order_date").agg(*daily_figures())
-    is_new = F.col("first_batch") == F.current_timestamp()
-    newcomers = (
-        orders.where(F.isnotnull("customer_id"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("order_date", "customer_id")
-        .agg(F.min("batch_time").alias("first_batch"))
-        .select("order_date", is_new.cast("long").alias("unique_customers"))
-    )
-
-    def add_up(changes: DataFrame, batch_id: int) -> None:
-        if table.exists():
-            stored = table.read(narrow=touched_by(changes, "order_date"))
-            changes = union_all([stored.select("order_date", "unique_customers"), changes])
-        summary = changes.groupBy("order_date").agg(
-            F.zeroifnull(F.sum("unique_customers")).alias("unique_customers"),
-            *(F.max(name).alias(name) for name in figures.drop("order_date").columns),
-        )
-        table.upsert(summary, ["order_date"], batch_id=batch_id)
-
-    return feed.apply_to(table, union_all([figures, newcomers]), add_up)
+    pair = ["order_date", "customer_id"]
+    pairs = feed.warehouse.table("live_state.daily_customers", pair, ("order_date", "month"))
+
+    def add_up(orders: DataFrame, batch: Batch) -> None:
+        new = orders.where(F.isnotnull("customer_id")).select(pair).distinct()
+        if not table.exists():
+            pairs.append(new.withColumn("batch", F.lit(batch.number)), batch=batch)
+            table.replace(daily_orders.summary_with_priced_orders(orders), batch=batch)
+            return
+        months, on_dates = pairs.periods_of(orders), on_dates_of(orders, "order_date")
+        new = null_safe_join(new, on_dates(pairs.read_periods(months)).drop("batch"), pair, "anti")
+        pairs.append(new.withColumn("batch", F.lit(batch.number)), batch=batch)
+        newcomers = pairs.read_periods(months).where(F.col("batch") == batch.number)
+        stored = on_dates(table.read_periods(table.periods_of(orders)))
+        summary = daily_orders.add_to_summary(stored, orders, newcomers)
+        table.upsert(summary, ["order_date"], orders.select("order_date").distinct(), batch=batch)
+
+    return feed.apply_to(table, staging.describe_orders(feed.read("raw_orders")), add_up)
 
 
 def keep_lifetime_values(feed: Feed, table: Table) -> StreamingQuery:
@@ -69,14 +64,14 @@ def keep_lifetime_values(feed: Feed, table: Table) -> StreamingQuery:
     accounts = staging.stage_customers(feed.read_fixed("raw_customers"))
     demographics = feed.read_fixed("customer_demographics")
 
-    def rescore(totals: DataFrame, batch_id: int) -> None:
+    def rescore(totals: DataFrame, batch: Batch) -> None:
         if table.exists():
             touched = touched_by(totals, "customer_id")
         else:
             # A join with no customers would end before the totals have reached the state.
             touched, totals = whole, materialize(totals)
         patterns = customers.patterns_from_totals(touched(accounts), totals, touched(demographics))
-        table.upsert(lifetime_value(score_customers(patterns)), ["customer_id"], batch_id=batch_id)
+        table.upsert(lifetime_value(score_customers(patterns)), ["customer_id"], batch=batch)
 
     orders = staging.stage_orders(feed.read("raw_orders"))
     return feed.apply_to(table, customers.order_totals(orders), rescore)
@@ -89,20 +84,20 @@ def keep_customer_orders(feed: Feed, table: Table) -> StreamingQuery:
     results are mirrored to a helper table, and the ids that change on either side are joined from
     there. An order so waits for its customer within one row of totals, however long it takes.
     """
-    mirror = feed.warehouse.table("live_state.customers_and_totals")
+    mirror = feed.warehouse.table("live_state.customers_and_totals", ["customer_id"])
     counted = customers.distinct_customers(staging.describe_customers(feed.read("raw_customers")))
     totalled = customers.order_totals(staging.stage_orders(feed.read("raw_orders")))
     is_customer = F.col("is_customer")
 
-    def rejoin(changes: DataFrame, batch_id: int) -> None:
-        mirror.upsert(changes, ["is_customer", *staging.CUSTOMER], batch_id=batch_id)
+    def rejoin(changes: DataFrame, batch: Batch) -> None:
+        mirror.upsert(changes, ["is_customer", *staging.CUSTOMER], batch=batch)
         known = mirror.read(narrow=touched_by(changes, "customer_id") if table.exists() else whole)
         totals = customers.customer_orders_from_totals(
             known.where(is_customer).select(*counted.columns),
             known.where(~is_customer).select(*totalled.columns),
         )
         rows = customers.with_segments(totals)
-        table.upsert(rows, ["customer_id"], batch_id=batch_id, computed=_CUSTOMER_AGE)
+        table.upsert(rows, ["customer_id"], batch=batch, computed=_CUSTOMER_AGE)
 
     both = union_all([counted, totalled]).withColumn("is_customer", F.isnotnull("copies"))
     return feed.apply_to(table, both, rejoin)

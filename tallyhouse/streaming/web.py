@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import read_time
 from tallyhouse.operators import staging, web_activity
 from tallyhouse.operators.joins import null_safe_join, with_keys
+from tallyhouse.operators.narrowing import BatchTimes, touched_by
 from tallyhouse.operators.shopping import CHECKOUT_MINUTES, unsettled_additions
 from tallyhouse.operators.web_activity import ADD_TO_CART, PURCHASE, VISIT_GAP_MINUTES
+from tallyhouse.sources.versions import Batch
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.streaming.history import BatchTimes, touched_by
 
 
 def keep_customer_activity(feed: Feed, table: Table) -> StreamingQuery:
@@ -31,15 +32,19 @@ def keep_distinct_events(feed: Feed, table: Table) -> StreamingQuery:
     quarantine = feed.warehouse.table("quarantine.untimed_web_events")
     time = F.col("event_timestamp")
 
-    def land(events: DataFrame, batch_id: int) -> None:
-        quarantine.append(events.where(read_time(time).isNull()), batch_id=batch_id)
-        timed = staging.timed_events(events)
+    def add_new(timed: DataFrame, **notes) -> None:
         new = timed.distinct()
         if table.exists():
             nearby = BatchTimes(timed, "event_timestamp").near("event_timestamp")
-            copies = with_keys(table.read().where(nearby), new)
+            copies = with_keys(table.read_periods(table.periods_of(timed)).where(nearby), new)
             new = null_safe_join(new, copies, new.columns, "anti")
-        table.append(new, batch_id=batch_id)
+        table.append(new, **notes)
+
+    step = feed.on_time_first(table, "event_timestamp", add_new)
+
+    def land(events: DataFrame, batch: Batch) -> None:
+        quarantine.append(events.where(read_time(time).isNull()), batch=batch)
+        step(staging.timed_events(events), batch)
 
     return feed.apply_to(table, feed.read("web_events"), land)
 
@@ -52,17 +57,18 @@ def keep_visits(feed: Feed, table: Table) -> StreamingQuery:
     """
     span = ("session_start", "session_end")
 
-    def repair(events: DataFrame, batch_id: int) -> None:
+    def repair(events: DataFrame, **notes) -> None:
         pieces, replaced = web_activity.visit_pieces(events), None
         if table.exists():
             nearby = BatchTimes(events, "event_timestamp").near(*span, VISIT_GAP_MINUTES)
             replaced = table.read(narrow=touched_by(events, "customer_id")).where(nearby)
             pieces = pieces.unionByName(replaced.drop("converted"))
         visits = web_activity.join_pieces(pieces).drop("visit_number")
-        table.upsert(visits, ["customer_id", "session_start"], replaced, batch_id=batch_id)
+        table.upsert(visits, ["customer_id", "session_start"], replaced, **notes)
 
     events = staging.timed_customer_events(feed.read("web_events"))
-    return feed.apply_to(table, events.drop("event_id", "page_url"), repair)
+    step = feed.on_time_first(table, "event_timestamp", repair)
+    return feed.apply_to(table, events.drop("event_id", "page_url"), step)
 
 
 def keep_abandoned_carts(feed: Feed, table: Table) -> StreamingQuery:
@@ -77,9 +83,7 @@ def keep_abandoned_carts(feed: Feed, table: Table) -> StreamingQuery:
         chosen = events.where(F.col("event_type") == kind).drop("event_type")
         return chosen.withColumnRenamed("event_timestamp", time)
 
-    def settle(events: DataFrame, batch_id: int) -> None:
-        bought = of_type(events, PURCHASE, "purchased_at").select("customer_id", "purchased_at")
-        purchases.append(bought.distinct(), batch_id=batch_id)
+    def settle(events: DataFrame, **notes) -> None:
         additions, rejudged = of_type(events, ADD_TO_CART, "added_at"), None
         settling = purchases.read()
         if table.exists():
@@ -90,7 +94,14 @@ def keep_abandoned_carts(feed: Feed, table: Table) -> StreamingQuery:
             rejudged = table.read(narrow=touched).where(nearby("added_at"))
             additions = additions.unionByName(rejudged)
         abandoned = unsettled_additions(additions, settling)
-        table.upsert(abandoned, ["customer_id", "added_at"], rejudged, batch_id=batch_id)
+        table.upsert(abandoned, ["customer_id", "added_at"], rejudged, **notes)
+
+    step = feed.on_time_first(table, "event_timestamp", settle)
+
+    def take_in(events: DataFrame, batch: Batch) -> None:
+        bought = of_type(events, PURCHASE, "purchased_at").select("customer_id", "purchased_at")
+        purchases.append(bought.distinct(), batch=batch)
+        step(events, batch)
 
     events = staging.timed_customer_events(feed.read("web_events"), ADD_TO_CART, PURCHASE)
-    return feed.apply_to(table, events, settle)
+    return feed.apply_to(table, events, take_in)

@@ -60,11 +60,17 @@ def deliver(folder: Path, **tables: Sequence[tuple]) -> str:
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         home = folder / f"{table}.parquet"
         home.mkdir(parents=True, exist_ok=True)
-        file = home / f"part-{uuid4().hex}.parquet"
-        pyarrow.parquet.write_table(pyarrow.Table.from_pylist(records, schema), file)
+        _add_file(home, pyarrow.Table.from_pylist(records, schema), f"part-{uuid4().hex}.parquet")
     return str(folder)
 
 
+def deliver_without(folder: Path, table: str, column: str) -> str:
+    """Add a file with a row of nulls that lacks a column and sorts last; return its name."""
+    nulls = {name: pyarrow.nulls(1, _ARROW_TYPES[kind]) for name, kind in COLUMNS[table].items()}
+    rows = pyarrow.table(nulls).drop_columns(column)
+    return _add_file(folder / f"{table}.parquet", rows, "part-narrow.parquet")
+
+
 def run_job(spark: SparkSession, job: str, input_dir: str) -> DataFrame:
     """Run a job by name, as of the year-end close if it depends on the clock."""
     return getattr(year_end, job, available_jobs()[job])(spark, input_dir)
@@ -132,6 +138,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def _add_file(home: Path, rows: pyarrow.Table, name: str) -> str:
+    """A running stream must never see half a file."""
+    pyarrow.parquet.write_table(rows, home / f"_{name}")
+    return (home / f"_{name}").rename(home / name).name
+
+
 def _tally(rows: Iterable[Sequence]) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 

@@ -12,7 +12,7 @@ from tallyhouse.jobs.year_end import CLOSING_DAY
 from tallyhouse.plans import products
 from tallyhouse.plans.products import PRODUCTS
 from tallyhouse.plans.project import BuildFailed, Project
-from tallyhouse.sources.schemas import SchemaMismatch
+from tallyhouse.sources.schemas import COLUMNS, SchemaMismatch
 from tests import odd_rows
 from tests.odd_rows import export_lines
 from tests.support import (
@@ -20,6 +20,7 @@ from tests.support import (
     assert_rows,
     check_side_by_side,
     deliver,
+    deliver_without,
     version_numbers,
 )
 
@@ -75,7 +76,6 @@ def test_a_failed_build_stops_downstream_and_resumes(monkeypatch, spark, odd_dir
 
     with monkeypatch.context() as patch, pytest.raises(BuildFailed) as failure:
         product = replace(PRODUCTS["customer_orders"], transform=broken)
-        products.code_version(product.name)
         patch.setitem(PRODUCTS, product.name, product)
         scheduled.full_build_job(spark, odd_dir, output_dir, CLOSING_DAY)
     assert list(failure.value.failed) == ["customer_orders"]
@@ -107,6 +107,24 @@ def test_refresh_equals_a_full_rebuild_and_a_second_one_does_nothing(spark, odd_
     assert version_numbers(spark, output_dir) == refreshed
 
 
+def test_refresh_notices_any_stored_source_that_changed(spark, tmp_path, output_dir):
+    arguments = spark, deliver(tmp_path, **dict.fromkeys(COLUMNS, [])), output_dir, CLOSING_DAY
+    scheduled.full_build_job(*arguments)
+    deliver(tmp_path, web_events=[(1, 1, "search", "/", None)])
+    rebuilt = scheduled.refresh_changed_job(*arguments).where("rebuilt")
+    assert_rows(rebuilt, [("enriched_web_sessions", True, 0, 1)])
+
+
+@pytest.mark.parametrize("job", [loads.load_external_sources, scheduled.full_build_job])
+def test_a_source_with_one_narrow_file_is_not_published(spark, tmp_path, output_dir, job):
+    input_dir = deliver(tmp_path, **dict.fromkeys(COLUMNS, []))
+    file = deliver_without(tmp_path, "web_events", "customer_id")
+    with pytest.raises(BuildFailed) as failure:
+        job(spark, input_dir, output_dir)
+    assert file in str(failure.value.failed["web_events"])
+    assert "external.web_events" not in version_numbers(spark, output_dir)
+
+
 def test_views_show_a_reloaded_source_without_being_rebuilt(spark, tmp_path, output_dir):
     export = export_lines(raw_customers=["1,Old,,,"], raw_orders=["5,1,,60,completed"])
     input_dir = deliver(tmp_path, csv_lines=export, customer_demographics=[])

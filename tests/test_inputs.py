@@ -6,9 +6,9 @@ import pytest
 
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import fingerprint, read_input
-from tallyhouse.sources.schemas import SchemaMismatch
-from tallyhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.support import assert_rows, deliver
+from tallyhouse.sources.schemas import COLUMNS, SchemaMismatch
+from tallyhouse.sources.scratch import SHARED_FOLDER_SETTING, discard, materialize, shared_folder
+from tests.support import assert_rows, deliver, deliver_without
 
 
 def write_edges(spark, folder, columns):
@@ -32,6 +32,21 @@ def test_an_input_that_changes_its_schema_is_refused(spark, tmp_path):
         read_input(spark, tmp_path, "dataset_edges")
 
 
+ONE_OF_EACH_TYPE = {
+    kind: (table, name) for table, columns in COLUMNS.items() for name, kind in columns.items()
+}
+
+
+@pytest.mark.parametrize(("table", "column"), ONE_OF_EACH_TYPE.values(), ids=ONE_OF_EACH_TYPE)
+def test_a_later_file_that_lacks_a_column_is_refused_by_name(spark, tmp_path, table, column):
+    for _ in range(2):
+        deliver(tmp_path, **{table: [(None,) * len(COLUMNS[table])]})
+    assert read_input(spark, tmp_path, table).count() == 2
+    file = deliver_without(tmp_path, table, column)
+    with pytest.raises(SchemaMismatch, match=f"{file}: {column} .* is missing"):
+        read_input(spark, tmp_path, table)
+
+
 def test_fingerprint_changes_only_when_files_do(spark, tmp_path):
     def taken():
         return fingerprint(Folder(spark, tmp_path), "dataset_edges.parquet")
@@ -50,6 +65,15 @@ def test_intermediate_results_are_written_to_the_shared_folder(spark):
     assert files and all(Folder(spark, file).location.startswith(shared) for file in files)
 
 
+def test_only_an_intermediate_result_itself_can_be_discarded(spark):
+    rows = materialize(spark.range(3))
+    home = Folder(spark, rows.inputFiles()[0].rpartition("/rows/")[0])
+    discard(spark.read.parquet(home.path("rows")))
+    assert home.exists("rows")
+    discard(rows)
+    assert not home.exists("rows")
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.jobs import marts, merges
+from tallyhouse.jobs import loads, marts, merges
 from tallyhouse.plans.project import Project
 from tallyhouse.sources.warehouse import Table
 from tests.support import assert_rows, deliver, version_numbers
@@ -41,7 +41,7 @@ def test_merge_reports_its_counts_and_a_rerun_changes_nothing(spark, shop, expor
     assert_rows(merged, [(10, 2.0), (20, 200.0), (30, 300.0), (40, 4.0), (None, 1.0)])
     version = Project(*shop).version("raw_orders")
     assert version.figures == {"inserted": 1, "replaced": 2, "kept": 3, "set_aside": 2}
-    assert version.row_count == 5
+    assert Project(*shop).row_count("raw_orders") == 5
 
     assert_rows(merges.upsert_orders(*shop).select("order_id", "amount"), merged.collect())
     assert version_numbers(spark, output_dir)["analytics.raw_orders"] == version.number
@@ -84,19 +84,47 @@ def test_a_summary_from_a_full_build_is_carried_on(shop, export):
     export()
     merges.upsert_orders(*shop)
     marts.order_summary(*shop)
-    base = Project(*shop).version("order_summary").base
+    (undated,) = (part for part in Project(*shop).version("order_summary").parts if "=none" in part)
     export("60,1,2025-01-04,5,shipped")
 
     summary = merges.order_summary_incremental(*shop)
 
     assert_rows(summary.where("refreshed").select("order_date"), [(DAY_4,)])
-    assert Project(*shop).version("order_summary").base == base
+    assert undated in Project(*shop).version("order_summary").parts
 
 
-def test_a_mart_is_rebuilt_if_the_orders_it_reflects_are_gone(monkeypatch, shop, export):
+def test_a_mart_is_rebuilt_if_the_orders_were_reloaded(shop, export):
     export()
     merges.order_summary_incremental(*shop)
-    base = Project(*shop).version("order_summary").base
-    monkeypatch.setattr(Table, "still_holds", lambda table, version: False)
-    assert merges.order_summary_incremental(*shop).count() == 4
-    assert Project(*shop).version("order_summary").base != base
+    export("70,1,2025-01-04,5,shipped")
+    loads.load_orders_csv(*shop)
+    assert_rows(merges.order_summary_incremental(*shop).select("order_date"), [(DAY_4,)])
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "amount"),
+    [
+        (merges.upsert_orders, "analytics.raw_orders", "amount"),
+        (merges.order_summary_incremental, "analytics.order_summary", "daily_revenue"),
+        (merges.clv_incremental, "analytics.customer_lifetime_value", "total_spent"),
+    ],
+)
+def test_a_rerun_names_what_a_stopped_run_committed(
+    monkeypatch, spark, shop, export, job, name, amount
+):
+    export()
+    job(*shop)
+    export("10,1,2025-01-01,99,pending")
+    publish = Table.publish
+
+    def stop(table, version=None):
+        if table.name == name:
+            raise OSError("stopped")
+        publish(table, version)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Table, "publish", stop)
+        job(*shop)
+    assert spark.table(name).where(f"{amount} = 99").count() == 0
+    job(*shop)
+    assert spark.table(name).where(f"{amount} = 99").count() == 1

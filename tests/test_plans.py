@@ -6,9 +6,9 @@ import pytest
 
 from tallyhouse.jobs import insights, views
 from tallyhouse.operators import daily_orders, staging
+from tallyhouse.operators.narrowing import BatchTimes, touched_by
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.history import BatchTimes
 from tests.support import physical_plan, run_job, sample_dir, session_with
 
 # Jobs that are one query, with the shuffles that each needs when nothing can be broadcast.
@@ -78,6 +78,12 @@ def test_an_event_time_is_parsed_once(session, odd_dir):
     assert physical_plan(insights.web_visits(session, odd_dir)).count("RLIKE") == 1
 
 
+def test_the_ids_of_a_batch_reach_the_scan_of_the_customers(session, odd_dir):
+    batch = session.range(5, 1000, 900).toDF("customer_id")
+    touched = touched_by(batch, "customer_id")(read_input(session, odd_dir, "raw_customers"))
+    assert "LessThanOrEqual(customer_id,5)" in scans(touched, "PushedFilters")[0]
+
+
 def test_the_times_of_a_batch_reach_the_scan_of_a_stored_table(session):
     batch = session.sql("SELECT TIMESTAMP_NTZ '2025-01-01 10:00:00' AS at")
     stored = Warehouse(session).store("trials.times", batch)

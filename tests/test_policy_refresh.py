@@ -1,12 +1,14 @@
 """The policy-driven refresh, tick by tick. Every tick starts afresh, as after a restart."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
-from tallyhouse.jobs import loads, upkeep
+from tallyhouse.jobs import loads, merges, upkeep
 from tallyhouse.jobs.scheduled import policy_driven_refresh_job
 from tallyhouse.plans import products
+from tallyhouse.plans.project import Project
 from tests.support import assert_as_defined, deliver
 
 CUSTOMER = (1, None, None, None, None)
@@ -18,9 +20,10 @@ EVENT = (1, 1, "purchase", "/", None)
 def tick(spark, tmp_path, output_dir):
     """Deliver rows, run the tick at a time of day, and return its report by product."""
 
-    def run(time, **arriving):
+    def run(time, max_wait=None, **arriving):
         now = datetime.fromisoformat(f"2025-06-01 {time}")
-        report = policy_driven_refresh_job(spark, deliver(tmp_path, **arriving), output_dir, now)
+        input_dir = deliver(tmp_path, **arriving)
+        report = policy_driven_refresh_job(spark, input_dir, output_dir, now, max_wait)
         return {row.product: row for row in report.collect()}
 
     return run
@@ -69,7 +72,8 @@ def test_tables_follow_their_policies(spark, tick):
     between_ticks = tick("06:07", raw_orders=[ORDER])
     assert between_ticks["stg_orders_enriched"].waiting and between_ticks["order_summary"].waiting
 
-    assert reasons(tick("07:06")) == {
+    assert reasons(tick("07:06")) == {}
+    assert reasons(tick("07:06", max_wait=60)) == {
         "customer_lifetime_value": "stale",
         "stg_orders_enriched": "stale",
         "order_summary": "policy",
@@ -80,7 +84,12 @@ def test_tables_follow_their_policies(spark, tick):
 def test_a_view_is_recreated_for_new_code_but_not_for_new_rows(monkeypatch, tick):
     assert reasons(tick("06:00", product_catalog=[]))["stg_products"] == "policy"
     assert reasons(tick("06:01", product_catalog=[])) == {"product_catalog": "arrival"}
-    monkeypatch.setattr(products, "code_version", lambda name: "changed")
+
+    def edited(catalog):
+        return catalog.drop("price")
+
+    view = replace(products.PRODUCTS["stg_products"], transform=edited)
+    monkeypatch.setitem(products.PRODUCTS, view.name, view)
     assert reasons(tick("06:02")) == {"stg_products": "policy"}
 
 
@@ -91,3 +100,23 @@ def test_a_published_source_is_loaded_again_without_repeats(spark, tick, tmp_pat
 
     assert tick("06:01", web_events=[EVENT])["web_events"].row_count == 2
     assert spark.table("stg_customer_web_activity").first().purchases == 2
+
+
+def test_orders_that_arrive_after_a_merge_are_taken_in(spark, tick, tmp_path, output_dir):
+    export = tmp_path / "raw_orders.csv"
+    export.write_text("header\n1,1,,20,completed\n")
+    merges.upsert_orders(spark, deliver(tmp_path, raw_orders=[ORDER]), output_dir)
+    assert "raw_orders" not in reasons(tick("06:00"))
+
+    assert reasons(tick("06:01", raw_orders=[(2, *ORDER[1:])]))["raw_orders"] == "arrival"
+    export.write_text("header\n3,1,,300,completed\n")
+    assert reasons(tick("06:02"))["raw_orders"] == "arrival"
+    stored = spark.table("analytics.raw_orders").select("order_id", "amount")
+    assert sorted(stored.collect()) == [(1, 20.0), (2, 10.0), (3, 300.0)]
+
+
+def test_a_tick_skips_a_product_whose_build_is_open(spark, tick, tmp_path, output_dir):
+    with Project(spark, str(tmp_path), output_dir).lease("enriched_web_sessions").held():
+        skipped = tick("06:00", web_events=[EVENT])["enriched_web_sessions"]
+    assert skipped.waiting and skipped.updated_because is None
+    assert "enriched_web_sessions" in reasons(tick("06:01"))

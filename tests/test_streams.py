@@ -1,6 +1,7 @@
 """Arrival order, batch sizes, stops and restarts do not change what a stream's table holds."""
 
 import os
+import re
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -12,14 +13,20 @@ from tallyhouse.cli import available_jobs
 from tallyhouse.functions.times import utc_today
 from tallyhouse.jobs import streams
 from tallyhouse.jobs.year_end import CLOSING_DAY
+from tallyhouse.operators.narrowing import BatchTimes
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import orders, web
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.streaming.history import BatchTimes
 from tests import odd_rows
-from tests.support import assert_as_defined, assert_rows, check_side_by_side, deliver
+from tests.support import (
+    assert_as_defined,
+    assert_rows,
+    check_side_by_side,
+    deliver,
+    deliver_without,
+)
 
 STREAMED_TABLES = {
     "stream_orders_enriched": ["raw_orders"],
@@ -131,7 +138,7 @@ def test_every_file_counts_whatever_its_age_and_the_batch_size(spark, tmp_path,
         os.utime(file, (0, 0))
     orders.keep_enriched_orders(feed, table).awaitTermination()
     assert_rows(table.read().select("order_id"), [(1,), (2,), (3,)])
-    assert table.log.latest().batch_id == 2
+    assert table.log.latest().batch.number == 2
 
 
 def test_ages_are_worked_out_on_the_day_of_reading(large_spark, tmp_path, output_dir):
@@ -165,3 +172,86 @@ def test_a_stray_date_does_not_widen_the_times_of_a_batch(spark):
     history = spark.range(300).selectExpr("id", month)
     batch = history.where("id = 0 OR id >= 260")
     assert_rows(history.where(BatchTimes(batch, "at").near("at")), batch.collect())
+
+
+def order(order_id, customer=1, day=date(2025, 1, 1)):
+    return (order_id, customer, day, 1.0, "pending")
+
+
+def test_late_rows_wait_for_a_catch_up_or_the_end_and_none_is_lost(spark, tmp_path, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    feed = Feed(Folder(spark, tmp_path), warehouse, interval="0 seconds", batches_per_catch_up=3)
+    table, counted = warehouse.table("live.web_visits"), []
+    query = web.keep_visits(feed, table)
+    try:
+        for turn in range(5):
+            on_time, late = event("search", f"20:0{turn}:00"), event("search", f"0{turn}:00:00")
+            deliver(tmp_path, web_events=[on_time, on_time, late])
+            query.processAllAvailable()
+            counted.append(table.read().groupBy().sum("event_count").first()[0])
+    finally:
+        query.stop()
+    assert counted == [3, 5, 7, 12, 14]
+    feed.wait_for(query)
+    assert_as_defined(table.read(), "stream_web_visits", str(tmp_path))
+    rerun = streams.stream_web_visits(spark, str(tmp_path), output_dir)
+    assert_as_defined(rerun, "stream_web_visits", str(tmp_path))
+
+
+@pytest.mark.parametrize("job", ["stream_distinct_web_events", "stream_order_summary"])
+def test_an_on_time_batch_reads_no_more_of_a_history_ten_times_as_long(
+    monkeypatch, spark, tmp_path, job
+):
+    def stored_rows_opened(years):
+        days = [date(2025 - age, 1, day) for age in range(years) for day in range(1, 20)]
+        home, opened, scan = tmp_path / str(years), [], Table._scan
+
+        def counted_scan(table, version, parts):
+            opened.append(scan(table, version, parts).count())
+            return scan(table, version, parts)
+
+        for arriving in (days, days[:1]):
+            events = [(1, 1, "search", "/", f"{day} 10:00:00") for day in arriving]
+            deliver(home, web_events=events, raw_orders=[order(1, day=day) for day in arriving])
+            opened.clear()
+            with monkeypatch.context() as patch:
+                patch.setattr(Table, "_scan", counted_scan)
+                getattr(streams, job)(spark, str(home), str(home / "warehouse"))
+        *during_the_batch, result = opened
+        assert result == len(days)
+        return sum(during_the_batch)
+
+    assert 0 < stored_rows_opened(1) == stored_rows_opened(10)
+
+
+def test_distinct_customers_stay_exact_when_the_clock_falls(spark, tmp_path, output_dir):
+    streams.stream_order_summary(spark, deliver(tmp_path, raw_orders=[order(1)]), output_dir)
+    offsets = Path(output_dir, "_streams/live.order_summary/offsets")
+    (offsets / ".0.crc").unlink()
+    later = re.sub(r'(?<="batchTimestampMs":)\d', "4", (offsets / "0").read_text())
+    (offsets / "0").write_text(later)
+    input_dir = deliver(tmp_path, raw_orders=[order(2), order(3, customer=2)])
+    summary = streams.stream_order_summary(spark, input_dir, output_dir)
+    assert_rows(summary.select("unique_customers", "total_orders"), [(2, 3)])
+
+
+def test_a_table_refuses_a_stream_with_a_new_checkpoint(spark, tmp_path, output_dir):
+    streams.stream_orders_enriched(spark, deliver(tmp_path, raw_orders=[order(1)]), output_dir)
+    Path(output_dir, "_streams").rename(tmp_path / "old checkpoints")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        streams.stream_orders_enriched(spark, deliver(tmp_path, raw_orders=[order(2)]), output_dir)
+
+
+def test_a_running_stream_refuses_a_file_that_lacks_a_column(spark, tmp_path, output_dir):
+    feed = Feed(Folder(spark, tmp_path), Warehouse(spark, output_dir), interval="0 seconds")
+    table = feed.warehouse.table("live.web_visits")
+    deliver(tmp_path, web_events=[event("search", "10:00:00")])
+    query = web.keep_visits(feed, table)
+    try:
+        query.processAllAvailable()
+        file = deliver_without(tmp_path, "web_events", "event_timestamp")
+        with pytest.raises(StreamingQueryException, match=f"{file} lacks a declared column"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert table.log.latest().number == 1

@@ -1,14 +1,18 @@
 """Stored tables change all at once or not at all."""
 
+import time
+from datetime import date, timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import warehouse as warehouse_module
+from tallyhouse.jobs import upkeep
+from tallyhouse.sources import leases
 from tallyhouse.sources.literals import literal_table
-from tallyhouse.sources.warehouse import MissingTable, Warehouse
+from tallyhouse.sources.versions import Batch, VersionLog
+from tallyhouse.sources.warehouse import MissingTable, Table, Warehouse
 from tests.support import assert_rows
 
 
@@ -61,34 +65,68 @@ def test_upsert_replaces_inserts_and_clears_whole_keys(spark, table, things):
 
 def test_a_replayed_batch_is_applied_once(table, things):
     for batch_id in (0, 1, 1, 0):
-        table.append(things((batch_id, 0)), batch_id=batch_id)
+        table.append(things((batch_id, 0)), batch=Batch("stream", batch_id))
     assert_rows(table.read(), [(0, 0), (1, 0)])
 
 
-@pytest.mark.parametrize("base_size", [3, 500])
-def test_compaction_keeps_the_rows(monkeypatch, warehouse, things, base_size):
-    monkeypatch.setattr(warehouse_module, "MAX_DELTAS", 2)
-    table, draw = warehouse.table("trials.things", clustered_by=["id"]), Random(base_size)
-    expected = dict.fromkeys(range(base_size), 0)
+def test_upserts_never_rewrite_the_table_and_compaction_keeps_its_rows(spark, warehouse, things):
+    table, draw = warehouse.table("trials.things", clustered_by=["id"]), Random(0)
+    expected = dict.fromkeys(range(5), 0)
     base = table.replace(things(*expected.items())).base
-    for turn in range(1, 8):
+    for turn in range(1, 6):
         changed, cleared = draw.sample([None, 0, 1, 2, 3], 2)
-        version = table.upsert(things((changed, turn)), ["id"], cleared=things((cleared, None)))
+        notes = {"batch": Batch("stream", turn), "inputs": {"turn": str(turn)}}
+        version = table.upsert(things((changed, turn)), ["id"], things((cleared, None)), **notes)
         expected[changed] = turn
         expected.pop(cleared, None)
-        assert len(version.deltas) <= 2
+        assert version.base == base
         assert_rows(table.read(), expected.items())
-    assert (version.base == base) == (base_size == 500), "only a small base is rewritten"
 
-
-def test_small_appends_never_rewrite_a_large_folder(monkeypatch, table, things):
-    monkeypatch.setattr(warehouse_module, "MAX_DELTAS", 2)
-    table.replace(things(*[(0, 0)] * 1000))
-    large = table.append(things(*[(1, 0)] * 100)).parts
-    for _ in range(4):
-        version = table.append(things((2, 0)))
-    assert list(version.parts.values()) == [1000, 100, 4] and large.keys() <= version.parts.keys()
-    assert table.read().count() == version.row_count == 1104
+    done = upkeep.compact_tables(spark, warehouse.folder.location, min_writes=6)
+    assert_rows(done, [(table.name, 6, len(expected))])
+    assert_rows(spark.table(table.name), expected.items())
+    assert table.writes() == 1 and notes.items() <= vars(table.log.latest()).items()
+
+
+def test_an_upsert_by_date_rewrites_only_the_touched_partitions(spark, warehouse):
+    def days(*rows):
+        dated = [(month and date(2025, month, day), size) for month, day, size in rows]
+        return literal_table(spark, dated, "day date, size bigint")
+
+    table = warehouse.table("trials.days", periods=("day", "month"))
+    table.replace(days())
+    assert spark.table(table.name).dtypes == days().dtypes and table.read().isEmpty()
+    first = table.append(days((1, 1, 0), (1, 2, 0), (2, 1, 0), (3, 1, 0), (None, 0, 0)))
+    new = days((1, 2, 7), (None, 0, 7))
+    second = table.upsert(new, ["day"], cleared=new.union(days((3, 1, 0))))
+    assert_rows(spark.table(table.name), new.union(days((1, 1, 0), (2, 1, 0))).collect())
+    assert [part[-10:] for part in set(first.parts) & set(second.parts)] == ["2025-02-01"]
+    assert len(second.parts) == 3
+
+
+def test_a_slow_build_cannot_overwrite_one_that_overtook_it(monkeypatch, warehouse, table, things):
+    def overtaken(rows):
+        warehouse.table(table.name).replace(things((2, 20)))
+        return Table._write(table, rows)
+
+    monkeypatch.setattr(table, "_write", overtaken)
+    for _ in ("without a version", "with one"):
+        with pytest.raises(FileExistsError):
+            table.replace(things((1, 10)))
+        assert_rows(table.read(), [(2, 20)])
+
+
+def test_a_lease_lasts_while_it_is_held_and_runs_out_after_a_crash(monkeypatch, warehouse):
+    monkeypatch.setattr(leases, "LEASE", timedelta(seconds=3))
+    running, crashed = (leases.BuildLease(warehouse.folder, name) for name in ("a.one", "a.two"))
+    VersionLog(warehouse.folder, "a.two", "builds").add(None, figures={"open": 1})
+    with running.held():
+        assert crashed.is_open()
+        time.sleep(3.2)
+        with pytest.raises(leases.BuildOpen), running.held():
+            pass
+        assert not crashed.is_open()
+    assert not running.is_open()
 
 
 def test_changes_that_do_not_fit_are_refused(table, things):
@@ -124,7 +162,7 @@ def test_the_name_follows_new_columns_and_survives_upserts(spark, warehouse, thi
     table = warehouse.table("trials.changing")
     table.replace(things((1, 10)).drop("size"))
     table.replace(things((1, 10)))
-    assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
+    assert spark.catalog.getTable(table.name).tableType == "VIEW"
     assert_rows(spark.table(table.name), [(1, 10)])
 
     table.upsert(things((2, 20)), ["id"])
