@@ -24,7 +24,7 @@ from tallyhouse.llm.arrays import (
     run_bounds,
     sums,
 )
-from tallyhouse.llm.stores import store_by_block, texts_of
+from tallyhouse.llm.stores import store_bucketed, texts_of
 from tallyhouse.llm.words import BYTES_PER_ROW, Words
 
 # A task needs about 25 times as much memory as its block has text.
@@ -71,9 +71,8 @@ class BlockedCorpus:
         others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("others")
         weight = F.zeroifnull(F.octet_length("text")).cast("long") + BYTES_PER_ROW
         placed = texts_of(documents, others).withColumn("place", _places(weight, block_bytes))
-        self._rows, found = store_by_block(
-            placed.withColumn("block", _block_of("place")), size=F.zeroifnull(F.sum(weight))
-        )
+        blocked = placed.withColumn("block", _block_of("place"))
+        self._rows, found = store_bucketed(blocked, "block", size=F.zeroifnull(F.sum(weight)))
         self.size = found["size"]
 
     def each(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:

@@ -18,12 +18,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
-from tallyhouse.llm.arrays import as_binaries, as_lists, bounds_of
+from tallyhouse.llm.arrays import as_binaries, as_lists, bounds_of, from_binaries
 from tallyhouse.llm.coded import BLOCK_BYTES, CodedBlock, CodedCorpus
-from tallyhouse.llm.stores import store
-from tallyhouse.sources.scratch import discard
+from tallyhouse.llm.stores import store_bucketed
+from tallyhouse.operators.joins import spread
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -53,43 +52,47 @@ def encode(
     them. Null and empty texts have no tokens, and long texts and words are encoded whole. Ids may
     be null or repeated, as each row is encoded by itself. Other columns are ignored, and an empty
     table gives no rows.
+
+    Letters and digits are those of the ``regex`` package's Unicode version. A tokenizer library
+    built on an older version splits differently at characters that were assigned since.
     """
     corpus = CodedCorpus(documents, partial(_pre_tokens, pattern=pattern), block_bytes=block_bytes)
     shared_ranks = documents.sparkSession.sparkContext.broadcast(dict(ranks))
+    # On their way back to the blocks, ids take no more bytes than the largest one needs.
+    id_type = np.min_scalar_type(max(ranks.values()))
 
     def encode_words(words: pa.Array) -> pa.Array:
         encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
         known = shared_ranks.value
-        return pa.array([merge_pairs(word, known) for word in encoded], pa.list_(pa.int32()))
-
-    ids = F.arrow_udf(encode_words, "array<int>")("word")
-    vocabulary = store(corpus.words().select("word").distinct().withColumn("ids", ids))
-    entries = corpus.look_up(vocabulary)
-    discard(vocabulary)
-    return corpus.meet(entries, _reassemble, "doc_id long, token_ids array<int>, packed_ids binary")
+        ids = pa.array([merge_pairs(word, known) for word in encoded], pa.list_(pa.int32()))
+        return as_binaries(ids.flatten().to_numpy().astype(id_type), ids.offsets.to_numpy())
+
+    distinct = spread(corpus.words().select("word"), "word").distinct()
+    ids = F.arrow_udf(encode_words, "binary")("word")
+    vocabulary, _ = store_bucketed(distinct.withColumn("ids", ids), "word")
+    return corpus.meet(
+        corpus.look_up(vocabulary),
+        partial(_reassemble, id_type=id_type),
+        "doc_id long, token_ids array<int>, packed_ids binary",
+    )
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int], keep: list[str]) -> DataFrame:
     """The columns ``keep`` of each row, and the bytes of its ``token_ids`` as ``decoded``.
 
-    A null or empty list gives no bytes. A list with a null or unknown id gives null.
+    The token-byte table has the size of the tokenizer, so it is broadcast and joined to the ids of
+    each batch where they are. A null or empty list gives no bytes, and one with a null or unknown
+    id gives null.
     """
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-    # The table has the size of the tokenizer, whatever that of the corpus.
-    token_bytes = F.broadcast(encoded.sparkSession.createDataFrame(table))
-    exploded = encoded.select(F.struct(*keep).alias("kept"), "token_ids").select(
-        "kept", F.posexplode_outer("token_ids").alias("position", "id")
-    )
-    no_tokens = F.col("position").isNull()
-    # A broadcast join streams the tokens in order, so no shuffle is needed to gather them again.
-    tokens = exploded.join(token_bytes, "id", "left").select(
-        F.when(no_tokens | (F.col("position") == 0), F.col("kept")).alias("kept"),
-        F.when(no_tokens, F.lit(b"")).otherwise(F.col("bytes")).alias("bytes"),
-    )
-    schema = StructType([tokens.schema["kept"]]).add("decoded", BinaryType())
-    gathered = tokens.mapInArrow(_gather, schema)
-    whole_row = F.col("kept").withField("decoded", F.col("decoded")).alias("row")
-    return gathered.select(whole_row).select("row.*")
+    table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+    token_bytes = encoded.sparkSession.sparkContext.broadcast(table)
+
+    def join_bytes(lists: pa.Array) -> pa.Array:
+        matches = pc.index_in(lists.flatten(), token_bytes.value["id"])
+        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(as_lists(token_bytes.value["bytes"].take(matches), bounds), b"")
+
+    return encoded.select(*keep, F.arrow_udf(join_bytes, "binary")("token_ids").alias("decoded"))
 
 
 def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -121,8 +124,10 @@ def _pre_tokens(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
     return pieces.flatten(), pieces.value_lengths().to_numpy()
 
 
-def _reassemble(block: CodedBlock, entries: pa.Table) -> pa.Table:
-    ids_of_slot = entries["ids"].take(np.argsort(entries["slot"].to_numpy())).combine_chunks()
+def _reassemble(block: CodedBlock, entries: pa.Table, id_type: np.dtype) -> pa.Table:
+    packed = entries.sort_by("slot")["ids"]
+    lengths = pc.binary_length(packed).to_numpy() // id_type.itemsize
+    ids_of_slot = as_lists(from_binaries(packed, id_type).astype(np.int32), bounds_of(lengths))
     parts = []
     for run in block.runs():
         in_order = ids_of_slot.take(run.slots)
@@ -131,28 +136,3 @@ def _reassemble(block: CodedBlock, entries: pa.Table) -> pa.Table:
         columns = [run.doc_ids, as_lists(ids, bounds), as_binaries(np.asarray(ids, "<i4"), bounds)]
         parts.append(pa.record_batch(columns, ["doc_id", "token_ids", "packed_ids"]))
     return pa.Table.from_batches(parts)
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes of each row's tokens. A row's first token has ``kept``, and the rest null."""
-    open_row, open_bytes = [], []
-    for batch in batches:
-        firsts = pc.indices_nonzero(batch["kept"].is_valid()).to_numpy().astype(np.int64)
-        pieces = _joined(batch["bytes"].cast(pa.binary()), np.r_[0, firsts, len(batch)])
-        open_bytes.append(pieces[:1])
-        if len(firsts):
-            kept = batch["kept"].take(firsts)
-            yield from _closed(open_row, open_bytes)
-            yield pa.record_batch({"kept": kept[:-1], "decoded": pieces[1:-1]})
-            open_row, open_bytes = kept[-1:], [pieces[-1:]]
-    yield from _closed(open_row, open_bytes)
-
-
-def _closed(row: pa.Array | list, pieces: list[pa.Array]) -> Iterator[pa.RecordBatch]:
-    if len(row):
-        decoded = _joined(pa.concat_arrays(pieces), [0, len(pieces)])
-        yield pa.record_batch({"kept": row, "decoded": decoded})
-
-
-def _joined(pieces: pa.Array, bounds: np.ndarray) -> pa.Array:
-    return pc.binary_join(as_lists(pieces, bounds), b"")

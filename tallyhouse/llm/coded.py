@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, bounds_of
-from tallyhouse.llm.stores import store, store_by_block, texts_of
+from tallyhouse.llm.stores import store, store_bucketed, texts_of
 from tallyhouse.llm.words import regroup
-from tallyhouse.operators.joins import splittable_join
 
 # The larger a block, the fewer times a word is listed. A task needs about 8 times this in memory.
 BLOCK_BYTES = 32 << 20
@@ -78,7 +77,7 @@ class CodedCorpus:
     ):
         texts = texts_of(documents, F.coalesce(F.lit(mark), F.lit(False)).alias("mark"))
         coded = texts.mapInArrow(partial(_code, split=split, block_bytes=block_bytes), _STORED)
-        self._rows, _ = store_by_block(coded)
+        self._rows, _ = store_bucketed(coded, "block")
         self._entries: dict[DataFrame, DataFrame] = {}
 
     def words(self) -> DataFrame:
@@ -89,10 +88,12 @@ class CodedCorpus:
         return exploded.select("block", (F.col("first") + F.col("offset")).alias("slot"), "word")
 
     def look_up(self, vocabulary: DataFrame) -> DataFrame:
-        """The rows of ``vocabulary`` with ``block`` and ``slot`` for ``word``, stored once."""
+        """The rows of ``vocabulary`` with ``block`` and ``slot`` for ``word``, stored once.
+
+        No word is hot in this join, as the commonest has one row per block like any other.
+        """
         if vocabulary not in self._entries:
-            joined = splittable_join(self.words(), vocabulary, ["word"])
-            self._entries[vocabulary] = store(joined.drop("word"))
+            self._entries[vocabulary] = store(self.words().join(vocabulary, "word").drop("word"))
         return self._entries[vocabulary]
 
     def each(self, work: Callable[[CodedBlock], pa.Table], schema: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intermediate tables of corpus size, in the folder that all executors share."""
+"""Reading corpus tables, and keeping intermediate ones in the folder that all executors share."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,25 +18,32 @@ _WHILE_WRITING = {
 }
 
 
+def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+    """A table of the input folder."""
+    return spark.read.parquet(f"{input_dir}/{table}.parquet")
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` down compactly, and free the shuffle files that it took to make them."""
     with _writing(rows.sparkSession):
         return materialize(rows)
 
 
-def store_by_block(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Write ``rows`` bucketed by ``block``; return them with these aggregates and ``row_count``.
+def store_bucketed(
+    rows: DataFrame, key: str, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Write ``rows`` bucketed by ``key``; return them with these aggregates and ``row_count``.
 
-    Whatever is later sent to a block meets these rows where they lie, so they are never shuffled.
-    A task that makes its own blocks writes one file for each.
+    Whatever is later joined by that key meets these rows where they lie, so they are not shuffled.
+    A task writes a file for each bucket that it has rows of, so it should have few keys or buckets.
     """
     spark, observation = rows.sparkSession, Observation()
     figures = {"row_count": F.count("*"), **figures}
     observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
     allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    name, path = f"blocks_{uuid4().hex}", scratch_folder(spark, "blocks") + "/rows"
+    name, path = f"buckets_{uuid4().hex}", scratch_folder(spark, "buckets") + "/rows"
     with _writing(spark):
-        writer = observed.write.bucketBy(min(shuffle_partitions(spark), allowed), "block")
+        writer = observed.write.bucketBy(min(shuffle_partitions(spark), allowed), key)
         writer.saveAsTable(name, "parquet", path=path)
     # Only a named table is read as bucketed. Its files outlast the name, as it is an external one.
     stored = spark.table(name)
