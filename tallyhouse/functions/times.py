@@ -37,6 +37,11 @@ def moment(time: datetime) -> Column:
     return F.lit(as_utc(time).isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(day: date) -> Column:
+    """A literal date. ``F.lit`` fails on years before 1000."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def minutes(count: Column | int) -> Column:
     """An interval of ``count`` minutes."""
     return F.expr("INTERVAL 1 MINUTE") * count

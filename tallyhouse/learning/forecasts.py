@@ -7,6 +7,7 @@ depends on the unit of money, and no amount is clipped.
 """
 
 from calendar import monthrange
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from statistics import median
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
+from tallyhouse.functions.times import calendar_day
 from tallyhouse.learning.linear import AMOUNT, CHANCE, LinearModel
 from tallyhouse.sources.scratch import cached
 
@@ -24,7 +26,10 @@ HALF_LIFE_DAYS = 90
 # A day with so many times the orders of the median day is a bulk entry, such as a migration.
 BULK_DAY_FACTOR = 30
 
-ORDER_FEATURES = ["log_orders", "log_recent_orders", "log_recency", "log_tenure"]
+# A customer with a lower chance of ordering counts as lapsed, and is expected to spend nothing.
+LAPSED_BELOW = 0.2
+
+ORDER_FEATURES = ["log_orders", "log_recent_orders", "log_recency", "log_tenure", "only_bulk"]
 WEB_FEATURES = ["log_recent_events", "log_event_recency"]
 COUNT_FEATURES = ["recent_orders", "log_relative_income"]
 
@@ -63,20 +68,23 @@ def shift_quarters(day: date, quarters: int) -> date:
 def order_snapshots(orders: DataFrame, cutoffs: list[date], bulk_days: list[date]) -> DataFrame:
     """Order features and outcomes for each ``cutoff`` and each customer with an order before it.
 
-    ``order_value`` is the geometric mean of the amounts, which one typing error hardly moves.
+    ``order_value`` estimates the mean amount from its logarithms, so a typing error weighs little.
     """
     day, amount, cutoff = F.col("order_date"), F.col("order_amount"), F.col("cutoff")
-    past, coming, timely = day < cutoff, day >= cutoff, ~day.isin(bulk_days)
+    past, coming, timely = day < cutoff, day >= cutoff, ~day.isin(list(map(calendar_day, bulk_days)))
     any_age = F.when(past, F.datediff(cutoff, day))
-    age, recent = F.when(timely, any_age), F.zeroifnull(_recent_count(F.when(timely, any_age)))
+    age = F.when(timely, any_age)
 
     def net_spend(period: Column) -> Column:
         return F.greatest(money.total(F.when(period, amount)), F.lit(0))
 
-    def log_days(days: Column) -> Column:
-        return F.log1p(F.nvl(days, F.lit(4 * HALF_LIFE_DAYS)))
+    def of_ages(aggregate: Callable[[Column], Column]) -> Column:
+        """The dates of bulk days count only for a customer who has no others."""
+        return F.coalesce(aggregate(age), aggregate(any_age))
 
-    log_amount = F.when(past & (amount > 0), F.log(amount)).cast("decimal(18,12)")
+    log_amount = F.when(past & (amount > 0), F.log(amount))
+    centre, square = (F.avg(F.pow(log_amount, n).cast("decimal(18,12)")) for n in (1, 2))
+    scatter = square.cast("double") - F.pow(centre, 2)
     return (
         _at_each(orders.where(F.col("customer_id").isNotNull()), cutoffs)
         .where(day < F.add_months(cutoff, 3))
@@ -85,11 +93,12 @@ def order_snapshots(orders: DataFrame, cutoffs: list[date], bulk_days: list[date
             F.min(any_age).cast("long").alias("recency_days"),
             net_spend(past & (day >= F.add_months(cutoff, -3))).alias("previous_spend"),
             F.log1p(F.count(any_age)).alias("log_orders"),
-            recent.alias("recent_orders"),
-            F.log1p(recent).alias("log_recent_orders"),
-            log_days(F.min(age)).alias("log_recency"),
-            log_days(F.max(age)).alias("log_tenure"),
-            F.zeroifnull(F.exp(F.avg(log_amount))).alias("order_value"),
+            of_ages(_recent_count).alias("recent_orders"),
+            F.log1p(of_ages(_recent_count)).alias("log_recent_orders"),
+            F.log1p(of_ages(F.min)).alias("log_recency"),
+            F.log1p(of_ages(F.max)).alias("log_tenure"),
+            (F.count(age) == 0).cast("double").alias("only_bulk"),
+            F.zeroifnull(F.exp(centre + F.log1p(scatter / 2))).alias("order_value"),
             F.bool_or(coming).alias("ordered_again"),
             net_spend(coming).alias("actual_spend"),
             F.count_if(coming & timely).alias("next_orders"),
@@ -161,19 +170,24 @@ def fit_future_spend(
     with cached(snapshots) as examples:
         chance = LinearModel.fit(examples, ORDER_FEATURES, "returned", CHANCE)
         count = LinearModel.fit(examples.where("returned"), COUNT_FEATURES, "next_orders", AMOUNT)
-        shortfall = F.try_divide(F.sum("actual_spend"), F.sum(expected_spend(chance, count)))
+        expected = expected_spend(chance, count, lapsed_below=0)
+        shortfall = F.try_divide(F.sum("actual_spend"), F.sum(expected))
         quarters = examples.groupBy("cutoff").agg(shortfall.alias("shortfall"))
         (factor,) = quarters.agg(F.nvl(F.median("shortfall"), F.lit(1.0))).first()
         return chance, count.scaled(factor)
 
 
-def expected_spend(chance: LinearModel, multiple: LinearModel) -> Column:
+def expected_spend(
+    chance: LinearModel, multiple: LinearModel, lapsed_below: float = LAPSED_BELOW
+) -> Column:
     """What the models of :func:`fit_future_spend` expect of a row of :func:`spend_snapshots`."""
-    return chance.prediction() * multiple.prediction() * F.col("order_value")
+    spend = chance.prediction() * multiple.prediction() * F.col("order_value")
+    return F.when(chance.prediction() < lapsed_below, 0.0).otherwise(spend)
 
 
 def _at_each(rows: DataFrame, cutoffs: list[date]) -> DataFrame:
-    return rows.withColumn("cutoff", F.explode(F.lit(cutoffs).cast("array<date>")))
+    days = F.array(*map(calendar_day, cutoffs)).cast("array<date>")
+    return rows.withColumn("cutoff", F.explode(days))
 
 
 def _recent_count(age: Column, count: Column | int = 1) -> Column:
