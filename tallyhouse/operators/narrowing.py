@@ -9,7 +9,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import MINUTES_PER_HOUR, minute_number, minutes, moment, tick_minute
+from tallyhouse.functions.times import (
+    MINUTES_PER_HOUR,
+    calendar_day,
+    minute_number,
+    minutes,
+    moment,
+    tick_minute,
+)
 from tallyhouse.operators.joins import with_keys
 
 Narrowing = Callable[[DataFrame], DataFrame]
@@ -28,7 +35,8 @@ def on_dates_of(batch: DataFrame, key: str) -> Narrowing:
     """The narrowing to the dates in column ``key`` of a batch, null included, as a plain filter."""
     days, value = {day for (day,) in batch.select(key).distinct().collect()}, F.col(key)
     known = sorted(days - {None})
-    ranges = [value.between(*ends) for ends in _bridged([(day, day) for day in known])]
+    stretches = _bridged([(day, day) for day in known])
+    ranges = [value.between(calendar_day(first), calendar_day(last)) for first, last in stretches]
     listed = reduce(or_, ranges, F.lit(False)) & value.cast("string").isin(list(map(str, known)))
     return lambda rows: rows.where(listed | value.isNull() if None in days else listed)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.schemas import COLUMNS, lacks_a_column, marking_schema
@@ -53,8 +54,8 @@ class Feed:
         path = self.inputs.path(f"{{{table}.parquet}}")
         rows = reader.load(path, "parquet", basePath=self.inputs.location)
         refusal = F.raise_error(F.concat("_metadata.file_path", F.lit(" lacks a declared column")))
-        is_sound = F.when(lacks_a_column(table), refusal).otherwise(True)
-        return rows.where(is_sound).select(*COLUMNS[table])
+        checked = F.when(lacks_a_column(table), refusal).otherwise(F.struct(*COLUMNS[table]))
+        return rows.select(evaluated_once(checked).alias("row")).select("row.*")
 
     def read_fixed(self, table: str) -> DataFrame:
         """An input table as it is now."""
