@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -49,11 +50,11 @@ _JOB_MODULES = (
 _READERS = {date: date.fromisoformat, datetime: lambda text: as_utc(datetime.fromisoformat(text))}
 
 
-def available_jobs() -> dict[str, Job]:
+def available_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a session, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -62,11 +63,11 @@ def available_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one analytics job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in available_jobs().items():
+    for name, job in available_jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.partition("\n")[0]
         if name in scheduled.SCHEDULES:
@@ -80,9 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job named on the command line."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
