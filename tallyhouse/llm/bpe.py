@@ -7,7 +7,7 @@ Decoding joins the ids to the table of their bytes.
 
 import base64
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_binaries, as_lists, bounds_of, from_binaries
@@ -45,6 +46,7 @@ def encode(
     ranks: Mapping[bytes, int],
     pattern: str = SPLIT_PATTERN,
     block_bytes: int = BLOCK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``(doc_id, token_ids, packed_ids)`` for each row, without special tokens.
 
@@ -53,6 +55,8 @@ def encode(
     be null or repeated, as each row is encoded by itself. Other columns are ignored, and an empty
     table gives no rows.
 
+    With ``round_trip``, the ids are also ``decoded`` as by :func:`decode`, before leaving the task.
+
     Letters and digits are those of the ``regex`` package's Unicode version. A tokenizer library
     built on an older version splits differently at characters that were assigned since.
     """
@@ -70,10 +74,11 @@ def encode(
     distinct = spread(corpus.words().select("word"), "word").distinct()
     ids = F.arrow_udf(encode_words, "binary")("word")
     vocabulary, _ = store_bucketed(distinct.withColumn("ids", ids), "word")
+    token_bytes = _token_bytes(documents.sparkSession, ranks) if round_trip else None
     return corpus.meet(
         corpus.look_up(vocabulary),
-        partial(_reassemble, id_type=id_type),
-        "doc_id long, token_ids array<int>, packed_ids binary",
+        partial(_reassemble, id_type=id_type, token_bytes=token_bytes),
+        "doc_id long, token_ids array<int>, packed_ids binary" + ", decoded binary" * round_trip,
     )
 
 
@@ -84,13 +89,10 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int], keep: list[str]) -> D
     each batch where they are. A null or empty list gives no bytes, and one with a null or unknown
     id gives null.
     """
-    table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-    token_bytes = encoded.sparkSession.sparkContext.broadcast(table)
+    token_bytes = _token_bytes(encoded.sparkSession, ranks)
 
     def join_bytes(lists: pa.Array) -> pa.Array:
-        matches = pc.index_in(lists.flatten(), token_bytes.value["id"])
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(as_lists(token_bytes.value["bytes"].take(matches), bounds), b"")
+        return _join_bytes(lists, token_bytes.value)
 
     return encoded.select(*keep, F.arrow_udf(join_bytes, "binary")("token_ids").alias("decoded"))
 
@@ -124,7 +126,9 @@ def _pre_tokens(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
     return pieces.flatten(), pieces.value_lengths().to_numpy()
 
 
-def _reassemble(block: CodedBlock, entries: pa.Table, id_type: np.dtype) -> pa.Table:
+def _reassemble(
+    block: CodedBlock, entries: pa.Table, id_type: np.dtype, token_bytes: Broadcast | None
+) -> pa.Table:
     packed = entries.sort_by("slot")["ids"]
     lengths = pc.binary_length(packed).to_numpy() // id_type.itemsize
     ids_of_slot = as_lists(from_binaries(packed, id_type).astype(np.int32), bounds_of(lengths))
@@ -133,6 +137,24 @@ def _reassemble(block: CodedBlock, entries: pa.Table, id_type: np.dtype) -> pa.T
         in_order = ids_of_slot.take(run.slots)
         ids = in_order.flatten().to_numpy()
         bounds = bounds_of(in_order.value_lengths().to_numpy())[run.bounds]
-        columns = [run.doc_ids, as_lists(ids, bounds), as_binaries(np.asarray(ids, "<i4"), bounds)]
-        parts.append(pa.record_batch(columns, ["doc_id", "token_ids", "packed_ids"]))
+        columns = {
+            "doc_id": run.doc_ids,
+            "token_ids": as_lists(ids, bounds),
+            "packed_ids": as_binaries(np.asarray(ids, "<i4"), bounds),
+        }
+        if token_bytes:
+            columns["decoded"] = _join_bytes(columns["token_ids"], token_bytes.value)
+        parts.append(pa.record_batch(columns))
     return pa.Table.from_batches(parts)
+
+
+def _token_bytes(spark: SparkSession, ranks: Mapping[bytes, int]) -> Broadcast:
+    table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+    return spark.sparkContext.broadcast(table)
+
+
+def _join_bytes(lists: pa.Array, token_bytes: pa.RecordBatch) -> pa.Array:
+    """A left hash join of all ids with the table, after which each list's bytes are made one."""
+    matches = token_bytes["bytes"].take(pc.index_in(lists.flatten(), token_bytes["id"]))
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.binary_join(as_lists(matches, bounds), b"")

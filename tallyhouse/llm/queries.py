@@ -8,24 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, class_model
+from tallyhouse.llm.archives import convert_archives
 from tallyhouse.llm.decontamination import contamination
 from tallyhouse.llm.inverted_index import build_index
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.quality_classifier import fit_quality_model, quality_score
 from tallyhouse.llm.quality_rules import fit_line_model, quality_report
 from tallyhouse.llm.simhash import near_duplicate_groups
-from tallyhouse.llm.stores import store, texts_of
+from tallyhouse.llm.stores import read_table, store, texts_of
 from tallyhouse.llm.substring_dedup import remove_repeated_windows
 from tallyhouse.llm.suffix_dedup import remove_repeated_passages
 
 GOOD_SCORE = 0.7
 
 
-def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """A table of the input folder."""
-    return spark.read.parquet(f"{input_dir}/{table}.parquet")
-
-
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each document's words, symbols and repeats, and tell whether the rules keep it."""
     documents = _documents(spark, input_dir)
@@ -47,12 +43,12 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Encode each document to token ids and decode them again, with a digest of each."""
-    ranks = bpe.read_ranks()
-    encoded = bpe.encode(_documents(spark, input_dir), ranks).withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2("packed_ids", 256)}
+    return bpe.encode(_documents(spark, input_dir), bpe.read_ranks(), round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, ranks, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -107,6 +103,12 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def convert_legacy_archives(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Convert every ARC file in a folder to a WARC file, and list those."""
+    files = spark.read.load(input_dir, "binaryFile", pathGlobFilter="*.{arc,arc.gz}")
+    return convert_archives(files.select("path"), output_dir)
+
+
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return texts_of(read_table(spark, input_dir, "documents"))
 
