@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import warc
+from tallyhouse import cli
+from tallyhouse.llm import queries, warc
 from tallyhouse.llm.arc import Damage, read_arc
 from tallyhouse.llm.archive_files import open_archive
 from tallyhouse.llm.archives import convert_archives, read_records
@@ -111,5 +112,14 @@ def test_a_rerun_from_spark_read_content_writes_the_same_files(session, tmp_path
     assert_rows(responses.select("url"), [("http://a.example/3",)])
 
 
+def test_the_command_line_converts_a_folder(spark, tmp_path):
+    (tmp_path / "old 100%.arc").write_bytes(opening(2) + record(2, "http://a.example/", HTTP))
+    (tmp_path / "notes.txt").write_text("no archive")
+    folders = ["--input-dir", str(tmp_path), "--output-dir", str(tmp_path / "out")]
+    cli.main(["convert_legacy_archives", *folders], modules=[queries])
+    records = read_records(paths(spark, *(tmp_path / "out").iterdir()))
+    assert_rows(records.select("record_type"), [("warcinfo",), ("response",)])
+
+
 def test_empty_table(session, tmp_path):
     assert read_records(convert_archives(paths(session), str(tmp_path))).isEmpty()

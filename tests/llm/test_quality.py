@@ -121,7 +121,8 @@ def test_empty_tables(session):
 
 
 def test_rules_on_the_sample_keep_good_documents_and_reject_bad_ones(spark):
-    verdicts = {row[0]: row for row in queries.quality_verdicts(spark, sample_dir("0.01")).collect()}
+    rows = queries.quality_verdicts(spark, sample_dir("0.01")).collect()
+    verdicts = {row.doc_id: row for row in rows}
     for row in sample_table("documents"):
         assert verdicts[row["doc_id"]][1:7] == plain_counts(row["text"])
     judged = [(row["quality"], verdicts[row["doc_id"]]) for row in sample_table("labels")]
