@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import bpe
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.quality_rules import drop_low_quality
-from tallyhouse.llm.queries import read_table
 from tallyhouse.llm.simhash import drop_near_duplicates
-from tallyhouse.llm.stores import store
+from tallyhouse.llm.stores import read_table, store
 from tallyhouse.llm.suffix_dedup import remove_repeated_passages
 from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import discard
@@ -55,10 +54,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, and a digest of what they decode to. A null text has none."""
-    ranks = bpe.read_ranks()
-    encoded = bpe.encode(docs, ranks).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    decoded = bpe.decode(encoded, ranks, keep=["doc_id", "n_tokens", "token_ids"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return bpe.encode(docs, bpe.read_ranks(), round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
