@@ -68,7 +68,7 @@ def shift_quarters(day: date, quarters: int) -> date:
 def order_snapshots(orders: DataFrame, cutoffs: list[date], bulk_days: list[date]) -> DataFrame:
     """Order features and outcomes for each ``cutoff`` and each customer with an order before it.
 
-    ``order_value`` estimates the mean amount from its logarithms, so a typing error weighs little.
+    ``order_value`` estimates the mean amount from logarithms, so a typing error weighs little.
     """
     day, amount, cutoff = F.col("order_date"), F.col("order_amount"), F.col("cutoff")
     past, coming, timely = day < cutoff, day >= cutoff, ~day.isin(list(map(calendar_day, bulk_days)))

@@ -5,13 +5,12 @@ pass, writes the outcome to the shared folder and learns from that same write wh
 Only the two path functions return pairs of nodes; the others keep one row per node or edge.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import (
     hot_keys,
+    pieces_needed,
     salted_join,
     splittable_join,
     stored_if_any,
@@ -45,13 +44,13 @@ def shortest_paths_from(first_edges: DataFrame, edges: DataFrame) -> DataFrame:
     """
     hops, pair = F.col("hops"), ["src", "dst"]
     strides, size = materialize_measured(_shortest(edges.withColumn("hops", F.lit(1))))
-    found = [materialize(_shortest(first_edges.withColumn("hops", F.lit(1))))]
-    reach = length = 1
+    new, figures = materialize_measured(_shortest(first_edges.withColumn("hops", F.lit(1))))
+    found, stride_count, reach, length = [new], size["row_count"], 1, 1
     while True:
-        known, frontier, layers = union_all(found), found[-1].where(hops > reach - length), []
-        extend = _extension_by(strides, like=frontier)
+        known, frontier, layers = union_all(found), new.where(hops > reach - length), []
+        steps = _Strides(strides, stride_count, frontier, figures["row_count"])
         for _ in range(JOINS_PER_SEARCH_PASS):
-            frontier = _shortest(extend(frontier)).join(known.select(pair), pair, "anti")
+            frontier = _shortest(steps.after(frontier)).join(known.select(pair), pair, "anti")
             layers.append(frontier)
             reach += length
         new, figures = materialize_measured(
@@ -61,9 +60,9 @@ def shortest_paths_from(first_edges: DataFrame, edges: DataFrame) -> DataFrame:
         if not figures["longest"]:
             discard(strides)
             return union_all(found)
-        if (longer := _doubled(strides, size["row_count"])) is not None:
+        if longer := steps.doubled(size["row_count"]):
             discard(strides)
-            strides, length = longer, 2 * length
+            (strides, stride_count), length = longer, 2 * length
 
 
 def longest_path_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -93,8 +92,8 @@ def longest_path_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             own = union_all([*settled, moves]).where(hops == 0)
             return own.select("src", F.when(level < reach, level)).toDF("node", "level")
         wanted = moves.where((hops > 0) & (level > reach - 2 * length))
-        if (longer := _doubled(wanted, size["row_count"])) is not None:
-            moves, length = moves.where(hops == 0).unionByName(longer), 2 * length
+        if longer := _Strides(wanted, found["row_count"]).doubled(size["row_count"]):
+            moves, length = moves.where(hops == 0).unionByName(longer[0]), 2 * length
         settled.append(moves.where(level <= reach - length))
         moves = moves.where(level > reach - length)
 
@@ -158,38 +157,50 @@ def _smallest_origins(edges: DataFrame, symmetric: bool) -> DataFrame:
             links = links.union(labels.select(node, label))
 
 
-def _doubled(strides: DataFrame, edge_count: int) -> DataFrame | None:
-    """Every two strides in a row as one; None if a count made beforehand finds too many."""
-    ends = strides.unpivot([], ["src", "dst"], "end", "via").groupBy("via")
-    pairs = F.count_if(F.col("end") == "dst").cast("double") * F.count_if(F.col("end") == "src")
-    (needed,) = ends.agg(pairs.alias("pairs")).agg(F.zeroifnull(F.sum("pairs"))).first()
-    if needed > MAX_STRIDES_PER_EDGE * edge_count:
-        return None
-    return materialize(_extension_by(strides, like=strides)(strides).distinct())
+class _Strides:
+    """Stored ``(src, dst, hops)``, ready to be appended to paths.
 
+    One count finds the nodes to salt: forks, where many strides start, and funnels, where many
+    strides or ``paths`` end. It also tells how many pairs of strides there are.
+    """
 
-def _extension_by(tails: DataFrame, like: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that continues paths by each of the stored ``tails`` that starts at their end.
+    def __init__(
+        self, rows: DataFrame, count: int, paths: DataFrame | None = None, path_count: int = 0
+    ):
+        self._rows, spark, end = rows, rows.sparkSession, F.col("end")
+        ends = rows.unpivot([], ["src", "dst"], "end", "via")
+        if paths:
+            ends = ends.union(paths.select(F.lit("path"), "dst"))
+        leaving, arriving = F.count_if(end == "src"), F.count_if(end != "src")
+        nodes = ends.groupBy("via").agg(
+            pieces_needed(spark, leaving, count).alias("fork"),
+            pieces_needed(spark, arriving, count + path_count).alias("funnel"),
+            (F.count_if(end == "dst").cast("double") * leaving).alias("pairs"),
+        )
+        nodes, found = materialize_measured(
+            nodes, fork=F.count("fork"), funnel=F.count("funnel"), pairs=F.sum("pairs")
+        )
+        self._pairs = found["pairs"] or 0
+        self._forks, self._funnels = (
+            nodes.select("via", F.col(kind).alias("_pieces")).dropna() if found[kind] else None
+            for kind in ("fork", "funnel")
+        )
 
-    Nodes are salted if many tails start there, and if many of the paths ``like`` end there.
-    """
-    tails = tails.selectExpr("src AS via", "dst", "hops")
-    ends = tails.selectExpr("via", "true AS outward").union(like.selectExpr("dst", "false"))
-    outward = F.col("outward")
-    hubs, counts = materialize_measured(
-        hot_keys(ends, ["via", "outward"]), forks=F.count_if(outward), funnels=F.count_if(~outward)
-    )
-    forks = hubs.where(outward).drop("outward") if counts["forks"] else None
-    funnels = hubs.where(~outward).drop("outward") if counts["funnels"] else None
-
-    def extend(paths: DataFrame) -> DataFrame:
+    def after(self, paths: DataFrame) -> DataFrame:
+        """Each path continued by each stride that starts at its end."""
         heads = paths.withColumnsRenamed({"dst": "via", "hops": "head_hops"})
-        rests, heads, fork_salt = with_salt(forks, tails, heads, ["via"], deal_by="dst")
-        heads, rests, funnel_salt = with_salt(funnels, heads, rests, ["via"], deal_by="src")
-        joined = rests.join(heads, ["via", *fork_salt, *funnel_salt])
+        tails = self._rows.selectExpr("src AS via", "dst", "hops")
+        tails, heads, fork_salt = with_salt(self._forks, tails, heads, ["via"], deal_by="dst")
+        heads, tails, funnel_salt = with_salt(self._funnels, heads, tails, ["via"], deal_by="src")
+        joined = tails.join(heads, ["via", *fork_salt, *funnel_salt])
         return joined.withColumn("hops", F.col("head_hops") + F.col("hops")).select(*paths.columns)
 
-    return extend
+    def doubled(self, edge_count: int) -> tuple[DataFrame, int] | None:
+        """Every two strides in a row as one, and their number; None if there would be too many."""
+        if self._pairs > MAX_STRIDES_PER_EDGE * edge_count:
+            return None
+        longer, found = materialize_measured(self.after(self._rows).distinct())
+        return longer, found["row_count"]
 
 
 def _shortest(paths: DataFrame) -> DataFrame:

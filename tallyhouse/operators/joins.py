@@ -49,9 +49,14 @@ def hot_among(sizes: DataFrame, keys: list[str], size: str) -> DataFrame:
 
     Fewer keys than there are shuffle partitions can be hot, so the list is safe to broadcast.
     """
-    share = sizes.agg(F.sum(size) / shuffle_partitions(sizes.sparkSession)).scalar()
-    pieces = F.ceil(F.try_divide(F.col(size) * _PIECES_PER_SHARE, share))
-    return sizes.where(F.col(size) > share).select(*keys, pieces.alias("_pieces"))
+    pieces = pieces_needed(sizes.sparkSession, F.col(size), sizes.agg(F.sum(size)).scalar())
+    return sizes.select(*keys, pieces.alias("_pieces")).dropna(subset="_pieces")
+
+
+def pieces_needed(spark: SparkSession, size: Column, total: Column | int) -> Column:
+    """Into how many pieces to cut a key with ``size`` of ``total`` rows; null unless it is hot."""
+    shares = F.try_divide(size.cast("double") * shuffle_partitions(spark), F.lit(total))
+    return F.when(shares > 1, F.ceil(shares * _PIECES_PER_SHARE))
 
 
 def stored_if_any(hot: DataFrame) -> DataFrame | None:

@@ -111,13 +111,14 @@ def test_searches_have_no_depth_limit(spark):
 def test_a_search_does_not_pair_up_the_edges_of_a_hub(monkeypatch, spark):
     spokes = [edge for node in range(100, 200) for edge in ((node, -1), (-1, node + 100))]
     nodes, edges = as_tables(spark, [*pairwise(range(11)), *spokes])
-    sizes, materialize = [], graph.materialize
+    sizes, materialize_measured = [], graph.materialize_measured
 
-    def measured(rows):
-        sizes.append(rows.count())
-        return materialize(rows)
+    def measured(rows, **figures):
+        stored, found = materialize_measured(rows, **figures)
+        sizes.append(stored.where("hops > 0").count() if "hops" in rows.columns else 0)
+        return stored, found
 
-    monkeypatch.setattr(graph, "materialize", measured)
+    monkeypatch.setattr(graph, "materialize_measured", measured)
     paths = graph.shortest_paths_from(edges.where("src = 0"), edges)
     assert_rows(paths, [(0, node, node) for node in range(1, 11)])
     levels = graph.longest_path_levels(nodes, edges).where("node BETWEEN 0 AND 10")
