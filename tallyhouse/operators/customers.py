@@ -105,7 +105,7 @@ def patterns_from_totals(
     copies = F.col("copies") * F.col("demographic_copies")
     spent = money.from_cents(F.col("cents"), copies)
     counted = distinct_customers(customers)
-    return splittable_join(counted, totals, ["customer_id"]).select(
+    return splittable_join(totals, counted, ["customer_id"]).select(
         *CUSTOMER,
         (F.col("orders") * copies).alias("order_count"),
         spent.alias("total_spent"),
