@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.deliveries import audit_deliveries
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import products
 from tallyhouse.plans.project import Project
 from tallyhouse.sources import csv_export
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.literals import literal_table
+from tallyhouse.sources.schemas import DELIVERIES
 
 
 def load_customers_csv(
@@ -43,3 +46,9 @@ def rejected_csv_lines(spark: SparkSession, input_dir: str) -> DataFrame:
         )
         for target in products.select(resource_type="csv_file")
     )
+
+
+def delivery_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Hold each delivery against its notices, and count the rows that came again or too early."""
+    delivered = {source: read_input(spark, input_dir, rows) for source, rows in DELIVERIES.items()}
+    return audit_deliveries(read_input(spark, input_dir, "source_arrivals"), delivered)

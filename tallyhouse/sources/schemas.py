@@ -85,6 +85,17 @@ COLUMNS = {
         "cron_schedule": "string",
         "selection": "string",
     },
+    "source_arrivals": {"arrival_id": "bigint", "source": "string", "arrived_at": "timestamp_ntz"},
+}
+
+# For the sources that deliver further rows each time, the table of those rows with their arrival.
+DELIVERIES = {
+    "raw_customers": "arriving_customers",
+    "raw_orders": "arriving_orders",
+    "web_events": "arriving_web_events",
+}
+COLUMNS |= {
+    table: COLUMNS[source] | {"arrived_at": "timestamp_ntz"} for source, table in DELIVERIES.items()
 }
 
 # Stored types that the Parquet reader turns into a declared type without loss.

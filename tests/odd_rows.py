@@ -12,7 +12,7 @@ from math import inf, nan
 from random import Random
 
 from tallyhouse.jobs.year_end import AUDIT_END, AUDIT_START
-from tallyhouse.sources.schemas import COLUMNS
+from tallyhouse.sources.schemas import COLUMNS, DELIVERIES
 
 HOT_ID = 7
 LARGEST = 2**63 - 1
@@ -76,7 +76,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of all input tables, by name."""
     draw = Random(seed)
     customers, orders = _customers(draw), _orders(draw)
-    return {
+    made = {
         "raw_customers": customers,
         "raw_orders": orders,
         "customer_demographics": _demographics(draw),
@@ -92,6 +92,12 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "dataset_runs": _steps(draw),
         "job_schedules": _jobs(draw),
     }
+    times = [datetime(2026, 1, 1, 6, minute) for minute in range(5)]
+    for source, table in DELIVERIES.items():
+        made[table] = [(*row, draw.choice(times[:4])) for row in made[source]]
+    names = [*DELIVERIES, "RAW_ORDERS", "unknown"]
+    notices = [(number, draw.choice(names), draw.choice(times)) for number in range(20)]
+    return made | {"source_arrivals": notices}
 
 
 def csv_line(row: tuple) -> str:
