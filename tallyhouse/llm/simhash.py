@@ -30,8 +30,9 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 TILE_SIZE = 8192
 
-# About how many fingerprints may be compared among themselves before more bands must agree.
-SHARD_SIZE = 1 << 18
+# About how many fingerprints may be compared among themselves before more bands must agree. With
+# fewer, the many small tiles of a further band cost more than the comparisons that they save.
+SHARD_SIZE = 1 << 20
 
 _SHINGLE_SEED = 42
 _PAIRS_AT_ONCE = 1 << 16
