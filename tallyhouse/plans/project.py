@@ -115,7 +115,7 @@ class Project:
     def row_count(self, name: str) -> int | None:
         """The rows stored for a product, from the log where it has them; None without a table."""
         version = self.version(name)
-        if version is None or not version.parts:
+        if version is None or PRODUCTS[name].is_view:
             return None
         return self.read(name).count() if version.row_count is None else version.row_count
 

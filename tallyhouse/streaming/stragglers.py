@@ -32,7 +32,8 @@ class Stragglers:
     def apply_on_time(self, rows: DataFrame, time: str, batch: Batch) -> None:
         """Apply the rows near the batch's median time, and hold the others back."""
         minute = minute_number(F.col(time))
-        (median,) = rows.agg(F.percentile_approx(minute, 0.5)).first()
+        # The median is exact, so a replay of the batch divides its rows in the same way.
+        (median,) = rows.agg(F.median(minute)).first()
         on_time = F.abs(minute - F.lit(median)) <= ON_TIME_MINUTES
         write = self._held.append if self._waiting() else self._held.replace
         write(rows.where(~on_time).withColumn("held_in", F.lit(batch.number)), batch=batch)
