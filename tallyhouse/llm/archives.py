@@ -38,7 +38,7 @@ _RECORD = """path string, record_id string, record_type string, url string, date
 
 def list_captures(archives: DataFrame) -> DataFrame:
     """A row for each record of ARC files, without its payload, and for each damaged stretch."""
-    return _from_files(spread(_distinct_files(archives), "path"), _captures, _CAPTURE)
+    return _from_files(_distinct_files(archives), _captures, _CAPTURE)
 
 
 def convert_archives(
@@ -63,20 +63,19 @@ def convert_archives(
     files, captures = _distinct_files(archives), store(list_captures(archives))
     revisits = store(_revisits(captures, preference, min_revisit_bytes))
     folder = Folder(archives.sparkSession, output_dir).location
-    tasks = spread(files, "path").join(revisits, "path", "left")
+    tasks = files.join(revisits, "path", "left")
     return store(_from_files(tasks, partial(_convert, folder=folder), _MANIFEST))
 
 
 def read_records(archives: DataFrame) -> DataFrame:
     """The records of WARC files, each checked against its declared length and block digest."""
-    return _from_files(spread(_distinct_files(archives), "path"), _records, _RECORD)
+    return _from_files(_distinct_files(archives), _records, _RECORD)
 
 
 def _distinct_files(archives: DataFrame) -> DataFrame:
-    named = archives.where(F.col("path").isNotNull())
-    if "content" in archives.columns:
-        return named.select("path", "content").dropDuplicates(["path"])
-    return named.select("path").distinct()
+    """Spread out explicitly, as Spark would take a table of paths to be little work."""
+    columns = [name for name in ("path", "content") if name in archives.columns]
+    return spread(archives.select(columns).dropna(subset="path"), "path").dropDuplicates(["path"])
 
 
 def _revisits(captures: DataFrame, preference: Column | None, min_bytes: int) -> DataFrame:

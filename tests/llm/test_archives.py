@@ -112,6 +112,15 @@ def test_a_rerun_from_spark_read_content_writes_the_same_files(session, tmp_path
     assert_rows(responses.select("url"), [("http://a.example/3",)])
 
 
+def test_few_small_paths_are_still_read_by_several_tasks(session, tmp_path):
+    files = [tmp_path / f"{number}.arc" for number in range(16)]
+    for file in files:
+        file.write_bytes(opening(1))
+    manifest = convert_archives(paths(session, *files), str(tmp_path / "out"))
+    assert len(manifest.inputFiles()) > 1
+    assert read_records(manifest).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_the_command_line_converts_a_folder(spark, tmp_path):
     (tmp_path / "old 100%.arc").write_bytes(opening(2) + record(2, "http://a.example/", HTTP))
     (tmp_path / "notes.txt").write_text("no archive")
