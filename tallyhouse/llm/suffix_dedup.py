@@ -61,11 +61,17 @@ def remove_repeated_passages(
     matches = store(_sorted_by(suffixes, "suffix").mapInArrow(partial(_match, **lengths), _MATCH))
     discard(heads)
 
-    at_edge = F.col("unsettled").isNotNull()
-    earliest = F.min("rank").over(Window.partitionBy("unsettled"))
-    across = matches.where(at_edge).withColumn("earliest", earliest).where("rank > earliest")
-    spans = matches.where(~at_edge).union(across.drop("earliest"))
-    return corpus.cut(spans.select("address", "length"))
+    # A batch leaves a window unsettled in one document only, so it adds one row to its group.
+    across_edges = (
+        matches.where("unsettled IS NOT NULL")
+        .groupBy("unsettled", "rank", "length")
+        .agg(F.collect_list("address").alias("addresses"))
+        .withColumn("earliest", F.min("rank").over(Window.partitionBy("unsettled")))
+        .where("rank > earliest")
+        .select(F.explode("addresses").alias("address"), "length")
+    )
+    within_batches = matches.where("unsettled IS NULL").select("address", "length")
+    return corpus.cut(within_batches.union(across_edges))
 
 
 def minimisers(hashes: np.ndarray, choices: int) -> np.ndarray:
