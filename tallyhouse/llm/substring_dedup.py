@@ -25,6 +25,8 @@ WINDOW_WORDS = 13
 # With this width and three rows, about 1% of the windows that occur once are estimated repeated.
 COUNTERS_PER_WINDOW = 4.0
 
+_SETTLED_PER_ROW = 256
+
 # One odd multiplier for the hash function of each row of the sketch.
 _ROW_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -49,12 +51,12 @@ def remove_repeated_windows(
     groups = corpus.meet(
         suspects,
         partial(_group_in_block, length=window_words),
-        "high long, low long, rank long, earliest array<long>, later array<long>",
+        "high long, low long, rank long, addresses array<long>",
     )
-    # However frequent a window is, each block has sent just one row for it.
-    is_first = F.col("rank") == F.min("rank").over(Window.partitionBy("high", "low"))
-    repeats = F.when(is_first, F.col("later")).otherwise(F.concat("earliest", "later"))
-    starts = groups.select(repeats.alias("repeats")).select(F.explode("repeats").alias("address"))
+    # However frequent a window is, each block has sent just one document for it.
+    earliest = F.min("rank").over(Window.partitionBy("high", "low"))
+    repeats = groups.withColumn("earliest", earliest).where("rank IS NULL OR rank > earliest")
+    starts = repeats.select(F.explode("addresses").alias("address"))
     return corpus.cut(starts.withColumn("length", F.lit(window_words)))
 
 
@@ -111,7 +113,11 @@ def _merge_and_answer(parts: pa.Table, counters_per_window: float) -> pa.Table:
 
 
 def _group_in_block(block: Block, answers: pa.Table, length: int) -> pa.Table:
-    """A row for each suspect window: its digest, its earliest document here, and its addresses."""
+    """A row for each suspect window: its digest, and its addresses in its earliest document here.
+
+    Its other occurrences are repeats already. They travel in rows without a rank and with keys of
+    their own, so that those of a frequent window never meet in one task.
+    """
     starts = block.words.windows(length)
     hashes = block.words.rolling_hashes(length)[starts]
     by_hash = np.argsort(hashes)
@@ -126,12 +132,13 @@ def _group_in_block(block: Block, answers: pa.Table, length: int) -> pa.Table:
     addresses, bounds = block.addresses(starts[order]), run_bounds(high, low)
     firsts = bounds[:-1]
     later = ranks > np.repeat(ranks[firsts], np.diff(bounds))
-    return pa.table(
-        {
-            "high": high[firsts],
-            "low": low[firsts],
-            "rank": ranks[firsts],
-            "earliest": as_lists(addresses[~later], bounds_of(~later)[bounds]),
-            "later": as_lists(addresses[later], bounds_of(later)[bounds]),
-        }
-    )
+    settled = np.sort(addresses[later])
+    packs = np.append(np.arange(0, len(settled), _SETTLED_PER_ROW), len(settled))
+    open_rows = {
+        "high": high[firsts],
+        "low": low[firsts],
+        "rank": ranks[firsts],
+        "addresses": as_lists(addresses[~later], bounds_of(~later)[bounds]),
+    }
+    settled_rows = {"high": settled[packs[:-1]], "addresses": as_lists(settled, packs)}
+    return pa.concat_tables(map(pa.table, (open_rows, settled_rows)), promote_options="default")
