@@ -15,21 +15,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_binaries, as_lists, bounds_of, from_binaries
 from tallyhouse.llm.coded import BLOCK_BYTES, CodedBlock, CodedCorpus
+from tallyhouse.llm.pre_tokens import SPLIT_PATTERN, splitter
 from tallyhouse.llm.stores import store_bucketed
 from tallyhouse.operators.joins import spread
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Contractions, then letters, digits and other signs with one leading space, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 def read_ranks(path: str | Path | None = None) -> dict[bytes, int]:
     """The id of each token in a rank file; by default in ``RANK_FILE`` of ``$TOKENIZER_DIR``."""
@@ -56,11 +53,8 @@ def encode(
     table gives no rows.
 
     With ``round_trip``, the ids are also ``decoded`` as by :func:`decode`, before leaving the task.
-
-    Letters and digits are those of the ``regex`` package's Unicode version. A tokenizer library
-    built on an older version splits differently at characters that were assigned since.
     """
-    corpus = CodedCorpus(documents, partial(_pre_tokens, pattern=pattern), block_bytes=block_bytes)
+    corpus = CodedCorpus(documents, splitter(pattern), block_bytes=block_bytes)
     shared_ranks = documents.sparkSession.sparkContext.broadcast(dict(ranks))
     # On their way back to the blocks, ids take no more bytes than the largest one needs.
     id_type = np.min_scalar_type(max(ranks.values()))
@@ -120,12 +114,6 @@ def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
 
 
-def _pre_tokens(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
-    split = regex.compile(pattern).findall
-    pieces = pa.array([split(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
-    return pieces.flatten(), pieces.value_lengths().to_numpy()
-
-
 def _reassemble(
     block: CodedBlock, entries: pa.Table, id_type: np.dtype, token_bytes: Broadcast | None
 ) -> pa.Table:
