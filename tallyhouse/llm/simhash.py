@@ -23,8 +23,8 @@ from tallyhouse.llm.arrays import owners, ranges
 from tallyhouse.llm.stores import store, texts_of
 from tallyhouse.llm.words import Words, per_text
 from tallyhouse.operators.graph import connected_groups
-from tallyhouse.operators.joins import hot_among, salted_join, spread
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.operators.joins import hot_among, salted_join, splittable_join, spread
+from tallyhouse.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -55,9 +55,9 @@ def near_duplicate_groups(
     """``(doc_id, fingerprint, component_id)`` for each row: the smallest id that links lead to.
 
     Fingerprints are linked if at most ``max_distance`` bits differ. Null and empty texts are copies
-    of each other, and long ones count whole. A repeated row is repeated in the result. A row with
-    a null id links nothing: it joins the group that has its very fingerprint, or else has none.
-    Other columns are ignored, and an empty table gives no rows.
+    of each other, and long ones count whole. Each row is linked by its own text and gives a row,
+    also with a null or repeated id; a group in which no row has an id gets null. Other columns are
+    ignored, and an empty table gives no rows.
     """
     printed = fingerprint("text", shingle_words).alias("fingerprint")
     return group_fingerprints(store(texts_of(documents).select("doc_id", printed)), max_distance)
@@ -70,29 +70,30 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each of the :func:`near_duplicate_groups`, with all its columns.
 
-    Rows with the same id and text stay once. Rows with a null id lose only such exact repeats.
+    Exactly one row of a group stays, even if rows are repeated. A null id comes after all others,
+    and between equal ids a digest of the text decides.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = documents.join(copies, documents["doc_id"] == copies["doc_id"], "anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    named = F.concat_ws(" ", F.nvl(F.col("doc_id").cast("string"), F.lit("none")), "text")
+    digest = F.unhex(F.sha2(named, 256)).alias("digest")
+    printed = fingerprint("text", shingle_words).alias("fingerprint")
+    prints = texts_of(documents, digest).select("doc_id", "digest", printed)
+    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
+    firsts = _least_in_group(_least_by_fingerprint(prints, precedence), max_distance)
+    # The texts are shuffled once, by a key that repeats only where whole rows do.
+    rows = documents.select(digest, F.struct("*").alias("document")).dropDuplicates(["digest"])
+    kept = rows.join(firsts.select("least.digest").distinct(), "digest", "semi")
+    return kept.select("document.*")
 
 
 def group_fingerprints(
     prints: DataFrame, radius: int, tile_size: int = TILE_SIZE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
     """Add ``component_id`` to ``(doc_id, fingerprint)``. The two sizes change only the cost."""
-    sized = F.min("doc_id").alias("node"), F.count("*").alias("copies")
-    distinct, found = materialize_measured(prints.groupBy("fingerprint").agg(*sized))
-    masks = band_masks(radius, found["row_count"] / shard_size)
-    tiles = store(_tiles(distinct.where(F.col("node").isNotNull()), masks, tile_size))
-    pairs = _tile_pairs(tiles, radius)
-    links = pairs.mapInArrow(partial(_link, radius=radius), "src long, dst long")
-    labelled = distinct.join(connected_groups(links), "node", "left")
-    groups = labelled.select("fingerprint", F.coalesce("label", "node").alias("component_id"))
+    distinct = _least_by_fingerprint(prints, F.col("doc_id"))
+    groups = _least_in_group(distinct, radius, tile_size, shard_size)
     hot = hot_among(distinct, ["fingerprint"], "copies")
     joined = salted_join(hot, prints, groups, ["fingerprint"], deal_by="doc_id")
-    return joined.select("doc_id", "fingerprint", "component_id")
+    return joined.select("doc_id", "fingerprint", F.col("least").alias("component_id"))
 
 
 def band_masks(radius: int, shards: float) -> list[int]:
@@ -123,20 +124,37 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
 
 
+def _least_by_fingerprint(prints: DataFrame, value: Column) -> DataFrame:
+    """Each distinct fingerprint with the number of its ``copies`` and their ``least`` value."""
+    figures = F.min(value).alias("least"), F.count("*").alias("copies")
+    return materialize(prints.groupBy("fingerprint").agg(*figures))
+
+
+def _least_in_group(
+    distinct: DataFrame, radius: int, tile_size: int = TILE_SIZE, shard_size: int = SHARD_SIZE
+) -> DataFrame:
+    """Each distinct fingerprint with the ``least`` value of all those that links lead to."""
+    masks = band_masks(radius, distinct.count() / shard_size)
+    pairs = _tile_pairs(store(_tiles(distinct, masks, tile_size)), radius)
+    links = pairs.mapInArrow(partial(_link, radius=radius), "src long, dst long")
+    labels = connected_groups(links).withColumnRenamed("node", "fingerprint")
+    leasts = distinct.join(labels, "fingerprint").groupBy("label").agg(F.min("least").alias("best"))
+    linked = distinct.join(splittable_join(labels, leasts, ["label"]), "fingerprint", "left")
+    return linked.select("fingerprint", F.coalesce("best", "least").alias("least"))
+
+
 def _tiles(distinct: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
     """The fingerprints of each shard and population count, dealt out over ``pieces`` tiles."""
     bits, population = F.col("fingerprint"), ["shard", "ones"]
     shard = F.explode(F.array(*(F.xxhash64(F.lit(mask), bits.bitwiseAND(mask)) for mask in masks)))
-    members = distinct.select(bits, "node", shard.alias("shard"), F.bit_count(bits).alias("ones"))
+    members = distinct.select(bits, shard.alias("shard"), F.bit_count(bits).alias("ones"))
     sizes = store(members.groupBy(population).count())
     hot = hot_among(sizes, population, "count")
-    tile = F.struct(*(F.col("members")[field].alias(field) for field in ("fingerprint", "node")))
     return (
         salted_join(hot, members, sizes, population, deal_by="fingerprint")
         .withColumn("pieces", F.ceil(F.col("count") / tile_size))
         .groupBy(*population, "pieces", F.pmod(F.hash(bits), "pieces").alias("piece"))
-        .agg(F.collect_list(F.struct(bits, "node")).alias("members"))
-        .select(*population, "pieces", "piece", tile.alias("tile"))
+        .agg(F.collect_list(bits).alias("tile"))
     )
 
 
@@ -161,8 +179,8 @@ def _link(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordB
     for batch in batches:
         links = [np.empty((2, 0), np.int64)]
         for pair in zip(batch["guest"], batch["tile"], strict=True):
-            left, right = (tile["fingerprint"].values.to_numpy().view(np.uint64) for tile in pair)
-            nodes = np.concatenate([tile["node"].values.to_numpy() for tile in pair])
+            left, right = (tile.values.to_numpy().view(np.uint64) for tile in pair)
+            nodes = np.concatenate([left, right]).view(np.int64)
             roots = nodes[_roots(left, right, radius)]
             links.append(np.stack([nodes, roots])[:, nodes != roots])
         yield pa.record_batch(list(np.unique(np.hstack(links), axis=1)), ["src", "dst"])

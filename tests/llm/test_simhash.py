@@ -1,5 +1,6 @@
 """SimHash groups against comparing every pair."""
 
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -30,15 +31,14 @@ def plain_fingerprint(text):
 
 def plain_groups(prints, radius=4):
     """``(doc_id, fingerprint, component_id)`` by merging the groups of every close pair."""
-    known = [row for row in prints if row[0] is not None]
-    group = {doc_id: doc_id for doc_id, _ in known}
-    for first, bits in known:
-        for second, others in known:
-            if group[first] < group[second] and (bits ^ others).bit_count() <= radius:
-                stays, goes = group[first], group[second]
-                group = {doc_id: stays if own == goes else own for doc_id, own in group.items()}
-    of_print = {bits: group[doc_id] for doc_id, bits in known}
-    return [(doc_id, bits, of_print.get(bits)) for doc_id, bits in prints]
+    group = {bits: bits for _, bits in prints}
+    for bits, others in combinations(list(group), 2):
+        if group[bits] != group[others] and (bits ^ others).bit_count() <= radius:
+            stays, goes = group[bits], group[others]
+            group = {member: stays if own == goes else own for member, own in group.items()}
+    known = sorted((row for row in prints if row[0] is not None), reverse=True)
+    smallest = {group[bits]: doc_id for doc_id, bits in known}
+    return [(doc_id, bits, smallest.get(group[bits])) for doc_id, bits in prints]
 
 
 def signed(rows):
@@ -76,8 +76,8 @@ def test_tiles_lose_no_link(session, shard_size):
 
 def test_tiles_beyond_the_radius_are_never_paired(session):
     prints = as_prints(session, [(ones, 2**ones - 1) for ones in (0, 4, 5, 30)])
-    tiles = simhash._tiles(prints.withColumnRenamed("doc_id", "node"), [0], 16)
-    pairs = simhash._tile_pairs(tiles, 4).selectExpr("guest.node[0]", "tile.node[0]")
+    tiles = simhash._tiles(prints, [0], 16)
+    pairs = simhash._tile_pairs(tiles, 4).selectExpr("bit_count(guest[0])", "bit_count(tile[0])")
     assert_rows(pairs, [(0, 0), (0, 4), (4, 4), (4, 5), (5, 5), (30, 30)])
 
 
@@ -96,6 +96,24 @@ def test_one_document_of_each_group_stays(session):
     assert_rows(kept, [(*rows[at], *CLASHING) for at in (1, 2, 4, 6)])
 
 
+def test_a_row_without_an_id_links_others_and_a_shared_id_does_not(session):
+    far, farther = 0xFFFF << 20, 0xFFFF << 40
+    prints = [(1, 0), (None, 0xF), (2, 0xFF), (2, far), (None, farther)]
+    groups = simhash.group_fingerprints(as_prints(session, prints), 4)
+    assert_rows(groups, [(*row, own) for row, own in zip(prints, [1, 1, 1, 2, None], strict=True)])
+
+
+def test_rows_that_share_an_id_or_lack_one_stay_or_go_by_their_own_text(session):
+    first, second, third, fourth = (prose(seed, 50) for seed in range(4))
+    rows = [(1, first), (2, first), (2, second), (None, first), (None, third), (None, third)]
+    rows += [(3, fourth), (3, fourth.upper())]
+    kept = simhash.drop_near_duplicates(as_documents(session, rows))
+    expected = [(1, first), (2, second), (None, third), (3, fourth)]
+    assert_rows(
+        kept.selectExpr("doc_id", "lower(text)"), [(at, text.lower()) for at, text in expected]
+    )
+
+
 def test_empty_table(session):
     assert simhash.near_duplicate_groups(as_documents(session, [])).isEmpty()
 
