@@ -60,8 +60,11 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents without any :func:`contamination`, with all their columns.
 
-    Rows that share an id, or that lack one, stay or go together.
+    Each row is judged by its own text, also with a null or repeated id. To that end it is indexed
+    under a 64-bit hash of both; a collision could cost a clean row, but never let a leak through.
     """
-    report = contamination(store(build_index(documents)), benchmark, window_words, slop)
-    leaks = store(report.where(F.col("n_hit") > 0).select("doc_id"))
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]), "anti")
+    row_hash = F.xxhash64(documents["doc_id"], documents["text"])
+    index = store(build_index(documents.select(row_hash.alias("doc_id"), "text")))
+    report = contamination(index, benchmark, window_words, slop)
+    leaks = store(report.where(F.col("n_hit") > 0).select("doc_id").distinct())
+    return documents.join(leaks, row_hash == leaks["doc_id"], "anti")

@@ -80,6 +80,13 @@ def test_contaminated_documents_go(session):
     assert_rows(kept, [(*row, *CLASHING) for row in rows[:2]])
 
 
+def test_a_clean_row_stays_beside_a_contaminated_one_with_its_id(session):
+    leak, clean = prose(100, 12), [(1, prose(1, 30)), (None, prose(2, 30)), (None, None)] * 2
+    documents = as_documents(session, [*clean, (1, leak), (None, leak)])
+    kept = drop_contaminated(documents, as_benchmark(session, [(1, leak)]))
+    assert_rows(kept.select("doc_id", "text"), clean)
+
+
 @pytest.mark.parametrize(
     ("rows", "items"),
     [([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")])],
