@@ -29,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash group, and one of repeated rows.
 
-    Null and empty texts form one group. A row without an id stays.
+    Null and empty texts form one group. A row without an id comes after all others.
     """
     return drop_near_duplicates(docs)
 
