@@ -71,7 +71,7 @@ class BlockedCorpus:
         others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("others")
         weight = F.zeroifnull(F.octet_length("text")).cast("long") + BYTES_PER_ROW
         placed = texts_of(documents, others).withColumn("place", _places(weight, block_bytes))
-        blocked = placed.withColumn("block", _block_of("place"))
+        blocked = placed.withColumn("block", block_of("place"))
         self._rows, found = store_bucketed(blocked, "block", size=F.zeroifnull(F.sum(weight)))
         self.size = found["size"]
 
@@ -105,12 +105,13 @@ class BlockedCorpus:
         self, rows: DataFrame, findings: DataFrame, work: Callable, schema: StructType | str
     ) -> DataFrame:
         if "block" not in findings.columns:
-            findings = findings.withColumn("block", _block_of("address"))
+            findings = findings.withColumn("block", block_of("address"))
         both = rows.groupBy("block").cogroup(findings.groupBy("block"))
         return both.applyInArrow(lambda own, sent: work(Block(own), sent), schema)
 
 
-def _block_of(address: str) -> Column:
+def block_of(address: str) -> Column:
+    """The block that holds the word at an address."""
     return F.expr(f"{address} DIV {_BLOCK_ADDRESSES}")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import merge_spans, run_bounds
-from tallyhouse.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus
+from tallyhouse.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, block_of
 from tallyhouse.llm.stores import store
 from tallyhouse.llm.words import Words
 from tallyhouse.sources.scratch import discard
@@ -62,9 +62,10 @@ def remove_repeated_passages(
     discard(heads)
 
     # A batch leaves a window unsettled in one document only, so it adds one row to its group.
+    # Any number of rows may share an id or lack one, so addresses are gathered block by block.
     across_edges = (
         matches.where("unsettled IS NOT NULL")
-        .groupBy("unsettled", "rank", "length")
+        .groupBy("unsettled", "rank", "length", block_of("address"))
         .agg(F.collect_list("address").alias("addresses"))
         .withColumn("earliest", F.min("rank").over(Window.partitionBy("unsettled")))
         .where("rank > earliest")
