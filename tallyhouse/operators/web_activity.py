@@ -5,6 +5,8 @@ of the clock therefore belong to one visit, and are aggregated into one *piece*
 ordered. The busiest account brings at most 48 pieces a day to the window that joins them up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,31 +77,40 @@ def conversion_funnel(timed_events: DataFrame) -> DataFrame:
 
 
 def _funnel_pieces(timed_events: DataFrame) -> DataFrame:
-    """Each customer's deciding times per slot. Only additions are shuffled singly."""
-    time, added = F.col("event_timestamp"), F.col("added_at")
-
-    def time_of(kind: str) -> Column:
-        return F.when(F.col("event_type") == kind, time)
+    """Each customer's deciding times per slot, found second by second first.
 
-    own_view = F.min("first_view").over(Window.partitionBy("customer_id", "slot"))
-    return (
-        timed_events.groupBy("customer_id", _slot(), time_of(ADD_TO_CART).alias("added_at"))
-        .agg(
-            F.min(time).alias("session_start"),
-            F.max(time).alias("session_end"),
-            F.min(time_of(PAGE_VIEW)).alias("first_view"),
-            F.max(time_of(PURCHASE)).alias("last_purchase"),
-        )
-        .withColumn("first_view", own_view)
-        .groupBy("customer_id", "slot", "first_view")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.max("last_purchase").alias("last_purchase"),
-            F.min(added).alias("first_addition"),
-            F.min(F.when(added >= F.col("first_view"), added)).alias("addition_after_view"),
-        )
+    The clock bounds both steps, however busy an account is: a second has a million distinct times,
+    and hands at most two of its additions on to the slot.
+    """
+    time, start = F.col("event_timestamp"), F.col("session_start")
+    kinds = {"first_view": PAGE_VIEW, "first_addition": ADD_TO_CART, "last_purchase": PURCHASE}
+    single_events = timed_events.select(
+        "customer_id",
+        time.alias("session_start"),
+        time.alias("session_end"),
+        *(F.when(F.col("event_type") == kind, time).alias(name) for name, kind in kinds.items()),
+    )
+    second = minute_number(start).alias("minute"), F.second(start).alias("second")
+    by_second = _merge_funnel_pieces(single_events, second, ["first_addition"])
+    handed_on = ["first_addition", "addition_after_view"]
+    return _merge_funnel_pieces(by_second, [_slot("session_start")], handed_on)
+
+
+def _merge_funnel_pieces(
+    pieces: DataFrame, period: Sequence[Column], additions: list[str]
+) -> DataFrame:
+    """One piece per customer and ``period``, given the columns that hold times of ``additions``."""
+    merged = pieces.groupBy("customer_id", *period).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.min("first_view").alias("first_view"),
+        F.max("last_purchase").alias("last_purchase"),
+        F.concat(*map(F.collect_set, additions)).alias("additions"),
     )
+    after_view = F.filter("additions", lambda added: added >= F.col("first_view"))
+    return merged.withColumns(
+        {"first_addition": F.array_min("additions"), "addition_after_view": F.array_min(after_view)}
+    ).drop("additions")
 
 
 def _activity_figures() -> list[Column]:
@@ -115,8 +126,8 @@ def _with_conversion(activity: DataFrame) -> DataFrame:
     return activity.withColumn("converted", F.col("purchases") > 0)
 
 
-def _slot() -> Column:
-    return tick_minute(minute_number(F.col("event_timestamp")), VISIT_GAP_MINUTES).alias("slot")
+def _slot(time: str = "event_timestamp") -> Column:
+    return tick_minute(minute_number(F.col(time)), VISIT_GAP_MINUTES).alias("slot")
 
 
 def _with_visit_number(pieces: DataFrame) -> DataFrame:

@@ -32,6 +32,9 @@ def test_only_more_than_thirty_minutes_of_silence_end_a_visit(spark):
         ("cart 10:00:00, view 10:01:00, cart 10:02:00, buy 10:03:00, cart 10:04:00", (1, 1, 1, 1)),
         ("view 10:29:00, cart 10:31:00, buy 10:32:00, view 10:33:00, cart 10:34:00", (1, 1, 1, 1)),
         ("view 10:00:00, cart 10:31:00, buy 10:32:00", (2, 1, 0, 0)),
+        ("cart 10:00:00.1, view 10:00:00.2, cart 10:00:00.3, buy 10:00:00.4", (1, 1, 1, 1)),
+        ("cart 10:00:00.1, view 10:00:00.2, buy 10:00:00.3, cart 10:00:00.4", (1, 1, 1, 0)),
+        ("view 10:00:00, cart 10:00:01.1, buy 10:00:01.2, view 10:00:01.3", (1, 1, 1, 1)),
     ],
 )
 def test_funnel_steps_count_only_in_order_and_within_one_visit(spark, story, funnel):
