@@ -7,7 +7,7 @@ instead, which serves any store that Spark can read.
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
@@ -22,7 +22,7 @@ from tallyhouse.llm import warc
 from tallyhouse.llm.arc import ArcRecord, Damage, read_arc
 from tallyhouse.llm.archive_files import open_archive, write_archive
 from tallyhouse.llm.stores import store
-from tallyhouse.operators.joins import hot_among, salted_join, spread
+from tallyhouse.operators.joins import hot_among, hot_keys, salted_join, spread
 from tallyhouse.sources.files import Folder
 
 MIN_REVISIT_BYTES = 1000
@@ -72,6 +72,22 @@ def read_records(archives: DataFrame) -> DataFrame:
     return _from_files(_distinct_files(archives), _records, _RECORD)
 
 
+def resolve_revisits(records: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Set ``original`` to the ``carried`` columns of the record that holds each one's payload.
+
+    That is the record itself unless it is a revisit, and null if the record that a revisit
+    ``refers_to`` is absent. Each row gives one row, also where a ``record_id`` is null or repeated.
+    The rows are written down first, so leave out payloads that are not needed.
+    """
+    stored, key = store(records.drop("original")), ["refers_to"]
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = stored.where(is_revisit)
+    holders = stored.where(~is_revisit).withColumn("original", F.struct(*carried))
+    originals = holders.selectExpr("record_id AS refers_to", "original").dropDuplicates(key)
+    resolved = salted_join(hot_keys(revisits, key), revisits, originals, key, "record_id", "left")
+    return holders.unionByName(resolved)
+
+
 def _distinct_files(archives: DataFrame) -> DataFrame:
     """Spread out explicitly, as Spark would take a table of paths to be little work."""
     columns = [name for name in ("path", "content") if name in archives.columns]
