@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded
-from tallyhouse.operators.joins import splittable_join, spread
+from tallyhouse.operators.joins import splittable_join, spread, spread_by_count, union_all
 from tallyhouse.operators.ordered import with_total_before
 from tallyhouse.operators.shopping import product_events
 from tallyhouse.operators.staging import timed_customer_events
@@ -71,15 +71,15 @@ def recommend(touched: DataFrame, tastes: DataFrame, popularity: DataFrame) -> D
     by_taste = F.col("products") * (F.col("customers") / F.col("category_touches"))
     candidates = liked.select(*_PAIR, (by_taste + by_prior).alias("score"))
     popular = _most_popular(tastes, popularity).select(*_PAIR, by_prior.alias("score"))
-    return _best_unseen(candidates.unionByName(popular), touched)
+    return _best_unseen([candidates, popular], touched, tastes)
 
 
 def recommend_most_popular(
     touched: DataFrame, tastes: DataFrame, popularity: DataFrame
 ) -> DataFrame:
     """The baseline to beat: like :func:`recommend`, but by popularity alone."""
-    popular = _most_popular(tastes, popularity)
-    return _best_unseen(popular.select(*_PAIR, F.col("customers").alias("score")), touched)
+    popular = _most_popular(tastes, popularity).select(*_PAIR, F.col("customers").alias("score"))
+    return _best_unseen([popular], touched, tastes)
 
 
 def _with_leading_places(seen: DataFrame, name: str) -> DataFrame:
@@ -94,11 +94,14 @@ def _most_popular(tastes: DataFrame, popularity: DataFrame) -> DataFrame:
     return splittable_join(wanted, popularity, ["place"])
 
 
-def _best_unseen(candidates: DataFrame, touched: DataFrame) -> DataFrame:
+def _best_unseen(candidates: list[DataFrame], touched: DataFrame, tastes: DataFrame) -> DataFrame:
+    # No set of candidates has more rows than the tastes have leading places.
+    places = tastes.agg(F.sum(F.col("products") + LIST_LENGTH)).first()[0] or 0
+    most_rows = len(candidates) * places + touched.count()
+    rows = union_all([*candidates, touched.drop("category")])
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.unionByName(touched.drop("category"), allowMissingColumns=True)
-        .repartition("customer_id")
+        spread_by_count(rows, most_rows, "customer_id")
         .groupBy(*_PAIR)
         .agg(
             F.max("score").alias("score"),

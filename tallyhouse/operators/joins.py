@@ -6,6 +6,7 @@ must keep every row. None of them looks at size estimates, so a join has one pla
 
 from collections.abc import Iterable
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from tallyhouse.sources.scratch import materialize_measured
 
 # Pieces land in partitions at random, so they are smaller than a partition's fair share.
 _PIECES_PER_SHARE = 16
+# Grouping and sorting so many narrow rows takes a task 100 to 200 MB.
+ROWS_PER_TASK = 500_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -117,6 +120,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def spread_by_count(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Like :func:`spread`, with more partitions where ``row_count`` rows would overfill a task.
+
+    Spark sizes tasks by compressed bytes, whereas the memory for grouping goes by rows. The count
+    only sets the number of partitions, so an upper bound will do.
+    """
+    needed = ceil(row_count / ROWS_PER_TASK)
+    return rows.repartition(max(needed, shuffle_partitions(rows.sparkSession)), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -6,12 +6,15 @@ from datetime import timedelta
 import numpy
 import pandas
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import learning
 from tallyhouse.jobs.sql import definition
 from tallyhouse.jobs.year_end import BACKTEST_CUTOFF, CLOSING_DAY
+from tallyhouse.learning import recommendations
 from tallyhouse.learning.clusters import MEASURES
 from tallyhouse.learning.recommendations import PRIOR_TOUCHES
+from tallyhouse.operators import joins
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import (
     assert_rows,
@@ -193,6 +196,21 @@ def test_recommendations_are_exact_and_beat_the_most_popular(spark, output_dir):
     assert hits["model"] >= 1.2 * hits["most_popular"]
 
 
+@pytest.mark.parametrize("customers", [1000, 4000])
+def test_more_customers_are_ranked_by_more_tasks_and_not_larger_ones(spark, monkeypatch, customers):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2400)
+    categories = spark.range(20).selectExpr("id AS product_id", "'toys' AS category")
+    pairs = spark.range(customers).selectExpr("id AS customer_id", "id % 20 AS product_id")
+    touched = pairs.selectExpr("*", "'toys' AS category", "true AS earlier", "false AS later")
+    tastes = recommendations.learn_tastes(touched)
+    popularity = recommendations.learn_popularity(touched, categories)
+    for method in (recommendations.recommend, recommendations.recommend_most_popular):
+        lists = method(touched, tastes, popularity).select("customer_id", F.spark_partition_id())
+        rows = lists.collect()
+        assert len(rows) == 10 * customers
+        assert max(Counter(task for _, task in set(rows)).values()) <= 300
+
+
 @pytest.fixture(scope="module")
 def on_odd_and_empty(request, spark, large_spark, odd_dir, empty_dir):
     def check(job):
