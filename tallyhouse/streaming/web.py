@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import read_time
 from tallyhouse.operators import staging, web_activity
-from tallyhouse.operators.joins import null_safe_join, with_keys
+from tallyhouse.operators.joins import null_safe_join, spread_by_count, with_keys
 from tallyhouse.operators.narrowing import BatchTimes, touched_by
 from tallyhouse.operators.shopping import CHECKOUT_MINUTES, unsettled_additions
 from tallyhouse.operators.web_activity import ADD_TO_CART, PURCHASE, VISIT_GAP_MINUTES
@@ -33,7 +33,8 @@ def keep_distinct_events(feed: Feed, table: Table) -> StreamingQuery:
     time = F.col("event_timestamp")
 
     def add_new(timed: DataFrame, **notes) -> None:
-        new = timed.distinct()
+        # Few events are copies, so a task that dropped them while reading would hold all it reads.
+        new = spread_by_count(timed, timed.count(), *timed.columns).distinct()
         if table.exists():
             nearby = BatchTimes(timed, "event_timestamp").near("event_timestamp")
             copies = with_keys(table.read_periods(table.periods_of(timed)).where(nearby), new)

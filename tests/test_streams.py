@@ -8,11 +8,13 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhouse.cli import available_jobs
 from tallyhouse.functions.times import utc_today
 from tallyhouse.jobs import streams
 from tallyhouse.jobs.year_end import CLOSING_DAY
+from tallyhouse.operators import joins
 from tallyhouse.operators.narrowing import BatchTimes
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import read_input
@@ -26,6 +28,7 @@ from tests.support import (
     check_side_by_side,
     deliver,
     deliver_without,
+    physical_plan,
 )
 
 STREAMED_TABLES = {
@@ -126,6 +129,27 @@ def test_untimed_events_are_set_aside_with_their_text(spark, tmp_path, output_di
     assert_rows(spark.table("quarantine.untimed_web_events"), untimed)
 
 
+def test_a_large_batch_loses_its_copies_in_small_tasks(spark, tmp_path, output_dir, monkeypatch):
+    append, plans, sizes = Table.append, [], []
+
+    def watched_append(table, rows, **notes):
+        if table.name == "live.distinct_web_events":
+            plans.append(physical_plan(rows))
+            sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return append(table, rows, **notes)
+
+    monkeypatch.setattr(Table, "append", watched_append)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    events = [(number, None, "search", "/", "2025-03-01 10:00:00") for number in range(3000)]
+    copies = [(*original[:-1], "2025-03-01T10:00:00.0") for original in events[:300]]
+    input_dir = deliver(tmp_path, web_events=events + copies)
+    landed = streams.stream_distinct_web_events(spark, input_dir, output_dir)
+    assert_as_defined(landed, "stream_distinct_web_events", input_dir)
+    assert sum(sizes) == len(events) and max(sizes) <= 150
+    # Steps are numbered from the scan on, so the tasks that read the files group nothing.
+    assert re.search(r"^\(\d+\) (Exchange|\w+Aggregate)", plans[0], re.MULTILINE)[1] == "Exchange"
+
+
 def test_every_file_counts_whatever_its_age_and_the_batch_size(spark, tmp_path, output_dir):
     feed = Feed(Folder(spark, tmp_path), Warehouse(spark, output_dir), False, files_per_batch=1)
     table = feed.warehouse.table("live.orders_enriched")
