Shuffle about a third as much in conversion_funnel

Symptom: conversion_funnel wrote and read 278 MB of shuffle for 45 MB of web events (5 million rows).
Evidence: Every event was first grouped by customer and second, which merges almost nothing: 4.7 million rows (137 MB) crossed that shuffle and 3.7 million (107 MB) the next.
Fix: Decide the funnel by the last cart addition before a purchase, so only additions and purchases go second by second and the rest is merged per half hour before any shuffle. A busy account's groups keep their bounds, and nothing is broadcast.
Effect: at 1 GB of input CPU 601 -> 463 s, shuffle 2.92 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.55 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2978 -> 1680 s, shuffle 18.24 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 3.27 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 686 -> 433 s, shuffle 2.75 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.53 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -5,12 +5,11 @@ of the clock therefore belong to one visit, and are aggregated into one *piece*
 ordered. The busiest account brings at most 48 pieces a day to the window that joins them up.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import minute_number, minutes, tick_minute
+from tallyhouse.operators.joins import union_all
 
 # The event types that have a counter of their own.
 PAGE_VIEW, ADD_TO_CART, PURCHASE = "page_view", "add_to_cart", "purchase"
@@ -51,20 +50,21 @@ def visits(timed_events: DataFrame) -> DataFrame:
 def conversion_funnel(timed_events: DataFrame) -> DataFrame:
     """Per day, the visits that get from a page view to the cart and on to a purchase.
 
-    A visit got all the way if its last purchase is no earlier than its first cart addition after a
-    view. In a piece that can only be the first addition, or the first after the piece's own view.
+    A visit got all the way if its first view is no later than the last cart addition before one of
+    its purchases. That addition lies in the purchase's piece, or is the last of the earlier pieces.
+    If it belongs to an earlier visit, it precedes the first view and so does not count.
     """
-    first_view = F.min("first_view").over(Window.partitionBy("customer_id", "visit_number"))
-    addition = F.col("first_addition")
-    carted_at = F.when(addition >= first_view, addition).otherwise(F.col("addition_after_view"))
+    in_time = Window.partitionBy("customer_id").orderBy("session_start")
+    added_earlier = F.max("last_addition").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    addition = F.coalesce("addition_before_purchase", added_earlier)
+    carted_at = F.when(F.col("last_purchase").isNotNull(), addition)
     steps = {
         "viewed": F.min("first_view").isNotNull(),
-        "carted": F.min("carted_at").isNotNull(),
-        "purchased": F.min("carted_at") <= F.max("last_purchase"),
+        "carted": F.min("first_view") <= F.max("last_addition"),
+        "purchased": F.min("first_view") <= F.max("carted_at"),
     }
     return (
-        _with_visit_number(_funnel_pieces(timed_events))
-        .withColumn("carted_at", carted_at)
+        _with_visit_number(_funnel_pieces(timed_events).withColumn("carted_at", carted_at))
         .groupBy("customer_id", "visit_number")
         .agg(
             F.min("session_start").cast("date").alias("visit_date"),
@@ -77,39 +77,44 @@ def conversion_funnel(timed_events: DataFrame) -> DataFrame:
 
 
 def _funnel_pieces(timed_events: DataFrame) -> DataFrame:
-    """Each customer's deciding times per slot, found second by second first.
+    """Each customer's deciding times per slot. Only additions and purchases go second by second.
 
     The clock bounds both steps, however busy an account is: a second has a million distinct times,
-    and hands at most two of its additions on to the slot.
+    and hands at most two of its additions on to the slot. Few events share a second, so the times
+    that are a plain minimum or maximum skip that step and are merged per slot before any shuffle.
     """
-    time, start = F.col("event_timestamp"), F.col("session_start")
-    kinds = {"first_view": PAGE_VIEW, "first_addition": ADD_TO_CART, "last_purchase": PURCHASE}
-    single_events = timed_events.select(
+    time, kind = F.col("event_timestamp"), F.col("event_type")
+    buying = timed_events.where(kind.isin(ADD_TO_CART, PURCHASE)).select(
         "customer_id",
-        time.alias("session_start"),
-        time.alias("session_end"),
-        *(F.when(F.col("event_type") == kind, time).alias(name) for name, kind in kinds.items()),
+        _slot(),
+        (F.minute(time) * 60 + F.second(time)).alias("second"),
+        F.when(kind == ADD_TO_CART, time).alias("last_addition"),
+        F.when(kind == PURCHASE, time).alias("last_purchase"),
+    )
+    by_second = _merge_funnel_pieces(buying, ["slot", "second"], ["last_addition"])
+    viewed_at = F.when(kind == PAGE_VIEW, time).alias("viewed_at")
+    return _merge_funnel_pieces(
+        union_all([timed_events.select("customer_id", _slot(), time, viewed_at), by_second]),
+        ["slot"],
+        ["last_addition", "addition_before_purchase"],
+        F.min(time).alias("session_start"),
+        F.max(time).alias("session_end"),
+        F.min("viewed_at").alias("first_view"),
     )
-    second = minute_number(start).alias("minute"), F.second(start).alias("second")
-    by_second = _merge_funnel_pieces(single_events, second, ["first_addition"])
-    handed_on = ["first_addition", "addition_after_view"]
-    return _merge_funnel_pieces(by_second, [_slot("session_start")], handed_on)
 
 
 def _merge_funnel_pieces(
-    pieces: DataFrame, period: Sequence[Column], additions: list[str]
+    pieces: DataFrame, period: list[str], additions: list[str], *figures: Column
 ) -> DataFrame:
     """One piece per customer and ``period``, given the columns that hold times of ``additions``."""
     merged = pieces.groupBy("customer_id", *period).agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.min("first_view").alias("first_view"),
+        *figures,
         F.max("last_purchase").alias("last_purchase"),
         F.concat(*map(F.collect_set, additions)).alias("additions"),
     )
-    after_view = F.filter("additions", lambda added: added >= F.col("first_view"))
+    before = F.filter("additions", lambda added: added <= F.col("last_purchase"))
     return merged.withColumns(
-        {"first_addition": F.array_min("additions"), "addition_after_view": F.array_min(after_view)}
+        {"last_addition": F.array_max("additions"), "addition_before_purchase": F.array_max(before)}
     ).drop("additions")
 
 
@@ -126,8 +131,8 @@ def _with_conversion(activity: DataFrame) -> DataFrame:
     return activity.withColumn("converted", F.col("purchases") > 0)
 
 
-def _slot(time: str = "event_timestamp") -> Column:
-    return tick_minute(minute_number(F.col(time)), VISIT_GAP_MINUTES).alias("slot")
+def _slot() -> Column:
+    return tick_minute(minute_number(F.col("event_timestamp")), VISIT_GAP_MINUTES).alias("slot")
 
 
 def _with_visit_number(pieces: DataFrame) -> DataFrame:

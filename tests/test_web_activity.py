@@ -1,11 +1,16 @@
 """Visits and the funnel at their boundaries, one customer at a time."""
 
+import random
+import re
+from datetime import date
+
 import pytest
 
+from tallyhouse.jobs import insights
 from tallyhouse.operators import staging, web_activity
 from tallyhouse.sources.literals import literal_table
 from tallyhouse.sources.schemas import declared_schema
-from tests.support import assert_rows
+from tests.support import assert_as_defined, assert_rows, deliver, physical_plan
 
 TYPES = {"view": "page_view", "cart": "add_to_cart", "buy": "purchase", "search": "search"}
 
@@ -35,8 +40,60 @@ def test_only_more_than_thirty_minutes_of_silence_end_a_visit(spark):
         ("cart 10:00:00.1, view 10:00:00.2, cart 10:00:00.3, buy 10:00:00.4", (1, 1, 1, 1)),
         ("cart 10:00:00.1, view 10:00:00.2, buy 10:00:00.3, cart 10:00:00.4", (1, 1, 1, 0)),
         ("view 10:00:00, cart 10:00:01.1, buy 10:00:01.2, view 10:00:01.3", (1, 1, 1, 1)),
+        ("view 10:00:00, cart 10:01:00, view 11:00:00, buy 11:01:00", (2, 2, 1, 0)),
+        ("view 10:20:00, cart 10:21:00, search 10:45:00, buy 11:10:00", (1, 1, 1, 1)),
+        ("view 10:20:00, cart 10:21:00, buy 10:40:00, cart 10:41:00", (1, 1, 1, 1)),
+        ("cart 10:20:00, view 10:21:00, buy 10:40:00, cart 10:41:00", (1, 1, 1, 0)),
     ],
 )
 def test_funnel_steps_count_only_in_order_and_within_one_visit(spark, story, funnel):
     days = web_activity.conversion_funnel(events(spark, story))
     assert_rows(days.select("visits", "viewed", "carted", "purchased"), [funnel])
+
+
+def test_funnel_passes_over_odd_rows_and_repeats(spark, tmp_path):
+    # Made up for the test, damaged values included. All rows share one id and come twice.
+    steps = [
+        (1, "page_view", "2025-01-01 23:00:00"),
+        (1, None, "2025-01-01 23:30:00"),
+        (1, "", "2025-01-02 00:00:00"),
+        (1, "add_to_cart", "2025-01-02 00:30:00"),
+        (1, "PURCHASE", "2025-01-02 00:31:00"),
+        (1, "purchase", "2025-01-02 00:31:61"),
+        (1, "purchase", None),
+        (None, "purchase", "2025-01-02 00:32:00"),
+        (2, "add_to_cart", "2025-01-02 00:32:00"),
+        (2, "purchase", "2025-01-02 00:33:00"),
+    ]
+    rows = [(1, customer, kind, None, time) for customer, kind, time in steps] * 2
+    days = insights.conversion_funnel(spark, deliver(tmp_path, web_events=rows))
+    assert_rows(days, [(date(2025, 1, 1), 1, 1, 1, 0, 0.0), (date(2025, 1, 2), 1, 0, 0, 0, None)])
+
+
+def test_funnel_of_no_events_is_empty(spark, empty_dir):
+    assert_rows(insights.conversion_funnel(spark, empty_dir), [])
+
+
+def test_funnel_is_as_defined_where_steps_share_seconds_and_cross_slots(large_spark, tmp_path):
+    pick = random.Random(0).choice
+    seconds = ["10:00:00", "10:29:58", "10:29:59", "10:30:00", "10:31:00", "11:00:00", "11:30:00"]
+    times = [f"2025-01-01 {second}{part}" for second in seconds for part in ("", ".3", ".999999")]
+    kinds = list(TYPES.values())
+    rows = [(number, pick(range(3000)), pick(kinds), "/", pick(times)) for number in range(30_000)]
+    input_dir = deliver(tmp_path, web_events=rows)
+    days = insights.conversion_funnel(large_spark, input_dir)
+    assert_as_defined(days, "conversion_funnel", input_dir)
+
+
+def test_funnel_merges_browsing_before_it_is_shuffled(spark, tmp_path):
+    kinds = ["page_view", "search"] * 899 + ["add_to_cart", "purchase"]
+    rows = [
+        (second, 1, kind, "/", f"2025-01-01 10:{second // 60:02}:{second % 60:02}")
+        for second, kind in enumerate(kinds)
+    ]
+    days = insights.conversion_funnel(spark, deliver(tmp_path, web_events=rows))
+    assert_rows(days, [(date(2025, 1, 1), 1, 1, 1, 1, 1.0)])
+    plan = physical_plan(days)
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)", plan)
+    assert max(map(float, shuffled)) <= 3
+    assert "In(event_type, [add_to_cart,purchase])" in plan
